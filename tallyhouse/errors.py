@@ -1,10 +1,19 @@
 """Errors that a caller can act on. When one is raised, no table has changed."""
 
+from collections.abc import Iterable
+
 
 class TallyhouseError(Exception):
     """Base of all errors raised by this library."""
 
 
+class UnknownTable(TallyhouseError):
+    """No table has the given name."""
+
+    def __init__(self, table: str, known: Iterable[str]):
+        super().__init__(f"There is no table {table!r}; choose from {', '.join(sorted(known))}.")
+
+
 class SchemaMismatch(TallyhouseError):
     """An input table differs from its declaration."""
 

@@ -18,14 +18,18 @@ def once(feed: DataFrame) -> DataFrame:
     return feed.distinct()
 
 
-def unseen(feed: DataFrame, history: DataFrame, event_id: str) -> DataFrame:
-    """The rows of ``feed`` whose event is not in ``history``.
+def from_lowest_id(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a long ``history`` that a ``batch`` can match on ``column``.
 
-    History is far larger than a batch, so it is first cut down to the batch's own ids. While
-    those are few enough for Spark to broadcast, the history is scanned but never shuffled.
+    Ids mostly rise with time, so Parquet's statistics let a recent batch skip the older files.
     """
-    repeats = history.select(event_id).join(feed.select(event_id).distinct(), event_id, "left_semi")
-    return feed.join(repeats.hint("rebalance"), event_id, "left_anti")
+    return history.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+
+
+def unseen(feed: DataFrame, history: DataFrame, event_id: str) -> DataFrame:
+    """The rows of a ``feed`` without repeats whose event is not in ``history``."""
+    recent = from_lowest_id(history.select(event_id), feed, event_id)
+    return feed.join(recent, event_id, "left_anti")
 
 
 def split_by_time(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[DataFrame]:

@@ -47,7 +47,7 @@ def price_assignments(updates: DataFrame) -> DataFrame:
     return feeds.once(entries)
 
 
-def price_records(updates: DataFrame, last_id: int = 0) -> DataFrame:
+def price_records(assignments: DataFrame, last_id: int = 0) -> DataFrame:
     """One ``price_history`` row for each of the :func:`price_assignments`."""
     order = ["change_date", "update_id", "product_id"]
-    return ordering.assign_ids(price_assignments(updates), order, "history_id", last_id)
+    return ordering.assign_ids(assignments, order, "history_id", last_id)

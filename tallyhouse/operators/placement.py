@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidOrderBatch
-from tallyhouse.operators import feeds, ordering
+from tallyhouse.operators import ordering
 
 # Why a request fails, in the order of the checks.
 UNKNOWN_CUSTOMER = "Error: unknown customer"
@@ -21,7 +21,7 @@ MISSING_QUANTITY = "Error: missing quantity"
 def check(
     requests: DataFrame, customers: DataFrame, products: DataFrame, check_keys: bool = True
 ) -> DataFrame:
-    """Each request once, with its ``list_price`` and a ``message`` that is null if it is valid.
+    """Distinct ``requests`` with their ``list_price`` and a ``message`` that is null if valid.
 
     Without ``check_keys``, unknown customers and products pass, the latter without a price.
     """
@@ -33,8 +33,7 @@ def check(
         .when(F.isnull("quantity"), MISSING_QUANTITY)
     )
     return (
-        feeds.once(requests)
-        .join(accounts, "customer_id", "left")
+        requests.join(accounts, "customer_id", "left")
         .join(prices, "product_id", "left")
         .select(*requests.columns, "list_price", message.alias("message"))
     )

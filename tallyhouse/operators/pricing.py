@@ -57,8 +57,8 @@ def paid_against_list(
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
-            money.total(money.line_amount()).alias("paid_sales"),
-            money.total(F.col("quantity") * F.col("list_price")).alias("list_sales"),
+            money.lines_total().alias("paid_sales"),
+            money.lines_total("list_price").alias("list_sales"),
         )
     )
 

@@ -117,7 +117,7 @@ def ledger(
             delta.alias("delta"),
         )
 
-    placed = placement.accepted(placement.check(order_requests, customers, products))
+    placed = placement.accepted(placement.check(feeds.once(order_requests), customers, products))
     moved = keys.stack(
         movements(accepted(restock_requests), "restock", F.col("restock_qty").cast("bigint")),
         movements(placed, "order", -F.col("quantity").cast("bigint")),

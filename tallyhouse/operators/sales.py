@@ -16,7 +16,7 @@ from tallyhouse.sources.schemas import TOTAL
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order with lines: its ``order_total`` and the number of ``priced_lines`` behind it."""
     return lines.groupBy("order_id").agg(
-        money.total(money.line_amount()).alias("order_total"),
+        money.lines_total().alias("order_total"),
         F.count_if(money.has_amount()).alias("priced_lines"),
     )
 
@@ -65,7 +65,7 @@ def invoices(
         lines.where(money.has_amount())
         .groupBy("order_id")
         .agg(
-            money.total(money.line_amount()).alias("gross"),
+            money.lines_total().alias("gross"),
             money.total(line_discount).alias("discount"),
         )
     )
@@ -112,7 +112,7 @@ def rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFram
         lines.where(money.has_amount())
         .join(products.select("product_id", "category_id", "brand_id"), "product_id", "left")
         .groupBy("order_id", "category_id", "brand_id")
-        .agg(F.sum("quantity").alias("units"), money.total(money.line_amount()).alias("sales"))
+        .agg(F.sum("quantity").alias("units"), money.lines_total().alias("sales"))
         .join(orders.select("order_id", F.year("order_date").alias("year")), "order_id")
     )
     # An order has at most one row per category and brand here, however many lines it has.
@@ -157,9 +157,7 @@ def top_products(
     yearly = (
         with_headers(lines.where(money.has_amount()), dated, "order_date")
         .groupBy("product_id", F.year("order_date").alias("year"))
-        .agg(
-            F.sum("quantity").alias("units"), money.total(money.line_amount()).alias("total_sales")
-        )
+        .agg(F.sum("quantity").alias("units"), money.lines_total().alias("total_sales"))
         .join(products.where(F.col("category_id").isNotNull()), "product_id")
     )
     best = ordering.top_per_group(

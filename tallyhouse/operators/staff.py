@@ -22,7 +22,7 @@ def sales_between(orders: DataFrame, lines: DataFrame, start: date, end: date) -
     return (
         sales.with_headers(lines, in_period, "staff_id")
         .groupBy("staff_id")
-        .agg(money.total(money.line_amount()).alias("total_sales"))
+        .agg(money.lines_total().alias("total_sales"))
     )
 
 
@@ -99,18 +99,23 @@ def credit_sales(
     Lines wait as one sum per order, and only until their header comes. A stream-to-stream join
     that drops nothing would have to keep every line forever.
     """
-    arrived = new_lines.where(money.has_amount()).withColumn("amount", money.line_amount())
+    arrived = new_lines.groupBy("order_id").agg(money.lines_total().alias("amount"))
     amounts = (
-        keys.stack(arrived, waiting).groupBy("order_id").agg(money.total("amount").alias("amount"))
+        keys.stack(arrived.dropna(), waiting)
+        .groupBy("order_id")
+        .agg(money.total("amount").alias("amount"))
     )
-    matched = pin(amounts.join(headers.select("order_id", "staff_id", "order_date"), "order_id"))
+    sellers = feeds.from_lowest_id(headers, keys.stack(new_lines, waiting), "order_id").select(
+        "order_id", "staff_id", "order_date", F.lit(True).alias("has_header")
+    )
+    matched = pin(amounts.join(sellers, "order_id", "left"))
     changed = (
         feeds.beside_stored(_quarterly(matched, "amount"), bonuses, QUARTER_KEY)
         .groupBy(QUARTER_KEY)
         .agg(money.total("total_sales").alias("total_sales"))
         .withColumn("bonus", rules.bonus("total_sales", rates))
     )
-    return Credited(changed, amounts.join(matched.select("order_id"), "order_id", "left_anti"))
+    return Credited(changed, matched.where(F.isnull("has_header")).select(amounts.columns))
 
 
 def _quarterly(orders: DataFrame, amount: str) -> DataFrame:

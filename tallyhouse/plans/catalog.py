@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -121,6 +122,19 @@ def price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delete_categories(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, category_ids: Sequence[int]
+) -> DataFrame:
+    """Delete the given categories, or none of them if any still has a product.
+
+    Writes ``categories`` and returns it, or raises ``CategoryInUse``.
+    """
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    targets = warehouse["categories"].where(F.col("category_id").isin(list(category_ids)))
+    warehouse.publish(procedures.delete_categories(warehouse, targets))
+    return warehouse["categories"]
+
+
 def guarded_category_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InvalidOrderBatch
 from tallyhouse.operators import inventory, placement
-from tallyhouse.sources.warehouse import open_warehouse
+from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.warehouse import Write, open_warehouse
 from tallyhouse.steps import procedures
 
 log = logging.getLogger(__name__)
@@ -24,9 +25,8 @@ def place_orders_lenient(
     in one step, and returns the outcome of each request.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    requests = warehouse["order_requests"]
-    place = partial(procedures.place_orders, warehouse, requests, check_keys=check_keys)
-    warehouse.apply("place_orders", place)
+    checked = procedures.check_orders(warehouse, warehouse["order_requests"], check_keys)
+    warehouse.apply("place_orders", partial(procedures.place_orders, warehouse, checked))
     return warehouse["order_results"].drop("store_id")
 
 
@@ -40,19 +40,17 @@ def place_orders_strict(
     the number of orders taken from each row.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    requests = warehouse["order_requests"]
-
-    def submit(batch: DataFrame) -> None:
-        place = partial(procedures.place_orders, warehouse, batch, strict=True)
-        warehouse.apply("place_orders", place)
-
-    try:
-        submit(requests)
-    except InvalidOrderBatch as error:
-        if not resubmit:
-            raise
-        log.warning("%s Submitting the valid requests alone.", error)
-        checked = placement.check(requests, warehouse["customers"], warehouse["products"])
-        submit(placement.accepted(checked).select(requests.columns))
+
+    def change() -> list[Write]:
+        checked = pin(procedures.check_orders(warehouse, warehouse["order_requests"]))
+        try:
+            return procedures.place_all_or_nothing(warehouse, checked)
+        except InvalidOrderBatch as error:
+            if not resubmit:
+                raise
+            log.warning("%s Submitting the valid requests alone.", error)
+            return procedures.place_all_or_nothing(warehouse, placement.accepted(checked))
+
+    warehouse.apply("place_orders", change)
     placed = placement.accepted(warehouse["order_results"])
     return inventory.with_request_counts(warehouse["stocks"], placed, "orders_placed")

@@ -54,4 +54,10 @@ def jobs_of(subject: ModuleType) -> dict[str, Job]:
     }
 
 
+def needs_options(job: Job) -> bool:
+    """Whether a job needs more than a session and a folder of tables."""
+    _, _, *options = inspect.signature(job).parameters.values()
+    return any(option.default is option.empty for option in options)
+
+
 JOBS = {name: job for subject in SUBJECTS for name, job in jobs_of(subject).items()}

@@ -86,18 +86,20 @@ def procedure_batch_run(
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     stages = {
-        "restock": partial(procedures.restock, requests=warehouse["restock_requests"]),
-        "place_orders": partial(procedures.place_orders, requests=warehouse["order_requests"]),
-        "replenishment": partial(
-            procedures.rewrite_stocks, operator=replenishment.by_product, report="replenishment"
+        "restock": lambda: procedures.restock(warehouse, warehouse["restock_requests"]),
+        "place_orders": lambda: procedures.place_orders(
+            warehouse, procedures.check_orders(warehouse, warehouse["order_requests"])
         ),
-        "assign_tiers": procedures.assign_tiers,
-        "retire_unsold": partial(
-            procedures.retire_unsold, requests=warehouse["discontinue_requests"]
+        "replenishment": lambda: procedures.rewrite_stocks(
+            warehouse, replenishment.by_product, report="replenishment"
+        ),
+        "assign_tiers": lambda: procedures.assign_tiers(warehouse),
+        "retire_unsold": lambda: procedures.retire_unsold(
+            warehouse, warehouse["discontinue_requests"]
         ),
     }
-    for name, step in stages.items():
-        warehouse.apply(name, partial(step, warehouse))
+    for name, change in stages.items():
+        warehouse.apply(name, change)
     return warehouse["stocks"]
 
 
@@ -167,6 +169,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Return one table as it stands, to look at it or to export it from a warehouse."""
+    return open_tables(spark, data_dir)[table]
+
+
 def _control_totals(warehouse: Warehouse, table: str) -> DataFrame:
     rows, nothing = warehouse[table], F.lit(None).cast("bigint")
     return rows.agg(

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import SchemaMismatch
+from tallyhouse.errors import SchemaMismatch, UnknownTable
 from tallyhouse.sources import schemas
 
 
@@ -25,6 +25,8 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table not in schemas.INPUTS:
+            raise UnknownTable(table, schemas.INPUTS)
         return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
 
     def check(self, *tables: str) -> None:

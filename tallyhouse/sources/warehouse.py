@@ -8,14 +8,13 @@ deleted. There is one writer at a time.
 
 from __future__ import annotations
 
-import bisect
 import hashlib
-import json
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,16 +22,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import ConcurrentChange
-from tallyhouse.sources import files, schemas
+from tallyhouse.errors import UnknownTable
+from tallyhouse.sources import files, manifest, schemas
 from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.manifest import Listing, Manifest
 from tallyhouse.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
 # A table is rewritten whole once this many upserts lie on top of it, which keeps reads cheap.
 MAX_UPSERTS = 8
-MAX_VERSION = 10**9
+LOWEST_ID = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -76,37 +76,30 @@ class Upsert:
 Write = Create | Replace | Append | Upsert
 
 
-@dataclass(frozen=True)
-class _Listing:
-    """What a manifest says about one table."""
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-
-
 class Warehouse:
     """The tables in ``root``, laid over the input tables in ``data_dir``.
 
     ``warehouse["stocks"]`` is the table as last published, or the input table if no step has
     changed it. Steps are remembered per input folder: a rerun on the same inputs resumes, while
-    the next day's folder is applied on top. ``data_dir`` defaults to the one last used.
+    the next day's folder is applied on top.
+
+    ``data_dir`` defaults to the one last used. If it is itself a warehouse, this one starts from
+    its tables, without copying them. Streams that share one ``Warehouse`` object take turns, and
+    each sees the others' changes.
     """
 
     def __init__(self, spark: SparkSession, root: str, data_dir: str | None = None):
         self.spark = spark
         self.root = files.absolute(spark, root)
-        self._version = _latest_version(spark, self.root)
-        manifest = {"inputs": self.root, "steps": {}, "tables": {}}
-        if self._version:
-            manifest = json.loads(files.read_text(spark, _manifest_path(self.root, self._version)))
-        self.inputs = Inputs(spark, files.absolute(spark, data_dir or manifest["inputs"]))
-        self._steps: dict[str, int] = manifest["steps"]
-        self._tables = {name: _Listing(**entry) for name, entry in manifest["tables"].items()}
+        data_dir = files.absolute(spark, data_dir or root)
+        origin = manifest.read_latest(spark, data_dir) or Manifest(data_dir)
+        opening = Manifest(origin.inputs, tables=origin.tables)
+        self.inputs = Inputs(spark, origin.inputs)
+        self._state = manifest.read_latest(spark, self.root) or opening
+        self._turn = Lock()
 
     def __contains__(self, table: str) -> bool:
-        return table in self._tables
+        return table in self._state.tables
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self and table in schemas.INPUTS:
@@ -122,8 +115,19 @@ class Warehouse:
         return self._listing(table).folders
 
     def last_id(self, table: str, column: str) -> int:
-        """The largest id in ``table``, or 0 if it is empty."""
-        return self[table].agg(F.max(column)).first()[0] or 0
+        """The largest id in ``table``, or 0 if it is empty.
+
+        The newest folder sets a floor, so that Parquet's statistics rule out the older ones.
+        """
+        listing = self._listing(table)
+        if not listing.folders:
+            return 0
+        rows = self._read(listing)
+        if len(listing.folders) > 1:
+            newest = self._read(Listing(listing.schema, listing.folders[-1:]))
+            floor = newest.agg(F.coalesce(F.max(column), F.lit(LOWEST_ID))).scalar()
+            rows = rows.where(F.col(column) >= floor)
+        return rows.agg(F.max(column)).first()[0] or 0
 
     def step_id(self, step: str) -> str:
         """The name under which ``step`` is remembered for the present input folder."""
@@ -135,24 +139,28 @@ class Warehouse:
         A step that recurs numbers its batches upwards. Returns whether anything was published.
         """
         step_id = self.step_id(step)
-        if self._steps.get(step_id, -1) >= batch:
-            log.info("Skipping %s, batch %d: already published", step, batch)
-            return False
-        self._publish(change(), {**self._steps, step_id: batch})
+        with self._turn:
+            if self._state.steps.get(step_id, -1) >= batch:
+                log.info("Skipping %s, batch %d: already published", step, batch)
+                return False
+            self._publish(change(), {**self._state.steps, step_id: batch})
         log.info("Published %s, batch %d, in %s", step, batch, self.root)
         return True
 
     def publish(self, writes: Sequence[Write]) -> None:
         """Publish ``writes`` together, whatever was done before. For changes that may repeat."""
-        self._publish(writes, self._steps)
+        with self._turn:
+            self._publish(writes, self._state.steps)
 
-    def _listing(self, table: str) -> _Listing:
+    def _listing(self, table: str) -> Listing:
         if table in self:
-            return self._tables[table]
+            return self._state.tables[table]
+        if table not in schemas.STORED:
+            raise UnknownTable(table, {*schemas.STORED, *self._state.tables})
         folders = [self.inputs.path(table)] if table in schemas.INPUTS else []
-        return _Listing(schemas.STORED[table].jsonValue(), folders)
+        return Listing(schemas.STORED[table].jsonValue(), folders)
 
-    def _read(self, listing: _Listing) -> DataFrame:
+    def _read(self, listing: Listing) -> DataFrame:
         schema = StructType.fromJson(listing.schema)
         if not listing.folders:
             return schemas.empty_table(self.spark, schema)
@@ -162,11 +170,11 @@ class Warehouse:
             return _overlay(rows, [reader.parquet(path) for path in listing.upserts], listing.key)
         return rows
 
-    def _store(self, write: Write) -> dict[str, _Listing]:
+    def _store(self, write: Write) -> dict[str, Listing]:
         """Write the rows and return the listings that would make them visible."""
         if isinstance(write, Create):
-            empty = _Listing(schemas.STORED[write.table].jsonValue())
-            return {write.table: self._tables.get(write.table, empty)}
+            empty = Listing(schemas.STORED[write.table].jsonValue())
+            return {write.table: self._state.tables.get(write.table, empty)}
         if isinstance(write, Replace):
             return self._store_whole(write)
         listing = self._listing(write.table)
@@ -175,10 +183,10 @@ class Warehouse:
             return {write.table: replace(listing, folders=[*listing.folders, folder])}
         listing = replace(listing, upserts=[*listing.upserts, folder], key=list(write.key))
         if len(listing.upserts) >= MAX_UPSERTS:
-            listing = _Listing(listing.schema, [self._write(write.table, self._read(listing))])
+            listing = Listing(listing.schema, [self._write(write.table, self._read(listing))])
         return {write.table: listing}
 
-    def _store_whole(self, write: Replace) -> dict[str, _Listing]:
+    def _store_whole(self, write: Replace) -> dict[str, Listing]:
         declared = schemas.STORED.get(write.table, write.rows.schema)
         shown = {write.table: declared}
         if write.report is not None:
@@ -187,17 +195,17 @@ class Warehouse:
             )
         rows = schemas.conform(write.rows, shown[write.report or write.table])
         folder = self._write(write.table, rows, write.partition_by)
-        return {name: _Listing(schema.jsonValue(), [folder]) for name, schema in shown.items()}
+        return {name: Listing(schema.jsonValue(), [folder]) for name, schema in shown.items()}
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.root}/{table}/{self._version + 1:09d}-{uuid4().hex[:12]}"
+        folder = f"{self.root}/{table}/{self._state.version + 1:09d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder, partitionBy=list(partition_by) or None)
         return folder
 
     def _publish(self, writes: Sequence[Write], steps: dict[str, int]) -> None:
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A step may write each table only once.")
-        tables = dict(self._tables)
+        tables = dict(self._state.tables)
         with ThreadPoolExecutor() as pool:
             jobs = [
                 pool.submit(inheritable_thread_target(self.spark)(self._store), write)
@@ -205,13 +213,9 @@ class Warehouse:
             ]
             for job in jobs:
                 tables.update(job.result())
-        listings = {name: asdict(listing) for name, listing in tables.items()}
-        manifest = json.dumps({"inputs": self.inputs.folder, "steps": steps, "tables": listings})
-        try:
-            files.publish_text(self.spark, _manifest_path(self.root, self._version + 1), manifest)
-        except FileExistsError as error:
-            raise ConcurrentChange(f"{self.root} was changed meanwhile; run again.") from error
-        self._version, self._tables, self._steps = self._version + 1, tables, steps
+        state = Manifest(self.inputs.folder, self._state.version + 1, tables, steps)
+        manifest.publish(self.spark, self.root, state)
+        self._state = state
 
 
 def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
@@ -221,24 +225,11 @@ def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def open_tables(spark: SparkSession, data_dir: str) -> Inputs | Warehouse:
     """The tables for a job that only reads: a folder of inputs, or another job's output."""
-    if files.exists(spark, _manifest_path(data_dir, 1)):
+    if manifest.read_latest(spark, data_dir):
         return Warehouse(spark, data_dir)
     return Inputs(spark, data_dir)
 
 
-def _manifest_path(root: str, version: int) -> str:
-    return f"{root}/_manifests/{version:09d}.json"
-
-
-def _latest_version(spark: SparkSession, root: str) -> int:
-    """Versions have no gaps, so a binary search finds the last one without listing them all."""
-
-    def is_missing(version: int) -> bool:
-        return not files.exists(spark, _manifest_path(root, version))
-
-    return 0 if is_missing(1) else bisect.bisect_left(range(1, MAX_VERSION), True, key=is_missing)
-
-
 def _overlay(rows: DataFrame, upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``rows`` with the ``upserts`` applied in turn."""
     turns = [upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)]

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 
-from tallyhouse.operators import catalog, customers, feeds, placement, restocking, retirement
+from tallyhouse.operators import catalog, customers, feeds, logs, placement, restocking, retirement
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import pin
@@ -56,25 +56,18 @@ def rewrite_stocks(
     return [Replace("stocks", operator(warehouse["stocks"]), report)]
 
 
-def place_orders(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    *,
-    strict: bool = False,
-    audit: bool = False,
-    check_keys: bool = True,
-) -> list[Write]:
-    """Add an order and its line for each valid request, and lower the stock.
+def check_orders(warehouse: Warehouse, requests: DataFrame, check_keys: bool = True) -> DataFrame:
+    """Validate the requests that ``order_results`` does not hold yet, each once."""
+    fresh = feeds.unseen(feeds.once(requests), warehouse["order_results"], "request_id")
+    return placement.check(fresh, warehouse["customers"], warehouse["products"], check_keys)
+
 
-    Every outcome is recorded in ``order_results``, and requests found there are skipped. Failures
-    also go to ``order_rejects``; with ``strict``, the first one raises ``InvalidOrderBatch``
-    instead. With ``audit``, the new orders are logged in ``order_audit``.
+def place_orders(warehouse: Warehouse, checked: DataFrame, audit: bool = False) -> list[Write]:
+    """Add an order and its line for each valid request of :func:`check_orders`, and lower stock.
+
+    Every outcome is recorded in ``order_results``, and failures also in ``order_rejects``. With
+    ``audit``, the new orders are logged in ``order_audit``.
     """
-    fresh = feeds.unseen(requests, warehouse["order_results"], "request_id")
-    checked = placement.check(fresh, warehouse["customers"], warehouse["products"], check_keys)
-    if strict:
-        checked = pin(checked)
-        placement.require_all_valid(checked)
     numbered = placement.number(checked, warehouse.last_id("sales_orders", "order_id"))
     orders = placement.new_orders(numbered)
     return [
@@ -87,6 +80,12 @@ def place_orders(
     ]
 
 
+def place_all_or_nothing(warehouse: Warehouse, checked: DataFrame) -> list[Write]:
+    """Like :func:`place_orders`, but a single failed request raises ``InvalidOrderBatch``."""
+    placement.require_all_valid(checked)
+    return place_orders(warehouse, checked)
+
+
 def assign_tiers(warehouse: Warehouse) -> list[Write]:
     """Overwrite the tiers in ``customers`` from the spend stored there."""
     return [Replace("customers", customers.assign_tiers(warehouse["customers"]))]
@@ -95,10 +94,10 @@ def assign_tiers(warehouse: Warehouse) -> list[Write]:
 def update_products(warehouse: Warehouse, updates: DataFrame) -> list[Write]:
     """Merge a change feed into ``products``, and log the prices of the products that exist."""
     products = warehouse["products"]
-    applied = updates.join(products.select("product_id"), "product_id", "left_semi")
+    applied = logs.price_assignments(updates).join(products, "product_id", "left_semi")
     return [
         Replace("products", catalog.updated_products(products, catalog.latest_values(updates))),
-        *triggers.log_prices(warehouse, applied),
+        *triggers.log_price_assignments(warehouse, applied),
     ]
 
 
@@ -141,4 +140,4 @@ def delete_categories(warehouse: Warehouse, targets: DataFrame) -> list[Write]:
 
 
 def _fresh_deliveries(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    return pin(feeds.once(feeds.unseen(requests, warehouse["restock_log"], "request_id")))
+    return pin(feeds.unseen(feeds.once(requests), warehouse["restock_log"], "request_id"))

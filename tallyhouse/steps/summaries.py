@@ -20,7 +20,8 @@ def merge_yearly_summary(
 
 def add_customer_spend(warehouse: Warehouse, lines: DataFrame) -> list[Write]:
     """Add new lines to the spend stored in ``customers``, and let the tiers follow."""
-    raised = customers.add_spend(warehouse["customers"], warehouse["sales_orders"], lines)
+    orders = feeds.from_lowest_id(warehouse["sales_orders"], lines, "order_id")
+    raised = customers.add_spend(warehouse["customers"], orders, lines)
     return [Upsert("customers", raised, ["customer_id"])]
 
 

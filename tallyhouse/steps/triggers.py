@@ -25,8 +25,13 @@ def audit_orders(warehouse: Warehouse, inserted: DataFrame) -> list[Write]:
 
 
 def log_prices(warehouse: Warehouse, updates: DataFrame) -> list[Write]:
-    """Append the price assignments that ``price_history`` does not hold yet."""
-    fresh = feeds.unseen(updates, warehouse["price_history"], "update_id")
+    """Append a record to ``price_history`` for each update that assigns a list price."""
+    return log_price_assignments(warehouse, logs.price_assignments(updates))
+
+
+def log_price_assignments(warehouse: Warehouse, assignments: DataFrame) -> list[Write]:
+    """Append those of the distinct ``assignments`` that ``price_history`` does not hold yet."""
+    fresh = feeds.unseen(assignments, warehouse["price_history"], "update_id")
     last_id = warehouse.last_id("price_history", "history_id")
     return [Append("price_history", logs.price_records(fresh, last_id))]
 

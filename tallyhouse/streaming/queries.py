@@ -6,8 +6,6 @@ it has caught up.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,7 +57,11 @@ def place_orders(
     requests: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep placing and auditing orders, setting failed requests aside."""
-    step = partial(procedures.place_orders, audit=True)
+
+    def step(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+        checked = procedures.check_orders(warehouse, batch)
+        return procedures.place_orders(warehouse, checked, audit=True)
+
     return sinks.start(requests, warehouse, "stream_orders", step, every)
 
 

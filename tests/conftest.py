@@ -6,10 +6,22 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from tallyhouse.session import build_session
 from tests.support import Shop, configured
 
+# Every example runs Spark jobs, so there are few of them and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -46,3 +58,9 @@ def many_slices(spark):
     """Keep tiny shuffles from being merged, so that groups really span several tasks."""
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def new_shop(spark, tmp_path_factory):
+    """Makes a fresh shop on every call, for tests that need several."""
+    return lambda: Shop(spark, tmp_path_factory.mktemp("shop"))

@@ -8,18 +8,20 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.plans.registry import JOBS
-from tallyhouse.sources import schemas
+from tallyhouse.sources import manifest, schemas
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -58,7 +60,10 @@ class Shop:
                 for row in rows
             ]
             file = Path(self.inputs.path(table)) / f"{uuid4().hex}.parquet"
-            pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), file)
+            # A running stream must not see the file before it is complete.
+            draft = file.with_name(f".{file.stem}")
+            pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), draft)
+            draft.rename(file)
             self._filled.add(table)
         return self
 
@@ -88,6 +93,29 @@ def _typed(value: object, field: T.StructField) -> object:
     return value
 
 
+def run_despite_crashes(shop: Shop, job: str, published: bool) -> tuple[DataFrame, int]:
+    """Restart a job until it ends, while every step crashes once just before or after publishing.
+
+    Returns the job's result and the number of crashes.
+    """
+    publish, crashed = manifest.publish, set()
+
+    def publish_or_crash(spark: SparkSession, root: str, state: manifest.Manifest) -> None:
+        if published or state.version in crashed:
+            publish(spark, root, state)
+        if state.version not in crashed:
+            crashed.add(state.version)
+            raise OSError("power cut")
+
+    with patch.object(manifest, "publish", publish_or_crash):
+        while True:
+            try:
+                return shop.run(job), len(crashed)
+            except (OSError, StreamingQueryException) as error:
+                if "power cut" not in str(error):
+                    raise
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of a result, with money, dates and times as text."""
     chosen = frame.select(*columns) if columns else frame
