@@ -1,8 +1,9 @@
 """A reorder level and amount for each stock row, learned from its demand.
 
-The level covers demand until the delivery after next can arrive, with safety stock for the chosen
-service level. The amount is the economic order quantity, which balances the cost of ordering
-against the cost of holding stock.
+Sales are modelled as lines that arrive independently and vary in size. The level covers demand
+from one delivery until the next can arrive, plus safety stock for the chosen service level, plus
+the units by which the last sale tends to overshoot the level. The amount is the economic order
+quantity, which balances the cost of ordering against the cost of holding stock.
 """
 
 from __future__ import annotations
@@ -19,8 +20,10 @@ from tallyhouse.operators import keys, sales
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.sources.scratch import stage
 
-# A row's own demand counts as much as its product's average once it has sold this many lines.
-PRIOR_LINES = 2
+# Most rows sell too rarely to speak for themselves. A row's rate of sale leans on its product's
+# average store, and a product's line sizes lean on the chain's, as if by this many extra lines.
+RATE_PRIOR_LINES = 2
+SIZE_PRIOR_LINES = 20
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,10 @@ def tune(
     rows = _with_delivery_gaps(_with_demand(stocks, orders, lines, today, policy), deliveries)
     demand, gap = F.col("daily_demand"), F.col("delivery_gap")
     cover_days = gap + policy.lead_days
-    safety = NormalDist().inv_cdf(policy.service_level) * F.sqrt(F.col("variance") * cover_days)
-    level = F.greatest(F.ceil(demand * cover_days + safety), F.lit(0))
+    variance = demand * cover_days * F.col("lumpiness")
+    safety = NormalDist().inv_cdf(policy.service_level) * F.sqrt(variance)
+    overshoot = F.when(demand > 0, (F.col("lumpiness") - 1) / 2).otherwise(0)
+    level = F.greatest(F.ceil(demand * cover_days + safety + overshoot), F.lit(0))
 
     yearly_demand = demand * 365
     holding_cost = F.when(F.col("list_price") > 0, F.col("list_price") * policy.yearly_holding_rate)
@@ -71,7 +76,7 @@ def tune(
 def _with_demand(
     stocks: DataFrame, orders: DataFrame, lines: DataFrame, today: date, policy: Policy
 ) -> DataFrame:
-    """Add the mean and variance of a day's demand, taking sales to arrive independently."""
+    """Add ``daily_demand``, and ``lumpiness``: the size of the line that a typical unit is on."""
     first_day, last_day = today - timedelta(policy.history_days), today - timedelta(1)
     recent = orders.where(dates.within("order_date", first_day, last_day))
     quantity = F.col("quantity").cast("double")
@@ -84,18 +89,28 @@ def _with_demand(
             F.sum(quantity * quantity).alias("squares"),
         )
     )
-    own = stage(stocks.join(sold, STOCK_KEY, "left").fillna(0, ["lines", "units", "squares"]))
-    typical = own.groupBy("product_id").agg(
-        F.avg("units").alias("typical_units"), F.avg("squares").alias("typical_squares")
+    figures = ["lines", "units", "squares"]
+    own = stage(stocks.join(sold, STOCK_KEY, "left").fillna(0, figures))
+
+    def per_line(figure: str) -> Column:
+        chain_mean = own.agg(F.try_divide(F.sum(figure), F.sum("lines"))).scalar()
+        prior = SIZE_PRIOR_LINES * F.coalesce(chain_mean, F.lit(1))
+        return (F.col(figure) + prior) / (F.col("lines") + SIZE_PRIOR_LINES)
+
+    typical = (
+        own.groupBy("product_id")
+        .agg(F.avg("lines").alias("typical_lines"), *[F.sum(name).alias(name) for name in figures])
+        .select(
+            "product_id",
+            "typical_lines",
+            per_line("units").alias("line_size"),
+            (per_line("squares") / per_line("units")).alias("lumpiness"),
+        )
     )
-    trust = (F.col("lines") + 1) / (F.col("lines") + 1 + PRIOR_LINES)
-
-    def per_day(figure: str) -> Column:
-        blended = trust * F.col(figure) + (1 - trust) * F.col(f"typical_{figure}")
-        return blended / policy.history_days
-
-    return keys.lookup(own, typical, "product_id").withColumns(
-        {"daily_demand": per_day("units"), "variance": per_day("squares")}
+    trust = (F.col("lines") + 1) / (F.col("lines") + 1 + RATE_PRIOR_LINES)
+    expected_lines = trust * F.col("lines") + (1 - trust) * F.col("typical_lines")
+    return keys.lookup(own, typical, "product_id").withColumn(
+        "daily_demand", expected_lines * F.col("line_size") / policy.history_days
     )
 
 

@@ -21,9 +21,10 @@ def assign(
 ) -> DataFrame:
     """Group the buyers before ``today`` by k-means; ``segment`` rises with the mean spend."""
     profiles = pin(_profiles(customers, orders, lines, today))
-    if profiles.isEmpty():
+    coordinates = _standardized(profiles)
+    if not coordinates:
         return profiles.withColumn("segment", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(F.array(_standardized(profiles))))
+    points = profiles.withColumn("features", array_to_vector(F.array(coordinates)))
     clustered = KMeans(k=count, seed=SEED, maxIter=50, tol=0.01).fit(points).transform(points)
     clusters = clustered.groupBy("prediction").agg(F.avg("total_spent").alias("spend")).collect()
     by_spend = [row.prediction for row in sorted(clusters, key=lambda c: (c.spend, c.prediction))]
@@ -48,14 +49,16 @@ def _profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame, today:
 
 
 def _standardized(profiles: DataFrame) -> list[Column]:
-    """The three coordinates, each scaled to mean 0 and variance 1, or 0 if it is constant."""
+    """The coordinates in which customers differ, each scaled to mean 0 and variance 1."""
     coordinates = [
         F.col("recency_days").cast("double"),
         F.ln("order_count"),
         F.log1p(F.greatest("total_spent", F.lit(0))),
     ]
-    moments = profiles.agg(*[F.struct(F.avg(c), F.stddev_pop(c)) for c in coordinates]).first()
+    summaries = [F.struct(F.min(c) < F.max(c), F.avg(c), F.stddev_pop(c)) for c in coordinates]
+    moments = profiles.agg(*summaries).first()
     return [
-        (coordinate - mean) / spread if spread > 0 else F.lit(0.0)
-        for coordinate, (mean, spread) in zip(coordinates, moments, strict=True)
+        (coordinate - mean) / spread
+        for coordinate, (varies, mean, spread) in zip(coordinates, moments, strict=True)
+        if varies
     ]

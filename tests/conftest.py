@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from tallyhouse.session import build_session
-from tests.support import Shop, configured
+from tests.support import UNMERGED, Shop, configured
 
 # Every example runs Spark jobs, so there are few of them and failures are not shrunk.
 settings.register_profile(
@@ -34,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving exposes any code that treats wall-clock times as instants.
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.log.level": "ERROR",
         },
     )
@@ -55,8 +56,8 @@ def shop(spark, tmp_path) -> Shop:
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep tiny shuffles from being merged, so that groups really span several tasks."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Spread even tiny tables over several tasks."""
+    with configured(spark, UNMERGED):
         yield
 
 

@@ -27,6 +27,9 @@ from tallyhouse.sources.warehouse import Warehouse
 
 SOME_TIME = datetime(2026, 1, 1, 12)
 
+# Keeps tiny shuffles from being merged, so that groups really span several tasks.
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",

@@ -16,7 +16,8 @@ def random_orders(seed: int) -> list[list[int]]:
     random = Random(seed)
     orders = [random.sample(range(30), random.choice([1, 2, 3, 3, 4, 6, 11])) for _ in range(25)]
     wholesale = [list(range(25, 37)), list(range(25, 37)), list(range(33, 44))]
-    return [*orders, *orders[:5], *wholesale]
+    bundles = [[26, 27, 28, 29, extra] for extra in (1, 2)]
+    return [*orders, *orders[:5], *wholesale, *bundles]
 
 
 def lines_of(shop, orders: list[list[int]]):

@@ -57,7 +57,7 @@ def hot_tables(spark, tmp_path_factory) -> Inputs:
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_hot_join_partition_is_split(spark, hot_tables, name):
+def test_hot_join_partition_is_split(spark, hot_tables, many_slices, name):
     with configured(spark, MINIATURE):
         result = OPERATORS[name](hot_tables)
         result.collect()

@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.plans import statements
 from tallyhouse.plans.registry import JOBS
 from tests import messy
-from tests.support import Shop, ask_duckdb, assert_same, plan_of
+from tests.support import UNMERGED, Shop, ask_duckdb, assert_same, configured, plan_of
 
 STATEMENTS = statements.load()
 
-each_job = pytest.mark.parametrize("job", STATEMENTS)
-
-
-@pytest.fixture(scope="module")
-def messy_dir(spark, tmp_path_factory):
-    return messy.fill(Shop(spark, tmp_path_factory.mktemp("messy")), seed=1).data_dir
-
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return Shop(spark, tmp_path_factory.mktemp("empty")).complete().data_dir
-
-
-@each_job
-def test_on_sample_data(spark, data_root, job):
-    data_dir = str(data_root / "sf0.01")
+def compare(spark, job: str, data_dir: str) -> None:
     result = JOBS[job](spark, data_dir)
     assert_same(result, ask_duckdb(data_dir, STATEMENTS[job]))
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
         assert slow_operator not in plan_of(result)
 
 
-@each_job
-def test_on_awkward_rows(spark, messy_dir, many_slices, job):
-    assert_same(JOBS[job](spark, messy_dir), ask_duckdb(messy_dir, STATEMENTS[job]))
-
-
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_same(JOBS[job](spark, empty_dir), ask_duckdb(empty_dir, STATEMENTS[job]))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, data_root, tmp_path_factory):
+    """The selected jobs on one data set, run side by side because each leaves most cores idle."""
+    shop = Shop(spark, tmp_path_factory.mktemp("shop"))
+    if request.param == "sample":
+        data_dir, settings = str(data_root / "sf0.01"), {}
+    elif request.param == "awkward":
+        data_dir, settings = messy.fill(shop, seed=1).data_dir, UNMERGED
+    else:
+        data_dir, settings = shop.complete().data_dir, {}
+    selected = {test.name for test in request.session.items}
+    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+        yield {
+            job: pool.submit(compare, spark, job, data_dir)
+            for job in STATEMENTS
+            if f"test_job_matches_its_statement[{request.param}-{job}]" in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_matches_its_statement(comparisons, job):
+    comparisons[job].result()
