@@ -30,6 +30,10 @@ class InvalidSort(TallyhouseError):
     """A search asks for a sort that is not a list of catalog columns."""
 
 
+class NotAWarehouse(TallyhouseError):
+    """A job that maintains a warehouse was given some other folder."""
+
+
 class ConcurrentChange(TallyhouseError):
     """Another writer changed the warehouse while a step was running."""
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import sales
+from tallyhouse.operators import keys, sales
 from tallyhouse.sources.scratch import stage
 
 SERIES = ["store_id", "category_id"]
@@ -23,6 +23,8 @@ OWN_WEIGHT = 0.5
 SEASON_PRIOR_UNITS = 500
 # The share of last year's growth that is expected to recur.
 TREND_DAMPING = 0.8
+# A month teaches at most this multiple of its series' third best, so a one-off does not recur.
+SPIKE_FACTOR = 8
 
 
 def monthly_demand(
@@ -30,7 +32,7 @@ def monthly_demand(
 ) -> DataFrame:
     """Twelve rows per series that sold before ``year``: ``forecast_units`` and ``actual_units``."""
     monthly = stage(_monthly_units(orders, lines, products))
-    history = monthly.where(F.col("year") < year)
+    history = stage(_without_spikes(monthly.where(F.col("year") < year)))
     actual = monthly.where(F.col("year") == year)
     return (
         _yearly_forecasts(history, year)
@@ -56,6 +58,14 @@ def _monthly_units(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     )
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """With one row per month, the calendar bounds the window."""
+    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("units"))
+    whole_series = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ceiling = SPIKE_FACTOR * F.nth_value("units", 3).over(whole_series)
+    return history.withColumn("units", F.least("units", ceiling))
+
+
 def _yearly_forecasts(history: DataFrame, year: int) -> DataFrame:
     """Share out the chain's expected units. All sums are of integers and so always repeat."""
     weight = F.pow(2, F.greatest(F.col("year") - (year - 1) + HALVINGS, F.lit(0))).cast("bigint")
@@ -71,7 +81,7 @@ def _yearly_forecasts(history: DataFrame, year: int) -> DataFrame:
     own_share = F.col("level") / chain_level
     pooled_share = store_share * F.col("category_level") / chain_level
     share = OWN_WEIGHT * own_share + (1 - OWN_WEIGHT) * pooled_share
-    return levels.join(categories.hint("rebalance"), "category_id").select(
+    return keys.lookup(levels, categories, "category_id").select(
         *SERIES, (share * expected).alias("yearly_units")
     )
 

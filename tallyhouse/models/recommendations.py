@@ -89,7 +89,7 @@ def _shelves(owned: DataFrame) -> DataFrame:
 
 
 def _interests(owned: DataFrame) -> DataFrame:
-    """The shelves to search for each customer, with the products ``owned`` there and a ``boost``."""
+    """Each customer's shelves to search, with the products ``owned`` there and a ``boost``."""
     all_owned = owned.agg(F.count("*")).scalar()
     shares = owned.groupBy("category_id").agg(F.count("*").alias("share"))
     shares = shares.withColumn("share", F.col("share") / all_owned)
@@ -102,19 +102,18 @@ def _interests(owned: DataFrame) -> DataFrame:
         .withColumn("total", F.sum("owned").over(per_customer))
         .withColumn("rank", F.row_number().over(per_customer.orderBy(-surplus, "category_id")))
     )
-    general = ranked.where(F.col("rank") == 1).select(
-        "customer_id",
-        F.lit(EVERYTHING).alias("shelf"),
-        F.col("total").alias("owned"),
-        F.lit(1.0).alias("boost"),
+    boost = 1 + surplus / (F.col("share") * (TASTE_PRIOR + F.col("total")))
+    general = _interest(F.lit(EVERYTHING), "total", F.lit(1.0))
+    favourite = _interest(F.col("category_id").cast("string"), "owned", boost)
+    interests = F.array(
+        F.when(F.col("rank") == 1, general),
+        F.when((F.col("rank") <= FAVOURITES) & (surplus > 0), favourite),
     )
-    favourites = ranked.where((F.col("rank") <= FAVOURITES) & (surplus > 0)).select(
-        "customer_id",
-        F.col("category_id").cast("string").alias("shelf"),
-        "owned",
-        (1 + surplus / (F.col("share") * (TASTE_PRIOR + F.col("total")))).alias("boost"),
-    )
-    return general.union(favourites)
+    return ranked.select("customer_id", F.inline(F.array_compact(interests)))
+
+
+def _interest(shelf: Column, owned: str, boost: Column) -> Column:
+    return F.struct(shelf.alias("shelf"), F.col(owned).alias("owned"), boost.alias("boost"))
 
 
 def _places_to_try(interests: DataFrame, count: int) -> DataFrame:

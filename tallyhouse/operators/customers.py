@@ -1,7 +1,8 @@
 """Customer spend, VIP status, loyalty tiers and yearly summaries.
 
 Where an operator takes ``asked``, that is any table of distinct ``customer_id`` values: the
-customers table for everyone, or a single row for one customer.
+customers table for everyone, or a single row for one customer. Where it takes ``spends``, that is
+the result of :func:`spend`, which is the costly part and can be shared between reports.
 """
 
 from __future__ import annotations
@@ -25,18 +26,17 @@ def spend(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def with_spend(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def with_spend(customers: DataFrame, spends: DataFrame) -> DataFrame:
     """Every customer with their ``spend``, 0.00 if they have none."""
-    joined = customers.join(spend(orders, lines), "customer_id", "left")
-    return joined.withColumn("spend", money.or_zero("spend"))
+    return customers.join(spends, "customer_id", "left").withColumn("spend", money.or_zero("spend"))
 
 
 def spend_status(
-    asked: DataFrame, orders: DataFrame, lines: DataFrame, threshold: Number = rules.VIP_SPEND
+    asked: DataFrame, spends: DataFrame, threshold: Number = rules.VIP_SPEND
 ) -> DataFrame:
     """Each customer's total spend, null without any, and whether it makes them a VIP."""
     status = rules.vip_status("spend", threshold)
-    return asked.join(spend(orders, lines), "customer_id", "left").select(
+    return asked.join(spends, "customer_id", "left").select(
         "customer_id",
         F.col("spend").alias("total_spent"),
         status.alias("status"),
@@ -63,10 +63,10 @@ def order_counts(
     )
 
 
-def yearly_sums(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The additive figures behind :func:`yearly_summary`, which batches can be merged into."""
+def yearly_sums(totalled: DataFrame) -> DataFrame:
+    """The additive figures behind :func:`yearly_summary`, from orders with their totals."""
     return (
-        sales.with_totals(orders.where(F.col("customer_id").isNotNull()), lines)
+        totalled.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", F.year("order_date").alias("year"))
         .agg(
             F.count("*").alias("total_orders"),
@@ -97,10 +97,10 @@ def yearly_summary(sums: DataFrame) -> DataFrame:
 
 
 def tier_report(
-    asked: DataFrame, orders: DataFrame, lines: DataFrame, tiers: Ladder = rules.REPORTED_TIER
+    asked: DataFrame, spends: DataFrame, tiers: Ladder = rules.REPORTED_TIER
 ) -> DataFrame:
     """Each customer's spend, computed from their orders, and the tier that it earns."""
-    return with_spend(asked, orders, lines).select(
+    return with_spend(asked, spends).select(
         "customer_id", F.col("spend").alias("total_spent"), tiers("spend").alias("loyalty_tier")
     )
 
@@ -111,30 +111,30 @@ def assign_tiers(customers: DataFrame, tiers: Ladder = rules.STORED_TIER) -> Dat
 
 
 def refresh_spend(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, tiers: Ladder = rules.STORED_TIER
+    customers: DataFrame, spends: DataFrame, tiers: Ladder = rules.STORED_TIER
 ) -> DataFrame:
     """The customers with spend and tier recomputed, beside their ``old_total`` and ``old_tier``."""
     before = customers.withColumnsRenamed({"total_spent": "old_total", "loyalty_tier": "old_tier"})
-    current = with_spend(before, orders, lines).withColumnRenamed("spend", "total_spent")
+    current = with_spend(before, spends).withColumnRenamed("spend", "total_spent")
     return assign_tiers(current, tiers).withColumn(
         "tier_changed", ~F.equal_null("old_tier", "loyalty_tier")
     )
 
 
 def add_spend(
-    customers: DataFrame, orders: DataFrame, new_lines: DataFrame, tiers: Ladder = rules.STORED_TIER
+    customers: DataFrame, spends: DataFrame, tiers: Ladder = rules.STORED_TIER
 ) -> DataFrame:
-    """The customers whom ``new_lines`` belong to, with these added to their spend and tier."""
-    raised = customers.join(spend(orders, new_lines), "customer_id").withColumn(
+    """The customers who have further ``spends``, with their stored total and tier after these."""
+    raised = customers.join(spends, "customer_id").withColumn(
         "total_spent", money.or_zero("total_spent") + money.or_zero("spend")
     )
     return assign_tiers(raised.drop("spend"), tiers)
 
 
-def compare_tier_rules(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def compare_tier_rules(customers: DataFrame, spends: DataFrame) -> DataFrame:
     """How many customers, with how much spend, fall under each pair of reported and stored tier."""
     return (
-        with_spend(customers, orders, lines)
+        with_spend(customers, spends)
         .groupBy(
             rules.REPORTED_TIER("spend").alias("report_tier"),
             rules.STORED_TIER("total_spent").alias("assigned_tier"),
@@ -165,12 +165,12 @@ def tier_changes(
 
 
 def shared_emails(
-    customers: DataFrame, orders: DataFrame, lines: DataFrame, threshold: Number = rules.VIP_SPEND
+    customers: DataFrame, spends: DataFrame, threshold: Number = rules.VIP_SPEND
 ) -> DataFrame:
     """Addresses held by several accounts, ignoring case and padding, and their combined spend."""
     accounts = customers.select("customer_id", F.lower(F.trim("email")).alias("email_key"))
     return (
-        with_spend(accounts.where(F.col("email_key") != ""), orders, lines)
+        with_spend(accounts.where(F.col("email_key") != ""), spends)
         .groupBy("email_key")
         .agg(
             F.count("*").alias("account_count"),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.keys import stack, with_keys
-from tallyhouse.sources.scratch import pin
 
 
 def once(feed: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def split_by_time(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[Da
 def beside_stored(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """A batch's per-key increments together with the stored rows that they touch.
 
-    Grouping the outcome by ``key`` gives the new state of exactly the keys that changed.
+    Grouping the outcome by ``key`` gives the new state of exactly the keys that changed. While the
+    batch is small, the stored table is only scanned and not shuffled.
     """
-    increments = pin(increments)
     return stack(increments, with_keys(stored, increments, key).select(increments.columns))

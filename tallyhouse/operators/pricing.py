@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.operators import catalog, keys, ordering, sales
+from tallyhouse.operators import catalog, ordering, sales
 
 PRODUCT = ["product_id"]
 

@@ -9,7 +9,7 @@ from tallyhouse.operators import keys
 
 
 def check_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line with its customer and date, and a ``reject_reason`` that is null if it is sound."""
+    """Every line with its customer and date, and a ``reject_reason`` that is null if sound."""
     headers = orders.select("order_id", "customer_id", "order_date", F.lit(True).alias("ordered"))
     listed = products.select("product_id", F.lit(True).alias("listed"))
     reason = (
@@ -25,6 +25,7 @@ def check_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
         .select(
             "order_id",
             "product_id",
+            "store_id",
             "quantity",
             "unit_price",
             "customer_id",

@@ -68,7 +68,7 @@ def _visits(stocks: DataFrame) -> DataFrame:
         ordering.top_per_group(low, equals, ["store_id"], _EARLY_LIMIT)
         .where(F.col("position") <= turns)
         .groupBy("product_id")
-        .agg(visits.alias("visits"))
+        .agg(visits.alias("visits"), F.min("quantity").alias("lowest"))
     )
 
 
@@ -85,7 +85,7 @@ def _state(added: Column, passes: Column) -> Column:
 def _leap(visits: Column, state: Column) -> Column:
     """Skip all passes in which every low row stays scarce throughout, then run one more.
 
-    Those passes all add the same amount, so a row at minus a million takes no longer than any other.
+    Those passes all add the same amount, so a row at minus a million is as quick as any other.
     """
     added = state["added"]
     low = F.filter(visits, lambda quantity: quantity + added < AMPLE)
@@ -93,4 +93,4 @@ def _leap(visits: Column, state: Column) -> Column:
     headroom = F.greatest(SCARCE - 1 - (F.array_max(low) + added), F.lit(0))
     skipped = F.call_function("div", headroom, per_pass)
     onwards = _state(_one_pass(low, added + skipped * per_pass), state["passes"] + skipped + 1)
-    return F.when(F.array_min(visits) + added < AMPLE, onwards).otherwise(state)
+    return F.when(F.col("lowest") + added < AMPLE, onwards).otherwise(state)

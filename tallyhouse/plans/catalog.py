@@ -65,9 +65,7 @@ def search_products(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     searches = warehouse["product_searches"]
-    warehouse.apply(
-        "check_searches", lambda: [Replace("rejected_searches", search.rejected(searches))]
-    )
+    warehouse.publish([Replace("rejected_searches", search.rejected(searches))])
     return search.run_saved(warehouse["products"], searches)
 
 

@@ -10,10 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
-from tallyhouse.operators import customers, estimates, feeds
-from tallyhouse.operators.keys import one_or_all
+from tallyhouse.operators import customers, estimates, feeds, sales
+from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
-from tallyhouse.sources.warehouse import Replace, Write, open_tables, open_warehouse
+from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.warehouse import Replace, Tables, Write, open_tables, open_warehouse
 from tallyhouse.steps import procedures, summaries
 
 
@@ -27,7 +28,7 @@ def customer_spend_status(
     """Total the spend of one customer or of all, and mark those above the threshold as VIP."""
     tables = open_tables(spark, data_dir)
     asked = one_or_all(tables["customers"], customer_id=customer_id)
-    return customers.spend_status(asked, tables["sales_orders"], tables["order_items"], threshold)
+    return customers.spend_status(asked, _spends(tables), threshold)
 
 
 def customer_order_count(
@@ -38,10 +39,13 @@ def customer_order_count(
     return customers.order_counts(tables["customers"], tables["sales_orders"], customer_id)
 
 
-def customer_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each customer's number of orders, spend and mean line amount per year."""
+def customer_yearly_summary(
+    spark: SparkSession, data_dir: str, *, customer_id: int | None = None
+) -> DataFrame:
+    """Give the number of orders, spend and mean line amount per year, for one customer or all."""
     tables = open_tables(spark, data_dir)
-    sums = customers.yearly_sums(tables["sales_orders"], tables["order_items"])
+    orders = only(tables["sales_orders"], customer_id=customer_id)
+    sums = customers.yearly_sums(sales.with_totals(orders, tables["order_items"]))
     return customers.yearly_summary(sums)
 
 
@@ -58,10 +62,12 @@ def incremental_yearly_summary(
     touched a row. Writes ``yearly_summary``.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    lines = warehouse.inputs["order_items"]
-    batches = feeds.split_by_time(warehouse.inputs["sales_orders"], "created_at", batch_starts)
-    for number, orders in enumerate(batches, start=1):
-        merge = partial(summaries.merge_yearly_summary, warehouse, orders, lines, number)
+    orders, lines = warehouse.inputs["sales_orders"], warehouse.inputs["order_items"]
+    # Lines carry no time of their own, so they meet their headers once, ahead of all batches.
+    arrivals = sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status")
+    batches = feeds.split_by_time(pin(arrivals), "created_at", batch_starts)
+    for number, batch in enumerate(batches, start=1):
+        merge = partial(summaries.merge_yearly_summary, warehouse, batch, number)
         warehouse.apply("merge_yearly_summary", merge, number)
     return customers.yearly_summary(warehouse["yearly_summary"])
 
@@ -69,15 +75,13 @@ def incremental_yearly_summary(
 def loyalty_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what every customer has spent on their orders, and the loyalty tier that earns."""
     tables = open_tables(spark, data_dir)
-    return customers.tier_report(tables["customers"], tables["sales_orders"], tables["order_items"])
+    return customers.tier_report(tables["customers"], _spends(tables))
 
 
 def loyalty_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count customers by reported and by stored tier, to show how far the two schemes differ."""
     tables = open_tables(spark, data_dir)
-    return customers.compare_tier_rules(
-        tables["customers"], tables["sales_orders"], tables["order_items"]
-    )
+    return customers.compare_tier_rules(tables["customers"], _spends(tables))
 
 
 def loyalty_tier_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +111,7 @@ def refresh_spend_and_tiers(
     warehouse = open_warehouse(spark, data_dir, out_dir)
 
     def change() -> list[Write]:
-        refreshed = customers.refresh_spend(
-            warehouse["customers"], warehouse["sales_orders"], warehouse["order_items"]
-        )
+        refreshed = customers.refresh_spend(warehouse["customers"], _spends(warehouse))
         return [Replace("customers", refreshed, report="spend_refresh")]
 
     warehouse.apply("refresh_spend", change)
@@ -123,14 +125,16 @@ def duplicate_customer_emails(
 ) -> DataFrame:
     """Find addresses shared by several accounts, and whether merging them would make a VIP."""
     tables = open_tables(spark, data_dir)
-    return customers.shared_emails(
-        tables["customers"], tables["sales_orders"], tables["order_items"], threshold
-    )
+    return customers.shared_emails(tables["customers"], _spends(tables), threshold)
 
 
 def approx_spend_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every percentile of customer spend, as a guide for setting tier thresholds."""
     tables = open_tables(spark, data_dir)
-    spend = customers.with_spend(tables["customers"], tables["sales_orders"], tables["order_items"])
+    spend = customers.with_spend(tables["customers"], _spends(tables))
     cutoffs = estimates.percentiles(spend, [], "spend", range(1, 100), count_as="customer_count")
     return cutoffs.withColumnRenamed("spend", "cutoff")
+
+
+def _spends(tables: Tables) -> DataFrame:
+    return customers.spend(tables["sales_orders"], tables["order_items"])

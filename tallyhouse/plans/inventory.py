@@ -12,7 +12,7 @@ from tallyhouse.functions import rules
 from tallyhouse.operators import inventory, replenishment, restocking
 from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
-from tallyhouse.sources.warehouse import Replace, Warehouse, open_tables, open_warehouse
+from tallyhouse.sources.warehouse import Warehouse, open_tables, open_warehouse
 from tallyhouse.steps import procedures
 
 

@@ -1,10 +1,12 @@
 """Layouts: arranged copies that stand in for indexes.
 
-Each job writes its copy once. Run again with the same ``out_dir``, it only does the lookup.
+Run again with the same ``out_dir``, a job only does the lookup, unless its table has changed and
+the copy must be written anew.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import defaults
 from tallyhouse.sources import layouts
-from tallyhouse.sources.warehouse import open_warehouse
+from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
 
 # What tills enter for a customer who gives no address.
 PLACEHOLDER_EMAIL = "noemail@shop.example"
@@ -27,8 +29,7 @@ def layout_customers_by_email(
 ) -> DataFrame:
     """Store the customers arranged by email, and look up one address in that copy."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    customers = warehouse["customers"]
-    warehouse.apply("arrange_customers", lambda: [layouts.customers_by_email(customers)])
+    _keep_arranged(warehouse, "customers", layouts.customers_by_email)
     return layouts.find_customers(warehouse, email)
 
 
@@ -42,8 +43,7 @@ def layout_products_by_category_brand(
 ) -> DataFrame:
     """Store the products arranged by category and brand; look up a category and a brand in it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    products = warehouse["products"]
-    warehouse.apply("arrange_products", lambda: [layouts.products_by_category(products)])
+    _keep_arranged(warehouse, "products", layouts.products_by_category)
     of_category = layouts.find_products(warehouse, category_id)
     of_brand = layouts.find_products(warehouse, category_id, brand_id)
     return of_category.select(F.lit("category").alias("lookup"), "*").union(
@@ -61,6 +61,12 @@ def layout_orders_by_date(
 ) -> DataFrame:
     """Store a narrow copy of the orders arranged by date, and scan one date range of it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    orders = warehouse["sales_orders"]
-    warehouse.apply("arrange_orders", lambda: [layouts.orders_by_date(orders)])
+    _keep_arranged(warehouse, "sales_orders", layouts.orders_by_date)
     return layouts.find_dated(warehouse["orders_by_date"], start, end)
+
+
+def _keep_arranged(
+    warehouse: Warehouse, table: str, arrange: Callable[[DataFrame], Replace]
+) -> None:
+    step = f"arrange_{table}_{warehouse.fingerprint(table)}"
+    warehouse.apply(step, lambda: [arrange(warehouse[table])])

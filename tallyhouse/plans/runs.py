@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import NotAWarehouse
 from tallyhouse.operators import catalog, customers, inventory, keys, quality, replenishment, staff
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.plans import defaults
@@ -46,21 +47,23 @@ def report_script_run(
     orders, lines = warehouse["sales_orders"], warehouse["order_items"]
 
     def opening_reports() -> list[Write]:
+        spends = customers.spend(orders, lines)
         levels = inventory.levels(warehouse["stocks"], warehouse["order_requests"])
         return [
-            Replace("customer_spend_status", customers.spend_status(accounts, orders, lines)),
+            Replace("customer_spend_status", customers.spend_status(accounts, spends)),
             Replace("products_above_price", catalog.count_above_price(products)),
             Replace("staff_year_sales", staff.year_sales(warehouse["staff"], orders, lines, year)),
             Replace("stock_level_status", levels),
         ]
 
     def closing_reports() -> list[Write]:
+        spends = warehouse["customer_spend_status"].withColumnRenamed("total_spent", "spend")
         return [
             Replace("product_price_category", catalog.price_categories(products)),
             Replace("customer_order_count", customers.order_counts(accounts, orders)),
             Replace("staff_bonus_period", staff.period_bonuses(orders, lines, start, end)),
             Replace("reorder_advice", inventory.reorder_advice(warehouse["stocks"], products)),
-            Replace("loyalty_tier_report", customers.tier_report(accounts, orders, lines)),
+            Replace("loyalty_tier_report", customers.tier_report(accounts, spends)),
         ]
 
     top_up = partial(procedures.rewrite_stocks, warehouse, inventory.top_up, "top_ups")
@@ -152,7 +155,8 @@ def validated_sales_load(
             Replace("sales_quarantine", checked.where(F.isnotnull("reject_reason"))),
         ]
     )
-    return keys.stack(warehouse["sales"], warehouse["sales_quarantine"]).select(checked.columns)
+    written = keys.stack(warehouse["sales"], warehouse["sales_quarantine"])
+    return written.drop("store_id", "order_year")
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +178,20 @@ def read_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
     return open_tables(spark, data_dir)[table]
 
 
+def compact_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Rewrite a warehouse table that many small batches have built up, ordered by its first column.
+
+    Do this now and then, while no stream is writing, to keep reading it cheap.
+    """
+    warehouse = open_tables(spark, data_dir)
+    if not isinstance(warehouse, Warehouse):
+        raise NotAWarehouse(f"No job has published to {data_dir}.")
+    rows = warehouse[table]
+    ordered = rows.repartitionByRange(*rows.columns).sortWithinPartitions(rows.columns[0])
+    warehouse.publish([Replace(table, ordered)])
+    return warehouse[table]
+
+
 def _control_totals(warehouse: Warehouse, table: str) -> DataFrame:
     rows, nothing = warehouse[table], F.lit(None).cast("bigint")
     return rows.agg(

@@ -52,7 +52,7 @@ def fn_products_in_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def fn_customer_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call ``fn_customer_yearly_summary`` for every customer."""
     tables = open_tables(spark, data_dir)
-    sums = customers.yearly_sums(tables["sales_orders"], tables["order_items"])
+    sums = customers.yearly_sums(sales.with_totals(tables["sales_orders"], tables["order_items"]))
     sql.register_yearly_summary(customers.yearly_summary(sums))
     return spark.sql(
         """

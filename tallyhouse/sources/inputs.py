@@ -27,7 +27,9 @@ class Inputs:
     def __getitem__(self, table: str) -> DataFrame:
         if table not in schemas.INPUTS:
             raise UnknownTable(table, schemas.INPUTS)
-        return self.spark.read.schema(schemas.INPUTS[table]).parquet(self.path(table))
+        schema = schemas.INPUTS[table]
+        # Partition folders would otherwise add columns of their own.
+        return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
     def check(self, *tables: str) -> None:
         """Raise :class:`SchemaMismatch` unless the files hold what is declared.

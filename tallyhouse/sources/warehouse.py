@@ -131,7 +131,11 @@ class Warehouse:
 
     def step_id(self, step: str) -> str:
         """The name under which ``step`` is remembered for the present input folder."""
-        return f"{step}-{hashlib.sha256(self.inputs.folder.encode()).hexdigest()[:12]}"
+        return f"{step}-{_digest([self.inputs.folder])}"
+
+    def fingerprint(self, table: str) -> str:
+        """A short text that changes whenever the files of ``table`` do."""
+        return _digest(sorted(self[table].inputFiles()))
 
     def apply(self, step: str, change: Callable[[], Sequence[Write]], batch: int = 0) -> bool:
         """Publish the writes that ``change`` returns, unless ``step`` is already done.
@@ -218,18 +222,25 @@ class Warehouse:
         self._state = state
 
 
+Tables = Inputs | Warehouse
+
+
 def open_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Warehouse:
     """The warehouse for a job that writes: in ``out_dir``, or else new in the shared folder."""
     return Warehouse(spark, out_dir or new_folder(spark, "warehouse"), data_dir)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Inputs | Warehouse:
+def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The tables for a job that only reads: a folder of inputs, or another job's output."""
     if manifest.read_latest(spark, data_dir):
         return Warehouse(spark, data_dir)
     return Inputs(spark, data_dir)
 
 
+def _digest(paths: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:12]
+
+
 def _overlay(rows: DataFrame, upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``rows`` with the ``upserts`` applied in turn."""
     turns = [upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)]

@@ -9,11 +9,9 @@ from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
 
-def merge_yearly_summary(
-    warehouse: Warehouse, orders: DataFrame, lines: DataFrame, batch: int
-) -> list[Write]:
-    """Add new orders to ``yearly_summary``, whichever year they belong to."""
-    sums = customers.yearly_sums(orders, lines)
+def merge_yearly_summary(warehouse: Warehouse, totalled: DataFrame, batch: int) -> list[Write]:
+    """Add new orders, with their totals, to ``yearly_summary``, whichever year they belong to."""
+    sums = customers.yearly_sums(totalled)
     merged = customers.merge_yearly_sums(warehouse["yearly_summary"], sums, batch)
     return [Upsert("yearly_summary", merged, customers.YEAR_KEY)]
 
@@ -21,7 +19,7 @@ def merge_yearly_summary(
 def add_customer_spend(warehouse: Warehouse, lines: DataFrame) -> list[Write]:
     """Add new lines to the spend stored in ``customers``, and let the tiers follow."""
     orders = feeds.from_lowest_id(warehouse["sales_orders"], lines, "order_id")
-    raised = customers.add_spend(warehouse["customers"], orders, lines)
+    raised = customers.add_spend(warehouse["customers"], customers.spend(orders, lines))
     return [Upsert("customers", raised, ["customer_id"])]
 
 

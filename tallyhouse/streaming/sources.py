@@ -28,7 +28,7 @@ def read_stream(warehouse: Warehouse, table: str, batches: int = BATCHES) -> Dat
     reader = spark.readStream.schema(schema)
     if backlog:
         reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / batches))
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(schema.names)
 
 
 def _split(warehouse: Warehouse, table: str, batches: int) -> str:

@@ -13,9 +13,11 @@ from tests.support import Shop
 IDS = [-3, 0, 1, 2, 5, 2**40, 2**40 + 1, *range(10, 33)]
 STORES = [1, 2, 3, 2**35]
 CATEGORIES = [1, 2, 3, 2**33]
-PRICES = "-1.00 0 0.01 0.05 49.99 50 99 99.50 100 299.99 300 800 800.50 801 1500 2000 2999.50".split()
+PRICES = ["-1", "0", "0.01", "0.05", "49.99", "50", "99", "99.50", "100", "299.99", "300", "800"]
+PRICES += ["800.50", "801", "1500", "2000", "2999.50"]
 QUANTITIES = [-26, -6, -5, -1, 0, 1, 1, 1, 2, 3, 4, 5, 6, 9, 10, 11, 20, 21, 49, 50]
-DAYS = "2016-12-31 2017-01-01 2017-12-31 2024-12-31 2025-03-09 2025-09-30 2025-10-01 2025-12-31".split()
+DAYS = ["2016-12-31", "2017-01-01", "2017-12-31", "2024-12-31", "2025-03-09", "2025-09-30"]
+DAYS += ["2025-10-01", "2025-12-31"]
 TIMES = [
     "2017-01-01 00:00:00",
     "2024-12-31 23:59:59.999999",
@@ -26,12 +28,14 @@ TIMES = [
     "2026-01-05 10:00:00",
     "2026-01-05 10:59:59",
 ]
-NAMES = ["", "Red tent", "RED TENT", "r\nd été", "ÉTÉ 🌲 kid's", "100% [a-c]", "in\\out", "a.b (c)", "zip"]
+NAMES = ["", "Red tent", "RED TENT", "r\nd été", "ÉTÉ 🌲 kid's", "100% [a-c]"]
+NAMES += ["in\\out", "a.b (c)", "zip"]
 # Made up for the test; none is a real address.
 EMAILS = ["", " ", "noemail@shop.example", "NoEmail@shop.example  ", " noemail@shop.example"]
 EMAILS += ["Ö@x.example", "ö@x.example", "ö@x.example\t", "solo@x.example"]
 TEXTS = ["", "RED", "r_d", "%", "_", "t%t", "🌲_k", "é%🌲", "[a-c]", "n\\o", "\\", "a.b_(", ".", "'"]
-SORTS = ["", "list_price", "PRODUCT_NAME desc", " brand_id  DESC ,list_price asc ", "product_id desc"]
+SORTS = ["", "list_price", "PRODUCT_NAME desc"]
+SORTS += [" brand_id  DESC ,list_price asc ", "product_id desc"]
 SORTS += ["category_id desc, product_name, list_price desc", "brand_id,brand_id desc", "brand_id,"]
 SORTS += ["list_price; --", "product_name, product_name desc, brand_id desc", "list_price up"]
 ASSIGNED = [[], ["list_price"], ["list_price"], ["product_name"], ["product_name", "list_price"]]

@@ -46,6 +46,14 @@ def test_other_lookups_reuse_the_copy(shop):
     assert shop.warehouse.folders("customers_by_email") == written
 
 
+def test_a_copy_follows_changes_to_its_table(shop):
+    # The address is made up for the test.
+    shop.add(customers=[(1, "noemail@shop.example", 10_000, "stale")])
+    assert rows(shop.run("layout_customers_by_email"), "loyalty_tier") == [("stale",)]
+    shop.run("assign_loyalty_tier")
+    assert rows(shop.run("layout_customers_by_email"), "loyalty_tier") == [("Platinum",)]
+
+
 def test_a_date_range_may_span_years(shop):
     days = ["2023-12-30", "2023-12-31", "2024-06-01", "2025-01-01", "2025-01-02", None]
     shop.add(sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(days)])

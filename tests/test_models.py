@@ -101,6 +101,17 @@ def test_forecast_beats_zero_and_last_year(spark, sample, past_orders):
     assert rows(blind.drop("actual_units")) == rows(result.drop("actual_units"))
 
 
+def test_a_one_off_bulk_order_does_not_take_over_the_forecast(shop):
+    months = [f"{year}-{month:02}-15" for year in (2022, 2023, 2024) for month in range(1, 13)]
+    shop.add(
+        products=[(1, "tent", 1, 1)],
+        sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(months)],
+        order_items=[(i, 1, 1, 100) for i in range(len(months))] + [(4, 1, 1, 1_000_000)],
+    )
+    forecasts = [units for (units,) in rows(shop.run("demand_forecast"), "forecast_units")]
+    assert 75 < min(forecasts) and max(forecasts) < 300
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample):
     result = learning.customer_segments(spark, sample.folder)
     facts = """
@@ -236,7 +247,7 @@ def test_reorder_levels_follow_demand_price_and_deliveries(shop):
         sales_orders=[(1, 1, 1, 1, "2025-06-01"), (2, 1, 1, 1, "2026-01-01")],
         order_items=[(1, p, 1, 2) for p in (busy, dear, often_delivered)] * 200
         + [(1, slow, 1, 1), (2, unsold, 1, 50)],
-        restock_requests=[(d, 1, often_delivered, 5, f"2026-01-{d} 08:00:00") for d in range(10, 20)],
+        restock_requests=[(d, 1, often_delivered, 5, f"2026-01-{d} 08:00") for d in range(10, 20)],
     )
     tuned = {row.product_id: row for row in shop.run("reorder_level_tuning").collect()}
     levels = [tuned[p].reorder_level for p in (busy, often_delivered, slow, unsold)]
@@ -257,7 +268,7 @@ def test_slipped_decimal_points_are_flagged_and_little_else(spark, sample):
 def test_what_is_usual_depends_on_the_user(shop):
     habits = [("clearance", 40 + i % 20) for i in range(40)]
     habits += [("careful", 101 + i % 3) for i in range(40)]
-    probes = [("clearance", 50), ("careful", 50), ("careful", None), ("careful", 0), ("careful", 100)]
+    probes = [("clearance", 50)] + [("careful", price) for price in (50, None, 0, 100)]
     shop.add(
         products=[(1, "tent", 1, 1, 100)],
         product_updates=[

@@ -28,9 +28,10 @@ def test_results_equal_those_of_plain_windows(events):
     group = Window.partitionBy("key").orderBy(F.desc("id"))
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     later = group.rowsBetween(1, Window.unboundedFollowing)
+    so_far = F.sum(F.zeroifnull(value)).over(group)
     pairs = [
         (ordering.position(ordered, ["key"], "x"), F.row_number().over(group)),
-        (ordering.running_total(ordered, ["key"], value, "x"), F.sum(F.zeroifnull(value)).over(group)),
+        (ordering.running_total(ordered, ["key"], value, "x"), so_far),
         (ordering.preceding(ordered, ["key"], value, "x"), F.last(value, True).over(earlier)),
         (ordering.following(ordered, ["key"], value, "x"), F.first(value, True).over(later)),
     ]

@@ -43,7 +43,8 @@ def test_order_count_of_one_customer(shop, expected):
 def test_mean_line_amount_takes_halves_away_from_zero(shop):
     shop.add(
         sales_orders=[(1, 1), (2, 2)],
-        order_items=[(1, 1, 1, 1, 1), (1, 1, 1, 1, "1.01"), (2, 1, 1, -1, 1), (2, 1, 1, -1, "1.01")],
+        order_items=[(1, 1, 1, 1, price) for price in ("1.00", "1.01")]
+        + [(2, 1, 1, -1, price) for price in ("1.00", "1.01")],
     )
     summary = shop.run("customer_yearly_summary")
     assert rows(summary, "customer_id", "avg_order_value") == [(1, "1.01"), (2, "-1.01")]

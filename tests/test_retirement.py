@@ -55,7 +55,8 @@ def test_a_sequence_equals_one_call_after_another(new_shop, sold, calls):
 
 
 def test_a_batch_moves_lines_and_refuses_conflicts(shop):
-    calls = [(1, 8), (2, None), (3, None), (4, 4), (5, 99), (6, 3), (7, 8), (7, 8), (None, 8), (50,)]
+    conflicting = [(4, 4), (5, 99), (6, 3), (7, 8), (7, 8), (None, 8)]
+    calls = [(1, 8), (2, None), (3, None), *conflicting, (50, None)]
     with_catalog(shop, [1, 1, 2, 4, None], calls)
     answers = rows(shop.run("discontinue_with_replacement"))
     assert [answer[3:] for answer in answers] == [

@@ -26,16 +26,27 @@ MINIATURE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
+
+def sales_tables(tables: Inputs) -> dict:
+    return {
+        "orders": tables["sales_orders"],
+        "lines": tables["order_items"],
+        "products": tables["products"],
+    }
+
+
 OPERATORS = {
     "check_requests": lambda t: placement.check(t["order_requests"], t["customers"], t["products"]),
-    "check_lines": lambda t: quality.check_lines(t["order_items"], t["sales_orders"], t["products"]),
-    "rollup": lambda t: sales.rollup(t["sales_orders"], t["order_items"], t["products"]),
+    "check_lines": lambda t: quality.check_lines(**sales_tables(t)),
+    "rollup": lambda t: sales.rollup(**sales_tables(t)),
     "advice": lambda t: inventory.reorder_advice(t["stocks"], t["products"]),
     "replenish": lambda t: replenishment.by_product(t["stocks"]),
-    "delete": lambda t: retirement.without(t["stocks"], t["products"].select("product_id").distinct()),
-    "buyers": lambda t: estimates.distinct_buyers(t["sales_orders"], t["order_items"], t["products"]),
+    "delete": lambda t: retirement.without(
+        t["stocks"], t["products"].select("product_id").distinct()
+    ),
+    "buyers": lambda t: estimates.distinct_buyers(**sales_tables(t)),
     "list_prices": lambda t: pricing.paid_against_list(
-        t["sales_orders"], t["order_items"], t["products"], t["product_updates"]
+        **sales_tables(t), updates=t["product_updates"]
     ),
 }
 
@@ -65,7 +76,7 @@ def test_hot_join_partition_is_split(spark, hot_tables, many_slices, name):
 
 
 def test_top_lists_are_cut_before_the_shuffle(hot_tables):
-    tables = [hot_tables[name] for name in ("sales_orders", "order_items", "products")]
-    for result in (sales.top_products(*tables), replenishment.by_product(hot_tables["stocks"])):
+    best_sellers = sales.top_products(**sales_tables(hot_tables))
+    for result in (best_sellers, replenishment.by_product(hot_tables["stocks"])):
         steps = plan_of(result).splitlines()
         assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)

@@ -9,7 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConcurrentChange, NoSharedFolder, SchemaMismatch, UnknownTable
+from tallyhouse.errors import (
+    ConcurrentChange,
+    NoSharedFolder,
+    NotAWarehouse,
+    SchemaMismatch,
+    UnknownTable,
+)
+from tallyhouse.plans import runs
 from tallyhouse.sources import scratch
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import MAX_UPSERTS, Append, Create, Replace, Upsert
@@ -109,6 +116,24 @@ def test_reports_read_another_jobs_output(shop):
     assert rows(shop.run("reorder_advice")) == [(1, 1, 14, "Sufficient Stock")]
 
 
+def test_compacting_keeps_the_rows_and_the_numbering(spark, shop):
+    for customer in range(3):
+        shop.add(customers=[(customer,)])
+    logged = rows(shop.run("stream_customer_welcome_log"))
+    assert rows(runs.compact_table(spark, shop.out_dir, table="customer_log")) == logged
+    assert len(shop.warehouse.folders("customer_log")) == 1
+    assert shop.warehouse.last_id("customer_log", "log_id") == 3
+    with pytest.raises(NotAWarehouse):
+        runs.compact_table(spark, shop.data_dir, table="customers")
+
+
+def test_partition_folders_add_no_columns(spark, tmp_path):
+    inputs = Inputs(spark, str(tmp_path))
+    delivered = spark.sql("SELECT 1L AS staff_id, 'Ann' AS staff_name, 5 AS day")
+    delivered.write.partitionBy("day", "staff_id").parquet(inputs.path("staff"))
+    assert rows(inputs["staff"]) == [(1, "Ann")]
+
+
 @pytest.mark.parametrize(
     ("columns", "complaint"),
     [
