@@ -38,5 +38,9 @@ class ConcurrentChange(TallyhouseError):
     """Another writer changed the warehouse while a step was running."""
 
 
+class LostCheckpoint(TallyhouseError):
+    """A stream starts over although its tables hold later batches, so it would skip new rows."""
+
+
 class NoSharedFolder(TallyhouseError):
     """The cluster names no folder that all of its executors can reach."""

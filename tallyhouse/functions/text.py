@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 REGEX_SYMBOLS = r"[\\.^$|?*+()\[\]{}]"
 
 
-def contains_pattern(text: Column, pattern: Column) -> Column:
-    """Whether ``text`` contains ``pattern``, where ``%`` is any run and ``_`` any one character.
+def prepare_pattern(typed: Column) -> Column:
+    """Make typed text ready for :func:`contains`; null stays null.
 
-    Everything else is literal. A pattern that varies by row would be compiled for every row, so a
-    plain search for its first literal piece goes first and settles nearly all rows.
+    ``%`` stands for any run of characters and ``_`` for any one. Everything else is literal.
     """
-    first_piece = F.regexp_extract(pattern, "[^%_]+", 0)
-    return text.contains(first_piece) & (
-        (first_piece == pattern) | F.regexp_like(text, _as_regex(pattern))
+    first_piece = F.regexp_extract(typed, "[^%_]+", 0)
+    regex = F.when(first_piece != typed, _as_regex(typed))
+    return F.when(typed.isNotNull(), F.struct(first_piece.alias("piece"), regex.alias("regex")))
+
+
+def contains(text: Column, pattern: Column) -> Column:
+    """Whether ``text`` contains a prepared ``pattern``.
+
+    A regex that varies by row is compiled for every row, so a plain search for the pattern's first
+    literal piece goes ahead of it and settles nearly all rows.
+    """
+    return text.contains(pattern["piece"]) & (
+        pattern["regex"].isNull() | F.regexp_like(text, pattern["regex"])
     )
 
 

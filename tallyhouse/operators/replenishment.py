@@ -54,8 +54,9 @@ def _visits(stocks: DataFrame) -> DataFrame:
     """Per product, the quantities of the rows that can ever order, in the order of their visits.
 
     Rows of equal quantity rise together, so only the first few of them can still be low when their
-    turn comes: one for each small order that the quantity is short. The length of the list
-    therefore follows how far stock has fallen, not how many stores hold the product.
+    turn comes: one for each small order that the quantity is short. So the list is bounded by how
+    far stock has fallen, however many stores hold the product: with no row under -200 it has fewer
+    than 1,700 entries.
     """
     turns = F.ceil((AMPLE - F.col("quantity").cast("bigint")) / SMALL_ORDER)
     # A row so far below zero that more than the limit could order forms a group of its own.

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidSort
-from tallyhouse.functions import money
+from tallyhouse.functions import money, text
 from tallyhouse.functions.ladder import Number
-from tallyhouse.functions.text import contains_pattern
 from tallyhouse.operators import ordering
 from tallyhouse.sources import schemas
 
@@ -41,9 +40,8 @@ def find(
     for column, direction in re.findall(_TERM, sort.lower()):
         key = F.lower(column) if column == "product_name" else F.col(column)
         order.append(key.desc() if direction == "desc" else key.asc())
-    matches = _matches(
-        F.lower(F.lit(name).cast("string")), F.lit(category_id), F.lit(min_price), F.lit(max_price)
-    )
+    pattern = text.prepare_pattern(F.lower(F.lit(name).cast("string")))
+    matches = _matches(pattern, F.lit(category_id), F.lit(min_price), F.lit(max_price))
     named = products.withColumn("name_key", F.lower("product_name"))
     return named.where(matches).select(COLUMNS).orderBy(*order, "product_id")
 
@@ -61,7 +59,7 @@ def run_saved(products: DataFrame, searches: DataFrame) -> DataFrame:
     """
     prepared = searches.where(_has_valid_sort()).select(
         "search_id",
-        F.lower("name_text").alias("wanted_text"),
+        text.prepare_pattern(F.lower("name_text")).alias("pattern"),
         F.col("category_id").alias("wanted_category"),
         "min_price",
         "max_price",
@@ -74,7 +72,7 @@ def run_saved(products: DataFrame, searches: DataFrame) -> DataFrame:
             "bucket": F.expr(money.price_bucket_sql("list_price")),
         }
     )
-    wanted = map(F.col, ["wanted_text", "wanted_category", "min_price", "max_price"])
+    wanted = map(F.col, ["pattern", "wanted_category", "min_price", "max_price"])
     hits = catalog.join(prepared.withColumn("bucket", buckets), "bucket").where(_matches(*wanted))
     keyed = hits.select(
         "search_id",
@@ -90,12 +88,12 @@ def run_saved(products: DataFrame, searches: DataFrame) -> DataFrame:
     return ordering.position(ordered, ["search_id"]).select("search_id", "position", *COLUMNS)
 
 
-def _matches(text: Column, category_id: Column, min_price: Column, max_price: Column) -> Column:
+def _matches(pattern: Column, category_id: Column, min_price: Column, max_price: Column) -> Column:
     return (
         (category_id.isNull() | (F.col("category_id") == category_id))
         & (min_price.isNull() | (F.col("list_price") >= min_price))
         & (max_price.isNull() | (F.col("list_price") <= max_price))
-        & (text.isNull() | contains_pattern(F.col("name_key"), text))
+        & (pattern.isNull() | text.contains(F.col("name_key"), pattern))
     )
 
 

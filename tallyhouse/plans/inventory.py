@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
-from tallyhouse.operators import inventory, replenishment, restocking
+from tallyhouse.operators import inventory, replenishment, restocking, transfers
 from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
 from tallyhouse.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -57,6 +57,13 @@ def stock_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.compare_policies(tables["stocks"], tables["products"])
 
 
+def stock_transfer_plan(
+    spark: SparkSession, data_dir: str, *, fill_to: int = rules.SCARCE, keep: int = rules.AMPLE
+) -> DataFrame:
+    """Plan moves from well-stocked stores to those running low, before anything is reordered."""
+    return transfers.plan(open_tables(spark, data_dir)["stocks"], fill_to, keep)
+
+
 def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each stock row's balance through deliveries and orders, and mark overselling."""
     tables = open_tables(spark, data_dir)

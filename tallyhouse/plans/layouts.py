@@ -65,6 +65,22 @@ def layout_orders_by_date(
     return layouts.find_dated(warehouse["orders_by_date"], start, end)
 
 
+def layout_sales_by_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int
+) -> DataFrame:
+    """Bucket orders and lines by order id, so that reports on ``out_dir`` join them unshuffled.
+
+    That spares most reports their largest shuffle. A bucket is read by one task, so choose enough
+    for a few hundred megabytes of lines each, and do without if a single order is larger. Appending
+    to a table ends its bucketing until this job, which always rewrites, runs again. Returns the
+    orders.
+    """
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    orders, lines = warehouse["sales_orders"], warehouse["order_items"]
+    warehouse.publish(layouts.sales_by_order(orders, lines, buckets))
+    return warehouse["sales_orders"]
+
+
 def _keep_arranged(
     warehouse: Warehouse, table: str, arrange: Callable[[DataFrame], Replace]
 ) -> None:

@@ -95,3 +95,11 @@ def find_dated(arranged: DataFrame, start: date, end: date) -> DataFrame:
         .where(F.col("order_date").between(start, end))
         .drop("order_year")
     )
+
+
+def sales_by_order(orders: DataFrame, lines: DataFrame, buckets: int) -> list[Replace]:
+    """The two sales tables themselves, with each order's header and lines in the same bucket."""
+    return [
+        Replace("sales_orders", orders, bucket_by=("order_id", buckets)),
+        Replace("order_items", lines, bucket_by=("order_id", buckets)),
+    ]

@@ -22,6 +22,7 @@ class Listing:
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    bucket_by: tuple[str, int] | None = None
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ deleted. There is one writer at a time.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import UnknownTable
-from tallyhouse.sources import files, manifest, schemas
+from tallyhouse.sources import buckets, files, manifest, schemas
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.manifest import Listing, Manifest
 from tallyhouse.sources.scratch import new_folder
@@ -47,13 +46,15 @@ class Replace:
     """Make ``rows`` the content of ``table``.
 
     Rows often carry notes that the table has no column for, such as how much was added. With
-    ``report``, the same files are also published under that name, notes included.
+    ``report``, the same files are also published under that name, notes included. ``bucket_by`` is
+    a column and a number of buckets.
     """
 
     table: str
     rows: DataFrame
     report: str | None = None
     partition_by: Sequence[str] = ()
+    bucket_by: tuple[str, int] | None = None
 
 
 @dataclass(frozen=True)
@@ -131,23 +132,26 @@ class Warehouse:
 
     def step_id(self, step: str) -> str:
         """The name under which ``step`` is remembered for the present input folder."""
-        return f"{step}-{_digest([self.inputs.folder])}"
+        return f"{step}-{files.digest([self.inputs.folder])}"
+
+    def last_batch(self, step: str) -> int:
+        """The last batch that ``step`` has published, or -1 if none."""
+        return self._state.steps.get(self.step_id(step), -1)
 
     def fingerprint(self, table: str) -> str:
         """A short text that changes whenever the files of ``table`` do."""
-        return _digest(sorted(self[table].inputFiles()))
+        return files.digest(self[table].inputFiles())
 
     def apply(self, step: str, change: Callable[[], Sequence[Write]], batch: int = 0) -> bool:
         """Publish the writes that ``change`` returns, unless ``step`` is already done.
 
         A step that recurs numbers its batches upwards. Returns whether anything was published.
         """
-        step_id = self.step_id(step)
         with self._turn:
-            if self._state.steps.get(step_id, -1) >= batch:
+            if self.last_batch(step) >= batch:
                 log.info("Skipping %s, batch %d: already published", step, batch)
                 return False
-            self._publish(change(), {**self._state.steps, step_id: batch})
+            self._publish(change(), {**self._state.steps, self.step_id(step): batch})
         log.info("Published %s, batch %d, in %s", step, batch, self.root)
         return True
 
@@ -169,7 +173,10 @@ class Warehouse:
         if not listing.folders:
             return schemas.empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema)
-        rows = reader.parquet(*listing.folders)
+        if listing.bucket_by and len(listing.folders) == 1:
+            rows = buckets.read(self.spark, schema, listing.folders[0], *listing.bucket_by)
+        else:
+            rows = reader.parquet(*listing.folders)
         if listing.upserts:
             return _overlay(rows, [reader.parquet(path) for path in listing.upserts], listing.key)
         return rows
@@ -198,14 +205,24 @@ class Warehouse:
                 [declared[c.name] if c.name in declared.names else c for c in write.rows.schema]
             )
         rows = schemas.conform(write.rows, shown[write.report or write.table])
-        folder = self._write(write.table, rows, write.partition_by)
-        return {name: Listing(schema.jsonValue(), [folder]) for name, schema in shown.items()}
-
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{self.root}/{table}/{self._state.version + 1:09d}-{uuid4().hex[:12]}"
-        rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+        folder = self._new_folder(write.table)
+        if write.bucket_by:
+            buckets.write(rows, folder, *write.bucket_by)
+        else:
+            rows.write.parquet(folder, partitionBy=list(write.partition_by) or None)
+        return {
+            name: Listing(schema.jsonValue(), [folder], bucket_by=write.bucket_by)
+            for name, schema in shown.items()
+        }
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = self._new_folder(table)
+        rows.write.parquet(folder)
         return folder
 
+    def _new_folder(self, table: str) -> str:
+        return f"{self.root}/{table}/{self._state.version + 1:09d}-{uuid4().hex[:12]}"
+
     def _publish(self, writes: Sequence[Write], steps: dict[str, int]) -> None:
         if len({write.table for write in writes}) < len(writes):
             raise ValueError("A step may write each table only once.")
@@ -237,10 +254,6 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Inputs(spark, data_dir)
 
 
-def _digest(paths: Sequence[str]) -> str:
-    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:12]
-
-
 def _overlay(rows: DataFrame, upserts: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
     """``rows`` with the ``upserts`` applied in turn."""
     turns = [upsert.withColumn("_turn", F.lit(turn)) for turn, upsert in enumerate(upserts)]

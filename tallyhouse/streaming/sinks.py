@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.errors import LostCheckpoint
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Warehouse, Write
 
@@ -26,8 +27,11 @@ def start(
     With ``every``, such as ``"1 minute"``, the query keeps running. Otherwise it stops when it has
     taken all that is available. A ``stateful`` stream passes on the rows that each batch updated.
     """
+    checkpoint = f"{warehouse.root}/_streams/{warehouse.step_id(name)}"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch_id < warehouse.last_batch(name):
+            raise LostCheckpoint(f"{name} is behind its tables; restore {checkpoint}.")
         # Spark saves a batch's state only when the batch is read in full, so a stateful one must
         # be read even if its step turns out to be published already.
         rows = pin(batch) if stateful else batch
@@ -37,7 +41,7 @@ def start(
     return (
         stream.writeStream.foreachBatch(apply_batch)
         .outputMode("update" if stateful else "append")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{warehouse.step_id(name)}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

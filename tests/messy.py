@@ -15,7 +15,7 @@ STORES = [1, 2, 3, 2**35]
 CATEGORIES = [1, 2, 3, 2**33]
 PRICES = ["-1", "0", "0.01", "0.05", "49.99", "50", "99", "99.50", "100", "299.99", "300", "800"]
 PRICES += ["800.50", "801", "1500", "2000", "2999.50"]
-QUANTITIES = [-26, -6, -5, -1, 0, 1, 1, 1, 2, 3, 4, 5, 6, 9, 10, 11, 20, 21, 49, 50]
+QUANTITIES = [-26, -6, -5, -1, 0, 1, 1, 1, 2, 3, 4, 5, 6, 9, 10, 11, 20, 21, 49, 50, 51, 75]
 DAYS = ["2016-12-31", "2017-01-01", "2017-12-31", "2024-12-31", "2025-03-09", "2025-09-30"]
 DAYS += ["2025-10-01", "2025-12-31"]
 TIMES = [

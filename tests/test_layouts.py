@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.plans.registry import JOBS
 from tallyhouse.sources.warehouse import Warehouse
 from tests import messy
-from tests.support import plan_of, rows
+from tests.support import configured, plan_of, rows
 
 LAYOUTS = [
     ("layout_customers_by_email", "customers", "customers_by_email", "EqualTo(email_key,"),
@@ -54,6 +54,24 @@ def test_a_copy_follows_changes_to_its_table(shop):
     assert rows(shop.run("layout_customers_by_email"), "loyalty_tier") == [("Platinum",)]
 
 
+def test_bucketed_sales_are_joined_without_a_shuffle(spark, shop):
+    messy.fill(shop, seed=5).run("layout_sales_by_order", buckets=4)
+    # A later session finds the files but none of this one's catalog tables.
+    for table in spark.catalog.listTables():
+        if table.tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {table.name}")
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for job in ("loyalty_tier_report", "staff_bonus_period", "order_invoices"):
+            plain, bucketed = shop.run(job), JOBS[job](spark, shop.out_dir)
+            assert rows(bucketed) == rows(plain)
+            assert "Exchange hashpartitioning(order_id" in plan_of(plain)
+            assert "Exchange hashpartitioning(order_id" not in plan_of(bucketed)
+
+    placed = shop.run("place_orders_lenient").where("message IS NULL").count()
+    assert shop.warehouse["order_items"].count() == shop.inputs["order_items"].count() + placed
+
+
 def test_a_date_range_may_span_years(shop):
     days = ["2023-12-30", "2023-12-31", "2024-06-01", "2025-01-01", "2025-01-02", None]
     shop.add(sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(days)])

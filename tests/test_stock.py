@@ -109,6 +109,12 @@ def test_top_up_with_another_floor_and_step(shop):
     assert rows(shop.run("top_up_low_stock", floor=7, step=3)) == [(0, 0, 9, 3)]
 
 
+def test_transfers_serve_the_neediest_store_from_the_fullest(shop):
+    stocked(shop, [[-2, 4, 30, 33, None, 9], [0], [99]])
+    planned = rows(shop.run("stock_transfer_plan", keep=24))
+    assert planned == [(0, 2, 0, 3), (0, 2, 1, 3), (0, 3, 0, 9)]
+
+
 def test_every_line_lowers_stock_but_a_rerun_does_not(shop):
     shop.add(
         stocks=[(1, 1, 10), (1, 2, None)],

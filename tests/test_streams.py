@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import statements, streams
@@ -57,6 +58,12 @@ def test_a_batch_that_was_never_published_is_not_lost(shop, job):
     assert_right(job, result, shop.data_dir)
 
 
+def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(shop):
+    shop.add(customers=[(1,)]).warehouse.apply("stream_welcome", list, batch=5)
+    with pytest.raises(StreamingQueryException, match="LostCheckpoint"):
+        shop.run("stream_customer_welcome_log")
+
+
 def test_late_rows_get_higher_ids_and_renumber_nothing(shop):
     shop.add(customers=[(5, None, None, None, "2025-01-02 00:00:00")])
     shop.run("stream_customer_welcome_log")
