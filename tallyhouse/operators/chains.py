@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.keys import stack
 from tallyhouse.sources.scratch import stage
 
 
@@ -18,17 +19,16 @@ def find_ends(links: DataFrame) -> DataFrame:
     Returns each ``node`` with that ``end`` and the ``hops`` to it. Both are null for a node that
     lies on a cycle or leads into one.
     """
-    walks = stage(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops")).withColumn(
-            "open", F.lit(True)
-        )
-    )
+    start = {"hops": F.lit(1).cast("bigint"), "open": F.lit(True)}
+    walks, finished = stage(links.select("node", "target").withColumns(start)), []
     was_open, still_open = None, walks.count()
+    has_ended = ~F.col("open")
     # A chain has nodes at every distance from its end. So once a step finishes no further walk,
     # no longer chain is left and the open walks all circle.
     while still_open not in (0, was_open):
-        ahead = walks.select(F.col("node").alias("target"), F.struct("*").alias("ahead"))
-        advanced = (
+        ahead = _by_node(stack(*finished, walks), "target")
+        finished.append(walks.where(has_ended))
+        walks = stage(
             walks.where("open")
             .join(ahead, "target", "left")
             .select(
@@ -38,13 +38,11 @@ def find_ends(links: DataFrame) -> DataFrame:
                 F.coalesce("ahead.open", F.lit(False)).alias("open"),
             )
         )
-        walks = stage(walks.where(~F.col("open")).union(advanced).hint("rebalance"))
         was_open, still_open = still_open, walks.where("open").count()
-    ended = ~F.col("open")
-    return walks.select(
+    return stack(*finished, walks).select(
         "node",
-        F.when(ended, F.col("target")).alias("end"),
-        F.when(ended, F.col("hops")).alias("hops"),
+        F.when(has_ended, F.col("target")).alias("end"),
+        F.when(has_ended, F.col("hops")).alias("hops"),
     )
 
 
@@ -58,15 +56,12 @@ def flow_to_roots(forest: DataFrame) -> DataFrame:
     # After k steps, ``parent`` is the ancestor 2**k links up, and ``amount`` covers the
     # descendants that are fewer links down.
     while not (climbing := nodes.where(F.isnotnull("parent"))).isEmpty():
-        ahead = nodes.select(F.col("node").alias("parent"), F.struct("*").alias("ahead"))
-        climbed = climbing.join(ahead, "parent").select(
+        climbed = climbing.join(_by_node(nodes, "parent"), "parent").select(
             "node", "ahead.parent", "amount", "ahead.label"
         )
         passed_up = climbing.select(F.col("parent").alias("node"), "amount")
         nodes = stage(
-            nodes.where(F.isnull("parent"))
-            .union(climbed)
-            .unionByName(passed_up, allowMissingColumns=True)
+            stack(nodes.where(F.isnull("parent")), climbed, passed_up)
             .groupBy("node")
             .agg(
                 F.max("parent").alias("parent"),
@@ -75,3 +70,8 @@ def flow_to_roots(forest: DataFrame) -> DataFrame:
             )
         )
     return nodes.drop("parent")
+
+
+def _by_node(nodes: DataFrame, pointer: str) -> DataFrame:
+    """Each whole row as ``ahead``, ready to be joined to the rows whose ``pointer`` names it."""
+    return nodes.select(F.col("node").alias(pointer), F.struct("*").alias("ahead"))

@@ -7,7 +7,7 @@ the result of :func:`spend`, which is the costly part and can be shared between
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, rules
@@ -65,28 +65,16 @@ def order_counts(
 
 def yearly_sums(totalled: DataFrame) -> DataFrame:
     """The additive figures behind :func:`yearly_summary`, from orders with their totals."""
-    return (
-        totalled.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", F.year("order_date").alias("year"))
-        .agg(
-            F.count("*").alias("total_orders"),
-            money.total("order_total").alias("total_spent"),
-            F.sum("priced_lines").alias("priced_lines"),
-        )
-    )
+    return _as_yearly_rows(totalled).groupBy(YEAR_KEY).agg(*_yearly_measures())
 
 
-def merge_yearly_sums(stored: DataFrame, sums: DataFrame, batch: int) -> DataFrame:
-    """The stored rows that a batch's ``sums`` touch or add, as they stand afterwards."""
+def merge_yearly_sums(stored: DataFrame, totalled: DataFrame) -> DataFrame:
+    """The stored :func:`yearly_sums` that a ``batch`` of orders touches or adds, afterwards."""
+    increments = _as_yearly_rows(totalled).withColumnRenamed("batch", "last_batch")
     return (
-        feeds.beside_stored(sums.withColumn("last_batch", F.lit(batch)), stored, YEAR_KEY)
+        feeds.beside_stored(increments.select(stored.columns), stored, YEAR_KEY)
         .groupBy(YEAR_KEY)
-        .agg(
-            F.sum("total_orders").alias("total_orders"),
-            money.total("total_spent").alias("total_spent"),
-            F.sum("priced_lines").alias("priced_lines"),
-            F.max("last_batch").alias("last_batch"),
-        )
+        .agg(*_yearly_measures(), F.max("last_batch").alias("last_batch"))
     )
 
 
@@ -180,3 +168,20 @@ def shared_emails(
         .where(F.col("account_count") > 1)
         .withColumn("status", rules.vip_status("combined_spend", threshold))
     )
+
+
+def _as_yearly_rows(totalled: DataFrame) -> DataFrame:
+    """Each order of a customer as a yearly summary of just that order."""
+    return (
+        totalled.where(F.col("customer_id").isNotNull())
+        .withColumns({"year": F.year("order_date"), "total_orders": F.lit(1)})
+        .withColumnRenamed("order_total", "total_spent")
+    )
+
+
+def _yearly_measures() -> list[Column]:
+    return [
+        F.sum("total_orders").alias("total_orders"),
+        money.total("total_spent").alias("total_spent"),
+        F.sum("priced_lines").alias("priced_lines"),
+    ]

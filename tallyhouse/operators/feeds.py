@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight
 from tallyhouse.operators.keys import stack, with_keys
 
 
@@ -31,17 +29,8 @@ def unseen(feed: DataFrame, history: DataFrame, event_id: str) -> DataFrame:
     return feed.join(recent, event_id, "left_anti")
 
 
-def split_by_time(rows: DataFrame, column: str, cuts: Sequence[date]) -> list[DataFrame]:
-    """Consecutive batches of ``rows``; a new one starts at the beginning of each cut day."""
-    batches = []
-    for cut in sorted(cuts):
-        batches.append(rows.where(F.col(column) < midnight(cut)))
-        rows = rows.where(F.col(column) >= midnight(cut))
-    return [*batches, rows]
-
-
 def beside_stored(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """A batch's per-key increments together with the stored rows that they touch.
+    """A batch's increments together with the stored rows that they touch.
 
     Grouping the outcome by ``key`` gives the new state of exactly the keys that changed. While the
     batch is small, the stored table is only scanned and not shuffled.

@@ -36,8 +36,8 @@ def lookup(
 
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is among the distinct ``keys``, null matching null."""
-    wanted = keys.select([F.col(name).alias(f"_{name}") for name in key])
+    """The ``rows`` whose key is among the ``keys``, null matching null."""
+    wanted = keys.select([F.col(name).alias(f"_{name}") for name in key]).distinct()
     return rows.join(wanted, [F.equal_null(name, f"_{name}") for name in key], "left_semi")
 
 

@@ -75,7 +75,8 @@ def apply_product_updates(
     """Merge the change feed into the catalog, the latest assignment of each column winning.
 
     Writes ``products`` and ``price_history`` in one step, and returns the products with their
-    number of logged price assignments.
+    number of logged price assignments. "Latest" is judged within this one feed; where later
+    deliveries can hold older updates, use ``stream_apply_product_updates``.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     updates = warehouse["product_updates"]

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
-from tallyhouse.operators import customers, estimates, feeds, sales
+from tallyhouse.operators import customers, estimates, sales
 from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Replace, Tables, Write, open_tables, open_warehouse
-from tallyhouse.steps import procedures, summaries
+from tallyhouse.steps import backfill, procedures, summaries
 
 
 def customer_spend_status(
@@ -64,11 +64,10 @@ def incremental_yearly_summary(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     orders, lines = warehouse.inputs["sales_orders"], warehouse.inputs["order_items"]
     # Lines carry no time of their own, so they meet their headers once, ahead of all batches.
-    arrivals = sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status")
-    batches = feeds.split_by_time(pin(arrivals), "created_at", batch_starts)
-    for number, batch in enumerate(batches, start=1):
-        merge = partial(summaries.merge_yearly_summary, warehouse, batch, number)
-        warehouse.apply("merge_yearly_summary", merge, number)
+    rows = pin(sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status"))
+    backfill.by_time(
+        warehouse, "merge_summary", summaries.merge_yearly_summary, rows, "created_at", batch_starts
+    )
     return customers.yearly_summary(warehouse["yearly_summary"])
 
 

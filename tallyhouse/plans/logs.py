@@ -1,22 +1,19 @@
 """Logs: numbered records of new customers, new orders and price assignments.
 
 These jobs backfill a log from a whole input table. They append it in batches by time, a new batch
-beginning on each day of ``batch_starts``, and a stopped backfill resumes at the first batch that
-is missing.
+beginning on each day of ``batch_starts``, and a stopped backfill resumes where it left off.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import feeds
 from tallyhouse.plans import defaults
 from tallyhouse.sources.warehouse import open_warehouse
-from tallyhouse.steps import triggers
+from tallyhouse.steps import backfill, triggers
 
 
 def customer_welcome_log(
@@ -28,9 +25,10 @@ def customer_welcome_log(
 ) -> DataFrame:
     """Log a welcome record for every customer. Appends to ``customer_log`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    batches = feeds.split_by_time(warehouse.inputs["customers"], "created_at", batch_starts)
-    for number, batch in enumerate(batches):
-        warehouse.apply("welcome", partial(triggers.welcome_customers, warehouse, batch), number)
+    rows = warehouse.inputs["customers"]
+    backfill.by_time(
+        warehouse, "welcome_customers", triggers.welcome_customers, rows, "created_at", batch_starts
+    )
     return warehouse["customer_log"]
 
 
@@ -43,9 +41,10 @@ def order_audit_log(
 ) -> DataFrame:
     """Log an audit record for every order. Appends to ``order_audit`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    batches = feeds.split_by_time(warehouse.inputs["sales_orders"], "created_at", batch_starts)
-    for number, batch in enumerate(batches):
-        warehouse.apply("audit", partial(triggers.audit_orders, warehouse, batch), number)
+    rows = warehouse.inputs["sales_orders"]
+    backfill.by_time(
+        warehouse, "audit_orders", triggers.audit_orders, rows, "created_at", batch_starts
+    )
     return warehouse["order_audit"]
 
 
@@ -58,7 +57,6 @@ def price_change_history(
 ) -> DataFrame:
     """Log every assignment of a list price. Appends to ``price_history`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    batches = feeds.split_by_time(warehouse["product_updates"], "changed_at", batch_starts)
-    for number, batch in enumerate(batches):
-        warehouse.apply("log_prices", partial(triggers.log_prices, warehouse, batch), number)
+    rows = warehouse.inputs["product_updates"]
+    backfill.by_time(warehouse, "log_prices", triggers.log_prices, rows, "changed_at", batch_starts)
     return warehouse["price_history"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ID = COUNT = T.LongType()
@@ -180,10 +179,13 @@ STORED = {
 
 def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Keep the columns of ``schema``, in its order and with its types."""
-    return rows.select([F.col(field.name).cast(field.dataType.simpleString()) for field in schema])
+    return rows.selectExpr([_cast(f"`{field.name}`", field) for field in schema])
 
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    nulls = [F.lit(None).alias(name) for name in schema.names]
-    return conform(spark.range(1).select(nulls), schema).limit(0)
+    return spark.sql(f"SELECT {', '.join(_cast('NULL', field) for field in schema)} WHERE false")
+
+
+def _cast(value: str, field: T.StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"

@@ -3,3 +3,12 @@
 Batch jobs and streams share these, so both always follow the same rules. Pass one to
 ``Warehouse.apply`` to carry it out exactly once.
 """
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.sources.warehouse import Warehouse, Write
+
+# A step that takes one batch of rows, from a stream or from a backfill.
+BatchStep = Callable[[Warehouse, DataFrame], Sequence[Write]]

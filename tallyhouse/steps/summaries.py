@@ -9,10 +9,9 @@ from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 
 
-def merge_yearly_summary(warehouse: Warehouse, totalled: DataFrame, batch: int) -> list[Write]:
-    """Add new orders, with their totals, to ``yearly_summary``, whichever year they belong to."""
-    sums = customers.yearly_sums(totalled)
-    merged = customers.merge_yearly_sums(warehouse["yearly_summary"], sums, batch)
+def merge_yearly_summary(warehouse: Warehouse, totalled: DataFrame) -> list[Write]:
+    """Add new orders, with their totals and ``batch``, to their years in ``yearly_summary``."""
+    merged = customers.merge_yearly_sums(warehouse["yearly_summary"], totalled)
     return [Upsert("yearly_summary", merged, customers.YEAR_KEY)]
 
 

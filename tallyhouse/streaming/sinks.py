@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.errors import LostCheckpoint
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Warehouse, Write
-
-BatchStep = Callable[[Warehouse, DataFrame], Sequence[Write]]
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.steps import BatchStep
 
 
 def start(

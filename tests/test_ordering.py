@@ -50,6 +50,14 @@ def test_ids_continue_without_gaps_in_the_given_order(events):
     assert rows(numbered, "id", "number") == [(i, 2**40 + 3000 - i) for i in range(3000)]
 
 
+def test_ids_outlive_the_loss_of_all_shuffle_files(spark, events):
+    numbered = ordering.assign_ids(events, ["key", "id"], "number").repartition("value")
+    before = sorted(row[:2] for row in numbered.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(row[:2] for row in numbered.collect()) == before
+
+
 def test_nothing_to_number(events):
     nothing = events.where(F.col("id") < 0)
     assert ordering.assign_ids(nothing, ["id"], "number").count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.plans import statements
 from tallyhouse.plans.registry import JOBS
+from tallyhouse.steps import backfill, triggers
 from tests import messy
 from tests.support import ask_duckdb, assert_same, rows, run_despite_crashes
 
@@ -53,6 +55,24 @@ def test_a_run_that_crashes_at_every_step_still_ends_right(shop, job):
     assert inputs_before == {file: file.stat().st_mtime for file in Path(shop.data_dir).rglob("*")}
 
 
+def test_a_backfill_may_resume_with_other_batch_starts(shop):
+    messy.fill(shop, seed=6)
+
+    def first_batch_only(warehouse, batch):
+        if "order_audit" in warehouse:
+            raise OSError("power cut")
+        return triggers.audit_orders(warehouse, batch)
+
+    orders, starts = shop.inputs["sales_orders"], [date(2025, 3, 9)]
+    with pytest.raises(OSError, match="power cut"):
+        backfill.by_time(
+            shop.warehouse, "audit_orders", first_batch_only, orders, "created_at", starts
+        )
+    for starts in ([date(2020, 1, 1), date(2025, 7, 1)], [date(2026, 1, 1), date(2027, 1, 1)]):
+        log = shop.run("order_audit_log", batch_starts=starts)
+        assert_same(log, ask_duckdb(shop.data_dir, STATEMENTS["order_audit_log"]))
+
+
 def test_an_order_placed_in_the_batch_saves_its_product(shop):
     shop.add(
         customers=[(1,)],
