@@ -1,4 +1,4 @@
-"""Errors that a caller can act on. When one is raised, no table has changed."""
+"""Errors that a caller can act on. The step that raises one changes no table."""
 
 from collections.abc import Iterable
 
@@ -7,6 +7,10 @@ class TallyhouseError(Exception):
     """Base of all errors raised by this library."""
 
 
+class InvalidOption(TallyhouseError, ValueError):
+    """An argument is out of range or contradicts another."""
+
+
 class UnknownTable(TallyhouseError):
     """No table has the given name."""
 

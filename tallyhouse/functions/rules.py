@@ -12,6 +12,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InvalidOption
 from tallyhouse.functions.ladder import Band, Ladder, Number
 from tallyhouse.sources.schemas import BONUS, COUNT, INT, PRICE, RATE
 
@@ -112,7 +113,7 @@ def bonus(sales: str, rates: Ladder) -> Column:
 def top_ups_needed(quantity: str, floor: int = TOP_UP_FLOOR, step: int = TOP_UP_STEP) -> Column:
     """How many steps lift a quantity to the floor; 0 if it is there already or null."""
     if step <= 0:
-        raise ValueError("A top-up step must be positive.")
+        raise InvalidOption("A top-up step must be positive.")
     shortfall = F.greatest(floor - F.col(quantity).cast(COUNT), F.lit(0))
     return F.call_function("div", shortfall + (step - 1), F.lit(step))
 

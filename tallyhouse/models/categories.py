@@ -40,8 +40,9 @@ def predict(training: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    caseless = F.upper(F.lower("product_name"))
-    words = F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{N}]+"), 0)
+    """Lowering and then raising the case also equates letters with two forms, such as ß and SS."""
+    spaced = F.regexp_replace(F.lower("product_name"), r"[^\p{L}\p{N}]+", " ")
+    words = F.array_remove(F.split(F.upper(spaced), " "), "")
     return F.explode(F.array_distinct(words)).alias("word")
 
 

@@ -37,9 +37,10 @@ def recommend(
     """``count`` products per past buyer, and whether each was ``bought_later``, within a year."""
     purchases = stage(_purchases(customers, orders, lines, products, cutoff))
     owned = purchases.where("bought_before")
+    # Spark would size the places before they are exploded, and might broadcast far too many.
     offers = (
         _places_to_try(_interests(owned), count)
-        .join(_shelves(owned), ["shelf", "place"])
+        .join(_shelves(owned).hint("merge"), ["shelf", "place"])
         .select("customer_id", "product_id", (F.col("buyers") * F.col("boost")).alias("score"))
     )
     new_to_customer = (

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InvalidOption
 from tallyhouse.operators import keys, ordering
 from tallyhouse.sources.scratch import stage
 
@@ -64,7 +65,7 @@ def frequent_sets(lines: DataFrame, min_orders: int = 20) -> DataFrame:
     holds it.
     """
     if min_orders < 1:
-        raise ValueError("min_orders must be at least 1.")
+        raise InvalidOption("min_orders must be at least 1.")
     held = _holdings(lines)
     sizes = keys.count_by("order_id", size=held).orderBy(F.desc("size"), "order_id")
     set_aside = [row.order_id for row in sizes.take(min(min_orders - 1, _MASK_BITS))]

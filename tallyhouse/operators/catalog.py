@@ -13,6 +13,7 @@ from tallyhouse.functions import rules
 from tallyhouse.functions.ladder import Ladder, Number
 from tallyhouse.sources.schemas import PRICE
 
+# The answer to a refused delete.
 CATEGORY_IN_USE = "Cannot delete category with associated products."
 
 # The catalog columns for which the change feed carries values, and where it carries them.

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InvalidOption
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -54,6 +56,6 @@ def one_or_all(everyone: DataFrame, **key: int | None) -> DataFrame:
     if all(value is None for value in key.values()):
         return everyone
     if None in key.values():
-        raise ValueError(f"Give all of {', '.join(key)}, or none.")
+        raise InvalidOption(f"Give all of {', '.join(key)}, or none.")
     columns = [F.lit(value).cast("bigint").alias(name) for name, value in key.items()]
     return everyone.sparkSession.range(1).select(columns)

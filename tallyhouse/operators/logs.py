@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog, feeds, ordering
 
+# The action recorded for a new customer.
 WELCOME = "Welcome record added"
 
 

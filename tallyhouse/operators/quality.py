@@ -46,34 +46,50 @@ def audit(
     lines: DataFrame,
 ) -> DataFrame:
     """Per check, how many rows were checked and how many fail it. A null never fails a check."""
-    line_stores = lines.groupBy("order_id", "store_id").agg(F.count("*").alias("rows"))
-    header_stores = orders.select("order_id", F.col("store_id").alias("header_store"))
-    return keys.stack(
+    negative = _verdict("stock_negative", F.count("*"), F.count_if(F.col("quantity") < 0))
+    verdicts = keys.stack(
         _unmatched("order_customer", orders, customers, "customer_id"),
         _unmatched("order_staff", orders, staff, "staff_id"),
-        _unmatched("order_empty", orders, lines, "order_id"),
-        _unmatched("line_order", lines, orders, "order_id"),
+        _headers_against_lines(orders, lines),
         _unmatched("line_product", lines, products, "product_id"),
-        _verdict(
-            "line_store",
-            line_stores.join(header_stores, "order_id", "left"),
-            F.col("store_id") != F.col("header_store"),
-        ),
         _unmatched("stock_product", stocks, products, "product_id"),
-        _verdict("stock_negative", stocks.withColumn("rows", F.lit(1)), F.col("quantity") < 0),
+        stocks.agg(negative),
         _unmatched("product_category", products, categories, "category_id"),
     )
+    return verdicts.select("verdict.*")
 
 
 def _unmatched(name: str, checked: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    dangles = F.isnotnull(key) & (F.col("known") == 0)
     counts = keys.count_by(key, rows=checked, known=known)
-    return _verdict(name, counts, F.isnotnull(key) & (F.col("known") == 0))
+    return counts.agg(_verdict(name, F.sum("rows"), _rows_where(dangles)))
 
 
-def _verdict(name: str, groups: DataFrame, fails: Column) -> DataFrame:
-    """Sum up groups that stand for ``rows`` rows each."""
-    return groups.agg(
-        F.lit(name).alias("check_name"),
-        F.zeroifnull(F.sum("rows")).alias("checked_rows"),
-        F.zeroifnull(F.sum(F.when(fails, F.col("rows")))).alias("violations"),
+def _headers_against_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The three checks that need the two largest tables, from a single join."""
+    headers = orders.select("order_id", "store_id").toDF("header_id", "header_store")
+    per_store = lines.groupBy("order_id", "store_id").agg(F.count("*").alias("rows"))
+    order_count = orders.agg(F.count("*")).scalar()
+    other_store = F.col("store_id") != F.col("header_store")
+    verdicts = F.array(
+        _verdict("order_empty", order_count, F.count_if(F.isnull("order_id"))),
+        _verdict("line_order", F.sum("rows"), _rows_where(F.isnull("header_id"))),
+        _verdict("line_store", F.sum("rows"), _rows_where(other_store)),
+    )
+    return (
+        per_store.join(headers, F.col("order_id") == F.col("header_id"), "full")
+        .agg(verdicts.alias("verdicts"))
+        .select(F.explode("verdicts").alias("verdict"))
     )
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("rows")))
+
+
+def _verdict(name: str, checked: Column, failing: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("check_name"),
+        F.zeroifnull(checked).alias("checked_rows"),
+        F.zeroifnull(failing).alias("violations"),
+    ).alias("verdict")

@@ -38,16 +38,15 @@ def until_stable(stocks: DataFrame) -> DataFrame:
     nothing = F.lit(0).cast("bigint")
     outcome = F.aggregate(leaps, _state(nothing, nothing), lambda state, _: _leap(visits, state))
     gains = _visits(stocks).select("product_id", F.inline(F.array(outcome)))
-    raised = _raised(keys.lookup(stocks, gains, "product_id"))
-    return raised.drop("added").fillna(0, ["passes"])
+    passes = F.zeroifnull("passes").alias("passes")
+    return _raised(keys.lookup(stocks, gains, "product_id"), passes).drop("added")
 
 
-def _raised(stocks: DataFrame) -> DataFrame:
+def _raised(stocks: DataFrame, *notes: Column) -> DataFrame:
+    """Apply the ``added`` column; a missing amount is 0, and unknown stock stays unknown."""
     added = F.when(F.isnotnull("quantity"), F.zeroifnull("added"))
-    others = [column for column in stocks.columns if column not in STOCK_KEY]
-    return stocks.select(*STOCK_KEY, *others).withColumns(
-        {"quantity": F.col("quantity") + added, "added": added}
-    )
+    quantity = F.col("quantity") + added
+    return stocks.select(*STOCK_KEY, quantity.alias("quantity"), added.alias("added"), *notes)
 
 
 def _visits(stocks: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InvalidOption
 from tallyhouse.functions import rules
 from tallyhouse.operators import ordering
 
@@ -19,7 +20,7 @@ def plan(stocks: DataFrame, fill_to: int = rules.SCARCE, keep: int = rules.AMPLE
     has one giver and one taker, and is one transfer. No stores are ever paired up.
     """
     if fill_to > keep:
-        raise ValueError("A store cannot be filled beyond what it would give away.")
+        raise InvalidOption("A store cannot be filled beyond what it would give away.")
     quantity = F.col("quantity").cast("bigint")
     claims = stocks.select(
         "product_id",

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import inventory, restocking
 from tallyhouse.sources.warehouse import open_warehouse
 from tallyhouse.streaming import queries
-from tallyhouse.streaming.sources import BATCHES, read_stream
+from tallyhouse.streaming.sources import read_stream
+
+BATCHES = 3
 
 
 def stream_customer_welcome_log(

@@ -6,28 +6,29 @@ import math
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.errors import InvalidOption
 from tallyhouse.sources import files, schemas
 from tallyhouse.sources.warehouse import Replace, Warehouse, Write
 
-BATCHES = 3
 
-
-def read_stream(warehouse: Warehouse, table: str, batches: int = BATCHES) -> DataFrame:
-    """Stream an input table with its declared schema, taking its backlog in about ``batches``.
+def read_stream(warehouse: Warehouse, table: str, batches: int | None = None) -> DataFrame:
+    """Stream an input table with its declared schema.
 
     A table that is a folder is followed in place, so files added later are picked up. Spark cannot
     stream a lone file, which is therefore split, once, into a folder of the warehouse.
+
+    A micro-batch takes all new files, unless it is sized so that the present ones need ``batches``.
     """
-    if batches < 1:
-        raise ValueError("A backlog takes at least one batch.")
+    if batches is not None and batches < 1:
+        raise InvalidOption("A backlog takes at least one batch.")
     spark, schema = warehouse.spark, schemas.INPUTS[table]
     folder = warehouse.inputs.path(table)
     if not files.is_folder(spark, folder):
-        folder = _split(warehouse, table, batches)
-    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        folder = _split(warehouse, table, batches or 1)
     reader = spark.readStream.schema(schema)
-    if backlog:
-        reader = reader.option("maxFilesPerTrigger", math.ceil(backlog / batches))
+    if batches is not None:
+        backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        reader = reader.option("maxFilesPerTrigger", max(math.ceil(backlog / batches), 1))
     return reader.parquet(folder).select(schema.names)
 
 

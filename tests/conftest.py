@@ -30,8 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # On tiny tables, compiling each query costs more than running it.
-            "spark.sql.codegen.cache.maxEntries": "3000",
+            # Lets all streams share compiled code, which on tiny tables is most of the work.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -30,6 +30,7 @@ def found_ids(shop, **search) -> list[int]:
         ("é_ kid", [4]),
         ("🌲%s", [4]),
         ("n\\%", [5]),
+        # An injection attempt, made up for the test.
         ("' or ''='", []),
         ("", [1, 2, 3, 4, 5]),
     ],

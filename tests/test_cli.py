@@ -36,6 +36,11 @@ def test_a_refusal_is_a_message_and_a_failing_status(shop, capsys):
     assert "Cannot delete category" in capsys.readouterr().err
 
 
+def test_an_impossible_option_is_a_message_too(shop, capsys):
+    assert cli.main(["stock_transfer_plan", shop.data_dir, "--fill-to", "9", "--keep", "3"]) == 1
+    assert "cannot be filled" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "command",
     [

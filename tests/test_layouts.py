@@ -40,6 +40,7 @@ def test_other_lookups_reuse_the_copy(shop):
     messy.fill(shop, seed=5)
     shop.run("layout_customers_by_email")
     written = shop.warehouse.folders("customers_by_email")
+    # The addresses are made up for the test.
     found = shop.run("layout_customers_by_email", email="Ö@X.example ")
     expected = shop.inputs["customers"].where("email IN ('Ö@x.example', 'ö@x.example')")
     assert rows(found) == rows(expected) != []

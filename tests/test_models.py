@@ -216,8 +216,9 @@ def test_categories_of_held_out_products_are_recovered(spark, sample):
 def test_case_is_ignored_and_unknown_names_get_the_largest_category(shop):
     training = [(1, "Straße tent", 1, 7), (2, "red kayak", 1, 8), (3, "blue kayak", 1, 8)]
     shop.add(products=[*training, (4, "STRASSE"), (5, "TENT", 1, 8), (6, None), (7, "???")])
+    shop.add(products=[(8, "STRAẞE")])
     predicted = rows(shop.run("product_category_from_name"))
-    assert predicted == [(4, None, 7), (5, 8, 7), (6, None, 8), (7, None, 8)]
+    assert predicted == [(4, None, 7), (5, 8, 7), (6, None, 8), (7, None, 8), (8, None, 7)]
 
 
 def test_learned_reorder_levels_cover_held_out_demand(spark, data_root):

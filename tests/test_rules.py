@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, rules, sql
 from tallyhouse.functions.ladder import Band, Ladder
-from tests.support import rows
+from tests.support import plan_of, rows
 
 EDGES = {
     "REPORTED_TIER": {
@@ -81,6 +81,7 @@ def test_table_functions_take_plain_arguments(spark, shop):
     assert in_range("800, 300") == in_range("NULL, 800") == in_range("300, NULL") == []
     summary = spark.sql("SELECT * FROM fn_customer_yearly_summary(7)")
     assert rows(summary) == [(2020, 2, "90.00", "30.00")]
+    assert "EqualTo(customer_id,7)" in plan_of(summary)
 
 
 @pytest.mark.parametrize(
