@@ -1,12 +1,13 @@
 """Products that are bought together.
 
-An order holds a product if it has a line for it with a positive quantity. Both analyses are exact
-over all orders, yet neither pairs up the products of a giant order.
+An order holds a product if it has a line for it with a positive quantity. An ordinary order has at
+most ``basket_limit`` products, so combining them costs a bounded amount per line. Larger ones are
+bulk orders, which each analysis counts in another way. The limit never changes a result.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,31 +16,28 @@ from tallyhouse.errors import InvalidOption
 from tallyhouse.operators import keys, ordering
 from tallyhouse.sources.scratch import stage
 
-# An order with more distinct products than this is a bulk order.
 BASKET_LIMIT = 256
-# The orders set aside while mining sets are recorded in the bits of one positive bigint.
-_MASK_BITS = 63
+
+# A set of products is kept as its highest id and the ascending array of all the others.
+_SET = ["stem", "last"]
+
+
+class _Holdings(NamedTuple):
+    """Which order holds which product. In ``rows``, only bulk orders have a ``size``."""
+
+    rows: DataFrame
+    order_count: int
+    has_bulk: bool
 
 
 def bought_together(
     lines: DataFrame, limit: int = 5, basket_limit: int = BASKET_LIMIT
 ) -> DataFrame:
-    """For each product, the ``limit`` others that share most orders with it; ties by lowest id.
-
-    Ordinary orders are paired up directly, which costs at most ``basket_limit`` pairs per line.
-    What bulk orders add is worked out by :func:`_with_bulk_orders`. The limit only decides which
-    way an order is counted, never the result.
-    """
-    held = _holdings(lines)
-    sizes = keys.count_by("order_id", size=held)
-    order_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-    if largest <= basket_limit:
-        pairs = _count_pairs(held)
-    else:
-        bulk_orders = sizes.where(F.col("size") > basket_limit)
-        marked = stage(keys.lookup(held, bulk_orders, "order_id"))
-        ordinary_pairs = _count_pairs(marked.where(F.isnull("size")))
-        pairs = _with_bulk_orders(ordinary_pairs, marked.where(F.isnotnull("size")), limit)
+    """For each product, the ``limit`` others that share most orders with it; ties by lowest id."""
+    held, order_count, has_bulk = _holdings(lines, basket_limit)
+    pairs = _count_pairs(held.where(F.isnull("size")))
+    if has_bulk:
+        pairs = _with_bulk_orders(pairs, held.where(F.isnotnull("size")), limit)
 
     holders = keys.count_by("product_id", holders=held)
     best = _strongest(pairs, "product_id", limit).join(holders, "product_id")
@@ -54,66 +52,86 @@ def bought_together(
     )
 
 
-def frequent_sets(lines: DataFrame, min_orders: int = 20) -> DataFrame:
+def frequent_sets(
+    lines: DataFrame, min_orders: int = 20, basket_limit: int = BASKET_LIMIT
+) -> DataFrame:
     """Every set of two or more products that at least ``min_orders`` orders hold completely.
 
     Sets grow by one product per pass (Zaki's Eclat): two frequent sets that differ only in their
     last product are combined in the orders that hold both.
-
-    The ``min_orders - 1`` largest orders take no part in this, because a frequent set must also
-    occur in some other order. They still count: every set carries one bit for each of them that
-    holds it.
     """
     if min_orders < 1:
         raise InvalidOption("min_orders must be at least 1.")
-    held = _holdings(lines)
-    sizes = keys.count_by("order_id", size=held).orderBy(F.desc("size"), "order_id")
-    set_aside = [row.order_id for row in sizes.take(min(min_orders - 1, _MASK_BITS))]
-    slot = F.array_position(F.lit(set_aside).cast("array<bigint>"), F.col("order_id"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot - 1).cast("int"))
-    singles = (
-        held.groupBy("product_id")
-        .agg(F.count("*").alias("holders"), F.bit_or(F.when(slot > 0, bit)).alias("mask"))
-        .where(F.col("holders") >= min_orders)
-    )
-    occurrences = keys.lookup(held.where(slot == 0), singles, "product_id", "inner").select(
+    held, _, has_bulk = _holdings(lines, basket_limit)
+    singles = keys.count_by("product_id", holders=held).where(F.col("holders") >= min_orders)
+    occurrences = keys.lookup(held, singles, "product_id", "left_semi").select(
         "order_id",
+        "size",
         F.array().cast("array<bigint>").alias("stem"),
         F.col("product_id").alias("last"),
-        F.zeroifnull("mask").alias("mask"),
     )
+    members = F.concat("stem", F.array("last"))
     levels = []
     while not levels or not levels[-1].isEmpty():
-        grown = _grow(stage(occurrences))
-        counted = grown.groupBy("stem", "last", "mask").agg(
-            (F.count("*") + F.bit_count("mask")).alias("order_count")
-        )
+        known = stage(occurrences)
+        has_bulk = has_bulk and _most_siblings(known) > basket_limit
+        extended = _extend_sparingly(known, min_orders) if has_bulk else _extend(known, known)
+        grown = extended.withColumns({"stem": members, "last": F.col("next")})
+        counted = grown.groupBy(_SET).agg(F.count("*").alias("order_count"))
         levels.append(stage(counted.where(F.col("order_count") >= min_orders)))
-        occurrences = grown.join(levels[-1], ["stem", "last"], "left_semi")
-    members = F.concat("stem", F.array("last"))
-    return reduce(DataFrame.union, levels).select(
+        occurrences = grown.join(levels[-1], _SET, "left_semi").select(known.columns)
+    return keys.stack(*levels).select(
         members.alias("product_ids"), F.size(members).alias("set_size"), "order_count"
     )
 
 
-def _holdings(lines: DataFrame) -> DataFrame:
+def _holdings(lines: DataFrame, basket_limit: int) -> _Holdings:
     bought = lines.where(F.isnotnull("product_id") & (F.col("quantity") > 0))
-    return stage(bought.select("order_id", "product_id").distinct())
+    held = stage(bought.select("order_id", "product_id").distinct())
+    sizes = keys.count_by("order_id", size=held)
+    order_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
+    if largest <= basket_limit:
+        return _Holdings(held.withColumn("size", F.lit(None).cast("bigint")), order_count, False)
+    bulk_orders = sizes.where(F.col("size") > basket_limit)
+    return _Holdings(stage(keys.lookup(held, bulk_orders, "order_id")), order_count, True)
 
 
-def _grow(occurrences: DataFrame) -> DataFrame:
-    """From where frequent sets occur, to where candidates with one more product occur."""
-    siblings = occurrences.withColumnsRenamed({"last": "next", "mask": "next_mask"})
-    return (
-        occurrences.join(siblings, ["order_id", "stem"])
-        .where(F.col("last") < F.col("next"))
-        .select(
-            "order_id",
-            F.concat("stem", F.array("last")).alias("stem"),
-            F.col("next").alias("last"),
-            F.col("mask").bitwiseAND(F.col("next_mask")).alias("mask"),
-        )
+def _most_siblings(occurrences: DataFrame) -> int:
+    """The most sets of one stem in a bulk order. This falls quickly as the sets grow."""
+    groups = occurrences.where(F.isnotnull("size")).groupBy("order_id", "stem").count()
+    return groups.agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
+def _extend(searched: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Each ``searched`` occurrence of a set with every ``next`` product that its order offers."""
+    siblings = occurrences.select("order_id", "stem", F.col("last").alias("next"))
+    return searched.join(siblings, ["order_id", "stem"]).where(F.col("last") < F.col("next"))
+
+
+def _extend_sparingly(occurrences: DataFrame, min_orders: int) -> DataFrame:
+    """All extensions that can be frequent, without searching a set's largest bulk orders.
+
+    Fewer than ``min_orders`` orders are spared, so a frequent extension is always found in another
+    one. The spared orders are then only asked about the extensions that they could make frequent.
+    """
+    in_bulk = occurrences.where(F.isnotnull("size"))
+    count = min(min_orders - 1, ordering.EARLY_LIMIT)
+    spared = stage(ordering.top_per_group(in_bulk, _SET, [F.desc("size"), "order_id"], count))
+    searched = occurrences.where(F.isnull("size")).unionByName(
+        in_bulk.join(spared, ["order_id", *_SET], "left_anti")
+    )
+    found = _extend(searched, occurrences)
+
+    extension = [*_SET, "next"]
+    chances = spared.groupBy(_SET).agg(F.count("*").alias("chances"))
+    hopeful = stage(
+        keys.lookup(found.groupBy(extension).count(), chances, _SET)
+        .where(F.col("count") + F.zeroifnull("chances") >= min_orders)
+        .select(extension)
     )
+    offered = in_bulk.withColumnRenamed("last", "next")
+    confirmed = hopeful.join(spared, _SET).join(offered, ["order_id", "stem", "next"], "left_semi")
+    return stage(keys.stack(found.join(hopeful, extension, "left_semi"), confirmed))
 
 
 def _count_pairs(held: DataFrame) -> DataFrame:

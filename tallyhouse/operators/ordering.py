@@ -23,6 +23,9 @@ from tallyhouse.sources.scratch import pin
 
 SLICE, PLACE, CARRY = "_slice", "_place", "_carry"
 
+# The largest per-group limit that Spark applies ahead of a shuffle.
+EARLY_LIMIT = 1000
+
 
 def assign_ids(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
@@ -76,7 +79,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position``.
 
-    This needs no slicing: for limits up to 1000, Spark cuts every group down before the shuffle.
+    This needs no slicing: up to ``EARLY_LIMIT``, Spark cuts every group down before the shuffle.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", place).where(F.col("position") <= limit)

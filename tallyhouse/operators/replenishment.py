@@ -14,9 +14,6 @@ from tallyhouse.functions.rules import AMPLE, LARGE_ORDER, REPLENISH_UNITS, SCAR
 from tallyhouse.operators import keys, ordering
 from tallyhouse.operators.inventory import STOCK_KEY
 
-# The largest per-group limit that Spark applies before a shuffle.
-_EARLY_LIMIT = 1000
-
 
 def by_store(stocks: DataFrame) -> DataFrame:
     """The stocks after one pass in which each row orders for itself, with what was ``added``."""
@@ -60,12 +57,12 @@ def _visits(stocks: DataFrame) -> DataFrame:
     turns = F.ceil((AMPLE - F.col("quantity").cast("bigint")) / SMALL_ORDER)
     # A row so far below zero that more than the limit could order forms a group of its own.
     low = stocks.where(F.col("quantity") < AMPLE).withColumn(
-        "apart", F.when(turns > _EARLY_LIMIT, F.col("store_id"))
+        "apart", F.when(turns > ordering.EARLY_LIMIT, F.col("store_id"))
     )
     equals = ["product_id", "quantity", "apart"]
     visits = F.sort_array(F.collect_list(F.struct("store_id", "quantity")))["quantity"]
     return (
-        ordering.top_per_group(low, equals, ["store_id"], _EARLY_LIMIT)
+        ordering.top_per_group(low, equals, ["store_id"], ordering.EARLY_LIMIT)
         .where(F.col("position") <= turns)
         .groupBy("product_id")
         .agg(visits.alias("visits"), F.min("quantity").alias("lowest"))

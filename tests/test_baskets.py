@@ -39,8 +39,8 @@ def test_companions_do_not_depend_on_the_basket_limit(shop, seed, basket_limit):
     assert rows(found, "product_id", "position", "other_id", "shared_orders") == expected
 
 
-@pytest.mark.parametrize(("seed", "min_orders"), [(1, 3), (2, 4)])
-def test_frequent_sets_count_the_largest_orders_too(shop, seed, min_orders):
+@pytest.mark.parametrize(("seed", "min_orders", "basket_limit"), [(1, 3, 1), (2, 4, 4), (2, 3, 99)])
+def test_frequent_sets_do_not_depend_on_the_basket_limit(shop, seed, min_orders, basket_limit):
     orders = random_orders(seed)
     counts = Counter(
         subset
@@ -50,13 +50,14 @@ def test_frequent_sets_count_the_largest_orders_too(shop, seed, min_orders):
     )
     expected = sorted((list(s), len(s), n) for s, n in counts.items() if n >= min_orders)
     assert max(size for _, size, _ in expected) >= 3
-    assert rows(baskets.frequent_sets(lines_of(shop, orders), min_orders)) == expected
+    assert rows(baskets.frequent_sets(lines_of(shop, orders), min_orders, basket_limit)) == expected
 
 
 @pytest.mark.parametrize("min_orders", [1, 70])
 def test_frequent_sets_at_extreme_thresholds(shop, min_orders):
     lines = lines_of(shop, [[1, 2]] * min_orders + [[2, 3]] * (min_orders - 1))
-    assert rows(baskets.frequent_sets(lines, min_orders)) == [([1, 2], 2, min_orders)]
+    found = baskets.frequent_sets(lines, min_orders, basket_limit=1)
+    assert rows(found) == [([1, 2], 2, min_orders)]
 
 
 def test_giant_orders_are_never_paired_up(spark):
@@ -74,3 +75,14 @@ def test_giant_orders_are_never_paired_up(spark):
         (149999, 50001, 1),
     ]
     assert baskets.frequent_sets(lines, min_orders=3).count() == 0
+
+
+def test_a_set_found_only_in_many_giant_orders_is_counted(spark):
+    """Twelve orders of 30,000 products have just two of them in common."""
+    lines = spark.range(360_000).selectExpr(
+        "id % 12 AS order_id", "if(id < 24, id div 12, id) AS product_id", "1 AS quantity"
+    )
+    # Two orders of its own make every product frequent by itself.
+    alone = lines.selectExpr("explode(array(2, 3)) AS turn", "product_id", "quantity")
+    alone = alone.selectExpr("turn * 1000000 + product_id AS order_id", "product_id", "quantity")
+    assert rows(baskets.frequent_sets(lines.union(alone), min_orders=3)) == [([0, 1], 2, 12)]
