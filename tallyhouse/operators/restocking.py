@@ -1,7 +1,7 @@
 """Deliveries to stock, and the ledger of all movements.
 
-Requests act as if applied one by one in ``request_id`` order, and a repeated request counts once.
-There are two variants: one only adds to existing rows, the other also inserts missing ones.
+Requests must be distinct (see ``feeds.once``), and act as if applied one by one in ``request_id``
+order. There are two variants: one only adds to existing rows, the other also inserts missing ones.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import feeds, keys, ordering, placement
+from tallyhouse.operators import keys, ordering, placement
 from tallyhouse.operators.inventory import STOCK_KEY
 
 # The statuses of a restock that only adds to existing rows.
@@ -28,12 +28,12 @@ def _fault() -> Column:
 
 def rejected(requests: DataFrame) -> DataFrame:
     """The requests that lack a store, a product or a quantity, with the ``reason``."""
-    return feeds.once(requests.withColumn("reason", _fault()).where(F.isnotnull("reason")))
+    return requests.withColumn("reason", _fault()).where(F.isnotnull("reason"))
 
 
 def accepted(requests: DataFrame) -> DataFrame:
     """The requests that name a store, a product and a quantity."""
-    return feeds.once(requests.where(_fault().isNull()))
+    return requests.dropna(subset=[*STOCK_KEY, "restock_qty"])
 
 
 def add_to_existing(stocks: DataFrame, requests: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def ledger(
             delta.alias("delta"),
         )
 
-    placed = placement.accepted(placement.check(feeds.once(order_requests), customers, products))
+    placed = placement.accepted(placement.check(order_requests, customers, products))
     moved = keys.stack(
         movements(accepted(restock_requests), "restock", F.col("restock_qty").cast("bigint")),
         movements(placed, "order", -F.col("quantity").cast("bigint")),
@@ -138,6 +138,6 @@ def ledger(
 
 def _running_deliveries(requests: DataFrame) -> DataFrame:
     """Each request with the units ``delivered`` to its stock row up to and including itself."""
-    calls = feeds.once(requests.select("request_id", *STOCK_KEY, "restock_qty"))
+    calls = requests.select("request_id", *STOCK_KEY, "restock_qty")
     ordered = ordering.in_order(calls, *STOCK_KEY, "request_id")
     return ordering.running_total(ordered, STOCK_KEY, F.col("restock_qty"), "delivered")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import CategoryInUse
 from tallyhouse.functions import rules
 from tallyhouse.operators import catalog, keys, pricing, search
+from tallyhouse.sources.scratch import new_folder, pin
 from tallyhouse.sources.warehouse import Replace, Warehouse, open_tables, open_warehouse
 from tallyhouse.steps import procedures
 
@@ -142,12 +143,12 @@ def guarded_category_delete(
     A delete is refused as a whole if one of its categories has a product. Both start from the
     input tables, and an accepted one writes ``categories`` to the folder ``all`` or ``unused``.
     """
-    base = open_warehouse(spark, data_dir, out_dir)
-    counted = catalog.with_product_counts(base.inputs["categories"], base.inputs["products"])
+    tables, root = open_tables(spark, data_dir), out_dir or new_folder(spark, "deletes")
+    counted = pin(catalog.with_product_counts(tables["categories"], tables["products"]))
     statements = {"all": counted, "unused": counted.where(F.col("product_count") == 0)}
     outcomes = []
     for name, targets in statements.items():
-        refusal = _try_delete(Warehouse(spark, f"{base.root}/{name}", data_dir), targets)
+        refusal = _try_delete(Warehouse(spark, f"{root}/{name}", data_dir), targets)
         outcome = targets.select(
             F.lit(name).alias("delete_set"),
             "category_id",

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
-from tallyhouse.operators import inventory, replenishment, restocking, transfers
+from tallyhouse.operators import feeds, inventory, replenishment, restocking, transfers
 from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
 from tallyhouse.sources.warehouse import Warehouse, open_tables, open_warehouse
@@ -69,8 +69,8 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     return restocking.ledger(
         tables["stocks"],
-        tables["restock_requests"],
-        tables["order_requests"],
+        feeds.once(tables["restock_requests"]),
+        feeds.once(tables["order_requests"]),
         tables["customers"],
         tables["products"],
     )
@@ -102,7 +102,7 @@ def restock_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def restock_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the old and new quantity for each request of ``restock_upsert``, changing nothing."""
     tables = open_tables(spark, data_dir)
-    return restocking.upsert_results(tables["stocks"], tables["restock_requests"])
+    return restocking.upsert_results(tables["stocks"], feeds.once(tables["restock_requests"]))
 
 
 def reduce_stock_on_sale(

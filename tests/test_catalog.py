@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import CategoryInUse, InvalidSort
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.steps import procedures
 from tests import messy
 from tests.support import plan_of, rows
@@ -117,3 +118,10 @@ def test_one_used_category_blocks_the_whole_delete(shop):
         shop.run("delete_categories", category_ids=[1, 2])
     assert rows(shop.warehouse["categories"]) == [(1, "used"), (2, "bare")]
     assert rows(shop.run("delete_categories", category_ids=[2, 77])) == [(1, "used")]
+
+
+def test_only_the_accepted_one_of_two_deletes_is_written(spark, shop):
+    shop.add(categories=[(1, "used"), (2, "bare")], products=[(1, "", 1, 1)])
+    shop.run("guarded_category_delete")
+    assert "categories" not in Warehouse(spark, f"{shop.out_dir}/all")
+    assert rows(Warehouse(spark, f"{shop.out_dir}/unused")["categories"]) == [(1, "used")]

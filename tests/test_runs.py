@@ -123,3 +123,21 @@ def test_refreshing_spend_again_changes_nothing(spark, shop, tmp_path):
     again = JOBS["refresh_spend_and_tiers"](spark, shop.out_dir, second_out)
     assert again.where("tier_changed OR old_total <> total_spent").count() == 0
     assert rows(JOBS["read_table"](spark, second_out, table="customers")) == refreshed
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("top_up_low_stock", "stocks"),
+        ("replenish_until_stable", "stocks"),
+        ("assign_loyalty_tier", "customers"),
+        ("apply_product_updates", "products"),
+        ("apply_product_updates", "price_history"),
+        ("place_orders_lenient", "sales_orders"),
+    ],
+)
+def test_a_job_leaves_its_own_output_as_it_is(spark, shop, tmp_path, job, table):
+    messy.fill(shop, seed=7).run(job)
+    second_out = str(tmp_path / "second")
+    JOBS[job](spark, shop.out_dir, second_out)
+    assert rows(JOBS["read_table"](spark, second_out, table=table)) == rows(shop.warehouse[table])
