@@ -99,13 +99,10 @@ def credit_sales(
     Lines wait as one sum per order, and only until their header comes. A stream-to-stream join
     that drops nothing would have to keep every line forever.
     """
-    arrived = new_lines.groupBy("order_id").agg(money.lines_total().alias("amount"))
-    amounts = (
-        keys.stack(arrived.dropna(), waiting)
-        .groupBy("order_id")
-        .agg(money.total("amount").alias("amount"))
-    )
-    sellers = feeds.from_lowest_id(headers, keys.stack(new_lines, waiting), "order_id").select(
+    carried = waiting.withColumnRenamed("amount", "unit_price").withColumn("quantity", F.lit(1))
+    lines = keys.stack(new_lines, carried).where(money.has_amount())
+    amounts = lines.groupBy("order_id").agg(money.lines_total().alias("amount"))
+    sellers = feeds.from_lowest_id(headers, lines, "order_id").select(
         "order_id", "staff_id", "order_date", F.lit(True).alias("has_header")
     )
     matched = pin(amounts.join(sellers, "order_id", "left"))

@@ -38,7 +38,8 @@ def _split(warehouse: Warehouse, table: str, batches: int) -> str:
     def change() -> list[Write]:
         rows = warehouse.inputs[table]
         files_per_batch = max(1, rows.rdd.getNumPartitions() // batches)
-        return [Replace(pieces, rows.repartition(batches * files_per_batch))]
+        spread = rows.repartition(batches * files_per_batch, "_metadata.row_index")
+        return [Replace(pieces, spread)]
 
     warehouse.apply(f"split_{table}", change)
     return warehouse.folders(pieces)[0]

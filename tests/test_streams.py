@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import statements, streams
 from tallyhouse.plans.registry import JOBS, jobs_of
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.sources import read_stream
 from tests import messy
@@ -58,6 +59,14 @@ def test_a_batch_that_was_never_published_is_not_lost(shop, job):
     assert_right(job, result, shop.data_dir)
 
 
+def test_a_lone_file_is_streamed_in_several_batches_and_only_once(spark, data_root, tmp_path):
+    data_dir, out_dir = str(data_root / "sf0.001"), str(tmp_path)
+    for _ in range(2):
+        result = streams.stream_reduce_stock_on_sale(spark, data_dir, out_dir, batches=4)
+        assert_right("stream_reduce_stock_on_sale", result, data_dir)
+        assert Warehouse(spark, out_dir).last_batch("stream_sales") == 3
+
+
 def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(shop):
     shop.add(customers=[(1,)]).warehouse.apply("stream_welcome", list, batch=5)
     with pytest.raises(StreamingQueryException, match="LostCheckpoint"):
