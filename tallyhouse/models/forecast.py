@@ -8,6 +8,9 @@ the whole chain::
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +26,23 @@ OWN_WEIGHT = 0.5
 SEASON_PRIOR_UNITS = 500
 # The share of last year's growth that is expected to recur.
 TREND_DAMPING = 0.8
-# A month teaches at most this multiple of its series' third best, so a one-off does not recur.
-SPIKE_FACTOR = 8
+# What a month sells beyond this multiple of the same month in other years is a one-off.
+ONE_OFF_FACTOR = 8
 
 
 def monthly_demand(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, year: int
+    orders: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    year: int,
+    one_off_factor: int | None = ONE_OFF_FACTOR,
 ) -> DataFrame:
-    """Twelve rows per series that sold before ``year``: ``forecast_units`` and ``actual_units``."""
+    """Twelve rows per series that sold before ``year``: ``forecast_units`` and ``actual_units``.
+
+    Without a ``one_off_factor``, every past sale is expected to recur.
+    """
     monthly = stage(_monthly_units(orders, lines, products))
-    history = stage(_without_spikes(monthly.where(F.col("year") < year)))
+    history = stage(_recurring(monthly.where(F.col("year") < year), year, one_off_factor))
     actual = monthly.where(F.col("year") == year)
     return (
         _yearly_forecasts(history, year)
@@ -58,11 +68,18 @@ def _monthly_units(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     )
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """With one row per month, the calendar bounds the window."""
-    best_first = Window.partitionBy(*SERIES).orderBy(F.desc("units"))
-    whole_series = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ceiling = SPIKE_FACTOR * F.nth_value("units", 3).over(whole_series)
+def _recurring(history: DataFrame, year: int, one_off_factor: int | None) -> DataFrame:
+    """Take one-offs out of the history. With one row per month, the calendar bounds the windows.
+
+    A month is held against the same month of the series' other years, or against an ordinary
+    month if that is more. So a peak that came back stays, and so does one without a second chance.
+    """
+    series, season = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "month")
+    best_first = F.sort_array(F.collect_list("units").over(season), asc=False)
+    usual = F.greatest(F.get(best_first, 1), F.percentile_approx("units", 0.5).over(series))
+    months = 12 * F.col("year") + F.col("month")
+    came_twice = F.min(months).over(series) <= 12 * (year - 2) + F.col("month")
+    ceiling = F.when(came_twice, usual * F.lit(one_off_factor).cast("bigint"))
     return history.withColumn("units", F.least("units", ceiling))
 
 
@@ -70,8 +87,8 @@ def _yearly_forecasts(history: DataFrame, year: int) -> DataFrame:
     """Share out the chain's expected units. All sums are of integers and so always repeat."""
     weight = F.pow(2, F.greatest(F.col("year") - (year - 1) + HALVINGS, F.lit(0))).cast("bigint")
     weighted = history.withColumn("weighted", F.col("units") * weight)
-    chain = weighted.groupBy("year").agg(F.sum("units"), F.sum("weighted")).collect()
-    expected = _next_total({past: units for past, units, _ in chain})
+    chain = weighted.groupBy("year", "month").agg(F.sum("units"), F.sum("weighted")).collect()
+    expected = _next_total({(past, month): units for past, month, units, _ in chain})
     chain_level = sum(level for *_, level in chain) or 1
 
     levels = weighted.groupBy(SERIES).agg(F.sum("weighted").alias("level"))
@@ -86,15 +103,18 @@ def _yearly_forecasts(history: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _next_total(units_by_year: dict[int, int]) -> float:
-    """The latest year's units, moved on by a damped part of the change from the year before."""
-    if not units_by_year:
-        return 0.0
-    last_year = max(units_by_year)
-    latest = units_by_year[last_year]
-    change = latest - units_by_year.get(last_year - 1, latest)
-    # A change of more than a quarter suggests a partial year, not a trend.
-    return latest + TREND_DAMPING * max(-latest / 4, min(change, latest / 4))
+def _next_total(units: Mapping[tuple[int, int], int]) -> float:
+    """The latest year's units, moved on by part of its growth, from the units per year and month.
+
+    Growth is measured on the months in which both years sold, so a partial year is no trend. The
+    steeper it is, the smaller is the part that is expected to recur.
+    """
+    last_year = max((year for year, _ in units), default=0)
+    latest = {month: sold for (year, month), sold in units.items() if year == last_year}
+    before = {month: sold for (year, month), sold in units.items() if year == last_year - 1}
+    both = latest.keys() & before.keys()
+    growth = math.log(sum(map(latest.get, both)) / sum(map(before.get, both))) if both else 0
+    return sum(latest.values()) * math.exp(TREND_DAMPING * growth / (1 + abs(growth)))
 
 
 def _seasons(history: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import logs
+from tallyhouse.operators import logs, ordering
 from tallyhouse.sources.scratch import stage
 
 PEERS = ["category_id", "changed_by"]
 # How many spreads from the usual a change must lie to be suspicious.
 THRESHOLD = 6.0
-# A group needs this many real changes to say what is usual; a smaller one defers to a wider group.
-MIN_CHANGES = 30
+# A group's own habits weigh as much as the wider group's once it has made this many changes.
+PRIOR_CHANGES = 5
 # The width of a normal distribution's middle half, in standard deviations.
 QUARTILE_WIDTH = 1.349
 # Even where all changes were alike, a per cent or two either way is no surprise.
@@ -24,13 +24,18 @@ def flag(updates: DataFrame, products: DataFrame, threshold: float = THRESHOLD)
 
     The score is how many spreads the log of the price ratio lies from what is usual for that user
     in that category. Medians and quartiles define "usual", so the mistakes themselves do not shift
-    it. Blanking a price or taking it to zero is always suspicious.
+    it. Blanking a price or taking it to zero is always suspicious, and the price after that is
+    compared with the product's last positive one, or failing that with the catalog's.
     """
     old, new = F.col("old_price"), F.col("new_price")
+    history = logs.price_assignments(updates)
+    history = ordering.in_order(history, "product_id", "change_date", "update_id")
+    left_behind = F.coalesce(_positive(new), _positive(old))
+    before = F.coalesce(_positive(old), "last_positive", _positive(F.col("list_price")))
     changes = stage(
-        logs.price_assignments(updates)
-        .join(products.select("product_id", "category_id"), "product_id", "left")
-        .withColumn("step", F.when((old > 0) & (new > 0) & (old != new), F.ln(new) - F.ln(old)))
+        ordering.preceding(history, ["product_id"], left_behind, "last_positive")
+        .join(products.select("product_id", "category_id", "list_price"), "product_id", "left")
+        .withColumn("step", F.when(before != new, F.ln(_positive(new)) - F.ln(before)))
     )
     score = (F.col("step") - F.col("usual.centre")) / F.col("usual.spread")
     reason = (
@@ -52,8 +57,12 @@ def flag(updates: DataFrame, products: DataFrame, threshold: float = THRESHOLD)
     )
 
 
+def _positive(price: Column) -> Column:
+    return F.when(price > 0, price)
+
+
 def _with_usual_step(changes: DataFrame) -> DataFrame:
-    """Add what is ``usual`` for the user in the category, else the category, else the chain."""
+    """Add what is ``usual``: the chain's habits, moved towards the category's, then the user's."""
     quartiles = F.percentile_approx("step", [0.25, 0.5, 0.75])
     spread = F.greatest((quartiles[2] - quartiles[0]) / QUARTILE_WIDTH, F.lit(MIN_SPREAD))
     norms = stage(
@@ -64,16 +73,21 @@ def _with_usual_step(changes: DataFrame) -> DataFrame:
             F.count("*").alias("changes"),
             F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias("norm"),
         )
-        .where((F.col("changes") >= MIN_CHANGES) | (F.col("depth") == 0))
+    )
+    own, wider = F.col("norm"), F.col("usual")
+    trust = F.col("changes") / (F.col("changes") + PRIOR_CHANGES)
+    blend = F.struct(
+        (wider["centre"] + trust * (own["centre"] - wider["centre"])).alias("centre"),
+        (wider["spread"] * F.pow(own["spread"] / wider["spread"], trust)).alias("spread"),
     )
     rows = changes.withColumn("usual", norms.where(F.col("depth") == 0).select("norm").scalar())
     for depth in range(1, len(PEERS) + 1):
         group = F.struct(*PEERS[:depth]).alias("group")
-        closer = norms.where(F.col("depth") == depth).select(group, "norm")
+        closer = norms.where(F.col("depth") == depth).select(group, "norm", "changes")
         rows = (
             rows.select("*", group)
             .join(closer, "group", "left")
-            .withColumn("usual", F.coalesce("norm", "usual"))
-            .drop("group", "norm")
+            .withColumn("usual", F.when(own.isNull(), wider).otherwise(blend))
+            .drop("group", "norm", "changes")
         )
     return rows

@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import keys, ordering, sales
 from tallyhouse.sources.scratch import stage
 
-FAVOURITES = 2
 # A customer's own taste weighs as much as everyone's once they own this many products.
 TASTE_PRIOR = 25
 EVERYTHING = "everything"
@@ -101,15 +100,12 @@ def _interests(owned: DataFrame) -> DataFrame:
     ranked = (
         keys.lookup(tastes, shares, "category_id")
         .withColumn("total", F.sum("owned").over(per_customer))
-        .withColumn("rank", F.row_number().over(per_customer.orderBy(-surplus, "category_id")))
+        .withColumn("rank", F.row_number().over(per_customer.orderBy("category_id")))
     )
     boost = 1 + surplus / (F.col("share") * (TASTE_PRIOR + F.col("total")))
     general = _interest(F.lit(EVERYTHING), "total", F.lit(1.0))
     favourite = _interest(F.col("category_id").cast("string"), "owned", boost)
-    interests = F.array(
-        F.when(F.col("rank") == 1, general),
-        F.when((F.col("rank") <= FAVOURITES) & (surplus > 0), favourite),
-    )
+    interests = F.array(F.when(F.col("rank") == 1, general), F.when(surplus > 0, favourite))
     return ranked.select("customer_id", F.inline(F.array_compact(interests)))
 
 

@@ -9,13 +9,13 @@ quantity, which balances the cost of ordering against the cost of holding stock.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
+from tallyhouse.errors import InvalidOption
 from tallyhouse.operators import keys, sales
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.sources.scratch import stage
@@ -24,6 +24,8 @@ from tallyhouse.sources.scratch import stage
 # average store, and a product's line sizes lean on the chain's, as if by this many extra lines.
 RATE_PRIOR_LINES = 2
 SIZE_PRIOR_LINES = 20
+# A product is taken to have waited on the shelf this long for its first sale.
+DAYS_BEFORE_FIRST_SALE = 2
 
 
 @dataclass(frozen=True)
@@ -32,10 +34,16 @@ class Policy:
 
     service_level: float = 0.95
     lead_days: int = 7
-    history_days: int = 730
+    half_life_days: float = 365.0
     cost_per_order: float = 5.0
     yearly_holding_rate: float = 0.25
 
+    def __post_init__(self) -> None:
+        if not 0 < self.service_level < 1:
+            raise InvalidOption("A service level lies between 0 and 1.")
+        if self.half_life_days <= 0 or self.yearly_holding_rate <= 0:
+            raise InvalidOption("The half-life and the holding rate must be positive.")
+
 
 def tune(
     stocks: DataFrame,
@@ -48,7 +56,8 @@ def tune(
 ) -> DataFrame:
     """Per stock row: ``daily_demand``, ``cover_days``, the level, the amount, and ``reorder_now``.
 
-    Demand is learned from the days before ``today``. A product that sold nowhere gets 0 for both.
+    Demand is learned from all days before ``today``, a sale counting half as much with every
+    half-life of its age. A product that never sold gets 0 for both the level and the amount.
     """
     rows = _with_delivery_gaps(_with_demand(stocks, orders, lines, today, policy), deliveries)
     demand, gap = F.col("daily_demand"), F.col("delivery_gap")
@@ -77,40 +86,49 @@ def _with_demand(
     stocks: DataFrame, orders: DataFrame, lines: DataFrame, today: date, policy: Policy
 ) -> DataFrame:
     """Add ``daily_demand``, and ``lumpiness``: the size of the line that a typical unit is on."""
-    first_day, last_day = today - timedelta(policy.history_days), today - timedelta(1)
-    recent = orders.where(dates.within("order_date", first_day, last_day))
-    quantity = F.col("quantity").cast("double")
-    sold = (
-        sales.with_headers(lines.where(F.col("quantity") > 0), recent)
+    past = orders.where(F.col("order_date") < today)
+    fading = F.lit(0.5 ** (1 / policy.half_life_days))
+    age = F.datediff(F.lit(today), "order_date")
+    weight, quantity = F.pow(fading, age - 1), F.col("quantity")
+    sold = stage(
+        sales.with_headers(lines.where(quantity > 0), past, "order_date")
         .groupBy(STOCK_KEY)
         .agg(
-            F.count("*").alias("lines"),
-            F.sum(quantity).alias("units"),
-            F.sum(quantity * quantity).alias("squares"),
+            F.sum(weight).alias("lines"),
+            F.sum(weight * quantity).alias("units"),
+            F.sum(weight * quantity * quantity).alias("squares"),
+            F.max(age).alias("age"),
         )
     )
-    figures = ["lines", "units", "squares"]
-    own = stage(stocks.join(sold, STOCK_KEY, "left").fillna(0, figures))
+    # A row has had its chance since both its product and its store began to sell. Those days
+    # are weighted like the sales, so a new product is not diluted by the years before it.
+    own = stocks.join(sold, STOCK_KEY, "left")
+    for key in STOCK_KEY:
+        own = keys.lookup(own, sold.groupBy(key).agg(F.max("age").alias(f"{key}_age")), key)
+    days = F.zeroifnull(F.least("store_id_age", "product_id_age")) + DAYS_BEFORE_FIRST_SALE
+    figures = ["lines", "units", "squares", "days"]
+    own = stage(own.withColumn("days", (1 - F.pow(fading, days)) / (1 - fading)).fillna(0, figures))
 
     def per_line(figure: str) -> Column:
         chain_mean = own.agg(F.try_divide(F.sum(figure), F.sum("lines"))).scalar()
         prior = SIZE_PRIOR_LINES * F.coalesce(chain_mean, F.lit(1))
         return (F.col(figure) + prior) / (F.col("lines") + SIZE_PRIOR_LINES)
 
+    rate = F.col("lines") / F.col("days")
     typical = (
         own.groupBy("product_id")
-        .agg(F.avg("lines").alias("typical_lines"), *[F.sum(name).alias(name) for name in figures])
+        .agg(*[F.sum(name).alias(name) for name in figures])
         .select(
             "product_id",
-            "typical_lines",
+            rate.alias("typical_rate"),
             per_line("units").alias("line_size"),
             (per_line("squares") / per_line("units")).alias("lumpiness"),
         )
     )
     trust = (F.col("lines") + 1) / (F.col("lines") + 1 + RATE_PRIOR_LINES)
-    expected_lines = trust * F.col("lines") + (1 - trust) * F.col("typical_lines")
+    daily_lines = trust * rate + (1 - trust) * F.col("typical_rate")
     return keys.lookup(own, typical, "product_id").withColumn(
-        "daily_demand", expected_lines * F.col("line_size") / policy.history_days
+        "daily_demand", daily_lines * F.col("line_size")
     )
 
 

@@ -21,12 +21,16 @@ from tallyhouse.sources.warehouse import open_tables
 
 
 def demand_forecast(
-    spark: SparkSession, data_dir: str, *, year: int = defaults.LATEST_YEAR_START.year
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = defaults.LATEST_YEAR_START.year,
+    one_off_factor: int | None = forecast.ONE_OFF_FACTOR,
 ) -> DataFrame:
     """Forecast a year's monthly units per store and category from the years before it."""
     tables = open_tables(spark, data_dir)
     return forecast.monthly_demand(
-        tables["sales_orders"], tables["order_items"], tables["products"], year
+        tables["sales_orders"], tables["order_items"], tables["products"], year, one_off_factor
     )
 
 
@@ -85,6 +89,9 @@ def reorder_level_tuning(
     today: date = defaults.NEXT_YEAR_START,
     service_level: float = reorder_levels.Policy.service_level,
     lead_days: int = reorder_levels.Policy.lead_days,
+    half_life_days: float = reorder_levels.Policy.half_life_days,
+    cost_per_order: float = reorder_levels.Policy.cost_per_order,
+    yearly_holding_rate: float = reorder_levels.Policy.yearly_holding_rate,
 ) -> DataFrame:
     """Learn when and how much each stock row should reorder, in place of the fixed thresholds."""
     tables = open_tables(spark, data_dir)
@@ -95,7 +102,9 @@ def reorder_level_tuning(
         tables["restock_requests"],
         tables["products"],
         today,
-        reorder_levels.Policy(service_level, lead_days),
+        reorder_levels.Policy(
+            service_level, lead_days, half_life_days, cost_per_order, yearly_holding_rate
+        ),
     )
 
 

@@ -112,6 +112,33 @@ def test_a_one_off_bulk_order_does_not_take_over_the_forecast(shop):
     assert 75 < min(forecasts) and max(forecasts) < 300
 
 
+def test_a_peak_that_comes_every_december_is_forecast(shop):
+    months = [f"{year}-{month:02}-15" for year in (2023, 2024) for month in range(1, 13)]
+    shop.add(
+        products=[(1, "sledge", 1, 1)],
+        sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(months)],
+        order_items=[(i, 1, 1, 1000 if i % 12 == 11 else 2) for i in range(len(months))],
+    )
+    *others, december = rows(shop.run("demand_forecast"), "month_start", "forecast_units")
+    assert december[1] == pytest.approx(1000, rel=0.02)
+    assert all(units == pytest.approx(2, abs=0.5) for _, units in others)
+
+
+def test_steeper_growth_always_raises_the_forecast_and_a_partial_year_is_none(new_shop):
+    def next_year(monthly_before: int, first_month: int = 1) -> float:
+        sold = [(f"2023-{month:02}-15", monthly_before) for month in range(first_month, 13)]
+        sold += [(f"2024-{month:02}-15", 100) for month in range(1, 13)]
+        shop = new_shop().add(
+            products=[(1, "tent", 1, 1)],
+            sales_orders=[(i, 1, 1, 1, day) for i, (day, _) in enumerate(sold)],
+            order_items=[(i, 1, 1, units) for i, (_, units) in enumerate(sold)],
+        )
+        return shop.run("demand_forecast").agg(F.sum("forecast_units")).first()[0]
+
+    assert 1200 < next_year(60) < next_year(40) < 3000
+    assert next_year(100, first_month=10) == pytest.approx(1200)
+
+
 def test_segments_are_tight_and_numbered_by_spend(spark, sample):
     result = learning.customer_segments(spark, sample.folder)
     facts = """
@@ -194,6 +221,21 @@ def test_customers_who_own_nearly_everything_get_what_is_left(shop, monkeypatch)
     assert_full_lists_of_new_products(recommended, *purchases(shop.data_dir))
 
 
+def test_a_third_favourite_category_counts(shop):
+    fan = [category * 100 + p for category in (1, 2, 3) for p in range(12 - category)]
+    others = {customer: [900 + p for p in range(20)] for customer in range(2, 12)}
+    others |= {customer: [199, 299, 399] for customer in range(12, 20)}
+    holdings = {1: fan, **others}
+    shop.add(
+        customers=[(customer,) for customer in holdings],
+        products=[(p, "", 1, p // 100) for p in set().union(*holdings.values())],
+        sales_orders=[(customer, customer, 1, 1, "2024-12-31") for customer in holdings],
+        order_items=[(customer, p, 1, 1) for customer, held in holdings.items() for p in held],
+    )
+    best = shop.run("product_recommendations", count=3).where("customer_id = 1")
+    assert rows(best, "product_id") == [(199,), (299,), (399,)]
+
+
 def test_recommendations_do_not_see_the_future(spark, sample, past_orders):
     result = learning.product_recommendations(spark, sample.folder)
     blind = recommendations.recommend(
@@ -257,6 +299,53 @@ def test_reorder_levels_follow_demand_price_and_deliveries(shop):
     assert [tuned[p].reorder_now for p in (busy, slow, unsold)] == [True, False, False]
 
 
+def test_old_sales_fade_but_count_and_a_new_product_is_not_diluted(shop):
+    old, new = 1, 2
+    days = [f"{year}-12-{day:02}" for year in (2023, 2025) for day in range(2, 32)]
+    shop.add(
+        products=[(old, "", 1, 1, 5), (new, "", 1, 1, 5)],
+        stocks=[(1, old, 0), (1, new, 0)],
+        sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(days)],
+        order_items=[(i, old if i < 30 else new, 1, 1) for i in range(60)] * 10,
+    )
+    tuned = {row.product_id: row for row in shop.run("reorder_level_tuning").collect()}
+    assert 0.1 < tuned[old].daily_demand < 300 / 730 and tuned[old].reorder_now
+    assert tuned[new].daily_demand == pytest.approx(10, rel=0.1)
+    dearer = shop.run("reorder_level_tuning", cost_per_order=20.0).where(f"product_id = {new}")
+    assert dearer.first().reorder_amount == pytest.approx(2 * tuned[new].reorder_amount, abs=1)
+
+
+def test_a_habit_becomes_usual_gradually(shop):
+    changes = [(f"clerk{i % 9}", 101 + i % 3) for i in range(600)]
+    changes += [(f"did{count:02}", 50) for count in (1, 5, 29, 30) for _ in range(count)]
+    shop.add(
+        products=[(1, "tent", 1, 1, 100)],
+        product_updates=[
+            (i, 1, ["list_price"], None, None, 100, price, None, user)
+            for i, (user, price) in enumerate(changes)
+        ],
+    )
+    cuts = shop.run("price_change_anomalies").where("new_price = 50")
+    per_user = rows(cuts.select("changed_by", "score", "suspicious").distinct())
+    _, scores, flags = zip(*per_user, strict=True)
+    assert flags == (True, True, False, False)
+    assert scores[2] == pytest.approx(scores[3], rel=0.05)
+
+
+def test_a_price_after_a_blank_one_is_compared_with_the_last_real_one(shop):
+    steps = [(1, 100, 101), (1, 101, None), (1, None, 0), (1, 0, 10_000), (1, 100, None)]
+    steps += [(1, None, 101), (2, None, 10_000), *[(3, 100, 101)] * 20]
+    shop.add(
+        products=[(1, "", 1, 1, 10_000), (2, "", 1, 1, 100), (3, "", 1, 1, 101)],
+        product_updates=[
+            (i, product, ["list_price"], None, None, old, new)
+            for i, (product, old, new) in enumerate(steps)
+        ],
+    )
+    rises = shop.run("price_change_anomalies").where("reason LIKE 'unusual%'")
+    assert rows(rises, "update_id", "reason") == [(3, "unusual rise"), (6, "unusual rise")]
+
+
 def test_slipped_decimal_points_are_flagged_and_little_else(spark, sample):
     flagged = learning.price_change_anomalies(spark, sample.folder).toPandas()
     priced = flagged[(flagged.old_price > 0) & (flagged.new_price > 0)]
