@@ -20,6 +20,7 @@ BASKET_LIMIT = 256
 
 # A set of products is kept as its highest id and the ascending array of all the others.
 _SET = ["stem", "last"]
+_EXTENSION = [*_SET, "next"]
 
 
 class _Holdings(NamedTuple):
@@ -57,8 +58,9 @@ def frequent_sets(
 ) -> DataFrame:
     """Every set of two or more products that at least ``min_orders`` orders hold completely.
 
-    Sets grow by one product per pass (Zaki's Eclat): two frequent sets that differ only in their
-    last product are combined in the orders that hold both.
+    Sets grow by one product per pass. A *basket* lists the products that extend one ``stem`` to a
+    frequent set within an order, and two of them together are a candidate for the next pass. Equal
+    baskets are merged into one with a ``weight``. Lists too long for a basket stay rows.
     """
     if min_orders < 1:
         raise InvalidOption("min_orders must be at least 1.")
@@ -67,19 +69,24 @@ def frequent_sets(
     occurrences = keys.lookup(held, singles, "product_id", "left_semi").select(
         "order_id",
         "size",
+        F.lit(1).cast("bigint").alias("weight"),
         F.array().cast("array<bigint>").alias("stem"),
         F.col("product_id").alias("last"),
     )
-    members = F.concat("stem", F.array("last"))
     levels = []
     while not levels or not levels[-1].isEmpty():
-        known = stage(occurrences)
-        has_bulk = has_bulk and _most_siblings(known) > basket_limit
-        extended = _extend_sparingly(known, min_orders) if has_bulk else _extend(known, known)
-        grown = extended.withColumns({"stem": members, "last": F.col("next")})
-        counted = grown.groupBy(_SET).agg(F.count("*").alias("order_count"))
+        if has_bulk:
+            occurrences, long_lists = _by_length(stage(occurrences), basket_limit)
+            has_bulk = not long_lists.isEmpty()
+        extended = _extend_baskets(occurrences)
+        if has_bulk:
+            extended = _extend_sparingly(long_lists, extended, min_orders)
+        counted = extended.groupBy(_EXTENSION).agg(F.sum("weight").alias("order_count"))
         levels.append(stage(counted.where(F.col("order_count") >= min_orders)))
-        occurrences = grown.join(levels[-1], _SET, "left_semi").select(known.columns)
+        grown = {"stem": F.array_append("stem", F.col("last")), "last": F.col("next")}
+        frequent = extended.join(levels[-1], _EXTENSION, "left_semi")
+        occurrences = frequent.withColumns(grown).select(occurrences.columns)
+    members = F.concat("stem", F.array("last", "next"))
     return keys.stack(*levels).select(
         members.alias("product_ids"), F.size(members).alias("set_size"), "order_count"
     )
@@ -96,54 +103,63 @@ def _holdings(lines: DataFrame, basket_limit: int) -> _Holdings:
     return _Holdings(stage(keys.lookup(held, bulk_orders, "order_id")), order_count, True)
 
 
-def _most_siblings(occurrences: DataFrame) -> int:
-    """The most sets of one stem in a bulk order. This falls quickly as the sets grow."""
-    groups = occurrences.where(F.isnotnull("size")).groupBy("order_id", "stem").count()
-    return groups.agg(F.zeroifnull(F.max("count"))).first()[0]
+def _by_length(occurrences: DataFrame, basket_limit: int) -> tuple[DataFrame, DataFrame]:
+    """The occurrences that fit into baskets, and the rest, which dwindle as the sets grow."""
+    key = ["order_id", "stem"]
+    lengths = occurrences.where(F.isnotnull("size")).groupBy(key).count()
+    long = stage(lengths.where(F.col("count") > basket_limit))
+    return occurrences.join(long, key, "left_anti"), occurrences.join(long, key, "left_semi")
 
 
-def _extend(searched: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Each ``searched`` occurrence of a set with every ``next`` product that its order offers."""
-    siblings = occurrences.select("order_id", "stem", F.col("last").alias("next"))
-    return searched.join(siblings, ["order_id", "stem"]).where(F.col("last") < F.col("next"))
+def _extend_baskets(occurrences: DataFrame) -> DataFrame:
+    """Each set with every ``next`` product in its basket. One order stands for equal baskets."""
+    baskets = stage(
+        occurrences.groupBy("order_id", "stem", "weight")
+        .agg(F.sort_array(F.collect_list("last")).alias("ids"))
+        .where(F.size("ids") > 1)
+        .groupBy("stem", "ids")
+        .agg(F.min("order_id").alias("order_id"), F.sum("weight").alias("weight"))
+    )
+    return _pairs_in(baskets, "last", "next").withColumn("size", F.lit(None).cast("bigint"))
 
 
-def _extend_sparingly(occurrences: DataFrame, min_orders: int) -> DataFrame:
+def _extend_sparingly(long_lists: DataFrame, from_baskets: DataFrame, min_orders: int) -> DataFrame:
     """All extensions that can be frequent, without searching a set's largest bulk orders.
 
     Fewer than ``min_orders`` orders are spared, so a frequent extension is always found in another
     one. The spared orders are then only asked about the extensions that they could make frequent.
     """
-    in_bulk = occurrences.where(F.isnotnull("size"))
     count = min(min_orders - 1, ordering.EARLY_LIMIT)
-    spared = stage(ordering.top_per_group(in_bulk, _SET, [F.desc("size"), "order_id"], count))
-    searched = occurrences.where(F.isnull("size")).unionByName(
-        in_bulk.join(spared, ["order_id", *_SET], "left_anti")
+    spared = stage(ordering.top_per_group(long_lists, _SET, [F.desc("size"), "order_id"], count))
+    offered = long_lists.select("order_id", "stem", F.col("last").alias("next"))
+    searched = long_lists.join(spared, ["order_id", *_SET], "left_anti")
+    found = from_baskets.unionByName(
+        searched.join(offered, ["order_id", "stem"]).where(F.col("last") < F.col("next"))
     )
-    found = _extend(searched, occurrences)
 
-    extension = [*_SET, "next"]
     chances = spared.groupBy(_SET).agg(F.count("*").alias("chances"))
     hopeful = stage(
-        keys.lookup(found.groupBy(extension).count(), chances, _SET)
+        keys.lookup(found.groupBy(_EXTENSION).agg(F.sum("weight").alias("count")), chances, _SET)
         .where(F.col("count") + F.zeroifnull("chances") >= min_orders)
-        .select(extension)
+        .select(_EXTENSION)
     )
-    offered = in_bulk.withColumnRenamed("last", "next")
     confirmed = hopeful.join(spared, _SET).join(offered, ["order_id", "stem", "next"], "left_semi")
-    return stage(keys.stack(found.join(hopeful, extension, "left_semi"), confirmed))
+    return stage(keys.stack(found.join(hopeful, _EXTENSION, "left_semi"), confirmed))
+
+
+def _pairs_in(baskets: DataFrame, low: str, high: str) -> DataFrame:
+    """Every pair from each row's ascending ``ids``, beside the row's other columns."""
+    others = baskets.drop("ids").columns
+    higher_ids = F.slice("ids", F.col("index") + 2, F.size("ids"))
+    firsts = baskets.select("*", F.posexplode("ids").alias("index", low))
+    return firsts.select(*others, low, F.explode(higher_ids).alias(high))
 
 
 def _count_pairs(held: DataFrame) -> DataFrame:
     """``shared_orders`` of all products that meet in orders of bounded size, in both directions."""
     baskets = held.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
-    higher_ids = F.slice("ids", F.col("index") + 2, F.size("ids"))
-    one_way = (
-        baskets.select("ids", F.posexplode("ids").alias("index", "low"))
-        .select("low", F.explode(higher_ids).alias("high"))
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared_orders"))
-    )
+    pairs = _pairs_in(baskets, "low", "high")
+    one_way = pairs.groupBy("low", "high").agg(F.count("*").alias("shared_orders"))
     both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "other_id")
     return one_way.select(both_ways, "shared_orders")
 
@@ -160,53 +176,76 @@ def _lowest_ids(rows: DataFrame, key: str, limit: int) -> DataFrame:
 def _with_bulk_orders(ordinary_pairs: DataFrame, bulk: DataFrame, limit: int) -> DataFrame:
     """Complete the counts of ``ordinary_pairs`` and add all other pairs that can make a top list.
 
-    Two things keep this far below all pairs of a bulk order:
-
-    * Products in the same bulk orders form a cohort, named by a 128-bit digest of these orders.
-      Bulk orders cannot tell them apart, so cohorts are compared, and only a cohort's lowest ids
-      can win a place.
-    * A cohort's largest order is never searched for partners. Products met only there share just
-      that order, so again only the lowest ids can win; for all others it is a lookup.
+    Products in the same bulk orders form a cohort, found by a 128-bit digest of these orders and
+    named by its lowest id. Bulk orders cannot tell them apart, so it is cohorts that are compared.
     """
-    places = limit + 1
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "order_id")) for seed in (1, 2)]
-    members = stage(
-        bulk.groupBy("product_id").agg(
-            F.concat_ws(":", *digest).alias("cohort"),
-            F.max(F.struct("size", "order_id"))["order_id"].alias("largest"),
-        )
+    products = bulk.groupBy("product_id").agg(
+        F.struct(*digest).alias("digest"),
+        F.count("*").alias("orders"),
+        F.max(F.struct("size", "order_id"))["order_id"].alias("largest"),
+    )
+    names = products.groupBy("digest").agg(F.min("product_id").alias("cohort"))
+    members = stage(keys.lookup(products, names, "digest", "inner").drop("digest"))
+    winners = _best_in_bulk(members, bulk, limit + 1)
+    bulk_pairs = keys.lookup(members, winners, "cohort", "inner")
+    return (
+        keys.stack(_completed(stage(ordinary_pairs), members, bulk), bulk_pairs)
+        .where(F.col("product_id") != F.col("other_id"))
+        .groupBy("product_id", "other_id")
+        .agg(F.max("shared_orders").alias("shared_orders"))
     )
-    cohorts = members.groupBy("cohort", "largest").agg(F.min("product_id").alias("product_id"))
-    presence = cohorts.join(bulk, "product_id").select("cohort", "largest", "order_id")
-    overlaps = stage(
+
+
+def _best_in_bulk(members: DataFrame, bulk: DataFrame, places: int) -> DataFrame:
+    """For each cohort, the products that share most bulk orders with it.
+
+    A cohort's largest order is never searched for partners. Products met only there share just
+    that order, so only its lowest ids can win; for all others it is a lookup. The overlaps of the
+    cohorts are cut to the top list as they are counted, and never stored.
+    """
+    cohorts = members.where(F.col("product_id") == F.col("cohort"))
+    presence = stage(cohorts.join(bulk, "product_id").select("cohort", "largest", "order_id"))
+    present = presence.select("order_id", F.col("cohort").alias("other_id"))
+    in_largest = present.toDF("largest", "other_id").withColumn("in_largest", F.lit(1))
+    # Few rows make much work here, which adaptive execution would leave to a single task.
+    tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    overlaps = (
         presence.where(F.col("order_id") != F.col("largest"))
-        .join(presence.select("order_id", F.col("cohort").alias("other_cohort")), "order_id")
-        .groupBy("cohort", "largest", "other_cohort")
-        .agg(F.count("*").alias("in_smaller"))
+        .repartition(tasks, "cohort")
+        .join(present, "order_id")
+        .groupBy("cohort", "largest", "other_id")
+        .count()
+        .join(in_largest, ["largest", "other_id"], "left")
+        .withColumn("shared_orders", F.col("count") + F.zeroifnull("in_largest"))
     )
-    other_cohorts = members.select("product_id", "cohort").toDF("other_id", "other_cohort")
-    contents = bulk.select("order_id", "product_id", F.lit(1)).toDF("largest", "other_id", "in_it")
-
-    def add_bulk_count(pairs: DataFrame) -> DataFrame:
-        count = F.col("shared_orders") + F.zeroifnull("in_smaller") + F.zeroifnull("in_it")
-        return (
-            pairs.join(other_cohorts, "other_id", "left")
-            .join(overlaps.drop("largest"), ["cohort", "other_cohort"], "left")
-            .join(contents, ["largest", "other_id"], "left")
-            .withColumn("shared_orders", count)
-        )
-
-    cohort_leaders = _lowest_ids(members, "cohort", places).toDF("other_cohort", "other_id")
+    closest = stage(_strongest(overlaps, "cohort", places)).withColumnRenamed("other_id", "other")
+    cohort_leaders = _lowest_ids(members, "cohort", places).toDF("other", "other_id")
     order_leaders = _lowest_ids(bulk, "order_id", places).toDF("largest", "other_id")
     contenders = keys.stack(
-        keys.lookup(overlaps, cohort_leaders, "other_cohort", "inner"),
+        keys.lookup(closest, cohort_leaders, "other", "inner"),
         keys.lookup(cohorts, order_leaders, "largest", "inner"),
-    ).select("cohort", "largest", "other_id", F.lit(0).alias("shared_orders"))
-    winners = _strongest(add_bulk_count(contenders.distinct()), "cohort", places)
-    bulk_pairs = keys.lookup(members, winners.drop("largest"), "cohort", "inner")
-    completed = add_bulk_count(ordinary_pairs.join(members, "product_id", "left"))
-    return (
-        keys.stack(completed, bulk_pairs.where(F.col("product_id") != F.col("other_id")))
-        .groupBy("product_id", "other_id")
-        .agg(F.max("shared_orders").alias("shared_orders"))
     )
+    shared_orders = F.coalesce(F.max("shared_orders"), F.lit(1)).alias("shared_orders")
+    return _strongest(contenders.groupBy("cohort", "other_id").agg(shared_orders), "cohort", places)
+
+
+def _completed(pairs: DataFrame, members: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Add to each pair's count the bulk orders of its rarer product that hold the other too."""
+    orders = members.select("product_id", "orders")
+    sides = pairs.join(orders, "product_id").join(orders.toDF("other_id", "others"), "other_id")
+    is_rarer = F.col("orders") <= F.col("others")
+    searches = sides.select(
+        "product_id",
+        "other_id",
+        F.when(is_rarer, F.col("product_id")).otherwise(F.col("other_id")).alias("rare"),
+        F.when(is_rarer, F.col("other_id")).otherwise(F.col("product_id")).alias("common"),
+    )
+    held = bulk.select("order_id", "product_id")
+    shared = (
+        searches.join(held.toDF("order_id", "rare"), "rare")
+        .join(held.toDF("order_id", "common"), ["order_id", "common"], "left_semi")
+        .select("product_id", "other_id", F.lit(1).alias("shared_orders"))
+    )
+    total = F.sum("shared_orders").alias("shared_orders")
+    return pairs.unionByName(shared).groupBy("product_id", "other_id").agg(total)

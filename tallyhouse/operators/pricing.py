@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
-from tallyhouse.operators import catalog, ordering, sales
+from tallyhouse.operators import catalog, keys, ordering, sales
+from tallyhouse.sources.scratch import stage
 
 PRODUCT = ["product_id"]
+PRODUCT_DAY = ["product_id", "order_date"]
 
 
 def periods(updates: DataFrame) -> DataFrame:
@@ -36,27 +38,22 @@ def paid_against_list(
 ) -> DataFrame:
     """Per product and year, what was paid beside the list price at the end of each day of sale.
 
-    Periods are cut at each new year and joined to the lines on product and year. A line thus meets
-    at most 366 periods, and the lines are never sorted by time.
+    Lines are summed per product, day and price paid. Each such sum then meets the one list price
+    of its product and day, however often that price has changed.
     """
-    dated = orders.where(F.col("order_date").isNotNull()).withColumn(
-        "new_year", F.trunc("order_date", "year")
-    )
-    selling_years = dated.agg(F.collect_set("new_year")).scalar()
-    prices = (
-        _daily_periods(products, updates)
-        .where(F.col("list_price").isNotNull())
-        .withColumn("new_year", F.explode(selling_years))
-        .where(_spans(F.col("new_year"), F.trunc("valid_from", "year"), F.col("valid_to")))
+    dated = orders.where(F.col("order_date").isNotNull())
+    sold = stage(
+        sales.with_headers(lines.where(money.has_amount()), dated, "order_date")
+        .groupBy(*PRODUCT_DAY, "unit_price")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
+    is_below = F.col("unit_price") < F.col("list_price")
     return (
-        sales.with_headers(lines.where(money.has_amount()), dated, "order_date", "new_year")
-        .join(prices, ["product_id", "new_year"])
-        .where(_spans(F.col("order_date"), F.col("valid_from"), F.col("valid_to")))
+        sold.join(_list_prices(sold, products, updates), PRODUCT_DAY)
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("unit_price") < F.col("list_price")).alias("lines_below_list"),
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(is_below, F.col("lines")).otherwise(0)).alias("lines_below_list"),
             money.lines_total().alias("paid_sales"),
             money.lines_total("list_price").alias("list_sales"),
         )
@@ -75,22 +72,31 @@ def _price_steps(updates: DataFrame, at: Column) -> DataFrame:
     )
 
 
-def _daily_periods(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """End-of-day price periods that cover all time for every product in the catalog."""
+def _list_prices(days: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """The known closing ``list_price`` of catalog products, once for each of the given days."""
     steps = _price_steps(updates, F.col("changed_at").cast("date"))
-    # With one row per day, the calendar bounds the window.
-    by_day = Window.partitionBy("product_id").orderBy("at")
-    timeline = products.join(steps, "product_id", "left").withColumns(
-        {
-            "opening": F.when(F.isnull("at"), F.col("list_price")).otherwise(F.col("opening")),
-            "is_first": F.row_number().over(by_day) == 1,
-            "next_at": F.lead("at").over(by_day),
-        }
+    # The structs tell "no step on this day" from "a step from or to a blank price".
+    steps = steps.select(
+        "product_id",
+        F.col("at").alias("order_date"),
+        F.struct(F.col("opening").alias("list_price")).alias("opening"),
+        F.struct(F.col("closing").alias("list_price")).alias("closing"),
     )
-    return _as_periods(
-        timeline,
-        F.when(F.col("is_first"), _period(F.lit(None), F.col("at"), "opening")),
-        F.when(F.isnotnull("at"), _period(F.col("at"), F.col("next_at"), "closing")),
+    # With at most two rows per day, the calendar bounds the window.
+    in_time = Window.partitionBy("product_id").orderBy("order_date")
+    all_time = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    assigned = F.coalesce(
+        F.last("closing", ignorenulls=True).over(in_time),
+        F.first("opening", ignorenulls=True).over(all_time),
+    )
+    return (
+        keys.stack(days.select(PRODUCT_DAY).distinct(), steps)
+        .withColumn("assigned", assigned)
+        .where(F.isnull("closing"))
+        .join(products, "product_id")
+        .select(*PRODUCT_DAY, F.coalesce("assigned", F.struct("list_price")).alias("price"))
+        .select(*PRODUCT_DAY, "price.list_price")
+        .dropna()
     )
 
 
@@ -102,7 +108,3 @@ def _period(start: Column, end: Column, price: str) -> Column:
 
 def _as_periods(steps: DataFrame, *candidates: Column) -> DataFrame:
     return steps.select("product_id", F.inline(F.array_compact(F.array(*candidates))))
-
-
-def _spans(day: Column, start: Column, end: Column) -> Column:
-    return (start.isNull() | (start <= day)) & (end.isNull() | (day < end))

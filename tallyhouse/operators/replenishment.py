@@ -7,6 +7,8 @@ All rows of a product gain the same amount; the work is to find that one number
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +35,8 @@ def until_stable(stocks: DataFrame) -> DataFrame:
     # Within three leaps, at least one more row has enough for good.
     leaps = F.sequence(F.lit(1), 3 * F.size(visits))
     nothing = F.lit(0).cast("bigint")
-    outcome = F.aggregate(leaps, _state(nothing, nothing), lambda state, _: _leap(visits, state))
-    gains = _visits(stocks).select("product_id", F.inline(F.array(outcome)))
+    outcome = F.aggregate(leaps, _state(visits, nothing, nothing), _leap)
+    gains = _visits(stocks).select("product_id", F.inline(F.array(outcome))).drop("low")
     passes = F.zeroifnull("passes").alias("passes")
     return _raised(keys.lookup(stocks, gains, "product_id"), passes).drop("added")
 
@@ -61,11 +63,12 @@ def _visits(stocks: DataFrame) -> DataFrame:
     )
     equals = ["product_id", "quantity", "apart"]
     visits = F.sort_array(F.collect_list(F.struct("store_id", "quantity")))["quantity"]
+    visits = visits.cast("array<bigint>")
     return (
         ordering.top_per_group(low, equals, ["store_id"], ordering.EARLY_LIMIT)
         .where(F.col("position") <= turns)
         .groupBy("product_id")
-        .agg(visits.alias("visits"), F.min("quantity").alias("lowest"))
+        .agg(visits.alias("visits"))
     )
 
 
@@ -75,19 +78,33 @@ def _one_pass(visits: Column, added: Column) -> Column:
     )
 
 
-def _state(added: Column, passes: Column) -> Column:
-    return F.struct(added.alias("added"), passes.alias("passes"))
+def _state(low: Column, added: Column, passes: Column) -> Column:
+    return F.struct(low.alias("low"), added.alias("added"), passes.alias("passes"))
 
 
-def _leap(visits: Column, state: Column) -> Column:
+def _leap(state: Column, _: Column) -> Column:
     """Skip all passes in which every low row stays scarce throughout, then run one more.
 
     Those passes all add the same amount, so a row at minus a million is as quick as any other.
+    Rows that have enough leave the state and are not looked at again.
     """
     added = state["added"]
-    low = F.filter(visits, lambda quantity: quantity + added < AMPLE)
-    per_pass = F.size(low).cast("bigint") * LARGE_ORDER
-    headroom = F.greatest(SCARCE - 1 - (F.array_max(low) + added), F.lit(0))
-    skipped = F.call_function("div", headroom, per_pass)
-    onwards = _state(_one_pass(low, added + skipped * per_pass), state["passes"] + skipped + 1)
-    return F.when(F.col("lowest") + added < AMPLE, onwards).otherwise(state)
+
+    def onwards(low: Column) -> Column:
+        per_pass = F.size(low).cast("bigint") * LARGE_ORDER
+        headroom = F.greatest(SCARCE - 1 - (F.array_max(low) + added), F.lit(0))
+
+        def after(skipped: Column) -> Column:
+            raised = _one_pass(low, added + skipped * per_pass)
+            return _state(low, raised, state["passes"] + skipped + 1)
+
+        leapt = _once(F.call_function("div", headroom, per_pass), after)
+        return F.when(per_pass > 0, leapt).otherwise(_state(low, added, state["passes"]))
+
+    still_low = _once(AMPLE - added, lambda bar: F.filter(state["low"], lambda row: row < bar))
+    return _once(still_low, onwards)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once; within a lambda, Spark would at every mention."""
+    return F.transform(F.array(value), use)[0]

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime, timedelta
+
 import pytest
 
+from tallyhouse.models import recommendations
 from tallyhouse.operators import (
+    chains,
     estimates,
     inventory,
     placement,
@@ -15,6 +19,7 @@ from tallyhouse.operators import (
     sales,
 )
 from tallyhouse.sources.inputs import Inputs
+from tests.plans import executed_plans, operators, rows_out
 from tests.support import Shop, configured, plan_of
 
 # A large cluster in miniature: nothing fits a broadcast, and a few kilobytes count as skew.
@@ -75,6 +80,48 @@ def test_hot_join_partition_is_split(spark, hot_tables, many_slices, name):
         assert "skew=true" in plan_of(result)
 
 
+def test_many_chains_into_one_successor_are_split(spark, hot_tables, many_slices):
+    links = hot_tables["sales_orders"].selectExpr("order_id + 2 AS node", "customer_id AS target")
+    with configured(spark, MINIATURE), executed_plans(spark) as plans:
+        chains.find_ends(links)
+        first_step = plans[1]
+        first_step.collect()
+        assert "skew=true" in plan_of(first_step)
+
+
+def test_everyone_asking_for_the_top_places_is_split(spark, many_slices):
+    everyone = spark.range(0, 8000, numPartitions=8)
+    tables = {
+        "customers": everyone.selectExpr("id AS customer_id"),
+        "orders": everyone.selectExpr("id order_id", "id customer_id", "DATE'2020' order_date"),
+        "lines": everyone.selectExpr("id AS order_id", "id % 50 AS product_id", "1 AS quantity"),
+        "products": spark.range(50).selectExpr("id AS product_id", "1L AS category_id"),
+    }
+    with configured(spark, MINIATURE):
+        result = recommendations.recommend(**tables, cutoff=date(2025, 1, 1), count=1)
+        assert len(result.collect()) == 8000
+        steps = plan_of(result).splitlines()
+        joins = [step for step in steps if "Join" in step and "[shelf" in step]
+        assert joins and all("skew=true" in join for join in joins)
+
+
+def test_daily_price_changes_do_not_multiply_the_lines(shop):
+    days = [datetime(2024, 1, 1) + timedelta(day) for day in range(366)]
+    shop.add(
+        products=[(1, "bag", 1, 1, 5)],
+        sales_orders=[(i, 1, 1, 1, day.date()) for i, day in enumerate(days)],
+        order_items=[(i % 366, 1, 1, 1, i) for i in range(1000)],
+        product_updates=[(i, 1, ["list_price"], "", "", 0, i, day) for i, day in enumerate(days)],
+    )
+    result = shop.run("price_at_sale")
+    (row,) = result.collect()
+    assert (row.line_count, row.list_sales) == (1000, sum(i % 366 for i in range(1000)))
+    joins = [node for node in operators(result) if node.nodeName().endswith("Join")]
+    # A join that filters its matches afterwards would hide them from the count of its rows.
+    assert joins and all(join.condition().isEmpty() or rows_out(join) == 366 for join in joins)
+    assert max(map(rows_out, joins)) <= 1000
+
+
 def test_top_lists_are_cut_before_the_shuffle(hot_tables):
     best_sellers = sales.top_products(**sales_tables(hot_tables))
     for result in (best_sellers, replenishment.by_product(hot_tables["stocks"])):

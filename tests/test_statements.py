@@ -9,21 +9,30 @@ import pytest
 from tallyhouse.plans import statements
 from tallyhouse.plans.registry import JOBS
 from tests import messy
+from tests.plans import executed_plans
 from tests.support import UNMERGED, Shop, ask_duckdb, assert_same, configured, plan_of
 
 STATEMENTS = statements.load()
 
 
+def assert_no_slow_operator(frame) -> None:
+    plan = plan_of(frame)
+    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
+        assert slow_operator not in plan
+
+
 def compare(spark, job: str, data_dir: str) -> None:
     result = JOBS[job](spark, data_dir)
     assert_same(result, ask_duckdb(data_dir, STATEMENTS[job]))
-    for slow_operator in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert slow_operator not in plan_of(result)
+    assert_no_slow_operator(result)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def comparisons(request, spark, data_root, tmp_path_factory):
-    """The selected jobs on one data set, run side by side because each leaves most cores idle."""
+    """The selected jobs on one data set, run side by side because each leaves most cores idle.
+
+    Afterwards, the plans behind all that they wrote or pinned for the sample are checked too.
+    """
     shop = Shop(spark, tmp_path_factory.mktemp("shop"))
     if request.param == "sample":
         data_dir, settings = str(data_root / "sf0.01"), {}
@@ -32,13 +41,15 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     else:
         data_dir, settings = shop.complete().data_dir, {}
     selected = {test.name for test in request.session.items}
-    with configured(spark, settings), ThreadPoolExecutor(4) as pool:
+    with configured(spark, settings), executed_plans(spark) as plans, ThreadPoolExecutor(4) as pool:
         yield {
             job: pool.submit(compare, spark, job, data_dir)
             for job in STATEMENTS
             if f"test_job_matches_its_statement[{request.param}-{job}]" in selected
         }
         pool.shutdown(cancel_futures=True)
+    for frame in plans if request.param == "sample" else []:
+        assert_no_slow_operator(frame)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
