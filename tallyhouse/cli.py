@@ -1,6 +1,7 @@
 """The command line: ``python -m tallyhouse JOB DATA_DIR [--out-dir DIR] [options]``.
 
-Every job is a subcommand, and its keyword arguments are that subcommand's options.
+Every job is a subcommand, and its keyword arguments are that subcommand's options. An option that
+may be left open takes the word ``none``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
@@ -76,7 +77,7 @@ def _reading(hint: object) -> dict[str, object]:
     """How argparse should read a value of this type."""
     origin, inner = typing.get_origin(hint), typing.get_args(hint)
     if origin in (types.UnionType, typing.Union):
-        return _reading(inner[0])
+        return {"type": _or_none(_reading(inner[0])["type"])}
     if origin is Sequence:
         return {**_reading(inner[0]), "nargs": "*"}
     if hint is bool:
@@ -85,6 +86,13 @@ def _reading(hint: object) -> dict[str, object]:
     return {"type": parsers.get(hint, hint)}
 
 
+def _or_none(parse: Callable[[str], object]) -> Callable[[str], object]:
+    def option(text: str) -> object:
+        return None if text == "none" else parse(text)
+
+    return option
+
+
 def _amount(text: str) -> Decimal:
     try:
         return Decimal(text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -26,6 +27,16 @@ def quarter_of(day: date) -> tuple[date, date]:
     return date(day.year, last_month - 2, 1), date(day.year, last_month, last_day)
 
 
+def months_from(start: str, end: str) -> Column:
+    """How many calendar months the date ``end`` lies after the date ``start``."""
+    return 12 * (F.year(end) - F.year(start)) + F.month(end) - F.month(start)
+
+
+def period_number(column: str, starts: Sequence[date]) -> Column:
+    """The period of a wall-clock time, from 1, where a new one begins on each of the given days."""
+    return sum(((F.col(column) >= midnight(day)).cast("int") for day in starts), F.lit(1))
+
+
 def midnight(day: date) -> Column:
     """The start of ``day`` as a wall-clock time."""
     return F.lit(day).cast("timestamp_ntz")

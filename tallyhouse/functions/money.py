@@ -32,7 +32,8 @@ def lines_total(price: str = "unit_price") -> Column:
     """The :func:`total` of ``quantity`` times ``price`` over a group of lines.
 
     This runs over the largest table, so it adds whole cents in 64 bits. That is just as exact and
-    spares Spark a wide decimal for every line.
+    spares Spark a wide decimal for every line. A line or a partial sum beyond 92 quadrillion, nine
+    times what a total can hold, fails with an overflow even if other lines would cancel it.
     """
     cents = F.sum(F.col("quantity") * (F.col(price) * 100).cast("bigint"))
     return (cents * CENT).cast(TOTAL)

@@ -82,6 +82,15 @@ STOCK_LEVEL = Ladder(
     otherwise="Low stock - reorder needed",
 )
 
+# The statuses of an order that is still open, and how its days of waiting are banded.
+OPEN_STATUSES = ("pending", "processing")
+ORDER_AGE = Ladder(
+    Band("week", at_most=7),
+    Band("month", at_most=30),
+    Band("older", above=30),
+    otherwise="undated",
+)
+
 # Replenishment: stock under SCARCE orders LARGE_ORDER units, else under AMPLE orders SMALL_ORDER.
 SCARCE, LARGE_ORDER = 10, 50
 AMPLE, SMALL_ORDER = 50, 20

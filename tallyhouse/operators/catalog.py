@@ -65,16 +65,27 @@ def latest_values(updates: DataFrame) -> DataFrame:
     return updates.groupBy("product_id").agg(*[latest(*pair) for pair in FEED_VALUES.items()])
 
 
-def updated_products(
-    products: DataFrame, latest: DataFrame, touched_only: bool = False
-) -> DataFrame:
-    """The products with the values from :func:`latest_values`. An assigned null overwrites too."""
+def newer_values(latest: DataFrame, versions: DataFrame) -> DataFrame:
+    """Blank those of the ``latest`` values that are no newer than the ones in ``versions``.
+
+    Both are shaped like :func:`latest_values`. ``version`` holds the newest of each column.
+    """
+    applied = versions.select("product_id", F.struct(*FEED_VALUES.values()).alias("applied"))
+    newest = {name: F.greatest(name, f"applied.{name}") for name in FEED_VALUES.values()}
+    return latest.join(applied, "product_id", "left").select(
+        "product_id",
+        *[F.nullif(value, F.col("applied")[name]).alias(name) for name, value in newest.items()],
+        F.struct(*[value.alias(name) for name, value in newest.items()]).alias("version"),
+    )
+
+
+def updated_products(products: DataFrame, latest: DataFrame) -> DataFrame:
+    """The products that have :func:`latest_values`, with these. An assigned null overwrites too."""
     values = {
         column: F.when(F.col(source).isNull(), F.col(column)).otherwise(F.col(source)["value"])
         for column, source in FEED_VALUES.items()
     }
-    joined = products.join(latest, "product_id", "inner" if touched_only else "left")
-    return joined.withColumns(values).select(products.columns)
+    return products.join(latest, "product_id").withColumns(values).select(products.columns)
 
 
 def as_updates(

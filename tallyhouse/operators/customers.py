@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import money, rules
+from tallyhouse.functions import dates, money, rules
 from tallyhouse.functions.ladder import Ladder, Number
 from tallyhouse.operators import feeds, keys, sales
 
@@ -68,9 +68,27 @@ def yearly_sums(totalled: DataFrame) -> DataFrame:
     return _as_yearly_rows(totalled).groupBy(YEAR_KEY).agg(*_yearly_measures())
 
 
-def merge_yearly_sums(stored: DataFrame, totalled: DataFrame) -> DataFrame:
-    """The stored :func:`yearly_sums` that a ``batch`` of orders touches or adds, afterwards."""
-    increments = _as_yearly_rows(totalled).withColumnRenamed("batch", "last_batch")
+def not_yet_summarised(totalled: DataFrame, summarised: DataFrame) -> DataFrame:
+    """The orders that are new or have other totals now, with what was ``merged`` for them."""
+    figures = F.struct("order_total", "priced_lines")
+    merged = summarised.select("order_id", figures.alias("merged"))
+    beside = totalled.join(feeds.around(merged, totalled, "order_id"), "order_id", "left")
+    return beside.where(~figures.eqNullSafe(F.col("merged")))
+
+
+def merge_yearly_sums(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    """The stored :func:`yearly_sums` that a ``batch`` touches or adds, afterwards.
+
+    ``changed`` are orders from :func:`not_yet_summarised`; only what is new about them is added.
+    """
+    increments = _as_yearly_rows(changed).withColumns(
+        {
+            "total_orders": F.isnull("merged").cast("int"),
+            "total_spent": F.col("total_spent") - F.zeroifnull("merged.order_total"),
+            "priced_lines": F.col("priced_lines") - F.zeroifnull("merged.priced_lines"),
+            "last_batch": F.col("batch"),
+        }
+    )
     return (
         feeds.beside_stored(increments.select(stored.columns), stored, YEAR_KEY)
         .groupBy(YEAR_KEY)
@@ -170,6 +188,37 @@ def shared_emails(
     )
 
 
+def cohort_retention(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per month of joining and months since: the share who ordered, and what they spent.
+
+    Orders dated before their customer's account have a negative ``month_offset``.
+    """
+    joined_in = F.trunc(F.col("created_at").cast("date"), "month").alias("cohort_month")
+    members = customers.select("customer_id", joined_in)
+    sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    offset = dates.months_from("cohort_month", "month").alias("month_offset")
+    monthly = (
+        orders.dropna(subset=["customer_id", "order_date"])
+        .join(sales.order_totals(lines), "order_id", "left")
+        .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+        .agg(money.total("order_total").alias("spend"))
+        .join(members, "customer_id")
+        .groupBy("cohort_month", offset)
+        .agg(F.count("*").alias("active_customers"), money.or_zero(F.sum("spend")).alias("spend"))
+    )
+    # With one row per month, the calendar bounds the window.
+    so_far = Window.partitionBy("cohort_month").orderBy("month_offset")
+    return monthly.join(sizes, "cohort_month").select(
+        "cohort_month",
+        "month_offset",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        F.col("spend").alias("total_spent"),
+        money.or_zero(F.sum("spend").over(so_far)).alias("cumulative_spent"),
+    )
+
+
 def _as_yearly_rows(totalled: DataFrame) -> DataFrame:
     """Each order of a customer as a yearly summary of just that order."""
     return (

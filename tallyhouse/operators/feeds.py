@@ -3,30 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.keys import stack, with_keys
 
+MAX_RANGES = 16
+BANDS_PER_DOUBLING = 8
+
 
 def once(feed: DataFrame) -> DataFrame:
     """Drop repeated deliveries, which equal the first in every column."""
     return feed.distinct()
 
 
-def from_lowest_id(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The part of a long ``history`` that a ``batch`` can match on ``column``.
+def id_ranges(batch: DataFrame, column: str) -> Column:
+    """A condition of at most ``MAX_RANGES`` ranges that holds for every id of a ``batch``.
 
-    Ids mostly rise with time, so Parquet's statistics let a recent batch skip the older files.
+    Ids mostly rise with time, so with it Parquet's statistics skip most of a long history, and a
+    late id adds only the files around it. Ids are banded by their distance from the highest, in
+    some hundred bands that widen with age, and the ranges break at the widest gaps between these.
     """
-    return history.where(F.col(column) >= batch.agg(F.min(column)).scalar())
+    ids = batch.select(F.col(column).alias("id")).dropna()
+    behind = ids.agg(F.max("id")).scalar().cast("double") - F.col("id")
+    banded = ids.groupBy(F.floor(BANDS_PER_DOUBLING * F.log2(behind + 1)))
+    bands = sorted(band[1:] for band in banded.agg(F.min("id"), F.max("id")).collect())
+    if not bands:
+        return F.lit(False)
+    gaps = [(high, low) for (_, high), (low, _) in pairwise(bands) if low - high > 1]
+    widest = nlargest(MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    edges = sorted([bands[0][0], *chain(*widest), bands[-1][1]])
+    ranges = zip(edges[::2], edges[1::2], strict=True)
+    return F.expr(" OR ".join(f"`{column}` BETWEEN {low}L AND {high}L" for low, high in ranges))
+
+
+def around(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The part of a stored ``history`` that a ``batch`` can match on ``column``."""
+    return history.where(id_ranges(batch, column)) if history.inputFiles() else history
 
 
 def unseen(feed: DataFrame, history: DataFrame, event_id: str) -> DataFrame:
-    """The rows of a ``feed`` without repeats whose event is not in ``history``."""
-    recent = from_lowest_id(history.select(event_id), feed, event_id)
-    return feed.join(recent, event_id, "left_anti")
+    """The rows of a ``feed`` whose event is not in ``history``."""
+    known = around(history, feed, event_id).select(event_id)
+    return feed.join(known, event_id, "left_anti")
 
 
 def beside_stored(increments: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

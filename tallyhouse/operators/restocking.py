@@ -61,6 +61,23 @@ def existing_results(stocks: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def revised_results(stocks: DataFrame, answered: DataFrame, requests: DataFrame) -> DataFrame:
+    """The :func:`existing_results` of new ``requests``, and anew of those that they precede.
+
+    ``stocks`` already hold the ``answered`` requests. Those that a late request should have come
+    before are taken out again and answered once more, after it.
+    """
+    earliest = accepted(requests).groupBy(STOCK_KEY).agg(F.min("request_id").alias("earliest"))
+    recent = F.col("request_id") > requests.agg(F.min("request_id")).scalar()
+    overtaken = (
+        keys.lookup(answered.where(recent & (F.col("status") == SUCCESS)), earliest, STOCK_KEY)
+        .where(F.col("request_id") > F.col("earliest"))
+        .withColumn("restock_qty", F.col("new_qty") - F.col("old_qty"))
+    )
+    before = add_to_existing(stocks, overtaken.withColumn("restock_qty", -F.col("restock_qty")))
+    return existing_results(before, keys.stack(requests, overtaken))
+
+
 def upsert(stocks: DataFrame, requests: DataFrame) -> DataFrame:
     """The stocks after the deliveries, with each row's ``outcome``.
 

@@ -29,6 +29,16 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return orders.join(order_totals(lines), "order_id")
 
 
+def of_customer(
+    orders: DataFrame, lines: DataFrame, customer_id: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The orders and lines of one customer, so that no others are summed; or those of all."""
+    if customer_id is None:
+        return orders, lines
+    own = orders.where(F.col("customer_id") == customer_id)
+    return own, lines.join(own, "order_id", "left_semi")
+
+
 def with_headers(lines: DataFrame, orders: DataFrame, *header_columns: str) -> DataFrame:
     """The lines of ``orders``, each with the named columns of its header."""
     return lines.drop(*header_columns).join(orders.select("order_id", *header_columns), "order_id")
@@ -101,6 +111,29 @@ def order_history(
     )
 
 
+def open_backlog(
+    orders: DataFrame, lines: DataFrame, today: date, ages: Ladder = rules.ORDER_AGE
+) -> DataFrame:
+    """Open orders per store, status and age. Statuses are matched whatever their case or padding.
+
+    Few orders are open, so their lines are picked out before they are summed.
+    """
+    cleaned = orders.withColumn("status", F.lower(F.trim("order_status")))
+    still_open = cleaned.where(F.col("status").isin(*rules.OPEN_STATUSES))
+    totals = order_totals(lines.join(still_open, "order_id", "left_semi"))
+    age_band = ages(F.datediff(F.lit(today), "order_date")).alias("age_band")
+    return (
+        still_open.join(totals, "order_id", "left")
+        .groupBy("store_id", "status", age_band)
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            F.min("order_date").alias("oldest_order_date"),
+            money.or_zero(F.sum("order_total")).alias("open_value"),
+        )
+    )
+
+
 def rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and sales by year, category and brand, with subtotals and a grand total.
 

@@ -81,38 +81,51 @@ def all_quarters(staff: DataFrame, orders: DataFrame, lines: DataFrame) -> DataF
 
 
 class Credited(NamedTuple):
-    """The bonus rows that a batch changes, and the amounts that still wait for their header."""
+    """What a batch yields: changed bonus rows, new headers, and amounts that lack their header."""
 
     bonuses: DataFrame
-    waiting: DataFrame
+    sellers: DataFrame
+    early: DataFrame
 
 
 def credit_sales(
     bonuses: DataFrame,
-    waiting: DataFrame,
-    headers: DataFrame,
-    new_lines: DataFrame,
+    sellers: DataFrame,
+    early: DataFrame,
+    batch: DataFrame,
     rates: Ladder = rules.QUARTER_BONUS_RATE,
 ) -> Credited:
-    """Credit new and waiting amounts to their sellers, as far as ``headers`` have arrived.
+    """Credit a ``batch`` of headers and lines, told apart by ``is_header``, to their sellers.
 
-    Lines wait as one sum per order, and only until their header comes. A stream-to-stream join
-    that drops nothing would have to keep every line forever.
+    New lines meet the headers in ``sellers``, and new headers meet the amounts that came ``early``,
+    one sum per order. Both tables are only appended to and only read around the batch's ids, so a
+    line whose header never comes costs later batches nothing.
     """
-    carried = waiting.withColumnRenamed("amount", "unit_price").withColumn("quantity", F.lit(1))
-    lines = keys.stack(new_lines, carried).where(money.has_amount())
-    amounts = lines.groupBy("order_id").agg(money.lines_total().alias("amount"))
-    sellers = feeds.from_lowest_id(headers, lines, "order_id").select(
-        "order_id", "staff_id", "order_date", F.lit(True).alias("has_header")
+    nearby = feeds.id_ranges(batch, "order_id")
+    stored = keys.stack(sellers.withColumn("was_known", F.lit(True)), early).where(nearby)
+    orders = pin(
+        keys.stack(batch, stored)
+        .groupBy("order_id")
+        .agg(
+            money.lines_total().alias("amount"),
+            money.total("amount").alias("waiting"),
+            F.max("is_header").alias("has_come"),
+            (F.count("was_known") > 0).alias("was_known"),
+            F.max("staff_id").alias("staff_id"),
+            F.max("order_date").alias("order_date"),
+        )
+        .where(F.isnotnull("has_come"))
     )
-    matched = pin(amounts.join(sellers, "order_id", "left"))
+    is_new = F.col("has_come") & ~F.col("was_known")
+    released = F.when(is_new, F.col("waiting"))
+    due = orders.withColumn("due", F.coalesce(F.col("amount") + released, "amount", released))
     changed = (
-        feeds.beside_stored(_quarterly(matched, "amount"), bonuses, QUARTER_KEY)
+        feeds.beside_stored(_quarterly(due.dropna(subset="due"), "due"), bonuses, QUARTER_KEY)
         .groupBy(QUARTER_KEY)
         .agg(money.total("total_sales").alias("total_sales"))
         .withColumn("bonus", rules.bonus("total_sales", rates))
     )
-    return Credited(changed, matched.where(F.isnull("has_header")).select(amounts.columns))
+    return Credited(changed, orders.where(is_new), orders.where("NOT (has_come OR was_known)"))
 
 
 def _quarterly(orders: DataFrame, amount: str) -> DataFrame:

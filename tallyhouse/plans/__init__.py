@@ -4,7 +4,7 @@ A report is called as ``job(spark, data_dir)``, and ``data_dir`` may also be ano
 
 A job that changes tables is called as ``job(spark, data_dir, out_dir)``. It never touches its
 inputs: it publishes to the warehouse in ``out_dir``, or to a new one in the shared folder if none
-is given. Running it again with the same folders resumes it and applies nothing twice.
+is given. Every call acts on the tables as they then stand, and takes each input row only once.
 
 ``sql/<job>.sql`` states in DuckDB's SQL what a job returns with its default arguments. The tests
 hold each job to that statement.

@@ -6,7 +6,6 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,11 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import CategoryInUse
 from tallyhouse.functions import rules
 from tallyhouse.operators import catalog, keys, pricing, search
+from tallyhouse.plans import defaults
 from tallyhouse.sources.scratch import new_folder, pin
-from tallyhouse.sources.warehouse import Replace, Warehouse, open_tables, open_warehouse
+from tallyhouse.sources.warehouse import Replace, Tables, Warehouse, open_tables
 from tallyhouse.steps import procedures
+from tallyhouse.steps.intake import open_current
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def products_in_price_range(
     return catalog.in_price_range(open_tables(spark, data_dir)["products"], min_price, max_price)
 
 
-def find_products(
+def search_catalog(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -59,12 +60,18 @@ def find_products(
     return search.find(products, name, category_id, min_price, max_price, sort)
 
 
+def find_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the shop window's standing search: tents from 50 to 800, the dearest first."""
+    bounds = {"min_price": Decimal(50), "max_price": Decimal(800)}
+    return search_catalog(spark, data_dir, name="tent", sort="list_price desc", **bounds)
+
+
 def search_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all saved catalog searches, numbering the hits of each in its own sort order.
 
     A search with an invalid sort gives no hits and is written to ``rejected_searches``.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     searches = warehouse["product_searches"]
     warehouse.publish([Replace("rejected_searches", search.rejected(searches))])
     return search.run_saved(warehouse["products"], searches)
@@ -76,12 +83,10 @@ def apply_product_updates(
     """Merge the change feed into the catalog, the latest assignment of each column winning.
 
     Writes ``products`` and ``price_history`` in one step, and returns the products with their
-    number of logged price assignments. "Latest" is judged within this one feed; where later
-    deliveries can hold older updates, use ``stream_apply_product_updates``.
+    number of logged price assignments. An update never replaces a newer one from an earlier feed.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    updates = warehouse["product_updates"]
-    warehouse.apply("update_products", partial(procedures.update_products, warehouse, updates))
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.publish(procedures.update_products(warehouse, warehouse["product_updates"]))
     logged = keys.count_by("product_id", price_assignments=warehouse["price_history"])
     return warehouse["products"].join(logged, "product_id", "left").fillna(0, ["price_assignments"])
 
@@ -91,22 +96,25 @@ def reprice_products(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    percent: Decimal,
-    category_id: int | None = None,
-    now: datetime | None = None,
-    user: str | None = None,
+    percent: Decimal = defaults.SALE_PERCENT,
+    category_id: int | None = defaults.SALE_CATEGORY,
+    now: datetime | None = defaults.SALE_OPENS,
+    user: str | None = defaults.SALE_USER,
 ) -> DataFrame:
     """Change the list prices of one category or of all by a percentage, and log each of them.
 
-    Writes ``products`` and ``price_history`` in one step, and returns the history. ``now`` and
-    ``user`` default to the session's clock and login.
+    The defaults open the New Year sale; a ``now`` or ``user`` of none is the session's clock or
+    login. Every call acts on the current prices. Writes ``products`` and ``price_history`` in one
+    step, and returns the catalog with the history entries of this call.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     chosen = keys.only(warehouse["products"], category_id=category_id)
     assignments = {"list_price": F.col("list_price") * (1 + Decimal(percent) / 100)}
-    edit = partial(procedures.edit_products, warehouse, chosen, assignments, now, user)
-    warehouse.apply(f"reprice_category_{category_id}_by_{percent}", edit)
-    return warehouse["price_history"].drop("update_id")
+    is_new = F.col("history_id") > warehouse.last_id("price_history", "history_id")
+    warehouse.publish(procedures.edit_products(warehouse, chosen, assignments, now, user))
+    entries = warehouse["price_history"].where(is_new).drop("update_id")
+    prices = warehouse["products"].select("product_id", "category_id", "list_price")
+    return prices.join(entries, "product_id", "left")
 
 
 def price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +137,7 @@ def delete_categories(
 
     Writes ``categories`` and returns it, or raises ``CategoryInUse``.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     targets = warehouse["categories"].where(F.col("category_id").isin(list(category_ids)))
     warehouse.publish(procedures.delete_categories(warehouse, targets))
     return warehouse["categories"]
@@ -148,7 +156,7 @@ def guarded_category_delete(
     statements = {"all": counted, "unused": counted.where(F.col("product_count") == 0)}
     outcomes = []
     for name, targets in statements.items():
-        refusal = _try_delete(Warehouse(spark, f"{root}/{name}", data_dir), targets)
+        refusal = _try_delete(tables, Warehouse(spark, f"{root}/{name}", data_dir), targets)
         outcome = targets.select(
             F.lit(name).alias("delete_set"),
             "category_id",
@@ -160,12 +168,12 @@ def guarded_category_delete(
     return keys.stack(*outcomes)
 
 
-def _try_delete(warehouse: Warehouse, targets: DataFrame) -> str | None:
+def _try_delete(tables: Tables, warehouse: Warehouse, targets: DataFrame) -> str | None:
     """Delete the categories, or return why that was refused."""
-    delete = partial(procedures.delete_categories, warehouse, targets)
     try:
-        warehouse.apply("delete_categories", delete)
+        remaining = catalog.delete_categories(tables["categories"], tables["products"], targets)
     except CategoryInUse as error:
         log.warning("Delete in %s refused: %s", warehouse.root, error)
         return str(error)
+    warehouse.publish([Replace("categories", remaining)])
     return None

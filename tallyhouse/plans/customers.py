@@ -5,17 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
 from tallyhouse.operators import customers, estimates, sales
-from tallyhouse.operators.keys import one_or_all, only
+from tallyhouse.operators.keys import one_or_all
 from tallyhouse.plans import defaults
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Replace, Tables, Write, open_tables, open_warehouse
+from tallyhouse.sources.warehouse import Replace, Tables, open_tables, open_warehouse
 from tallyhouse.steps import backfill, procedures, summaries
+from tallyhouse.steps.intake import open_current
 
 
 def customer_spend_status(
@@ -28,7 +28,7 @@ def customer_spend_status(
     """Total the spend of one customer or of all, and mark those above the threshold as VIP."""
     tables = open_tables(spark, data_dir)
     asked = one_or_all(tables["customers"], customer_id=customer_id)
-    return customers.spend_status(asked, _spends(tables), threshold)
+    return customers.spend_status(asked, _spends(tables, customer_id), threshold)
 
 
 def customer_order_count(
@@ -44,8 +44,8 @@ def customer_yearly_summary(
 ) -> DataFrame:
     """Give the number of orders, spend and mean line amount per year, for one customer or all."""
     tables = open_tables(spark, data_dir)
-    orders = only(tables["sales_orders"], customer_id=customer_id)
-    sums = customers.yearly_sums(sales.with_totals(orders, tables["order_items"]))
+    orders, lines = sales.of_customer(tables["sales_orders"], tables["order_items"], customer_id)
+    sums = customers.yearly_sums(sales.with_totals(orders, lines))
     return customers.yearly_summary(sums)
 
 
@@ -58,19 +58,27 @@ def incremental_yearly_summary(
 ) -> DataFrame:
     """Keep the yearly summary as a table, merging in orders batch by batch as they were inserted.
 
-    A late order corrects the year that it belongs to. ``last_batch`` tells which batch last
-    touched a row. Writes ``yearly_summary``.
+    A late order corrects the year that it belongs to. An order that comes again must bring all its
+    lines, and adds only what is new about it. ``last_batch`` tells which batch last touched a row.
+    Writes ``yearly_summary``.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     orders, lines = warehouse.inputs["sales_orders"], warehouse.inputs["order_items"]
     # Lines carry no time of their own, so they meet their headers once, ahead of all batches.
-    rows = pin(sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status"))
-    backfill.by_time(
-        warehouse, "merge_summary", summaries.merge_yearly_summary, rows, "created_at", batch_starts
-    )
+    totalled = pin(sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status"))
+    rows = customers.not_yet_summarised(totalled, warehouse["summarised_orders"])
+    backfill.by_time(warehouse, summaries.merge_yearly_summary, rows, "created_at", batch_starts)
     return customers.yearly_summary(warehouse["yearly_summary"])
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers: how many order in each month, and what they spend."""
+    tables = open_tables(spark, data_dir)
+    return customers.cohort_retention(
+        tables["customers"], tables["sales_orders"], tables["order_items"]
+    )
+
+
 def loyalty_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what every customer has spent on their orders, and the loyalty tier that earns."""
     tables = open_tables(spark, data_dir)
@@ -95,8 +103,8 @@ def assign_loyalty_tier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Set every account's tier from the spend stored on it. Writes ``customers``."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    warehouse.apply("assign_tiers", partial(procedures.assign_tiers, warehouse))
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.publish(procedures.assign_tiers(warehouse))
     return warehouse["customers"]
 
 
@@ -107,13 +115,9 @@ def refresh_spend_and_tiers(
 
     Writes ``customers``, and returns the old figures beside the new.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-
-    def change() -> list[Write]:
-        refreshed = customers.refresh_spend(warehouse["customers"], _spends(warehouse))
-        return [Replace("customers", refreshed, report="spend_refresh")]
-
-    warehouse.apply("refresh_spend", change)
+    warehouse = open_current(spark, data_dir, out_dir)
+    refreshed = customers.refresh_spend(warehouse["customers"], _spends(warehouse))
+    warehouse.publish([Replace("customers", refreshed, report="spend_refresh")])
     return warehouse["spend_refresh"].select(
         "customer_id", "old_total", "total_spent", "old_tier", "loyalty_tier", "tier_changed"
     )
@@ -135,5 +139,6 @@ def approx_spend_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutoffs.withColumnRenamed("spend", "cutoff")
 
 
-def _spends(tables: Tables) -> DataFrame:
-    return customers.spend(tables["sales_orders"], tables["order_items"])
+def _spends(tables: Tables, customer_id: int | None = None) -> DataFrame:
+    orders, lines = sales.of_customer(tables["sales_orders"], tables["order_items"], customer_id)
+    return customers.spend(orders, lines)

@@ -1,6 +1,7 @@
-"""The reporting periods that jobs use unless they are given others."""
+"""The periods and occasions that jobs use unless they are given others."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 SALES_YEAR = 2017
 PERIOD_START = date(2025, 10, 1)
@@ -12,3 +13,12 @@ HISTORY_START = date(2017, 1, 1)
 LATEST_YEAR_START = date(2025, 1, 1)
 LATEST_HALF_YEAR_START = date(2025, 7, 1)
 NEXT_YEAR_START = date(2026, 1, 1)
+
+# The days on which the second and each later weekly run begin.
+WEEK_STARTS = (date(2026, 1, 8), date(2026, 1, 15), date(2026, 1, 22))
+
+# The New Year sale: its category, its change in per cent, when it opens and who enters it.
+SALE_CATEGORY = 1
+SALE_PERCENT = Decimal(-10)
+SALE_OPENS = datetime(2026, 1, 1, 9)
+SALE_USER = "svc_repricer"

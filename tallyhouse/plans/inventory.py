@@ -9,11 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions import rules
-from tallyhouse.operators import feeds, inventory, replenishment, restocking, transfers
+from tallyhouse.operators import (
+    feeds,
+    fulfilment,
+    inventory,
+    placement,
+    replenishment,
+    restocking,
+    transfers,
+)
 from tallyhouse.operators.keys import one_or_all, only
 from tallyhouse.plans import defaults
-from tallyhouse.sources.warehouse import Warehouse, open_tables, open_warehouse
-from tallyhouse.steps import procedures
+from tallyhouse.sources.warehouse import Replace, Warehouse, open_tables, open_warehouse
+from tallyhouse.steps import intake, procedures
 
 
 def stock_level_status(
@@ -76,14 +84,24 @@ def stock_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backorder_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allot stock and deliveries to the orders as they came, and say when each can be filled.
+
+    Placing an order never checks stock, so this shows who has to wait and who is left unserved.
+    """
+    tables = open_tables(spark, data_dir)
+    requests, deliveries = (feeds.once(tables[t]) for t in ("order_requests", "restock_requests"))
+    checked = placement.check(requests, tables["customers"], tables["products"])
+    return fulfilment.backorders(tables["stocks"], deliveries, placement.accepted(checked))
+
+
 def restock_existing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add deliveries to the stock rows that exist, and report what each request found and left.
 
     Writes ``stocks``, ``restock_results`` and ``restock_log`` in one step.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    requests = warehouse["restock_requests"]
-    warehouse.apply("restock_existing", partial(procedures.restock_existing, warehouse, requests))
+    warehouse.publish(procedures.restock_existing(warehouse, warehouse["restock_requests"]))
     return warehouse["restock_results"]
 
 
@@ -94,8 +112,7 @@ def restock_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
     requests = warehouse["restock_requests"]
-    merge = partial(procedures.restock, warehouse, requests, report="restock_outcomes")
-    warehouse.apply("restock_upsert", merge)
+    warehouse.publish(procedures.restock(warehouse, requests, report="restock_outcomes"))
     return warehouse["restock_outcomes"]
 
 
@@ -108,10 +125,12 @@ def restock_upsert_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def reduce_stock_on_sale(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take the input's order lines, as newly inserted, from their stores. Writes ``stocks``."""
+    """Take the order lines of the input's new files from their stores. Writes ``stocks``."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    reduce = partial(inventory.reduce_by_sales, lines=warehouse.inputs["order_items"])
-    return _rewrite_stocks(warehouse, "stock_sales", reduce)
+    lines, receipt = intake.new_lines(warehouse, "files_sold")
+    lowered = inventory.reduce_by_sales(warehouse["stocks"], lines)
+    warehouse.publish([Replace("stocks", lowered, report="stock_sales"), receipt])
+    return warehouse["stock_sales"]
 
 
 def top_up_low_stock(
@@ -153,5 +172,5 @@ def _rewrite_stocks(
     warehouse: Warehouse, report: str, operator: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Replace the stocks by what ``operator`` makes of them; return that, notes included."""
-    warehouse.apply(report, partial(procedures.rewrite_stocks, warehouse, operator, report))
+    warehouse.publish(procedures.rewrite_stocks(warehouse, operator, report))
     return warehouse[report]

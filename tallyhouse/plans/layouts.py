@@ -6,7 +6,6 @@ the copy must be written anew.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import defaults
 from tallyhouse.sources import layouts
-from tallyhouse.sources.warehouse import Replace, Warehouse, open_warehouse
+from tallyhouse.steps.intake import open_current
 
 # What tills enter for a customer who gives no address.
 PLACEHOLDER_EMAIL = "noemail@shop.example"
@@ -28,8 +27,8 @@ def layout_customers_by_email(
     email: str = PLACEHOLDER_EMAIL,
 ) -> DataFrame:
     """Store the customers arranged by email, and look up one address in that copy."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    _keep_arranged(warehouse, "customers", layouts.customers_by_email)
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.refresh(layouts.customers_by_email(warehouse["customers"]), "customers")
     return layouts.find_customers(warehouse, email)
 
 
@@ -42,8 +41,8 @@ def layout_products_by_category_brand(
     brand_id: int = 5,
 ) -> DataFrame:
     """Store the products arranged by category and brand; look up a category and a brand in it."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    _keep_arranged(warehouse, "products", layouts.products_by_category)
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.refresh(layouts.products_by_category(warehouse["products"]), "products")
     of_category = layouts.find_products(warehouse, category_id)
     of_brand = layouts.find_products(warehouse, category_id, brand_id)
     return of_category.select(F.lit("category").alias("lookup"), "*").union(
@@ -60,8 +59,8 @@ def layout_orders_by_date(
     end: date = defaults.PERIOD_END,
 ) -> DataFrame:
     """Store a narrow copy of the orders arranged by date, and scan one date range of it."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    _keep_arranged(warehouse, "sales_orders", layouts.orders_by_date)
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.refresh(layouts.orders_by_date(warehouse["sales_orders"]), "sales_orders")
     return layouts.find_dated(warehouse["orders_by_date"], start, end)
 
 
@@ -75,14 +74,7 @@ def layout_sales_by_order(
     to a table ends its bucketing until this job, which always rewrites, runs again. Returns the
     orders.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     orders, lines = warehouse["sales_orders"], warehouse["order_items"]
     warehouse.publish(layouts.sales_by_order(orders, lines, buckets))
     return warehouse["sales_orders"]
-
-
-def _keep_arranged(
-    warehouse: Warehouse, table: str, arrange: Callable[[DataFrame], Replace]
-) -> None:
-    step = f"arrange_{table}_{warehouse.fingerprint(table)}"
-    warehouse.apply(step, lambda: [arrange(warehouse[table])])

@@ -1,7 +1,7 @@
 """Logs: numbered records of new customers, new orders and price assignments.
 
 These jobs backfill a log from a whole input table. They append it in batches by time, a new batch
-beginning on each day of ``batch_starts``, and a stopped backfill resumes where it left off.
+beginning on each day of ``batch_starts``, and take only the rows that the log lacks.
 """
 
 from __future__ import annotations
@@ -25,10 +25,8 @@ def customer_welcome_log(
 ) -> DataFrame:
     """Log a welcome record for every customer. Appends to ``customer_log`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    rows = warehouse.inputs["customers"]
-    backfill.by_time(
-        warehouse, "welcome_customers", triggers.welcome_customers, rows, "created_at", batch_starts
-    )
+    rows = triggers.not_welcomed(warehouse, warehouse.inputs["customers"])
+    backfill.by_time(warehouse, triggers.welcome_customers, rows, "created_at", batch_starts)
     return warehouse["customer_log"]
 
 
@@ -41,10 +39,8 @@ def order_audit_log(
 ) -> DataFrame:
     """Log an audit record for every order. Appends to ``order_audit`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    rows = warehouse.inputs["sales_orders"]
-    backfill.by_time(
-        warehouse, "audit_orders", triggers.audit_orders, rows, "created_at", batch_starts
-    )
+    rows = triggers.not_audited(warehouse, warehouse.inputs["sales_orders"])
+    backfill.by_time(warehouse, triggers.audit_orders, rows, "created_at", batch_starts)
     return warehouse["order_audit"]
 
 
@@ -58,5 +54,5 @@ def price_change_history(
     """Log every assignment of a list price. Appends to ``price_history`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     rows = warehouse.inputs["product_updates"]
-    backfill.by_time(warehouse, "log_prices", triggers.log_prices, rows, "changed_at", batch_starts)
+    backfill.by_time(warehouse, triggers.log_prices, rows, "changed_at", batch_starts)
     return warehouse["price_history"]

@@ -3,54 +3,60 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import InvalidOrderBatch
 from tallyhouse.operators import inventory, placement
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Write, open_warehouse
 from tallyhouse.steps import procedures
+from tallyhouse.steps.intake import open_current
 
 log = logging.getLogger(__name__)
 
 
 def place_orders_lenient(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, check_keys: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    check_keys: bool = True,
+    audit: bool = False,
 ) -> DataFrame:
     """Place every valid order request, and report the others with the reason.
 
-    Writes ``sales_orders``, ``order_items``, ``stocks``, ``order_results`` and ``order_rejects``
-    in one step, and returns the outcome of each request.
+    Writes ``sales_orders``, ``order_items``, ``stocks``, ``order_results``, ``order_rejects`` and
+    with ``audit`` also ``order_audit`` in one step, and returns the outcome of each request.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     checked = procedures.check_orders(warehouse, warehouse["order_requests"], check_keys)
-    warehouse.apply("place_orders", partial(procedures.place_orders, warehouse, checked))
+    warehouse.publish(procedures.place_orders(warehouse, checked, audit))
     return warehouse["order_results"].drop("store_id")
 
 
 def place_orders_strict(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, resubmit: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    resubmit: bool = True,
+    audit: bool = False,
 ) -> DataFrame:
     """Place the order requests all or nothing: one bad request fails the batch.
 
     A failed batch changes no table. With ``resubmit``, its valid requests are then placed as a
-    batch of their own; without, ``InvalidOrderBatch`` is raised. Returns the resulting stocks with
-    the number of orders taken from each row.
+    batch of their own; without, ``InvalidOrderBatch`` is raised. With ``audit``, the new orders are
+    logged. Returns the resulting stocks with the number of orders taken from each row.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-
-    def change() -> list[Write]:
-        checked = pin(procedures.check_orders(warehouse, warehouse["order_requests"]))
-        try:
-            return procedures.place_all_or_nothing(warehouse, checked)
-        except InvalidOrderBatch as error:
-            if not resubmit:
-                raise
-            log.warning("%s Submitting the valid requests alone.", error)
-            return procedures.place_all_or_nothing(warehouse, placement.accepted(checked))
-
-    warehouse.apply("place_orders", change)
+    warehouse = open_current(spark, data_dir, out_dir)
+    checked = pin(procedures.check_orders(warehouse, warehouse["order_requests"]))
+    try:
+        writes = procedures.place_all_or_nothing(warehouse, checked, audit)
+    except InvalidOrderBatch as error:
+        if not resubmit:
+            raise
+        log.warning("%s Submitting the valid requests alone.", error)
+        writes = procedures.place_all_or_nothing(warehouse, placement.accepted(checked), audit)
+    warehouse.publish(writes)
     placed = placement.accepted(warehouse["order_results"])
     return inventory.with_request_counts(warehouse["stocks"], placed, "orders_placed")

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog, retirement
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Replace, Write, open_tables, open_warehouse
+from tallyhouse.sources.warehouse import Replace, open_tables
 from tallyhouse.steps import procedures
+from tallyhouse.steps.intake import open_current
 
 
 def discontinue_unreferenced(
@@ -20,9 +19,8 @@ def discontinue_unreferenced(
 
     Writes ``products`` and ``stocks`` in one step, and returns the answer to each request.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    requests = warehouse["discontinue_requests"]
-    warehouse.apply("retire_unsold", partial(procedures.retire_unsold, warehouse, requests))
+    warehouse = open_current(spark, data_dir, out_dir)
+    warehouse.publish(procedures.retire_unsold(warehouse))
     return warehouse["discontinue_results"]
 
 
@@ -34,18 +32,14 @@ def discontinue_with_replacement(
     Requests that conflict with each other or with the catalog are refused. Writes ``order_items``,
     ``products`` and ``stocks`` in one step, and returns the answer to each request.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-
-    def change() -> list[Write]:
-        decision = retirement.with_replacement(
-            warehouse["discontinue_requests"],
-            warehouse["products"],
-            warehouse["stocks"],
-            warehouse["order_items"],
-        )
-        return procedures.retire(warehouse, decision, "replacement_results")
-
-    warehouse.apply("retire_with_replacement", change)
+    warehouse = open_current(spark, data_dir, out_dir)
+    decision = retirement.with_replacement(
+        procedures.unanswered(warehouse, "replacement_results"),
+        warehouse["products"],
+        warehouse["stocks"],
+        warehouse["order_items"],
+    )
+    warehouse.publish(procedures.retire(warehouse, decision, "replacement_results"))
     return warehouse["replacement_results"]
 
 
@@ -57,14 +51,10 @@ def discontinue_in_sequence(
     Writes ``order_items``, ``products`` and ``stocks`` in one step, and returns the answer to each
     request with the number of lines that it found.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-
-    def change() -> list[Write]:
-        requests = warehouse["discontinue_requests"]
-        decision = retirement.in_sequence(requests, warehouse["order_items"])
-        return procedures.retire(warehouse, decision, "sequence_results")
-
-    warehouse.apply("retire_in_sequence", change)
+    warehouse = open_current(spark, data_dir, out_dir)
+    requests = procedures.unanswered(warehouse, "sequence_results")
+    decision = retirement.in_sequence(requests, warehouse["order_items"])
+    warehouse.publish(procedures.retire(warehouse, decision, "sequence_results"))
     return warehouse["sequence_results"]
 
 
@@ -74,22 +64,21 @@ def catalog_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes ``products``, ``stocks`` and ``categories`` in one step, and returns each category with
     its number of products before and after.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-
-    def change() -> list[Write]:
-        requests, products = warehouse["discontinue_requests"], warehouse["products"]
-        decision = retirement.unsold_only(requests, warehouse["order_items"])
-        staying = retirement.without(products, decision.retired)
-        counted = catalog.with_product_counts(warehouse["categories"], products, "products_before")
-        counted = catalog.with_product_counts(counted, staying, "products_after")
-        report = pin(counted.withColumn("deleted", F.col("products_after") == 0))
-        return [
+    warehouse = open_current(spark, data_dir, out_dir)
+    requests = procedures.unanswered(warehouse, "discontinue_results")
+    decision = retirement.unsold_only(requests, warehouse["order_items"])
+    products = warehouse["products"]
+    staying = retirement.without(products, decision.retired)
+    counted = catalog.with_product_counts(warehouse["categories"], products, "products_before")
+    counted = catalog.with_product_counts(counted, staying, "products_after")
+    report = pin(counted.withColumn("deleted", F.col("products_after") == 0))
+    warehouse.publish(
+        [
             *procedures.retire(warehouse, decision, "discontinue_results"),
             Replace("categories", report.where(~F.col("deleted"))),
             Replace("category_cleanup", report),
         ]
-
-    warehouse.apply("clean_catalog", change)
+    )
     return warehouse["category_cleanup"]
 
 

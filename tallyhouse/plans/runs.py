@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -9,21 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import NotAWarehouse
+from tallyhouse.functions import dates
 from tallyhouse.operators import catalog, customers, inventory, keys, quality, replenishment, staff
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.plans import defaults
 from tallyhouse.sources import layouts
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import (
-    Append,
-    Create,
-    Replace,
-    Warehouse,
-    Write,
-    open_tables,
-    open_warehouse,
-)
-from tallyhouse.steps import procedures, triggers
+from tallyhouse.sources.warehouse import Create, Replace, Warehouse, open_tables, open_warehouse
+from tallyhouse.steps import backfill, intake, live, procedures, triggers
 
 LOG_IDS = {"customer_log": "log_id", "order_audit": "audit_id", "price_history": "history_id"}
 
@@ -39,37 +33,35 @@ def report_script_run(
 ) -> DataFrame:
     """Publish the standard reports, topping up low stock between the stock check and the advice.
 
-    Each report is written under the name of its job. Returns every stock row with its rating
-    before the top-up and its advice after it.
+    Each report is written under the name of its job. The top-up appears together with the reports
+    that follow it, so a stopped run is simply started again. Returns every stock row with its
+    rating before the top-up and its advice after it.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    accounts, products = warehouse["customers"], warehouse["products"]
+    warehouse = intake.open_current(spark, data_dir, out_dir)
+    accounts, products, stocks = warehouse["customers"], warehouse["products"], warehouse["stocks"]
     orders, lines = warehouse["sales_orders"], warehouse["order_items"]
 
-    def opening_reports() -> list[Write]:
-        spends = customers.spend(orders, lines)
-        levels = inventory.levels(warehouse["stocks"], warehouse["order_requests"])
-        return [
+    spends = customers.spend(orders, lines)
+    warehouse.publish(
+        [
             Replace("customer_spend_status", customers.spend_status(accounts, spends)),
             Replace("products_above_price", catalog.count_above_price(products)),
             Replace("staff_year_sales", staff.year_sales(warehouse["staff"], orders, lines, year)),
-            Replace("stock_level_status", levels),
+            Replace("stock_level_status", inventory.levels(stocks, warehouse["order_requests"])),
         ]
-
-    def closing_reports() -> list[Write]:
-        spends = warehouse["customer_spend_status"].withColumnRenamed("total_spent", "spend")
-        return [
+    )
+    spends = warehouse["customer_spend_status"].withColumnRenamed("total_spent", "spend")
+    topped_up = inventory.top_up(stocks)
+    warehouse.publish(
+        [
+            Replace("stocks", topped_up, report="top_ups"),
             Replace("product_price_category", catalog.price_categories(products)),
             Replace("customer_order_count", customers.order_counts(accounts, orders)),
             Replace("staff_bonus_period", staff.period_bonuses(orders, lines, start, end)),
-            Replace("reorder_advice", inventory.reorder_advice(warehouse["stocks"], products)),
+            Replace("reorder_advice", inventory.reorder_advice(topped_up, products)),
             Replace("loyalty_tier_report", customers.tier_report(accounts, spends)),
         ]
-
-    top_up = partial(procedures.rewrite_stocks, warehouse, inventory.top_up, "top_ups")
-    warehouse.apply("opening_reports", opening_reports)
-    warehouse.apply("top_ups", top_up)
-    warehouse.apply("closing_reports", closing_reports)
+    )
     return (
         warehouse["stock_level_status"]
         .withColumnRenamed("quantity", "old_quantity")
@@ -79,57 +71,99 @@ def report_script_run(
 
 
 def procedure_batch_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, audit: bool = False
 ) -> DataFrame:
     """Run the nightly batch: restock, place orders, replenish, assign tiers, discontinue.
 
-    Each stage is published whole or not at all, and a stopped run resumes at the stage that it had
-    reached. Refused requests are in ``restock_rejects``, ``order_rejects`` and
-    ``discontinue_results``. Returns the final stocks.
+    Each stage is published whole or not at all. A stopped run resumes at the stage that it had
+    reached, and after a finished one the next call is a new run. Refused requests are in
+    ``restock_rejects``, ``order_rejects`` and ``discontinue_results``. With ``audit``, the new
+    orders are logged. Returns the final stocks.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
-    stages = {
-        "restock": lambda: procedures.restock(warehouse, warehouse["restock_requests"]),
-        "place_orders": lambda: procedures.place_orders(
-            warehouse, procedures.check_orders(warehouse, warehouse["order_requests"])
-        ),
-        "replenishment": lambda: procedures.rewrite_stocks(
-            warehouse, replenishment.by_product, report="replenishment"
-        ),
-        "assign_tiers": lambda: procedures.assign_tiers(warehouse),
-        "retire_unsold": lambda: procedures.retire_unsold(
-            warehouse, warehouse["discontinue_requests"]
+    warehouse = intake.open_current(spark, data_dir, out_dir)
+    stages = [
+        lambda: procedures.restock(warehouse, warehouse["restock_requests"]),
+        lambda: procedures.place_orders(
+            warehouse, procedures.check_orders(warehouse, warehouse["order_requests"]), audit
         ),
-    }
-    for name, change in stages.items():
-        warehouse.apply(name, change)
+        lambda: procedures.rewrite_stocks(warehouse, replenishment.by_product, "replenishment"),
+        lambda: procedures.assign_tiers(warehouse),
+        lambda: procedures.retire_unsold(warehouse),
+    ]
+    step = warehouse.step_id("nightly_batch")
+    done = warehouse.last_batch(step) + 1
+    for number, change in enumerate(stages[done % len(stages) :], start=done):
+        warehouse.apply(step, change, number)
     return warehouse["stocks"]
 
 
-def triggered_bulk_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+def live_warehouse_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_starts: Sequence[date] = defaults.WEEK_STARTS,
 ) -> DataFrame:
-    """Load customers, orders, lines and product updates, each together with what it triggers.
+    """Week after week, take in customers, products and price changes, then place and audit orders.
 
-    Inputs are checked against their schemas first, and a stopped load resumes without repeating a
-    row. Returns control totals of the seven tables, read back from the warehouse.
+    The inputs are worked off in runs, a new one beginning on each day of ``run_starts``, so every
+    order gets the price that was current in its run. Once those runs are done, each call is one
+    further run on whatever is new. Returns the outcome of every request so far.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    loaded = list(triggers.ON_INSERT)
+    warehouse.publish([Create("customers"), Create("products")])
+    between, taken = live.deliveries(warehouse.inputs, run_starts), 0
+    for number in backfill.runs_due(warehouse, live.RUNS, run_starts):
+        live.run(warehouse, number, between(taken + 1, number))
+        taken = number
+    return (
+        warehouse["request_runs"]
+        .join(warehouse["order_results"], "request_id")
+        .join(warehouse["order_audit"].select("order_id", "audit_id"), "order_id", "left")
+        .select("request_id", "run", "order_id", "audit_id", "unit_price", "message")
+    )
 
-    def create_tables() -> list[Write]:
-        warehouse.inputs.check(*loaded, "stocks", "product_updates")
-        return [Create(table) for table in [*loaded, *LOG_IDS]]
 
-    def load(table: str) -> list[Write]:
-        rows = warehouse.inputs[table]
-        return [Append(table, rows), *triggers.ON_INSERT[table](warehouse, rows)]
+def weekly_stock_close(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_starts: Sequence[date] = defaults.WEEK_STARTS,
+) -> DataFrame:
+    """Week after week, book deliveries and sales, top up what is low, and keep the balances.
+
+    A new run begins on each day of ``run_starts``. Once those runs are done, each call is one
+    further close, which books whatever is new. Writes ``stocks`` and ``stock_history`` together,
+    and returns the history.
+    """
+    warehouse = intake.open_current(spark, data_dir, out_dir)
+    for number in backfill.runs_due(warehouse, "stock_closes", run_starts):
+        has_arrived = dates.period_number("requested_at", run_starts) <= number
+        deliveries = warehouse["restock_requests"].where(has_arrived)
+        sales = warehouse["order_requests"].where(has_arrived)
+        close = partial(procedures.close_stock_books, warehouse, number, deliveries, sales)
+        warehouse.apply("stock_closes", close, number)
+    return warehouse["stock_history"]
 
-    warehouse.apply("create_tables", create_tables)
-    for table in loaded:
-        warehouse.apply(f"load_{table}", partial(load, table))
-    updates = warehouse["product_updates"]
-    warehouse.apply("load_product_updates", partial(triggers.log_prices, warehouse, updates))
+
+def triggered_bulk_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load customers, orders, lines and product updates, each together with what it triggers.
+
+    Inputs are checked against their schemas first. Only what the warehouse lacks is loaded, so a
+    stopped load resumes and a finished one takes what has been added since. Returns control totals
+    of the seven tables, read back from the warehouse.
+    """
+    warehouse = open_warehouse(spark, data_dir, out_dir)
+    loaded = ["customers", "sales_orders", "order_items"]
+    warehouse.inputs.check(*loaded, "stocks", "product_updates")
+    warehouse.publish([Create(table) for table in [*loaded, *LOG_IDS]])
+    warehouse.publish(intake.load_customers(warehouse, warehouse.inputs["customers"]))
+    warehouse.publish(intake.load_orders(warehouse, warehouse.inputs["sales_orders"]))
+    warehouse.publish(intake.load_lines(warehouse))
+    warehouse.publish(triggers.log_prices(warehouse, warehouse["product_updates"]))
     return keys.stack(*[_control_totals(warehouse, t) for t in [*loaded, "stocks", *LOG_IDS]])
 
 
@@ -141,7 +175,7 @@ def validated_sales_load(
     Replaces ``sales``, arranged by order date, and ``sales_quarantine`` in one step, on every run.
     Returns the rows of both.
     """
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = intake.open_current(spark, data_dir, out_dir)
     warehouse.inputs.check("order_items", "sales_orders", "products")
     checked = stage(
         quality.check_lines(

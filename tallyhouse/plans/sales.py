@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import baskets, estimates, sales
-from tallyhouse.operators.keys import only
 from tallyhouse.plans import defaults
 from tallyhouse.sources.warehouse import open_tables
 
@@ -39,8 +38,8 @@ def order_history_asc(
 ) -> DataFrame:
     """List the orders of one customer or of all with their totals, numbered from the oldest."""
     tables = open_tables(spark, data_dir)
-    orders = only(tables["sales_orders"], customer_id=customer_id)
-    return sales.order_history(orders, tables["order_items"], start, end)
+    orders, lines = sales.of_customer(tables["sales_orders"], tables["order_items"], customer_id)
+    return sales.order_history(orders, lines, start, end)
 
 
 def order_history_desc(
@@ -53,8 +52,16 @@ def order_history_desc(
 ) -> DataFrame:
     """List the orders of one customer or of all within a date range, numbered from the newest."""
     tables = open_tables(spark, data_dir)
-    orders = only(tables["sales_orders"], customer_id=customer_id)
-    return sales.order_history(orders, tables["order_items"], start, end, newest_first=True)
+    orders, lines = sales.of_customer(tables["sales_orders"], tables["order_items"], customer_id)
+    return sales.order_history(orders, lines, start, end, newest_first=True)
+
+
+def open_order_backlog(
+    spark: SparkSession, data_dir: str, *, today: date = defaults.NEXT_YEAR_START
+) -> DataFrame:
+    """Show each store's pending and processing orders by age, with the customers and value."""
+    tables = open_tables(spark, data_dir)
+    return sales.open_backlog(tables["sales_orders"], tables["order_items"], today)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,4 @@
 SELECT product_id, product_name, brand_id, category_id, list_price
 FROM products
-ORDER BY lower(product_name) NULLS FIRST, product_id
+WHERE contains(lower(product_name), 'tent') AND list_price BETWEEN 50 AND 800
+ORDER BY list_price DESC, product_id

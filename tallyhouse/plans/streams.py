@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import inventory, restocking
-from tallyhouse.sources.warehouse import open_warehouse
+from tallyhouse.steps.intake import open_current
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.sources import read_stream
 
@@ -21,7 +21,7 @@ def stream_customer_welcome_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Append a welcome record to ``customer_log`` for each customer as they arrive."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     inserts = read_stream(warehouse, "customers", batches)
     queries.welcome_customers(inserts, warehouse).awaitTermination()
     return warehouse["customer_log"]
@@ -31,7 +31,7 @@ def stream_order_audit_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Append a record to ``order_audit`` for each order as it arrives."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     inserts = read_stream(warehouse, "sales_orders", batches)
     queries.audit_orders(inserts, warehouse).awaitTermination()
     return warehouse["order_audit"]
@@ -41,7 +41,7 @@ def stream_price_change_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Append each price assignment to ``price_history`` once, however often it is delivered."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     updates = read_stream(warehouse, "product_updates", batches)
     queries.log_prices(updates, warehouse).awaitTermination()
     return warehouse["price_history"]
@@ -51,7 +51,7 @@ def stream_reduce_stock_on_sale(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Take order lines from ``stocks`` as they arrive."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     lines = read_stream(warehouse, "order_items", batches)
     queries.reduce_stock(lines, warehouse).awaitTermination()
     return warehouse.stored("stocks")
@@ -61,18 +61,31 @@ def stream_restock_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Merge deliveries into ``stocks`` as they arrive, and count those applied to each row."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     requests = read_stream(warehouse, "restock_requests", batches)
     queries.restock(requests, warehouse).awaitTermination()
     applied = restocking.accepted(warehouse["restock_log"])
     return inventory.with_request_counts(warehouse.stored("stocks"), applied, "requests_applied")
 
 
+def stream_restock_existing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
+) -> DataFrame:
+    """Add deliveries to existing rows of ``stocks`` as they arrive, and answer each request.
+
+    The answers are those of the requests' serial order: a late one corrects those after it.
+    """
+    warehouse = open_current(spark, data_dir, out_dir)
+    requests = read_stream(warehouse, "restock_requests", batches)
+    queries.restock_existing(requests, warehouse).awaitTermination()
+    return warehouse["restock_results"]
+
+
 def stream_place_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Place and audit each order request once as it arrives, and return every outcome."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     requests = read_stream(warehouse, "order_requests", batches)
     queries.place_orders(requests, warehouse).awaitTermination()
     return warehouse["order_results"].drop("store_id")
@@ -82,7 +95,7 @@ def stream_hourly_order_demand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each store's requests, units and list value per hour in ``hourly_demand``."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     requests = read_stream(warehouse, "order_requests", batches)
     queries.track_demand(requests, warehouse).awaitTermination()
     return warehouse["hourly_demand"]
@@ -92,7 +105,7 @@ def stream_apply_product_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep names and prices in ``products`` current from updates that arrive out of order."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     updates = read_stream(warehouse, "product_updates", batches)
     queries.update_products(updates, warehouse).awaitTermination()
     return warehouse["products"]
@@ -102,7 +115,7 @@ def stream_loyalty_tiers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Rebuild every account's spend and tier in ``customers`` from order lines as they arrive."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     lines = read_stream(warehouse, "order_items", batches)
     queries.track_loyalty(lines, warehouse).awaitTermination()
     return warehouse["customers"].select("customer_id", "total_spent", "loyalty_tier")
@@ -112,7 +125,7 @@ def stream_staff_bonus(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep quarterly sales and bonuses in ``staff_bonuses`` from streams of headers and lines."""
-    warehouse = open_warehouse(spark, data_dir, out_dir)
+    warehouse = open_current(spark, data_dir, out_dir)
     orders = read_stream(warehouse, "sales_orders", batches)
     lines = read_stream(warehouse, "order_items", batches)
     queries.track_bonuses(orders, lines, warehouse).awaitTermination()

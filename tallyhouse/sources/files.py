@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from uuid import uuid4
 
@@ -27,6 +27,12 @@ def digest(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:12]
 
 
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
+    """A number that changes when a file in or under ``paths`` is added, removed or rewritten."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file or a folder."""
     system, location = _locate(spark, path)
@@ -52,5 +58,11 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(f".{uuid4().hex}.draft")
     with closing(system.create(draft, False)) as stream:
         stream.write(text.encode())
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft.toString(), path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name; raise if that is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(path)

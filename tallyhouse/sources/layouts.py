@@ -1,6 +1,6 @@
 """Copies of tables arranged so that a frequent lookup reads little.
 
-Each layout puts its leading column into folder names, so that a lookup lists only the folders it
+Each layout puts its leading column into folder names, so that a lookup reads only the folders it
 needs, and sorts the rows within them, so that Parquet's statistics skip most of the rest. The
 table's key ends every sort order: a value that holds much of the table is then spread over many
 tasks and files.

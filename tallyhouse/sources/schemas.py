@@ -151,6 +151,60 @@ STORED = {
     "order_rejects": T.StructType([*INPUTS["order_requests"], T.StructField("message", TEXT)]),
     "restock_log": INPUTS["restock_requests"],
     "restock_rejects": T.StructType([*INPUTS["restock_requests"], T.StructField("reason", TEXT)]),
+    "restock_results": _table(
+        "request_id",
+        request_id=ID,
+        store_id=ID,
+        product_id=ID,
+        old_qty=COUNT,
+        new_qty=COUNT,
+        status=TEXT,
+    ),
+    "discontinue_results": _table(
+        "request_id", request_id=ID, product_id=ID, line_count=COUNT, message=TEXT
+    ),
+    "replacement_results": _table(
+        "request_id",
+        request_id=ID,
+        product_id=ID,
+        replacement_id=ID,
+        lines_moved=COUNT,
+        stock_rows_deleted=COUNT,
+        message=TEXT,
+    ),
+    "sequence_results": _table(
+        "request_id",
+        request_id=ID,
+        product_id=ID,
+        replacement_id=ID,
+        line_count=COUNT,
+        message=TEXT,
+    ),
+    "retired_products": _table("product_id", product_id=ID),
+    "product_versions": _table(
+        "product_id",
+        product_id=ID,
+        new_name=_table(changed_at=TIME, update_id=ID, value=TEXT),
+        new_price=_table(changed_at=TIME, update_id=ID, value=PRICE),
+    ),
+    "request_runs": _table("request_id", request_id=ID, run=INT),
+    "booked_sales": _table("request_id", request_id=ID),
+    "stock_history": _table(
+        "run",
+        run=INT,
+        store_id=ID,
+        product_id=ID,
+        opening=COUNT,
+        delivered=COUNT,
+        sold=COUNT,
+        topped_up=COUNT,
+        closing=COUNT,
+    ),
+    # Order lines have no id, so it is their files that are remembered.
+    "files_loaded": _table("file", file=TEXT),
+    "files_sold": _table("file", file=TEXT),
+    "summarised_orders": _table("order_id", order_id=ID, order_total=TOTAL, priced_lines=COUNT),
+    "tracked_customers": _table("customer_id", customer_id=ID),
     "yearly_summary": _table(
         "customer_id",
         customer_id=ID,
@@ -173,7 +227,7 @@ STORED = {
         "staff_id", "quarter_start", staff_id=ID, quarter_start=DATE, total_sales=TOTAL, bonus=BONUS
     ),
     "order_sellers": _table("order_id", order_id=ID, staff_id=ID, order_date=DATE),
-    "waiting_amounts": _table("order_id", order_id=ID, amount=TOTAL),
+    "early_amounts": _table("order_id", order_id=ID, amount=TOTAL),
 }
 
 

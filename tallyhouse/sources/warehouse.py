@@ -1,9 +1,9 @@
 """An output folder in which several Parquet tables change together or not at all.
 
 A step writes its rows to new folders and then publishes one small manifest, which lists the
-folders of every table and the steps done so far. Readers only follow manifests. A step that fails
-is therefore never seen, a step that finished is never repeated, and nothing is overwritten or
-deleted. There is one writer at a time.
+folders of every table and how far each stream or run has come. Readers only follow manifests. A
+step that fails is therefore never seen, and nothing is overwritten or deleted. There is one writer
+at a time.
 """
 
 from __future__ import annotations
@@ -81,8 +81,7 @@ class Warehouse:
     """The tables in ``root``, laid over the input tables in ``data_dir``.
 
     ``warehouse["stocks"]`` is the table as last published, or the input table if no step has
-    changed it. Steps are remembered per input folder: a rerun on the same inputs resumes, while
-    the next day's folder is applied on top.
+    changed it.
 
     ``data_dir`` defaults to the one last used. If it is itself a warehouse, this one starts from
     its tables, without copying them. Streams that share one ``Warehouse`` object take turns, and
@@ -131,34 +130,39 @@ class Warehouse:
         return rows.agg(F.max(column)).first()[0] or 0
 
     def step_id(self, step: str) -> str:
-        """The name under which ``step`` is remembered for the present input folder."""
+        """A name for ``step`` under which it starts afresh with every input folder."""
         return f"{step}-{files.digest([self.inputs.folder])}"
 
     def last_batch(self, step: str) -> int:
         """The last batch that ``step`` has published, or -1 if none."""
-        return self._state.steps.get(self.step_id(step), -1)
+        return self._state.steps.get(step, -1)
 
-    def fingerprint(self, table: str) -> str:
-        """A short text that changes whenever the files of ``table`` do."""
-        return files.digest(self[table].inputFiles())
+    def publish(self, writes: Sequence[Write]) -> None:
+        """Publish ``writes`` together, whatever was done before."""
+        with self._turn:
+            self._publish(writes, self._state.steps)
 
     def apply(self, step: str, change: Callable[[], Sequence[Write]], batch: int = 0) -> bool:
-        """Publish the writes that ``change`` returns, unless ``step`` is already done.
+        """Publish the writes that ``change`` returns, unless ``step`` has got to ``batch`` already.
 
-        A step that recurs numbers its batches upwards. Returns whether anything was published.
+        This is for streams and runs, which number their batches upwards and resume by these
+        numbers. Returns whether anything was published.
         """
         with self._turn:
             if self.last_batch(step) >= batch:
                 log.info("Skipping %s, batch %d: already published", step, batch)
                 return False
-            self._publish(change(), {**self._state.steps, self.step_id(step): batch})
+            self._publish(change(), {**self._state.steps, step: batch})
         log.info("Published %s, batch %d, in %s", step, batch, self.root)
         return True
 
-    def publish(self, writes: Sequence[Write]) -> None:
-        """Publish ``writes`` together, whatever was done before. For changes that may repeat."""
+    def refresh(self, copy: Replace, table: str) -> None:
+        """Publish a ``copy`` of ``table``, unless it was last made from the very same files."""
+        listing, step = self._listing(table), f"source_of_{copy.table}"
+        source = files.fingerprint(self.spark, [*listing.folders, *listing.upserts])
         with self._turn:
-            self._publish(writes, self._state.steps)
+            if self._state.steps.get(step) != source:
+                self._publish([copy], {**self._state.steps, step: source})
 
     def _listing(self, table: str) -> Listing:
         if table in self:

@@ -1,7 +1,7 @@
 """Units of change: functions that read a warehouse and return the writes to publish together.
 
-Batch jobs and streams share these, so both always follow the same rules. Pass one to
-``Warehouse.apply`` to carry it out exactly once.
+Batch jobs and streams share these, so both always follow the same rules. A step that takes a feed
+records the ids that it has handled together with their effect, and skips them when they come again.
 """
 
 from collections.abc import Callable, Sequence

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,6 @@ from tallyhouse.steps import BatchStep
 
 def by_time(
     warehouse: Warehouse,
-    name: str,
     step: BatchStep,
     rows: DataFrame,
     column: str,
@@ -24,13 +23,19 @@ def by_time(
 ) -> None:
     """Apply ``step`` to ``rows`` in batches, a new one beginning on each of the given days.
 
-    The rows carry their ``batch`` number, from 1. Progress is recorded as the day reached, so a
-    stopped backfill takes each row once even if it is resumed with other batch starts.
+    The rows carry their ``batch`` number, from 1. Pass only those that the warehouse has not taken
+    yet: a stopped backfill then resumes, and a finished one takes what has been added since.
     """
-    for number, end in enumerate([*sorted(batch_starts), None], start=1):
+    for number, (start, end) in enumerate(pairwise([None, *sorted(batch_starts), None]), start=1):
         batch = rows.withColumn("batch", F.lit(number))
-        if (reached := warehouse.last_batch(name)) > 0:
-            batch = batch.where(F.col(column) >= midnight(date.fromordinal(reached)))
+        if start is not None:
+            batch = batch.where(F.col(column) >= midnight(start))
         if end is not None:
             batch = batch.where(F.col(column) < midnight(end))
-        warehouse.apply(name, partial(step, warehouse, batch), (end or date.max).toordinal())
+        warehouse.publish(step(warehouse, batch))
+
+
+def runs_due(warehouse: Warehouse, name: str, run_starts: Sequence[date]) -> range:
+    """The numbers, from 1, of the planned runs that are not done, or else of one further run."""
+    first = max(warehouse.last_batch(name), 0) + 1
+    return range(first, max(first, len(run_starts) + 1) + 1)

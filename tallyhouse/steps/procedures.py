@@ -6,14 +6,26 @@ from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
-
-from tallyhouse.operators import catalog, customers, feeds, logs, placement, restocking, retirement
+from pyspark.sql import functions as F
+
+from tallyhouse.operators import (
+    catalog,
+    customers,
+    feeds,
+    fulfilment,
+    logs,
+    placement,
+    restocking,
+    retirement,
+)
 from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.sources import schemas
 from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
 from tallyhouse.steps import triggers
 
+PRODUCT = ["product_id"]
+
 
 def restock(warehouse: Warehouse, requests: DataFrame, report: str | None = None) -> list[Write]:
     """Merge deliveries into ``stocks``, inserting missing rows.
@@ -24,9 +36,7 @@ def restock(warehouse: Warehouse, requests: DataFrame, report: str | None = None
     """
     fresh, stocks = _fresh_deliveries(warehouse, requests), warehouse["stocks"]
     if report is None:
-        delivered_to = restocking.accepted(fresh).select(STOCK_KEY).distinct()
-        touched = stocks.join(delivered_to, STOCK_KEY, "left_semi")
-        merged = Upsert("stocks", restocking.upsert(touched, fresh), STOCK_KEY)
+        merged = Upsert("stocks", restocking.upsert(_delivered_to(stocks, fresh), fresh), STOCK_KEY)
     else:
         merged = Replace("stocks", restocking.upsert(stocks, fresh), report)
     return [
@@ -39,16 +49,35 @@ def restock(warehouse: Warehouse, requests: DataFrame, report: str | None = None
 def restock_existing(warehouse: Warehouse, requests: DataFrame) -> list[Write]:
     """Add deliveries to existing rows of ``stocks``; ``restock_results`` has the answers.
 
-    Requests are recorded in ``restock_log``, and those found there are skipped.
+    Requests are recorded in ``restock_log``, and those found there are skipped. A late request
+    corrects the answers to those that it precedes.
     """
-    fresh, stocks = _fresh_deliveries(warehouse, requests), warehouse["stocks"]
+    fresh = _fresh_deliveries(warehouse, requests)
+    touched = _delivered_to(warehouse["stocks"], fresh)
+    results = restocking.revised_results(touched, warehouse["restock_results"], fresh)
     return [
-        Replace("stocks", restocking.add_to_existing(stocks, fresh)),
-        Replace("restock_results", restocking.existing_results(stocks, fresh)),
+        Upsert("stocks", restocking.add_to_existing(touched, fresh), STOCK_KEY),
+        Upsert("restock_results", results, ["request_id"]),
         Append("restock_log", fresh),
     ]
 
 
+def close_stock_books(
+    warehouse: Warehouse, run: int, restock_requests: DataFrame, order_requests: DataFrame
+) -> list[Write]:
+    """Book the requests that ``stocks`` do not hold yet, top up, and extend ``stock_history``."""
+    deliveries = _fresh_deliveries(warehouse, restock_requests)
+    unbooked = feeds.unseen(order_requests, warehouse["booked_sales"], "request_id")
+    sales = pin(placement.accepted(check_orders(warehouse, unbooked)))
+    books = pin(fulfilment.close_books(warehouse["stocks"], deliveries, sales))
+    return [
+        Replace("stocks", books.withColumnRenamed("closing", "quantity")),
+        Append("stock_history", books.withColumn("run", F.lit(run))),
+        Append("restock_log", deliveries),
+        Append("booked_sales", sales),
+    ]
+
+
 def rewrite_stocks(
     warehouse: Warehouse, operator: Callable[[DataFrame], DataFrame], report: str
 ) -> list[Write]:
@@ -58,7 +87,7 @@ def rewrite_stocks(
 
 def check_orders(warehouse: Warehouse, requests: DataFrame, check_keys: bool = True) -> DataFrame:
     """Validate the requests that ``order_results`` does not hold yet, each once."""
-    fresh = feeds.unseen(feeds.once(requests), warehouse["order_results"], "request_id")
+    fresh = feeds.once(feeds.unseen(requests, warehouse["order_results"], "request_id"))
     return placement.check(fresh, warehouse["customers"], warehouse["products"], check_keys)
 
 
@@ -66,24 +95,28 @@ def place_orders(warehouse: Warehouse, checked: DataFrame, audit: bool = False)
     """Add an order and its line for each valid request of :func:`check_orders`, and lower stock.
 
     Every outcome is recorded in ``order_results``, and failures also in ``order_rejects``. With
-    ``audit``, the new orders are logged in ``order_audit``.
+    ``audit``, the new orders are logged in ``order_audit``. A sale that a close of the books has
+    already taken from stock is not taken again.
     """
     numbered = placement.number(checked, warehouse.last_id("sales_orders", "order_id"))
     orders = placement.new_orders(numbered)
+    unbooked = feeds.unseen(placement.accepted(numbered), warehouse["booked_sales"], "request_id")
     return [
         Append("sales_orders", orders),
         Append("order_items", placement.new_lines(numbered)),
         Append("order_results", numbered),
         Append("order_rejects", placement.rejected(numbered)),
-        *triggers.reduce_stock(warehouse, placement.accepted(numbered)),
+        *triggers.reduce_stock(warehouse, unbooked),
         *(triggers.audit_orders(warehouse, orders) if audit else []),
     ]
 
 
-def place_all_or_nothing(warehouse: Warehouse, checked: DataFrame) -> list[Write]:
+def place_all_or_nothing(
+    warehouse: Warehouse, checked: DataFrame, audit: bool = False
+) -> list[Write]:
     """Like :func:`place_orders`, but a single failed request raises ``InvalidOrderBatch``."""
     placement.require_all_valid(checked)
-    return place_orders(warehouse, checked)
+    return place_orders(warehouse, checked, audit)
 
 
 def assign_tiers(warehouse: Warehouse) -> list[Write]:
@@ -93,14 +126,26 @@ def assign_tiers(warehouse: Warehouse) -> list[Write]:
 
 def update_products(warehouse: Warehouse, updates: DataFrame) -> list[Write]:
     """Merge a change feed into ``products``, and log the prices of the products that exist."""
-    products = warehouse["products"]
-    applied = logs.price_assignments(updates).join(products, "product_id", "left_semi")
+    applied = logs.price_assignments(updates).join(warehouse["products"], "product_id", "left_semi")
     return [
-        Replace("products", catalog.updated_products(products, catalog.latest_values(updates))),
+        *merge_latest_values(warehouse, catalog.latest_values(updates)),
         *triggers.log_price_assignments(warehouse, applied),
     ]
 
 
+def merge_latest_values(warehouse: Warehouse, latest: DataFrame) -> list[Write]:
+    """Give ``products`` those of the ``latest`` values that are newer than what they have.
+
+    ``product_versions`` remembers when each column was assigned, so an old update never wins by
+    being delivered late or again.
+    """
+    products = warehouse["products"]
+    listed = latest.join(products, "product_id", "left_semi")
+    newer = pin(catalog.newer_values(listed, warehouse["product_versions"]))
+    updated = catalog.updated_products(products, newer)
+    return [Upsert("products", updated, PRODUCT), _versions(newer)]
+
+
 def edit_products(
     warehouse: Warehouse,
     chosen: DataFrame,
@@ -111,14 +156,26 @@ def edit_products(
     """Assign columns of the ``chosen`` rows of ``products``, logging any assignment of a price."""
     edited = schemas.conform(chosen.withColumns(dict(assignments)), schemas.STORED["products"])
     updates = catalog.as_updates(chosen, edited, list(assignments), now, user)
-    return [Upsert("products", edited, ["product_id"]), *triggers.log_prices(warehouse, updates)]
+    newer = catalog.newer_values(catalog.latest_values(updates), warehouse["product_versions"])
+    logged = triggers.log_prices(warehouse, updates)
+    return [Upsert("products", edited, PRODUCT), _versions(newer), *logged]
+
+
+def unanswered(warehouse: Warehouse, report: str) -> DataFrame:
+    """The requests to retire a product that ``report`` holds no answer to."""
+    return feeds.unseen(warehouse["discontinue_requests"], warehouse[report], "request_id")
 
 
 def retire(warehouse: Warehouse, decision: retirement.Retirement, report: str) -> list[Write]:
-    """Carry out a decision to retire products, and publish its answers as ``report``."""
+    """Carry out a decision to retire products, and append its answers to ``report``.
+
+    The products are listed in ``retired_products``, so that no later delivery brings them back.
+    """
+    products = warehouse["products"]
     writes = [
-        Replace(report, decision.results),
-        Replace("products", retirement.without(warehouse["products"], decision.retired)),
+        Append(report, decision.results),
+        Append("retired_products", products.join(decision.retired, PRODUCT, "left_semi")),
+        Replace("products", retirement.without(products, decision.retired)),
         Replace("stocks", retirement.without(warehouse["stocks"], decision.retired)),
     ]
     if decision.moves is not None:
@@ -127,8 +184,9 @@ def retire(warehouse: Warehouse, decision: retirement.Retirement, report: str) -
     return writes
 
 
-def retire_unsold(warehouse: Warehouse, requests: DataFrame) -> list[Write]:
+def retire_unsold(warehouse: Warehouse) -> list[Write]:
     """Retire the requested products that never sold; ``discontinue_results`` has the answers."""
+    requests = unanswered(warehouse, "discontinue_results")
     decision = retirement.unsold_only(requests, warehouse["order_items"])
     return retire(warehouse, decision, "discontinue_results")
 
@@ -140,4 +198,13 @@ def delete_categories(warehouse: Warehouse, targets: DataFrame) -> list[Write]:
 
 
 def _fresh_deliveries(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
-    return pin(feeds.unseen(feeds.once(requests), warehouse["restock_log"], "request_id"))
+    return pin(feeds.once(feeds.unseen(requests, warehouse["restock_log"], "request_id")))
+
+
+def _delivered_to(stocks: DataFrame, deliveries: DataFrame) -> DataFrame:
+    named = restocking.accepted(deliveries).select(STOCK_KEY).distinct()
+    return stocks.join(named, STOCK_KEY, "left_semi")
+
+
+def _versions(newer: DataFrame) -> Upsert:
+    return Upsert("product_versions", newer.select("product_id", "version.*"), PRODUCT)

@@ -3,28 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.operators import customers, demand, feeds, keys, staff
+from tallyhouse.operators import customers, demand, feeds, staff
 from tallyhouse.sources.scratch import pin
-from tallyhouse.sources.warehouse import Append, Replace, Upsert, Warehouse, Write
+from tallyhouse.sources.warehouse import Append, Upsert, Warehouse, Write
 
 
-def merge_yearly_summary(warehouse: Warehouse, totalled: DataFrame) -> list[Write]:
-    """Add new orders, with their totals and ``batch``, to their years in ``yearly_summary``."""
-    merged = customers.merge_yearly_sums(warehouse["yearly_summary"], totalled)
-    return [Upsert("yearly_summary", merged, customers.YEAR_KEY)]
+def merge_yearly_summary(warehouse: Warehouse, changed: DataFrame) -> list[Write]:
+    """Add new or grown orders to their years in ``yearly_summary``, and note what was merged."""
+    merged = customers.merge_yearly_sums(warehouse["yearly_summary"], changed)
+    return [
+        Upsert("yearly_summary", merged, customers.YEAR_KEY),
+        Upsert("summarised_orders", changed, ["order_id"]),
+    ]
+
+
+def start_tracking_spend(warehouse: Warehouse) -> list[Write]:
+    """Set to 0.00 the spend of all who are not in ``tracked_customers``, and add them to it."""
+    untracked = feeds.unseen(warehouse["customers"], warehouse["tracked_customers"], "customer_id")
+    if untracked.isEmpty():
+        return []
+    cleared = customers.assign_tiers(untracked.withColumn("total_spent", F.lit(0)))
+    return [Upsert("customers", cleared, ["customer_id"]), Append("tracked_customers", untracked)]
 
 
 def add_customer_spend(warehouse: Warehouse, lines: DataFrame) -> list[Write]:
     """Add new lines to the spend stored in ``customers``, and let the tiers follow."""
-    orders = feeds.from_lowest_id(warehouse["sales_orders"], lines, "order_id")
+    orders = feeds.around(warehouse["sales_orders"], lines, "order_id")
     raised = customers.add_spend(warehouse["customers"], customers.spend(orders, lines))
     return [Upsert("customers", raised, ["customer_id"])]
 
 
 def add_hourly_demand(warehouse: Warehouse, requests: DataFrame) -> list[Write]:
     """Add the requests that are not yet in ``counted_requests`` to ``hourly_demand``."""
-    fresh = pin(feeds.unseen(feeds.once(requests), warehouse["counted_requests"], "request_id"))
+    fresh = pin(feeds.once(feeds.unseen(requests, warehouse["counted_requests"], "request_id")))
     figures = demand.hourly(fresh, warehouse["products"])
     return [
         Upsert("hourly_demand", demand.merge(warehouse["hourly_demand"], figures), demand.HOUR_KEY),
@@ -32,16 +45,13 @@ def add_hourly_demand(warehouse: Warehouse, requests: DataFrame) -> list[Write]:
     ]
 
 
-def credit_staff(warehouse: Warehouse, orders: DataFrame, lines: DataFrame) -> list[Write]:
+def credit_staff(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
     """Add new headers and new lines, which need not belong together, to ``staff_bonuses``."""
     credited = staff.credit_sales(
-        warehouse["staff_bonuses"],
-        warehouse["waiting_amounts"],
-        keys.stack(warehouse["order_sellers"], orders),
-        lines,
+        warehouse["staff_bonuses"], warehouse["order_sellers"], warehouse["early_amounts"], batch
     )
     return [
         Upsert("staff_bonuses", credited.bonuses, staff.QUARTER_KEY),
-        Replace("waiting_amounts", credited.waiting),
-        Append("order_sellers", orders),
+        Append("order_sellers", credited.sellers),
+        Append("early_amounts", credited.early),
     ]

@@ -24,6 +24,16 @@ def audit_orders(warehouse: Warehouse, inserted: DataFrame) -> list[Write]:
     return [Append("order_audit", logs.audit_records(inserted, last_id))]
 
 
+def not_welcomed(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """The delivered customers that ``customer_log`` has no record of."""
+    return feeds.unseen(delivered, warehouse["customer_log"], "customer_id")
+
+
+def not_audited(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
+    """The delivered orders that ``order_audit`` has no record of."""
+    return feeds.unseen(delivered, warehouse["order_audit"], "order_id")
+
+
 def log_prices(warehouse: Warehouse, updates: DataFrame) -> list[Write]:
     """Append a record to ``price_history`` for each update that assigns a list price."""
     return log_price_assignments(warehouse, logs.price_assignments(updates))
@@ -40,10 +50,3 @@ def reduce_stock(warehouse: Warehouse, inserted: DataFrame) -> list[Write]:
     """Take new order lines from ``stocks``."""
     lowered = inventory.reduce_by_sales(warehouse["stocks"], inserted, touched_only=True)
     return [Upsert("stocks", lowered, inventory.STOCK_KEY)]
-
-
-ON_INSERT = {
-    "customers": welcome_customers,
-    "sales_orders": audit_orders,
-    "order_items": reduce_stock,
-}

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators import catalog, customers, keys
-from tallyhouse.sources.warehouse import Replace, Upsert, Warehouse, Write
+from tallyhouse.operators import catalog, keys
+from tallyhouse.sources.warehouse import Warehouse, Write
 from tallyhouse.steps import procedures, summaries, triggers
 from tallyhouse.streaming import sinks
 
@@ -20,16 +20,23 @@ def welcome_customers(
     inserts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep appending to ``customer_log`` as customers arrive."""
+
+    def step(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+        return triggers.welcome_customers(warehouse, triggers.not_welcomed(warehouse, batch))
+
     needed = inserts.select("customer_id", "created_at")
-    return sinks.start(needed, warehouse, "stream_welcome", triggers.welcome_customers, every)
+    return sinks.start(needed, warehouse, "stream_welcome", step, every)
 
 
 def audit_orders(
     inserts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep appending to ``order_audit`` as orders arrive."""
-    needed = inserts.drop("order_status")
-    return sinks.start(needed, warehouse, "stream_audit", triggers.audit_orders, every)
+
+    def step(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
+        return triggers.audit_orders(warehouse, triggers.not_audited(warehouse, batch))
+
+    return sinks.start(inserts.drop("order_status"), warehouse, "stream_audit", step, every)
 
 
 def log_prices(
@@ -53,6 +60,13 @@ def restock(requests: DataFrame, warehouse: Warehouse, every: str | None = None)
     return sinks.start(requests, warehouse, "stream_restock", procedures.restock, every)
 
 
+def restock_existing(
+    requests: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep adding deliveries to existing rows of ``stocks``, and ``restock_results`` correct."""
+    return sinks.start(requests, warehouse, "stream_existing", procedures.restock_existing, every)
+
+
 def place_orders(
     requests: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -77,28 +91,23 @@ def update_products(
 ) -> StreamingQuery:
     """Keep the names and prices in ``products`` current.
 
-    Spark's state holds one row per product with its latest assignments, which is what stops a late
-    update from replacing a newer value.
+    Spark's state holds one row per product with its latest assignments in this stream, and the
+    warehouse knows of those that came by other ways. So a late update replaces no newer value.
     """
-
-    def step(warehouse: Warehouse, latest: DataFrame) -> list[Write]:
-        changed = catalog.updated_products(warehouse["products"], latest, touched_only=True)
-        return [Upsert("products", changed, ["product_id"])]
-
-    latest = catalog.latest_values(updates)
+    latest, step = catalog.latest_values(updates), procedures.merge_latest_values
     return sinks.start(latest, warehouse, "stream_catalog", step, every, stateful=True)
 
 
 def track_loyalty(
     lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the spend and tier in ``customers`` current. Everyone starts at 0.00."""
-
-    def reset() -> list[Write]:
-        cleared = warehouse["customers"].withColumn("total_spent", F.lit(0))
-        return [Replace("customers", customers.assign_tiers(cleared))]
+    """Keep the spend and tier in ``customers`` current.
 
-    warehouse.apply("reset_spend", reset)
+    An account starts at 0.00 when such a query first finds it in the warehouse, and keeps its
+    spend from then on, whichever folder the lines come from.
+    """
+    if resets := summaries.start_tracking_spend(warehouse):
+        warehouse.publish(resets)
     needed = lines.select("order_id", "quantity", "unit_price")
     return sinks.start(needed, warehouse, "stream_loyalty", summaries.add_customer_spend, every)
 
@@ -107,13 +116,8 @@ def track_bonuses(
     orders: DataFrame, lines: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``staff_bonuses`` current while headers and lines arrive apart, in any order."""
-
-    def step(warehouse: Warehouse, batch: DataFrame) -> list[Write]:
-        is_header = F.col("is_header")
-        return summaries.credit_staff(warehouse, batch.where(is_header), batch.where(~is_header))
-
     both = keys.stack(
         orders.select("order_id", "staff_id", "order_date", F.lit(True).alias("is_header")),
         lines.select("order_id", "quantity", "unit_price", F.lit(False).alias("is_header")),
     )
-    return sinks.start(both, warehouse, "stream_bonuses", step, every)
+    return sinks.start(both, warehouse, "stream_bonuses", summaries.credit_staff, every)

@@ -24,15 +24,16 @@ def start(
     With ``every``, such as ``"1 minute"``, the query keeps running. Otherwise it stops when it has
     taken all that is available. A ``stateful`` stream passes on the rows that each batch updated.
     """
-    checkpoint = f"{warehouse.root}/_streams/{warehouse.step_id(name)}"
+    step_id = warehouse.step_id(name)
+    checkpoint = f"{warehouse.root}/_streams/{step_id}"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id < warehouse.last_batch(name):
+        if batch_id < warehouse.last_batch(step_id):
             raise LostCheckpoint(f"{name} is behind its tables; restore {checkpoint}.")
         # Spark saves a batch's state only when the batch is read in full, so a stateful one must
         # be read even if its step turns out to be published already.
         rows = pin(batch) if stateful else batch
-        warehouse.apply(name, lambda: step(warehouse, rows), batch_id)
+        warehouse.apply(step_id, lambda: step(warehouse, rows), batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (

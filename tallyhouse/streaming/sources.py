@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.errors import InvalidOption
 from tallyhouse.sources import files, schemas
-from tallyhouse.sources.warehouse import Replace, Warehouse, Write
+from tallyhouse.sources.warehouse import Warehouse
 
 
 def read_stream(warehouse: Warehouse, table: str, batches: int | None = None) -> DataFrame:
     """Stream an input table with its declared schema.
 
     A table that is a folder is followed in place, so files added later are picked up. Spark cannot
-    stream a lone file, which is therefore split, once, into a folder of the warehouse.
+    stream a lone file, which is therefore split into a folder of the warehouse, and again
+    whenever it has been rewritten.
 
     A micro-batch takes all new files, unless it is sized so that the present ones need ``batches``.
     """
@@ -33,13 +35,12 @@ def read_stream(warehouse: Warehouse, table: str, batches: int | None = None) ->
 
 
 def _split(warehouse: Warehouse, table: str, batches: int) -> str:
-    pieces = warehouse.step_id(f"{table}_pieces")
-
-    def change() -> list[Write]:
-        rows = warehouse.inputs[table]
+    """Split the present version of a lone file; return a pattern for the pieces of all versions."""
+    spark, root = warehouse.spark, f"{warehouse.root}/{warehouse.step_id(f'{table}_pieces')}"
+    folder = f"{root}/version{files.fingerprint(spark, [warehouse.inputs.path(table)])}"
+    if not files.exists(spark, folder):
+        rows, draft = warehouse.inputs[table], f"{root}/draft-{uuid4().hex}"
         files_per_batch = max(1, rows.rdd.getNumPartitions() // batches)
-        spread = rows.repartition(batches * files_per_batch, "_metadata.row_index")
-        return [Replace(pieces, spread)]
-
-    warehouse.apply(f"split_{table}", change)
-    return warehouse.folders(pieces)[0]
+        rows.repartition(batches * files_per_batch, "_metadata.row_index").write.parquet(draft)
+        files.publish(spark, draft, folder)
+    return f"{root}/version*"

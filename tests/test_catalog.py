@@ -18,7 +18,7 @@ NOW = datetime(2025, 3, 9, 2, 30)
 
 
 def found_ids(shop, **search) -> list[int]:
-    return [row.product_id for row in shop.run("find_products", **search).collect()]
+    return [row.product_id for row in shop.run("search_catalog", **search).collect()]
 
 
 @pytest.mark.parametrize(
@@ -51,15 +51,21 @@ def test_many_wildcards_do_not_stall_on_a_long_name(shop):
 @pytest.mark.parametrize("sort", ["", "popularity", "list_price; DROP TABLE x", "brand_id,"])
 def test_a_single_search_raises_on_a_bad_sort(shop, sort):
     with pytest.raises(InvalidSort):
-        shop.run("find_products", sort=sort)
+        shop.run("search_catalog", sort=sort)
 
 
 def test_filters_of_a_single_search_reach_the_scan(shop):
-    plan = plan_of(shop.run("find_products", category_id=3, min_price=Decimal(5)))
+    plan = plan_of(shop.run("search_catalog", category_id=3, min_price=Decimal(5)))
     assert "EqualTo(category_id,3)" in plan
     assert "GreaterThanOrEqual(list_price,5.00)" in plan
 
 
+def test_the_standing_search_lists_tents_from_the_dearest(shop):
+    prices = {"Red TENT": 50, "tent peg": "49.99", "tents": 800, "kayak": 100, "big tent": "800.01"}
+    shop.add(products=[(i, name, 1, 1, price) for i, (name, price) in enumerate(prices.items())])
+    assert [row.product_id for row in shop.run("find_products").collect()] == [2, 0]
+
+
 def test_saved_searches_equal_the_same_searches_run_alone(shop, many_slices):
     messy.fill(shop, seed=2)
     hits = rows(shop.run("search_products"), "search_id", "position", "product_id")
@@ -89,19 +95,29 @@ def test_merging_the_feed_logs_the_prices_of_known_products(shop):
     ]
 
 
-def test_repricing_logs_every_assigned_price_once(shop):
+def test_repricing_acts_on_current_prices_and_logs_every_assignment(shop):
     shop.add(products=[(1, "a", 1, 1, 10), (2, "b", 1, 1, 0), (3, "c", 1, 2, 10)])
-    for _ in range(2):
+    for first_id, old, new in [(1, "10.00", "10.25"), (3, "10.25", "10.51")]:
         options = {"percent": Decimal("2.5"), "category_id": 1, "now": NOW, "user": "ann"}
         assert rows(shop.run("reprice_products", **options)) == [
-            (1, 1, "10.00", "10.25", str(NOW), "ann"),
-            (2, 2, "0.00", "0.00", str(NOW), "ann"),
+            (1, 1, new, first_id, old, new, str(NOW), "ann"),
+            (2, 1, "0.00", first_id + 1, "0.00", "0.00", str(NOW), "ann"),
+            (3, 2, "10.00", None, None, None, None, None),
         ]
-    prices = rows(shop.warehouse["products"], "product_id", "list_price")
-    assert prices == [(1, "10.25"), (2, "0.00"), (3, "10.00")]
+    prices = rows(shop.warehouse["products"], "product_name", "list_price")
+    assert prices == [("a", "10.51"), ("b", "0.00"), ("c", "10.00")]
+
+    later = shop.run("reprice_products", category_id=2, now=None, user=None).dropna().first()
+    assert later.history_id == 5 and later.change_date > NOW and later.changed_by
 
-    later = shop.run("reprice_products", percent=Decimal(-50), category_id=2).tail(1)[0]
-    assert later.change_date is not None and later.changed_by
+
+def test_the_new_year_sale_rounds_half_cents_away_from_zero(shop):
+    shop.add(products=[(i, "", 1, 1, price) for i, price in enumerate(["9.85", "-9.85", None])])
+    assert rows(shop.run("reprice_products"), "history_id", "new_price", "changed_by") == [
+        (1, "8.87", "svc_repricer"),
+        (2, "-8.87", "svc_repricer"),
+        (3, None, "svc_repricer"),
+    ]
 
 
 def test_an_edit_that_assigns_no_price_is_not_logged(shop):

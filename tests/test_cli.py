@@ -21,6 +21,13 @@ def test_options_become_arguments(shop, capsys):
     assert "Products above 19.50: 1" in capsys.readouterr().out
 
 
+def test_a_bound_can_be_left_open(shop, capsys):
+    shop.add(sales_orders=[(1, 1, 1, 1, "2026-02-03")], order_items=[(1, 1, 1, 1, 5)])
+    for options in ([], ["--end", "none"]):
+        cli.main(["order_history_desc", shop.data_dir, *options])
+        assert ("2026-02-03" in capsys.readouterr().out) == bool(options)
+
+
 def test_a_written_table_can_be_exported(spark, shop, tmp_path):
     shop.add(stocks=[(1, 1, 0)])
     export = str(tmp_path / "export")

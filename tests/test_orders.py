@@ -67,3 +67,14 @@ def test_without_key_checks_an_unknown_product_has_no_price(new_shop):
         (1, 1, None, None),
         (2, None, None, "Error: missing quantity"),
     ]
+
+
+@pytest.mark.parametrize(
+    "job", ["place_orders_lenient", "place_orders_strict", "procedure_batch_run"]
+)
+def test_orders_placed_in_a_batch_can_be_audited(shop, job):
+    shop.run(job, audit=True)
+    assert rows(shop.warehouse["order_audit"]) == [
+        (1, 102, 1, None, None, "2026-01-01", NOON),
+        (2, 101, 1, None, None, "2026-01-03", LATE),
+    ]

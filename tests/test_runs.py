@@ -38,8 +38,13 @@ WRITTEN = {
     },
     "incremental_yearly_summary": {},
     "order_audit_log": {},
+    "live_warehouse_runs": {},
+    "weekly_stock_close": {},
 }
 
+# Runs that, called again, act on the stocks that they left.
+RECURRING = {"report_script_run", "procedure_batch_run", "weekly_stock_close"}
+
 
 @pytest.mark.parametrize("job", WRITTEN)
 def test_a_run_that_crashes_at_every_step_still_ends_right(shop, job):
@@ -51,7 +56,7 @@ def test_a_run_that_crashes_at_every_step_still_ends_right(shop, job):
     assert_same(result, ask_duckdb(shop.data_dir, STATEMENTS[job]))
     for table, same_as in WRITTEN[job].items():
         assert_same(shop.warehouse[table], ask_duckdb(shop.data_dir, STATEMENTS[same_as]))
-    assert rows(shop.run(job)) == rows(result)
+    assert (rows(shop.run(job)) != rows(result)) == (job in RECURRING)
     assert inputs_before == {file: file.stat().st_mtime for file in Path(shop.data_dir).rglob("*")}
 
 
@@ -65,9 +70,7 @@ def test_a_backfill_may_resume_with_other_batch_starts(shop):
 
     orders, starts = shop.inputs["sales_orders"], [date(2025, 3, 9)]
     with pytest.raises(OSError, match="power cut"):
-        backfill.by_time(
-            shop.warehouse, "audit_orders", first_batch_only, orders, "created_at", starts
-        )
+        backfill.by_time(shop.warehouse, first_batch_only, orders, "created_at", starts)
     for starts in ([date(2020, 1, 1), date(2025, 7, 1)], [date(2026, 1, 1), date(2027, 1, 1)]):
         log = shop.run("order_audit_log", batch_starts=starts)
         assert_same(log, ask_duckdb(shop.data_dir, STATEMENTS["order_audit_log"]))
@@ -90,6 +93,53 @@ def test_an_order_placed_in_the_batch_saves_its_product(shop):
     assert rows(warehouse["discontinue_results"], "request_id", "line_count") == [(1, 1), (2, 0)]
 
 
+def test_each_week_is_closed_on_the_one_before(shop):
+    shop.add(
+        customers=[(1,)],
+        products=[(1,), (2,)],
+        stocks=[(1, 1, 4), (1, 2, None)],
+        order_requests=[(1, 1, 1, 11, 1, "2026-01-08 00:00"), (2, 9, 1, 5, 1, "2026-01-08 00:00")],
+        restock_requests=[(1, 1, 1, 7, "2026-01-21 23:59"), (2, 1, 2, 7), (3, 2, 1, 7)] * 2,
+    )
+    history = shop.run("weekly_stock_close").drop("store_id")
+    assert rows(history.where("product_id = 1").drop("product_id")) == [
+        (1, 4, 0, 0, 10, 14),
+        (2, 14, 0, 11, 10, 13),
+        (3, 13, 7, 0, 0, 20),
+        (4, 20, 0, 0, 0, 20),
+    ]
+    assert rows(history.where("product_id = 2").drop("run")) == [(2, None, 0, 0, 0, None)] * 4
+
+    shop.add(order_requests=[(3, 1, 1, 16, 1, "2026-01-02 00:00")])
+    fifth = shop.run("weekly_stock_close").where("run > 4 AND product_id = 1")
+    assert rows(fifth) == [(5, 1, 1, 20, 0, 16, 10, 14)]
+    shop.run("place_orders_lenient")
+    assert rows(shop.warehouse["stocks"]) == [(1, 1, 14), (1, 2, None)]
+
+
+def test_live_runs_sell_at_the_price_of_their_week_and_keep_every_log(shop):
+    shop.add(
+        customers=[(1,), (2,), (3,)],
+        products=[(1, "tent", 1, 1, 10)],
+        stocks=[(1, 1, 9)],
+        sales_orders=[(40,)],
+        product_updates=[(1, 1, ["list_price"], None, None, 10, 12, "2026-01-14 23:00")] * 2,
+        order_requests=[(7, 3, 1, 1, 1), (5, 1, 1, 2, 1, "2026-01-08 09:00"), (6, 9, 1, 1, 1)] * 2,
+    )
+    assert rows(shop.run("live_warehouse_runs")) == [
+        (5, 2, 42, 2, "12.00", None),
+        (6, 1, None, None, None, "Error: unknown customer"),
+        (7, 1, 41, 1, "10.00", None),
+    ]
+    warehouse = shop.warehouse
+    assert rows(warehouse["customer_log"], "log_id", "customer_id") == [(1, 2), (2, 3), (3, 1)]
+    assert rows(warehouse["customers"]) == rows(shop.inputs["customers"])
+    assert rows(warehouse["price_history"], "history_id", "new_price") == [(1, "12.00")]
+    assert rows(warehouse["order_items"], "order_id", "quantity") == [(41, 1), (42, 2)]
+    assert rows(warehouse["order_rejects"], "request_id") == [(6,)]
+    assert rows(warehouse["stocks"]) == [(1, 1, 6)]
+
+
 def test_a_second_sales_load_replaces_the_first(shop):
     shop.add(
         products=[(1,)],

@@ -12,6 +12,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import queries
 from tallyhouse.streaming.sources import read_stream
 from tests import messy
+from tests.plans import executed_plans, rows_scanned
 from tests.support import ask_duckdb, assert_same, rows, run_despite_crashes
 
 STATEMENTS = statements.load()
@@ -64,11 +65,13 @@ def test_a_lone_file_is_streamed_in_several_batches_and_only_once(spark, data_ro
     for _ in range(2):
         result = streams.stream_reduce_stock_on_sale(spark, data_dir, out_dir, batches=4)
         assert_right("stream_reduce_stock_on_sale", result, data_dir)
-        assert Warehouse(spark, out_dir).last_batch("stream_sales") == 3
+        warehouse = Warehouse(spark, out_dir)
+        assert warehouse.last_batch(warehouse.step_id("stream_sales")) == 3
 
 
 def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(shop):
-    shop.add(customers=[(1,)]).warehouse.apply("stream_welcome", list, batch=5)
+    warehouse = shop.add(customers=[(1,)]).warehouse
+    warehouse.apply(warehouse.step_id("stream_welcome"), list, batch=5)
     with pytest.raises(StreamingQueryException, match="LostCheckpoint"):
         shop.run("stream_customer_welcome_log")
 
@@ -91,18 +94,54 @@ def test_a_late_update_does_not_replace_a_newer_value(shop):
 
 
 def test_lines_wait_for_their_header_and_no_longer(shop):
+    def waiting() -> list[tuple]:
+        early, sellers = shop.warehouse["early_amounts"], shop.warehouse["order_sellers"]
+        return rows(early.join(sellers, "order_id", "left_anti"))
+
     shop.add(order_items=[(1, 1, 1, 2, 2000), (2, 1, 1, 1, 7)])
     assert rows(shop.run("stream_staff_bonus")) == []
-    assert rows(shop.warehouse["waiting_amounts"]) == [(1, "4000.00"), (2, "7.00")]
+    assert waiting() == [(1, "4000.00"), (2, "7.00")]
 
     shop.add(sales_orders=[(1, 1, 1, 3, "2025-05-05"), (2, 1, 1, None, "2025-05-05")])
     assert rows(shop.run("stream_staff_bonus")) == [(3, "2025-04-01", "4000.00", "80.0000")]
-    assert rows(shop.warehouse["waiting_amounts"]) == []
+    assert waiting() == []
 
-    shop.add(order_items=[(1, 1, 1, 1, 1000)])
+    shop.add(order_items=[(1, 1, 1, 1, 1000)], sales_orders=[(1, 1, 1, 3, "2025-05-05")])
     assert rows(shop.run("stream_staff_bonus")) == [(3, "2025-04-01", "5000.00", "250.0000")]
 
 
+def test_an_orphan_and_a_late_line_do_not_make_a_batch_reread_all_headers(spark, shop):
+    shop.add(order_items=[(-1, 1, 1, 1, 5)])
+    for first in range(0, 6000, 1000):
+        shop.add(sales_orders=[(i, 1, 1, 3, "2025-05-05") for i in range(first, first + 1000)])
+    shop.run("stream_staff_bonus", batches=6)
+
+    shop.add(order_items=[(5, 1, 1, 1, 10), (5999, 1, 1, 1, 20)])
+    with executed_plans(spark) as plans:
+        assert rows(shop.run("stream_staff_bonus"), "total_sales") == [("30.00",)]
+    assert 0 < rows_scanned(plans, "order_sellers") <= 2000
+
+
+def test_a_late_request_does_not_make_a_batch_reread_all_ids(spark, shop):
+    for first in range(0, 6000, 1000):
+        shop.add(order_requests=[(i,) for i in range(first, first + 1000) if i != 5])
+    shop.run("stream_hourly_order_demand", batches=6)
+
+    shop.add(order_requests=[(5,), (5999,), (6000,)])
+    with executed_plans(spark) as plans:
+        assert rows(shop.run("stream_hourly_order_demand"), "request_count") == [(6001,)]
+    assert 0 < rows_scanned(plans, "counted_requests") <= 2000
+
+
+def test_a_late_delivery_corrects_the_answers_after_it(shop):
+    shop.add(stocks=[(1, 1, 10)], restock_requests=[(1, 1, 1, 1), (3, 1, 1, 100)])
+    shop.run("stream_restock_existing")
+    shop.add(restock_requests=[(2, 1, 1, -5), (3, 1, 1, 100)])
+    answers = rows(shop.run("stream_restock_existing"), "request_id", "old_qty", "new_qty")
+    assert answers == [(1, 10, 11), (2, 11, 6), (3, 6, 106)]
+    assert rows(shop.warehouse["stocks"]) == [(1, 1, 106)]
+
+
 def test_streamed_orders_reach_every_table(shop):
     messy.fill(shop, seed=10)
     placed = shop.run("stream_place_orders").where(F.isnull("message"))
