@@ -2,8 +2,9 @@
 
 1. Documents with equal sets are linked to the first of them, which alone enters the forest.
 2. The forest proposes neighbours, and each proposal is confirmed on the two full sets.
-3. Crowded regions give only a few proposals per member, which ties a cloud of near copies
-   together in linear work. Whatever is still apart in such a region is then settled exactly.
+3. In a crowded region a document tries only its closest neighbours and the shortest member. That
+   ties a cloud of near copies, or the pages of one template, together in linear work.
+4. Whatever is still apart in such a region is cleared by exact bounds, or else compared exactly.
 
 So two similar documents end in one group whenever they share a region in any tree.
 """
@@ -32,7 +33,7 @@ from tallyhouse.llm.tables import (
     whole_documents,
 )
 from tallyhouse.llm.words import CHUNK_BYTES, text_chunks
-from tallyhouse.operators import ordering
+from tallyhouse.operators import keys, ordering
 
 LINK = "doc_id long, partner long"
 
@@ -64,9 +65,10 @@ def group(
 
     involved = findings.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).distinct()
     texts = stage(texts.join(broadcast_if_small(stage(involved)), "doc_id", "left_semi"))
-    groups = connected(copies.union(_confirmed(_proposals(findings), texts, words, percent)))
+    members = _open_regions(findings, signed)
+    proposals = _proposals(findings, members)
+    groups = connected(copies.union(_confirmed(proposals, texts, words, percent)))
 
-    members = findings.where("region is not null").select("region", "doc_id")
     missed = stage(_missed_links(members, _grouped(texts, groups), words, percent))
     if not missed.isEmpty():
         groups = connected(groups.union(missed))
@@ -104,7 +106,15 @@ def _copies(signed: DataFrame) -> DataFrame:
     return stage(links.where("doc_id != partner"))
 
 
-def _proposals(findings: DataFrame) -> DataFrame:
+def _open_regions(findings: DataFrame, signed: DataFrame) -> DataFrame:
+    """The members of each open ``region``, with their own size and its ``shortest`` member."""
+    members = findings.where("region is not null").select("region", "doc_id").distinct()
+    members = stage(members.join(signed.select("doc_id", "n_shingles"), "doc_id"))
+    shortest = F.min(F.struct("n_shingles", "doc_id")).alias("shortest")
+    return keys.lookup(members, members.groupBy("region").agg(shortest), "region", "inner")
+
+
+def _proposals(findings: DataFrame, members: DataFrame) -> DataFrame:
     """All pairs from settled regions, and each document's best few from open ones."""
     pairs = (
         findings.where("doc_id != partner")
@@ -113,7 +123,9 @@ def _proposals(findings: DataFrame) -> DataFrame:
     )
     settled, others = pairs.where("settled"), pairs.where("not settled")
     best = ordering.top_per_group(others, ["doc_id"], [F.desc("depth"), "partner"], FIRST_TRIES)
-    return settled.select("doc_id", "partner").union(best.select("doc_id", "partner"))
+    shortest = members.groupBy("doc_id").agg(F.min("shortest")["doc_id"].alias("partner"))
+    proposed = keys.stack(settled, best, shortest).select("doc_id", "partner")
+    return proposed.where("doc_id != partner").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -140,17 +152,24 @@ def _grouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _missed_links(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Link the components that are similar somewhere within an open region.
 
+    A document can have no more in common with another component than its own component shares
+    with all others. That clears it if it would not even do for the region's shortest member, as
+    when documents crowd a region only because they quote the same passage.
+
     Regions are pooled under their largest component, so a cloud is handled once for all trees. Its
     own members need not meet each other: only the outsiders are compared, with everyone.
     """
     crowd = stage(texts.join(members.select("doc_id").distinct(), "doc_id"))
-    suspects = stage(_could_link(crowd, words, percent))
-    members = members.join(suspects.select("doc_id", "component"), "doc_id").distinct()
-    shares = members.groupBy("region", "component").count()
+    bounded = crowd.drop("text").join(stage(_shared_shingles(crowd, words)), "component")
+    most, size = F.least("shared", "n_shingles"), F.col("n_shingles")
+    has_chance = similar(most, size, F.greatest(most, "shortest.n_shingles"), percent)
+    suspects = stage(members.join(bounded, "doc_id").where(has_chance))
+
+    shares = suspects.groupBy("region", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
     disputed = shares.groupBy("region").agg(largest.alias("group"), F.count("*").alias("parties"))
-    pools = members.join(stage(disputed.where("parties > 1")), "region").select("group", "doc_id")
-    pooled = stage(pools.distinct()).join(suspects, "doc_id").withColumnRenamed("doc_id", "id")
+    pools = suspects.join(stage(disputed.where("parties > 1")), "region").select("group", "doc_id")
+    pooled = stage(pools.distinct()).join(crowd, "doc_id").withColumnRenamed("doc_id", "id")
     pooled = pooled.withColumn("weight", F.octet_length("text"))
 
     def link(outsiders: pa.Table, everyone: pa.Table) -> pa.Table:
@@ -160,28 +179,21 @@ def _missed_links(members: DataFrame, texts: DataFrame, words: int, percent: int
     return meet_in_blocks(pooled.where("component != group"), pooled, link, LINK, CHUNK_BYTES)
 
 
-def _could_link(crowd: DataFrame, words: int, percent: int) -> DataFrame:
-    """The documents whose component shares enough shingles with the others for a link.
-
-    This exact bound clears those that crowd a region only because they quote the same passage.
-    """
+def _shared_shingles(crowd: DataFrame, words: int) -> DataFrame:
+    """For each ``component``, how many of its shingles are ``shared`` with another one."""
 
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             sets = shingle_sets(chunk["text"], words)
             shingles = ragged(sets.hashes.view(np.int64), sets.sizes)
-            yield chunk.select(["doc_id", "component"]).append_column("shingles", shingles)
+            yield pa.record_batch({"component": chunk["component"], "shingles": shingles})
 
-    sets = crowd.mapInArrow(spell_out, "doc_id long, component long, shingles array<long>")
+    sets = crowd.mapInArrow(spell_out, "component long, shingles array<long>")
     held = sets.select("component", F.explode("shingles").alias("shingle")).distinct()
     holders = held.groupBy("shingle").agg(F.min("component").alias("only"), F.count("*").alias("n"))
     private = holders.where("n = 1").select("only", F.lit(-1))
     tally = held.select("component", F.lit(1).alias("shared")).union(private)
-    shared = tally.groupBy("component").agg(F.sum("shared").alias("shared"))
-    sizes = sets.select("doc_id", "component", F.size("shingles").cast("long").alias("size"))
-    is_enough = 100 * F.col("shared") >= percent * F.col("size")
-    hopeful = sizes.join(stage(shared), "component").where(is_enough)
-    return crowd.join(hopeful, "doc_id", "left_semi")
+    return tally.groupBy("component").agg(F.sum("shared").alias("shared"))
 
 
 def _spanning_links(

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from tallyhouse.llm.arrays import bounds, hash_together, owners, ranges, scramble, segments
 from tallyhouse.llm.words import hash_words, split_words
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -49,8 +53,6 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(hashes[is_new], np.bincount(text_of[is_new], minlength=len(counts)))
 
 
-def similar(
-    shared: np.ndarray, size: np.ndarray | int, other_size: np.ndarray, percent: int
-) -> np.ndarray:
+def similar(shared: Counts, size: Counts | int, other_size: Counts, percent: int) -> Counts:
     """Whether sets with so many ``shared`` members have a Jaccard similarity of ``percent``."""
     return 100 * shared >= percent * (size + other_size - shared)

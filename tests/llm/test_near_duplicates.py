@@ -90,9 +90,12 @@ def test_clouds_and_shared_passages_cost_linear_work(spark, monkeypatch):
         monkeypatch.setattr(near_duplicates, name, counting)
     cloud = [edited(prose(6, 200), 2, seed) for seed in range(1000)]
     quoting = [f"{prose(7, 100)} {prose(seed, 50)}" for seed in range(1000, 2000)]
-    groups = near_duplicates.group(documents(spark, cloud + quoting))
-    assert groups.select("component_id").distinct().count() == 1 + len(quoting)
-    assert compared["_confirmed"] < 5 * 2000 and compared["meet_in_blocks"] == 0
+    barely_apart = [f"{prose(8, 100)} {prose(seed, 20)}" for seed in range(2000, 3000)]
+    around_a_form = [f"{prose(9, 100)} {prose(seed, 20)}" for seed in range(3000, 3999)]
+    texts = [*cloud, *quoting, *barely_apart, *around_a_form, prose(9, 100)]
+    groups = near_duplicates.group(documents(spark, texts))
+    assert groups.select("component_id").distinct().count() == 2 + len(quoting + barely_apart)
+    assert compared["_confirmed"] < 5 * len(texts) and compared["meet_in_blocks"] == 0
 
 
 def test_the_job_equals_its_statement(spark, data_root):
