@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InvalidOption
 from tallyhouse.llm.arrays import bounds, ragged, ranges, run_lengths, segments
 from tallyhouse.llm.stable_hashing import Hashing, tune
-from tallyhouse.llm.tables import meet_in_blocks, one_per_id, stage
+from tallyhouse.llm.tables import hash_sample, meet_in_blocks, one_per_id, stage
 
 # The components of all the vectors in a shard, or in a block of a shard that has grown hot.
 SHARD_COMPONENTS = 1 << 20
@@ -52,10 +52,7 @@ def fit(
     row_count, radius = rows.agg(F.count("*"), F.max(length)).first()
     exact = Hashing(_dimensions(queries, rows), radius or 1.0, seed=seed)
 
-    def sample(vectors: DataFrame, size: int) -> pa.Table:
-        return vectors.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(size).toArrow()
-
-    asking = sample(queries, sample_queries).sort_by("id")
+    asking = hash_sample(queries, "id", sample_queries, seed).toArrow().sort_by("id")
     truth = _search(rows.sparkSession.createDataFrame(asking), rows, k, exact)
     # At most k rows for each sampled query.
     truth = F.broadcast(truth.select("query_id", F.col("vec_id").alias("id")))
@@ -66,7 +63,7 @@ def fit(
     asker = np.searchsorted(asking["id"].to_numpy(), found["query_id"].to_numpy())
     asked, nearest, typical = (
         _matrix(part["embedding"], exact.dimensions)
-        for part in (asking, found, sample(rows, sample_rows))
+        for part in (asking, found, hash_sample(rows, "id", sample_rows, seed).toArrow())
     )
     return tune(exact, asked, asker, nearest, typical, row_count, tables, recall)
 

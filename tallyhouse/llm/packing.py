@@ -79,7 +79,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             F.struct(*map(column, pieces.columns)).alias("piece"),
         )
     )
-    histogram = dict(boxed.groupBy("length").count().collect())
+    possible_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(boxed.groupBy(possible_length).count().collect())
     slots = F.broadcast(_as_table(pieces.sparkSession, plan(histogram, capacity)))
 
     index = F.col("rank") - F.col("first_rank")

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from tallyhouse.llm.arrays import matrix_rows
 from tallyhouse.llm.network import Network, train
-from tallyhouse.llm.tables import map_texts, one_per_id, stage, texts_of
+from tallyhouse.llm.tables import hash_sample, map_texts, one_per_id, stage, texts_of
 from tallyhouse.llm.word_vectors import FEATURES, learn, pool
 from tallyhouse.llm.words import text_chunks
 
@@ -50,8 +50,7 @@ def fit(
 
     labels = labels.where(F.col("quality").isin(0, 1))
     labels = one_per_id(labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")))
-    labelled = labels.join(texts, "doc_id", "left_semi")
-    sample = labelled.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_examples)
+    sample = hash_sample(labels.join(texts, "doc_id", "left_semi"), "doc_id", max_examples, seed)
     described = texts.join(F.broadcast(stage(sample)), "doc_id").mapInArrow(
         describe, "doc_id long, quality int, features array<double>"
     )

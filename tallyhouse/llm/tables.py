@@ -40,6 +40,17 @@ def broadcast_if_small(staged: DataFrame) -> DataFrame:
     return F.broadcast(staged) if staged.count() <= BROADCAST_ROWS else staged
 
 
+def hash_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` rows, those whose ``key`` has the least hashes.
+
+    A threshold first thins the rows to about twice that number, so that the task which picks the
+    least does not get a full sample from every partition.
+    """
+    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(draw <= share).orderBy(draw, key).limit(size)
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backquotes."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -53,7 +64,11 @@ def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     rows = rows.where(F.col(key).isNotNull())
     if not rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").count():
         return rows
-    greatest = F.max(F.struct(*map(column, rows.columns)))
+    comparable = [
+        column(name).cast("string") if "map<" in kind or "variant" in kind else column(name)
+        for name, kind in rows.dtypes
+    ]
+    greatest = F.max_by(F.struct(*map(column, rows.columns)), F.struct(*comparable))
     return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 

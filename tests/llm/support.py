@@ -49,7 +49,7 @@ def documents(spark: SparkSession, texts: Sequence[str | None], parts: int = 3)
 def cluttered(rows: DataFrame) -> DataFrame:
     """The rows with many further columns whose names invite a clash."""
     extra = [F.lit("extra").alias(name) for name in CLASHING if name not in rows.columns]
-    return rows.select("*", *extra)
+    return rows.select("*", *extra, F.create_map(F.lit("key"), F.lit(1)).alias("labels"))
 
 
 def untidy(rows: DataFrame, key: str = "doc_id") -> DataFrame:
