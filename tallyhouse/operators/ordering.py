@@ -14,7 +14,7 @@ The grouping keys must be the leading columns of the order, and the order must h
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,9 +54,9 @@ def running_total(ordered: DataFrame, keys: Sequence[str], value: Column, name:
     """Add the sum of ``value`` over the group's rows up to this one; nulls add nothing."""
     so_far = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
     in_slice = F.sum(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    handovers = _handovers(ordered, keys, F.sum(value), F.sum, direction=1)
+    handovers = _handovers(ordered, keys, {name: F.sum(value)}, F.sum, direction=1)
     rows = _receive(ordered.withColumn(name, in_slice), handovers, keys, direction=1)
-    return rows.withColumn(name, F.zeroifnull(name) + F.zeroifnull(CARRY)).drop(CARRY)
+    return rows.withColumn(name, F.zeroifnull(name) + F.zeroifnull(F.col(CARRY)[name])).drop(CARRY)
 
 
 def position(ordered: DataFrame, keys: Sequence[str], name: str = "position") -> DataFrame:
@@ -66,12 +66,17 @@ def position(ordered: DataFrame, keys: Sequence[str], name: str = "position") ->
 
 def preceding(ordered: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the nearest non-null ``value`` among the earlier rows of the group."""
-    return _nearest(ordered, keys, value, name, direction=1)
+    return _nearest(ordered, keys, {name: value}, direction=1)
 
 
 def following(ordered: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add the nearest non-null ``value`` among the later rows of the group."""
-    return _nearest(ordered, keys, value, name, direction=-1)
+    return _nearest(ordered, keys, {name: value}, direction=-1)
+
+
+def following_each(ordered: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
+    """Like :func:`following` for several named values, at the cost of one."""
+    return _nearest(ordered, keys, values, direction=-1)
 
 
 def top_per_group(
@@ -94,38 +99,44 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def _nearest(
-    ordered: DataFrame, keys: Sequence[str], value: Column, name: str, direction: int
+    ordered: DataFrame, keys: Sequence[str], values: Mapping[str, Column], direction: int
 ) -> DataFrame:
-    def last_known(column: Column | str) -> Column:
+    def last_known(column: Column) -> Column:
         return F.last(column, ignorenulls=True)
 
     place = F.col(PLACE) * direction
-    passed = Window.partitionBy(SLICE, *keys).orderBy(place)
-    in_slice = last_known(value).over(passed.rowsBetween(Window.unboundedPreceding, -1))
-    at_edge = F.max_by(value, F.when(value.isNotNull(), place))
+    in_turn = Window.partitionBy(SLICE, *keys).orderBy(place)
+    passed = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = {name: last_known(value).over(passed) for name, value in values.items()}
+    at_edge = {name: F.max_by(v, F.when(v.isNotNull(), place)) for name, v in values.items()}
     handovers = _handovers(ordered, keys, at_edge, last_known, direction)
-    rows = _receive(ordered.withColumn(name, in_slice), handovers, keys, direction)
-    return rows.withColumn(name, F.coalesce(name, CARRY)).drop(CARRY)
+    rows = _receive(ordered.withColumns(in_slice), handovers, keys, direction)
+    found = {name: F.coalesce(name, F.col(CARRY)[name]) for name in values}
+    return rows.withColumns(found).drop(CARRY)
 
 
 def _handovers(
     ordered: DataFrame,
     keys: Sequence[str],
-    summary: Column,
-    combine: Callable[[str], Column],
+    summaries: Mapping[str, Column],
+    combine: Callable[[Column], Column],
     direction: int,
 ) -> DataFrame:
     """One row per slice: the group at its far edge, and all that the group has gathered so far."""
+    gathered = {name: f"{CARRY}_{name}" for name in summaries}
     groups = ordered.groupBy(SLICE, *keys).agg(
-        summary.alias(CARRY), F.max(F.col(PLACE) * direction).alias("_reach")
+        *[summary.alias(gathered[name]) for name, summary in summaries.items()],
+        F.max(F.col(PLACE) * direction).alias("_reach"),
     )
-    edges = groups.groupBy(SLICE).agg(*[F.max_by(c, "_reach").alias(c) for c in [*keys, CARRY]])
+    at_edge = [F.max_by(column, "_reach").alias(column) for column in [*keys, *gathered.values()]]
+    edges = groups.groupBy(SLICE).agg(*at_edge)
     along = Window.partitionBy(*keys).orderBy("_from")
+    carries = [combine(F.col(column)).over(along).alias(name) for name, column in gathered.items()]
     return edges.withColumn("_from", F.col(SLICE) * direction).select(
         F.struct(*keys).alias("_group"),
         "_from",
         F.lead("_from").over(along).alias("_to"),
-        combine(CARRY).over(along).alias(CARRY),
+        F.struct(*carries).alias(CARRY),
     )
 
 

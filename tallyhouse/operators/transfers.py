@@ -29,21 +29,25 @@ def plan(stocks: DataFrame, fill_to: int = rules.SCARCE, keep: int = rules.AMPLE
         F.greatest(quantity - keep, fill_to - quantity).alias("units"),
     ).where(F.col("units") > 0)
     queues = ordering.in_order(claims, "product_id", "gives", F.desc("units"), "store_id")
+    claim = F.struct("store_id", (F.col("end") - F.col("units")).alias("start"))
     ends = (
         ordering.running_total(queues, ["product_id", "gives"], F.col("units"), "end")
         .groupBy("product_id", "end")
         .agg(
-            F.max(F.when(F.col("gives"), F.col("store_id"))).alias("giver"),
-            F.max(F.when(~F.col("gives"), F.col("store_id"))).alias("taker"),
+            F.max(F.when(F.col("gives"), claim)).alias("giver"),
+            F.max(F.when(~F.col("gives"), claim)).alias("taker"),
         )
     )
-    stretches = ordering.in_order(ends, "product_id", "end")
-    stretches = ordering.preceding(stretches, PRODUCT, F.col("end"), "start")
-    stretches = ordering.following(stretches, PRODUCT, F.col("giver"), "next_giver")
-    stretches = ordering.following(stretches, PRODUCT, F.col("taker"), "next_taker")
+    stretches = ordering.following_each(
+        ordering.in_order(ends, "product_id", "end"),
+        PRODUCT,
+        next_giver=F.col("giver"),
+        next_taker=F.col("taker"),
+    )
+    giver, taker = F.coalesce("giver", "next_giver"), F.coalesce("taker", "next_taker")
     return stretches.select(
         "product_id",
-        F.coalesce("giver", "next_giver").alias("from_store_id"),
-        F.coalesce("taker", "next_taker").alias("to_store_id"),
-        (F.col("end") - F.zeroifnull("start")).alias("units"),
+        giver["store_id"].alias("from_store_id"),
+        taker["store_id"].alias("to_store_id"),
+        (F.col("end") - F.greatest(giver["start"], taker["start"])).alias("units"),
     ).dropna()

@@ -120,6 +120,6 @@ def test_every_line_lowers_stock_but_a_rerun_does_not(shop):
         stocks=[(1, 1, 10), (1, 2, None)],
         order_items=[(1, 1, 1, 6), (1, 1, 1, 6), (1, 1, 1, None), (1, 2, 1, 3), (1, 1, 9, 3)],
     )
-    for _ in range(2):
-        assert rows(shop.run("reduce_stock_on_sale")) == [(1, 1, -2, 12), (1, 2, None, 3)]
+    for first, second in [(12, 3), (0, 0)]:
+        assert rows(shop.run("reduce_stock_on_sale")) == [(1, 1, -2, first), (1, 2, None, second)]
         assert rows(shop.warehouse["stocks"]) == [(1, 1, -2), (1, 2, None)]
