@@ -59,11 +59,12 @@ def bundle(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
 
 def total(bundles: DataFrame, shards: int) -> DataFrame:
     """Merge the bundles of each width and shard into one, summing the values of equal keys."""
+    return bundles.groupBy("width", "shard").applyInArrow(lambda own: merge(own, shards), BUNDLE)
 
-    def merge(group: pa.Table) -> pa.Table:
-        return pa.table(bundle(thaw_all(group["keys"]), thaw_all(group["values"], float), shards))
 
-    return bundles.groupBy("width", "shard").applyInArrow(merge, BUNDLE)
+def merge(bundles: pa.Table, shards: int) -> pa.Table:
+    """The :func:`total` of bundles that are in one task already."""
+    return pa.table(bundle(thaw_all(bundles["keys"]), thaw_all(bundles["values"], float), shards))
 
 
 def look_up(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidOption
 from tallyhouse.llm.arrays import bounds, owners
-from tallyhouse.llm.bundles import BUNDLE, bundle, freeze, look_up, thaw, total
+from tallyhouse.llm.bundles import BUNDLE, bundle, freeze, look_up, merge, thaw, total
 from tallyhouse.llm.tables import stage, texts_of
 from tallyhouse.llm.words import hash_words, split_words, text_chunks
 
@@ -221,14 +221,14 @@ def _codebook(texts: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
             words = split_words(block["text"])
             yield bundle(hash_words(words.distinct)[None], np.bincount(words.codes)[None], shards)
 
-    def most_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (row for batch in batches for row in batch.to_pylist()):
-            (hashes,), (counts,) = thaw(shard["keys"], np.int64), thaw(shard["values"], float)
-            top = np.argsort(-counts)[: max(per_shard, 1)]
-            yield pa.record_batch({"hash": hashes[top], "count": counts[top]})
+    def most_frequent(bundles: pa.Table) -> pa.Table:
+        (shard,) = merge(bundles, shards).to_pylist()
+        (hashes,), (counts,) = thaw(shard["keys"], np.int64), thaw(shard["values"], float)
+        top = np.argsort(-counts)[: max(per_shard, 1)]
+        return pa.table({"hash": hashes[top], "count": counts[top]})
 
-    vocabulary = total(texts.select("text").mapInArrow(count, BUNDLE), shards)
-    frequent = stage(vocabulary.mapInArrow(most_frequent, "hash long, count double"))
+    vocabulary = texts.select("text").mapInArrow(count, BUNDLE).groupBy("shard")
+    frequent = stage(vocabulary.applyInArrow(most_frequent, "hash long, count double"))
     if not per_shard:
         frequent = frequent.orderBy(F.desc("count")).limit(SHORT_CODES)
     hashes = frequent.toArrow().sort_by([("count", "descending")])["hash"].to_numpy()
