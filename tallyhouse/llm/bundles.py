@@ -10,6 +10,7 @@ their ``width`` (number of rows) and a 64-bit hash. Values are floats.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -20,22 +21,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import hash_together, run_lengths, segments
+from tallyhouse.llm.tables import stage
 
 BUNDLE = "width long, shard long, keys binary, values binary"
 MESSAGE = "asker long, width long, shard long, content binary"
 
+LARGE = 2**32 - 1
+# A frozen matrix begins with its shape, the size of its large numbers, and whether it holds steps.
+HEADER = "<HII?"
+HEADER_BYTES = struct.calcsize(HEADER)
+
 
 def freeze(matrix: np.ndarray) -> bytes:
-    """Compress a matrix of 8-byte numbers, with the like bytes of each row side by side."""
-    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(*matrix.shape, 8).swapaxes(1, 2)
-    return len(matrix).to_bytes(2) + zstandard.compress(planes.tobytes(), 1)
+    """Compress a matrix of 8-byte numbers, with the like bytes of each row side by side.
+
+    Integers take four bytes, and the few larger ones follow in full. If the first row ascends, as
+    it does for routed keys, its steps are kept instead.
+    """
+    large, ascends = b"", False
+    if matrix.dtype != float:
+        matrix = matrix.astype(np.uint64, copy=False)
+        large = matrix[matrix >= LARGE].tobytes()
+        matrix = np.minimum(matrix, LARGE).astype(np.uint32)
+        if ascends := bool((matrix[0, 1:] >= matrix[0, :-1]).all()):
+            matrix[0, 1:] = np.diff(matrix[0])
+    planes = np.ascontiguousarray(matrix).view(np.uint8).reshape(*matrix.shape, matrix.itemsize)
+    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=matrix.nbytes)
+    # Each plane is compressed as a block of its own, with a code that suits its bytes.
+    blocks = [
+        compressor.compress(plane.tobytes()) + compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for row in planes
+        for plane in row.T
+    ]
+    header = struct.pack(HEADER, *matrix.shape, len(large), ascends)
+    return b"".join([header, large, *blocks, compressor.flush()])
 
 
 def thaw(frozen: bytes, dtype: type = np.uint64) -> np.ndarray:
     """The matrix that :func:`freeze` was given."""
-    planes = np.frombuffer(zstandard.decompress(frozen[2:]), np.uint8)
-    planes = planes.reshape(int.from_bytes(frozen[:2]), 8, -1)
-    return np.ascontiguousarray(planes.swapaxes(1, 2)).view(dtype)[:, :, 0]
+    height, width, large_bytes, ascends = struct.unpack_from(HEADER, frozen)
+    stored = np.dtype(float if dtype is float else np.uint32)
+    planes = np.frombuffer(zstandard.decompress(frozen[HEADER_BYTES + large_bytes :]), np.uint8)
+    planes = planes.reshape(height, stored.itemsize, width)
+    matrix = np.stack(planes.swapaxes(0, 1), axis=2).view(stored)[:, :, 0]
+    if dtype is float:
+        return matrix
+    matrix = matrix.astype(np.uint64)
+    if ascends:
+        matrix[0] = np.cumsum(matrix[0])
+    matrix[matrix == LARGE] = np.frombuffer(frozen, np.uint64, large_bytes // 8, HEADER_BYTES)
+    return matrix.view(dtype)
 
 
 def thaw_all(frozen: Iterable[pa.Scalar], dtype: type = np.uint64) -> np.ndarray:
@@ -119,7 +154,7 @@ def look_up(
     requests = askers.mapInArrow(ask, MESSAGE).withColumn("replica", replica)
     place = [F.col("width"), F.col("shard"), F.col("replica")]
     replies = requests.groupBy(*place).cogroup(stored.groupBy(*place)).applyInArrow(answer, MESSAGE)
-    answered = askers.groupBy(F.col("asker")).cogroup(replies.groupBy(F.col("asker")))
+    answered = askers.groupBy(F.col("asker")).cogroup(stage(replies).groupBy(F.col("asker")))
     return answered.applyInArrow(finish, schema)
 
 
