@@ -47,6 +47,32 @@ def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     return ragged(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of unsigned 64-bit numbers, by a plain sort, which is much faster.
+
+    Each number makes room for its place in its lowest bits; that seldom leaves any out of order.
+    """
+    place_bits = len(values).bit_length()
+    lost_bits = max(int(values.max(initial=0)).bit_length() + place_bits - 64, 0)
+    order = values >> lost_bits << place_bits | np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = (order & 2**place_bits - 1).view(np.int64)
+    if lost_bits and ((nearly := values[order])[1:] < nearly[:-1]).any():
+        return order[np.argsort(nearly, kind="stable")]
+    return order
+
+
+def places_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted unsigned 64-bit number stands in ``ascending``, or -1 if it does not."""
+    places = np.full(len(wanted), -1)
+    if len(ascending):
+        order = sort_order(wanted)
+        wanted = wanted[order]
+        nearest = np.minimum(np.searchsorted(ascending, wanted), len(ascending) - 1)
+        places[order] = np.where(ascending[nearest] == wanted, nearest, -1)
+    return places
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit numbers that looks random: the SplitMix64 output function."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import hash_together, run_lengths, segments
+from tallyhouse.llm.arrays import hash_together, places_in, run_lengths, segments, sort_order
 from tallyhouse.llm.tables import stage
 
 BUNDLE = "width long, shard long, keys binary, values binary"
@@ -143,7 +143,7 @@ def look_up(
         found = []
         for keys in keys_of(row):
             own = replies["content"].filter(pc.equal(replies["width"], len(keys)))
-            found.append(thaw_all(own, float)[:, _Routes(keys, shards).entry_of_key])
+            found.append(thaw_all(own, float).take(_Routes(keys, shards).entry_of_key, axis=1))
         return pa.table(use(row, found))
 
     stored = tables[0][0].withColumn("table", F.lit(0))
@@ -162,18 +162,20 @@ class _Routes:
     """The distinct keys of a matrix by shard, in an order that every task reproduces."""
 
     def __init__(self, keys: np.ndarray, shards: int):
-        encoded = pa.array(hash_together(keys)).dictionary_encode()
-        codes, shard = encoded.indices.to_numpy(), encoded.dictionary.to_numpy() % np.uint64(shards)
-        example = np.empty(len(shard), np.int64)
-        example[codes] = np.arange(len(codes))
+        hashes = hash_together(keys)
+        by_hash = sort_order(hashes)
+        repeats = run_lengths(hashes[by_hash])
+        examples = by_hash[np.cumsum(repeats) - 1]
+        shard = hashes[examples] % np.uint64(shards)
         # Keys that begin alike compress better next to each other.
-        order = np.argsort(shard << 32 | np.minimum(keys[0, example], 2**32 - 1), kind="stable")
-        entry_of_code = np.empty(len(shard), np.int32)
-        entry_of_code[order] = np.arange(len(shard))
+        order = sort_order(shard << 32 | np.minimum(keys[0][examples], LARGE))
+        entries = np.empty(len(order), np.int32)
+        entries[order] = np.arange(len(order), dtype=np.int32)
         self._sizes = run_lengths(shard[order])
         self.shards = shard[order[np.cumsum(self._sizes) - 1]].astype(np.int64)
-        self.distinct = keys[:, example[order]]
-        self.entry_of_key = entry_of_code[codes]
+        self.distinct = keys.take(examples[order], axis=1)
+        self.entry_of_key = np.empty(len(hashes), np.int32)
+        self.entry_of_key[by_hash] = np.repeat(entries, repeats)
 
     def frozen(self, entries: np.ndarray) -> pa.Array:
         """Each shard's part of a matrix that has a column per distinct key."""
@@ -183,12 +185,14 @@ class _Routes:
 def _answers(requests: pa.ChunkedArray, stored: pa.Table, heights: Sequence[int]) -> pa.Array:
     """The frozen values for each frozen key matrix, from one shard of each table."""
     hashes = [hash_together(thaw(request.as_py())) for request in requests]
-    wanted = pa.chunked_array(hashes, pa.uint64())
+    wanted = np.concatenate([np.zeros(0, np.uint64), *hashes])
     values = np.zeros((sum(heights), len(wanted)))
     rows_of_table = list(segments(np.array(heights)))
     for held in stored.to_pylist():
-        places = pc.index_in(wanted, pa.array(hash_together(thaw(held["keys"]))))
-        with_zeros = np.pad(thaw(held["values"], float), ((0, 0), (0, 1)))
-        values[rows_of_table[held["table"]]] = with_zeros[:, places.fill_null(-1).to_numpy()]
+        known = hash_together(thaw(held["keys"]))
+        order = sort_order(known)
+        with_zeros = np.pad(thaw(held["values"], float).take(order, axis=1), ((0, 0), (0, 1)))
+        places = places_in(known[order], wanted)
+        values[rows_of_table[held["table"]]] = with_zeros.take(places, axis=1)
     sizes = np.array([len(part) for part in hashes], np.int64)
     return pa.array([freeze(values[:, part]) for part in segments(sizes)], pa.binary())

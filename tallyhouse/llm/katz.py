@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidOption
-from tallyhouse.llm.arrays import bounds, owners
+from tallyhouse.llm.arrays import bounds, owners, places_in
 from tallyhouse.llm.bundles import BUNDLE, bundle, freeze, look_up, merge, thaw, total
 from tallyhouse.llm.tables import stage, texts_of
 from tallyhouse.llm.words import hash_words, split_words, text_chunks
@@ -244,9 +244,8 @@ def _encode(
     words = split_words(texts)
     hashes = hash_words(words.distinct)
     codes = hashes | np.uint64(1 << 63)
-    if len(frequent):
-        places = np.searchsorted(frequent, hashes) % len(frequent)
-        codes = np.where(frequent[places] == hashes, short_codes[places], codes)
+    places = places_in(frequent, hashes)
+    codes[places >= 0] = short_codes[places[places >= 0]]
     stream, lengths = words.framed(codes, before=order - 1, after=1)
     stream[bounds(lengths)[1:] - 1] = END
     return stream, lengths
