@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+import struct
 from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
@@ -21,6 +24,10 @@ ID = np.dtype("<u4")
 REMEMBERED_WORDS = 750_000
 WORDS_PER_CALL = 2_000
 
+# ASCII letters with perhaps a stop or a comma, and some such words to try a tokenizer on.
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,]?)")
+PLAIN_EXAMPLES = (string.ascii_letters, "Hello,", "WORLD.", "unheardof")
+
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
     """Tokenize every text, append ``end_id``, and cut what is longer than ``max_length``.
@@ -62,7 +69,8 @@ class _Encoder:
     """A tokenizer that encodes each different word once, where that gives the same ids.
 
     This holds for vocabularies that mark the ends of words and drop the white space between them.
-    Any other tokenizer is given the whole texts.
+    Any other tokenizer is given the whole texts. If a tokenizer only lower-cases plain words and
+    parts them from their punctuation, these go straight to its model, at a quarter of the cost.
     """
 
     def __init__(self, definition: str):
@@ -72,6 +80,12 @@ class _Encoder:
         marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_ends and not self._encode_text(" \t\n\v\f\r")
         self._known: dict[str, bytes] = {}
+        self._split_letters = self._tokenizer.model.tokenize
+        self._marks = {mark: self._encode_text(mark) for mark in ("", ".", ",")}
+        self._takes_plain_words = all(
+            self._encode_plain(*PLAIN_WORD.fullmatch(word).groups()) == self._encode_text(word)
+            for word in PLAIN_EXAMPLES
+        )
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text."""
@@ -81,16 +95,28 @@ class _Encoder:
         spellings = words.distinct.to_numpy(zero_copy_only=False)
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
-        unknown = [word for word in spellings if word not in self._known]
-        for at in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[at : at + WORDS_PER_CALL])
+        self._learn([word for word in spellings if word not in self._known])
         ids = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.codes)
         return pc.binary_join(ragged(ids, words.counts), b"").to_pylist()
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
+    def _encode_plain(self, letters: str, mark: str) -> bytes:
+        ids = [token.id for token in self._split_letters(letters.lower())]
+        return struct.pack(f"<{len(ids)}I", *ids) + self._marks[mark]
+
     def _learn(self, words: Sequence[str]) -> None:
+        others = []
+        for word in words:
+            if self._takes_plain_words and (plain := PLAIN_WORD.fullmatch(word)):
+                self._known[word] = self._encode_plain(*plain.groups())
+            else:
+                others.append(word)
+        for at in range(0, len(others), WORDS_PER_CALL):
+            self._learn_in_one_call(others[at : at + WORDS_PER_CALL])
+
+    def _learn_in_one_call(self, words: Sequence[str]) -> None:
         encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoded.ids, ID).tobytes()
         sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(words)) * ID.itemsize
