@@ -63,11 +63,14 @@ def incremental_yearly_summary(
     Writes ``yearly_summary``.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    orders, lines = warehouse.inputs["sales_orders"], warehouse.inputs["order_items"]
+    sources = ["sales_orders", "order_items"]
+    orders, lines = (warehouse.inputs[table] for table in sources)
     # Lines carry no time of their own, so they meet their headers once, ahead of all batches.
     totalled = pin(sales.with_totals(orders, lines).drop("store_id", "staff_id", "order_status"))
     rows = customers.not_yet_summarised(totalled, warehouse["summarised_orders"])
-    backfill.by_time(warehouse, summaries.merge_yearly_summary, rows, "created_at", batch_starts)
+    backfill.by_time(
+        warehouse, summaries.merge_yearly_summary, rows, "created_at", batch_starts, *sources
+    )
     return customers.yearly_summary(warehouse["yearly_summary"])
 
 

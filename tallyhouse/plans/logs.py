@@ -26,7 +26,9 @@ def customer_welcome_log(
     """Log a welcome record for every customer. Appends to ``customer_log`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     rows = triggers.not_welcomed(warehouse, warehouse.inputs["customers"])
-    backfill.by_time(warehouse, triggers.welcome_customers, rows, "created_at", batch_starts)
+    backfill.by_time(
+        warehouse, triggers.welcome_customers, rows, "created_at", batch_starts, "customers"
+    )
     return warehouse["customer_log"]
 
 
@@ -40,7 +42,9 @@ def order_audit_log(
     """Log an audit record for every order. Appends to ``order_audit`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     rows = triggers.not_audited(warehouse, warehouse.inputs["sales_orders"])
-    backfill.by_time(warehouse, triggers.audit_orders, rows, "created_at", batch_starts)
+    backfill.by_time(
+        warehouse, triggers.audit_orders, rows, "created_at", batch_starts, "sales_orders"
+    )
     return warehouse["order_audit"]
 
 
@@ -54,5 +58,7 @@ def price_change_history(
     """Log every assignment of a list price. Appends to ``price_history`` and returns it."""
     warehouse = open_warehouse(spark, data_dir, out_dir)
     rows = warehouse.inputs["product_updates"]
-    backfill.by_time(warehouse, triggers.log_prices, rows, "changed_at", batch_starts)
+    backfill.by_time(
+        warehouse, triggers.log_prices, rows, "changed_at", batch_starts, "product_updates"
+    )
     return warehouse["price_history"]

@@ -16,7 +16,14 @@ from tallyhouse.operators.inventory import STOCK_KEY
 from tallyhouse.plans import defaults
 from tallyhouse.sources import layouts
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.warehouse import Create, Replace, Warehouse, open_tables, open_warehouse
+from tallyhouse.sources.warehouse import (
+    Create,
+    Replace,
+    Warehouse,
+    Write,
+    open_tables,
+    open_warehouse,
+)
 from tallyhouse.steps import backfill, intake, live, procedures, triggers
 
 LOG_IDS = {"customer_log": "log_id", "order_audit": "audit_id", "price_history": "history_id"}
@@ -33,27 +40,26 @@ def report_script_run(
 ) -> DataFrame:
     """Publish the standard reports, topping up low stock between the stock check and the advice.
 
-    Each report is written under the name of its job. The top-up appears together with the reports
-    that follow it, so a stopped run is simply started again. Returns every stock row with its
-    rating before the top-up and its advice after it.
+    Each report is written under the name of its job, and the top-up appears together with those
+    that follow it. Returns every stock row with its rating before the top-up and its advice after.
     """
     warehouse = intake.open_current(spark, data_dir, out_dir)
-    accounts, products, stocks = warehouse["customers"], warehouse["products"], warehouse["stocks"]
-    orders, lines = warehouse["sales_orders"], warehouse["order_items"]
+    read = ["customers", "staff", "products", "stocks", "sales_orders", "order_items"]
+    accounts, sellers, products, stocks, orders, lines = (warehouse[table] for table in read)
 
-    spends = customers.spend(orders, lines)
-    warehouse.publish(
-        [
+    def opening_reports() -> list[Write]:
+        spends = customers.spend(orders, lines)
+        return [
             Replace("customer_spend_status", customers.spend_status(accounts, spends)),
             Replace("products_above_price", catalog.count_above_price(products)),
-            Replace("staff_year_sales", staff.year_sales(warehouse["staff"], orders, lines, year)),
+            Replace("staff_year_sales", staff.year_sales(sellers, orders, lines, year)),
             Replace("stock_level_status", inventory.levels(stocks, warehouse["order_requests"])),
         ]
-    )
-    spends = warehouse["customer_spend_status"].withColumnRenamed("total_spent", "spend")
-    topped_up = inventory.top_up(stocks)
-    warehouse.publish(
-        [
+
+    def top_up_and_closing_reports() -> list[Write]:
+        spends = warehouse["customer_spend_status"].withColumnRenamed("total_spent", "spend")
+        topped_up = inventory.top_up(stocks)
+        return [
             Replace("stocks", topped_up, report="top_ups"),
             Replace("product_price_category", catalog.price_categories(products)),
             Replace("customer_order_count", customers.order_counts(accounts, orders)),
@@ -61,7 +67,9 @@ def report_script_run(
             Replace("reorder_advice", inventory.reorder_advice(topped_up, products)),
             Replace("loyalty_tier_report", customers.tier_report(accounts, spends)),
         ]
-    )
+
+    basis = year, start, end, warehouse.fingerprint(*read, "order_requests")
+    warehouse.run("report_script", [opening_reports, top_up_and_closing_reports], *basis)
     return (
         warehouse["stock_level_status"]
         .withColumnRenamed("quantity", "old_quantity")
@@ -90,10 +98,7 @@ def procedure_batch_run(
         lambda: procedures.assign_tiers(warehouse),
         lambda: procedures.retire_unsold(warehouse),
     ]
-    step = warehouse.step_id("nightly_batch")
-    done = warehouse.last_batch(step) + 1
-    for number, change in enumerate(stages[done % len(stages) :], start=done):
-        warehouse.apply(step, change, number)
+    warehouse.run("nightly_batch", stages)
     return warehouse["stocks"]
 
 
@@ -111,9 +116,10 @@ def live_warehouse_runs(
     further run on whatever is new. Returns the outcome of every request so far.
     """
     warehouse = open_warehouse(spark, data_dir, out_dir)
-    warehouse.publish([Create("customers"), Create("products")])
+    if missing := [Create(table) for table in ("customers", "products") if table not in warehouse]:
+        warehouse.publish(missing)
     between, taken = live.deliveries(warehouse.inputs, run_starts), 0
-    for number in backfill.runs_due(warehouse, live.RUNS, run_starts):
+    for number in backfill.runs_due(warehouse.last_id("live_runs", "run"), run_starts):
         live.run(warehouse, number, between(taken + 1, number))
         taken = number
     return (
@@ -138,7 +144,7 @@ def weekly_stock_close(
     and returns the history.
     """
     warehouse = intake.open_current(spark, data_dir, out_dir)
-    for number in backfill.runs_due(warehouse, "stock_closes", run_starts):
+    for number in backfill.runs_due(max(warehouse.last_batch("stock_closes"), 0), run_starts):
         has_arrived = dates.period_number("requested_at", run_starts) <= number
         deliveries = warehouse["restock_requests"].where(has_arrived)
         sales = warehouse["order_requests"].where(has_arrived)
@@ -159,11 +165,14 @@ def triggered_bulk_load(
     warehouse = open_warehouse(spark, data_dir, out_dir)
     loaded = ["customers", "sales_orders", "order_items"]
     warehouse.inputs.check(*loaded, "stocks", "product_updates")
-    warehouse.publish([Create(table) for table in [*loaded, *LOG_IDS]])
-    warehouse.publish(intake.load_customers(warehouse, warehouse.inputs["customers"]))
-    warehouse.publish(intake.load_orders(warehouse, warehouse.inputs["sales_orders"]))
-    warehouse.publish(intake.load_lines(warehouse))
-    warehouse.publish(triggers.log_prices(warehouse, warehouse["product_updates"]))
+    stages = [
+        lambda: [Create(table) for table in [*loaded, *LOG_IDS]],
+        lambda: intake.load_customers(warehouse, warehouse.inputs["customers"]),
+        lambda: intake.load_orders(warehouse, warehouse.inputs["sales_orders"]),
+        lambda: intake.load_lines(warehouse),
+        lambda: triggers.log_prices(warehouse, warehouse["product_updates"]),
+    ]
+    warehouse.run("bulk_load", stages, warehouse.inputs.fingerprint(*loaded))
     return keys.stack(*[_control_totals(warehouse, t) for t in [*loaded, "stocks", *LOG_IDS]])
 
 

@@ -29,8 +29,19 @@ def digest(paths: Iterable[str]) -> str:
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int:
     """A number that changes when a file in or under ``paths`` is added, removed or rewritten."""
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0
+    facts, folders = [], []
+    for path in paths:
+        system, location = _locate(spark, path)
+        status = system.getFileStatus(location)
+        if status.isDirectory():
+            folders.append(path)
+        else:
+            facts.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    if folders:
+        listing = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        summary = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))")
+        facts.append(str(summary.first()[0]))
+    return int(digest(facts), 16)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import SchemaMismatch, UnknownTable
-from tallyhouse.sources import schemas
+from tallyhouse.sources import files, schemas
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,10 @@ class Inputs:
         # Partition folders would otherwise add columns of their own.
         return self.spark.read.schema(schema).parquet(self.path(table)).selectExpr(*schema.names)
 
+    def fingerprint(self, *tables: str) -> int:
+        """A number that changes whenever the files of the given tables do."""
+        return files.fingerprint(self.spark, [self.path(table) for table in tables])
+
     def check(self, *tables: str) -> None:
         """Raise :class:`SchemaMismatch` unless the files hold what is declared.
 

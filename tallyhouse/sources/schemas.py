@@ -187,6 +187,7 @@ STORED = {
         new_name=_table(changed_at=TIME, update_id=ID, value=TEXT),
         new_price=_table(changed_at=TIME, update_id=ID, value=PRICE),
     ),
+    "live_runs": _table("run", run=INT),
     "request_runs": _table("request_id", request_id=ID, run=INT),
     "booked_sales": _table("request_id", request_id=ID),
     "stock_history": _table(

@@ -75,6 +75,7 @@ class Upsert:
 
 
 Write = Create | Replace | Append | Upsert
+Change = Callable[[], Sequence[Write]]
 
 
 class Warehouse:
@@ -137,15 +138,21 @@ class Warehouse:
         """The last batch that ``step`` has published, or -1 if none."""
         return self._state.steps.get(step, -1)
 
+    def fingerprint(self, *tables: str) -> int:
+        """A number that changes whenever the files of the given tables do."""
+        listings = [self._listing(table) for table in tables]
+        paths = [path for listing in listings for path in [*listing.folders, *listing.upserts]]
+        return files.fingerprint(self.spark, paths)
+
     def publish(self, writes: Sequence[Write]) -> None:
         """Publish ``writes`` together, whatever was done before."""
         with self._turn:
             self._publish(writes, self._state.steps)
 
-    def apply(self, step: str, change: Callable[[], Sequence[Write]], batch: int = 0) -> bool:
+    def apply(self, step: str, change: Change, batch: int = 0) -> bool:
         """Publish the writes that ``change`` returns, unless ``step`` has got to ``batch`` already.
 
-        This is for streams and runs, which number their batches upwards and resume by these
+        This is for work that numbers its batches upwards, as a stream does, and resumes by these
         numbers. Returns whether anything was published.
         """
         with self._turn:
@@ -156,10 +163,24 @@ class Warehouse:
         log.info("Published %s, batch %d, in %s", step, batch, self.root)
         return True
 
+    def run(self, name: str, stages: Sequence[Change], *basis: object) -> None:
+        """Publish the ``stages`` one after another, resuming a run that was stopped halfway.
+
+        A run is known by its name, its input folder and its ``basis``, such as its options. It is
+        forgotten with its last stage, so that the next call is a new run.
+        """
+        run_id = f"{name}-{files.digest([repr((self.inputs.folder, basis))])}"
+        for number in range(self.last_batch(run_id) + 1, len(stages)):
+            with self._turn:
+                steps = {**self._state.steps, run_id: number}
+                if number == len(stages) - 1:
+                    del steps[run_id]
+                self._publish(stages[number](), steps)
+            log.info("Published stage %d of %s in %s", number + 1, name, self.root)
+
     def refresh(self, copy: Replace, table: str) -> None:
         """Publish a ``copy`` of ``table``, unless it was last made from the very same files."""
-        listing, step = self._listing(table), f"source_of_{copy.table}"
-        source = files.fingerprint(self.spark, [*listing.folders, *listing.upserts])
+        source, step = self.fingerprint(table), f"source_of_{copy.table}"
         with self._turn:
             if self._state.steps.get(step) != source:
                 self._publish([copy], {**self._state.steps, step: source})

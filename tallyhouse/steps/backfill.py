@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -20,22 +21,24 @@ def by_time(
     rows: DataFrame,
     column: str,
     batch_starts: Sequence[date],
+    *sources: str,
 ) -> None:
     """Apply ``step`` to ``rows`` in batches, a new one beginning on each of the given days.
 
     The rows carry their ``batch`` number, from 1. Pass only those that the warehouse has not taken
-    yet: a stopped backfill then resumes, and a finished one takes what has been added since.
+    yet. A stopped backfill resumes, unless the input tables ``sources`` have changed meanwhile.
     """
+    stages = []
     for number, (start, end) in enumerate(pairwise([None, *sorted(batch_starts), None]), start=1):
         batch = rows.withColumn("batch", F.lit(number))
         if start is not None:
             batch = batch.where(F.col(column) >= midnight(start))
         if end is not None:
             batch = batch.where(F.col(column) < midnight(end))
-        warehouse.publish(step(warehouse, batch))
+        stages.append(partial(step, warehouse, batch))
+    warehouse.run(step.__name__, stages, *batch_starts, warehouse.inputs.fingerprint(*sources))
 
 
-def runs_due(warehouse: Warehouse, name: str, run_starts: Sequence[date]) -> range:
-    """The numbers, from 1, of the planned runs that are not done, or else of one further run."""
-    first = max(warehouse.last_batch(name), 0) + 1
-    return range(first, max(first, len(run_starts) + 1) + 1)
+def runs_due(done: int, run_starts: Sequence[date]) -> range:
+    """The numbers of the planned runs after the first ``done``, or else of one further run."""
+    return range(done + 1, max(done, len(run_starts)) + 2)

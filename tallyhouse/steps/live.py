@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 from tallyhouse.steps import intake, procedures
 
-RUNS = "live_runs"
+SOURCES = ("customers", "products", "product_updates", "order_requests")
 
 
 class Delivery(NamedTuple):
@@ -31,18 +32,24 @@ class Delivery(NamedTuple):
 def run(warehouse: Warehouse, number: int, delivery: Delivery) -> None:
     """Carry out run ``number`` in three steps, each published together with its log rows.
 
-    Every step skips the rows that it knows, so a stopped run is simply started again.
+    Every step skips the rows that it knows, so a stopped run may also start again from the top,
+    as it does if the inputs have changed. ``live_runs`` lists the finished runs.
     """
-    products = Append("products", intake.new_products(warehouse, delivery.products))
-    warehouse.publish([*intake.load_customers(warehouse, delivery.customers), products])
-    warehouse.publish(procedures.update_products(warehouse, delivery.updates))
+
+    def admit() -> list[Write]:
+        products = Append("products", intake.new_products(warehouse, delivery.products))
+        return [*intake.load_customers(warehouse, delivery.customers), products]
 
     def place_orders() -> list[Write]:
         checked = procedures.check_orders(warehouse, delivery.requests)
-        handled = Append("request_runs", checked.withColumn("run", F.lit(number)))
-        return [*procedures.place_orders(warehouse, checked, audit=True), handled]
-
-    warehouse.apply(RUNS, place_orders, number)
+        return [
+            *procedures.place_orders(warehouse, checked, audit=True),
+            Append("request_runs", checked.withColumn("run", F.lit(number))),
+            Append("live_runs", warehouse.spark.range(number, number + 1, 1, 1).toDF("run")),
+        ]
+
+    stages = [admit, partial(procedures.update_products, warehouse, delivery.updates), place_orders]
+    warehouse.run("live_run", stages, number, warehouse.inputs.fingerprint(*SOURCES))
 
 
 def deliveries(inputs: Inputs, run_starts: Sequence[date]) -> Callable[[int, int], Delivery]:

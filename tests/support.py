@@ -26,6 +26,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.warehouse import Warehouse
 
 SOME_TIME = datetime(2026, 1, 1, 12)
+MAX_RESTARTS = 30
 
 # Keeps tiny shuffles from being merged, so that groups really span several tasks.
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -111,12 +112,13 @@ def run_despite_crashes(shop: Shop, job: str, published: bool) -> tuple[DataFram
             raise OSError("power cut")
 
     with patch.object(manifest, "publish", publish_or_crash):
-        while True:
+        for _ in range(MAX_RESTARTS):
             try:
                 return shop.run(job), len(crashed)
             except (OSError, StreamingQueryException) as error:
                 if "power cut" not in str(error):
                     raise
+    raise AssertionError(f"{job} gets no further from one restart to the next.")
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -10,6 +10,7 @@ import pytest
 from tallyhouse.errors import SchemaMismatch
 from tallyhouse.plans import statements
 from tallyhouse.plans.registry import JOBS
+from tallyhouse.sources import manifest
 from tallyhouse.steps import backfill, triggers
 from tests import messy
 from tests.support import ask_duckdb, assert_same, rows, run_despite_crashes
@@ -76,6 +77,19 @@ def test_a_backfill_may_resume_with_other_batch_starts(shop):
         assert_same(log, ask_duckdb(shop.data_dir, STATEMENTS["order_audit_log"]))
 
 
+def test_rows_added_while_a_backfill_stood_still_are_not_passed_over(shop, monkeypatch):
+    def publish_then_crash(*arguments, publish=manifest.publish):
+        publish(*arguments)
+        raise OSError("power cut")
+
+    old_order = (None, None, None, None, None, "2020-01-01 00:00")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(manifest, "publish", publish_then_crash)
+        shop.add(sales_orders=[(1, *old_order)]).run("order_audit_log")
+    log = shop.add(sales_orders=[(2, *old_order)]).run("order_audit_log")
+    assert rows(log, "audit_id", "order_id") == [(1, 1), (2, 2)]
+
+
 def test_an_order_placed_in_the_batch_saves_its_product(shop):
     shop.add(
         customers=[(1,)],
