@@ -79,7 +79,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         self._by_word = marks_ends and not self._encode_text(" \t\n\v\f\r")
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         self._split_letters = self._tokenizer.model.tokenize
         self._marks = {mark: self._encode_text(mark) for mark in ("", ".", ",")}
         self._takes_plain_words = all(
@@ -92,13 +92,24 @@ class _Encoder:
         if not self._by_word:
             return [self._encode_text(text or "") for text in texts.to_pylist()]
         words = split_words(texts, lower=False)
-        spellings = words.distinct.to_numpy(zero_copy_only=False)
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in spellings if word not in self._known])
-        ids = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.codes)
+        ids = self._recall(words.distinct).take(words.codes)
         return pc.binary_join(ragged(ids, words.counts), b"").to_pylist()
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of some different words. Known ones are kept in Arrow, which is compact."""
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = self._known.schema.empty_table()
+        places = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        new = words.filter(is_new)
+        learned = [new, self._encode_words(new.to_numpy(zero_copy_only=False))]
+        self._known = pa.concat_tables([self._known, pa.table(learned, schema=self._known.schema)])
+        places = np.append(places.fill_null(-1).to_numpy(), np.flatnonzero(is_new))
+        rows = np.empty(len(words), np.int64)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        return self._known["ids"].combine_chunks().take(rows)
+
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
@@ -106,18 +117,17 @@ class _Encoder:
         ids = [token.id for token in self._split_letters(letters.lower())]
         return struct.pack(f"<{len(ids)}I", *ids) + self._marks[mark]
 
-    def _learn(self, words: Sequence[str]) -> None:
-        others = []
-        for word in words:
-            if self._takes_plain_words and (plain := PLAIN_WORD.fullmatch(word)):
-                self._known[word] = self._encode_plain(*plain.groups())
-            else:
-                others.append(word)
-        for at in range(0, len(others), WORDS_PER_CALL):
-            self._learn_in_one_call(others[at : at + WORDS_PER_CALL])
-
-    def _learn_in_one_call(self, words: Sequence[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, ID).tobytes()
-        sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(words)) * ID.itemsize
-        self._known.update(zip(words, (ids[span] for span in segments(sizes)), strict=True))
+    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
+        plain = (self._takes_plain_words and PLAIN_WORD.fullmatch(word) for word in words)
+        quick = [self._encode_plain(*parts.groups()) if parts else None for parts in plain]
+        others = [word for word, ids in zip(words, quick, strict=True) if ids is None]
+        thorough = self._encode_in_calls(others)
+        return [next(thorough) if ids is None else ids for ids in quick]
+
+    def _encode_in_calls(self, words: Sequence[str]) -> Iterator[bytes]:
+        for start in range(0, len(words), WORDS_PER_CALL):
+            some = words[start : start + WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, ID).tobytes()
+            sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(some)) * ID.itemsize
+            yield from (ids[span] for span in segments(sizes))
