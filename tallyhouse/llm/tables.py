@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -15,21 +16,23 @@ from tallyhouse.sources import scratch
 # A table of a few numbers per row takes some tens of megabytes at this size.
 BROADCAST_ROWS = 500_000
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Results never depend on these; they only bound the disk and the memory that a step takes.
+WHILE_STAGING = {
+    # Later steps recover from the written table, so its shuffle files would only fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and Python each hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark free the shuffles that made them.
-
-    Later steps recover from the written table, so those shuffle files would only fill the disks.
-    """
+    """Compute ``rows`` now and once, as a table in the shared folder."""
     settings = rows.sparkSession.conf
-    before = settings.get(FREE_SHUFFLES)
-    settings.set(FREE_SHUFFLES, "true")
-    try:
+    with ExitStack() as afterwards:
+        for name, value in WHILE_STAGING.items():
+            afterwards.callback(settings.set, name, settings.get(name))
+            settings.set(name, value)
         return scratch.stage(rows)
-    finally:
-        settings.set(FREE_SHUFFLES, before)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
