@@ -48,6 +48,8 @@ def text_chunks(
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
         for rows in segments(run_lengths(bounds(sizes)[:-1] // chunk_bytes)):
             yield batch[rows]
+            # Arrow would keep what the chunk needed, out of reach for numpy and for the JVM.
+            pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
