@@ -11,6 +11,8 @@ from bisect import bisect_left, insort
 from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,4 +121,6 @@ def _ranked(boxed: DataFrame) -> DataFrame:
 
 
 def _as_table(spark: SparkSession, slots: list[Slots]) -> DataFrame:
-    return spark.createDataFrame(slots, ", ".join(f"{name} long" for name in Slots._fields))
+    """By way of Arrow, because a list of rows would start Python workers of its own."""
+    columns = np.array(slots, np.int64).reshape(-1, len(Slots._fields)).T
+    return spark.createDataFrame(pa.table(list(columns), Slots._fields))
