@@ -69,12 +69,12 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Other columns are carried
     along, except any with those two names. Repeated rows each get a slot; which of equally long
-    pieces gets which slot follows the order of the input. No rows give no rows. A null length, or
+    pieces gets which slot depends on the input's order. No rows give no rows. A null length, or
     one outside 1 to ``capacity``, raises :class:`InvalidOption`.
     """
     pieces = pieces.drop("sequence_id", "offset")
     boxed = stage(
-        pieces.select(
+        pieces.sortWithinPartitions("length").select(
             F.col("length").cast("long"),
             F.spark_partition_id().alias("part"),
             F.monotonically_increasing_id().alias("place"),
@@ -110,14 +110,16 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _ranked(boxed: DataFrame) -> DataFrame:
-    """Rank within a length one input partition at a time, so that no length is too common."""
-    counts = boxed.groupBy("length", "part").count()
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    starts = stage(counts.select("length", "part", earlier.alias("earlier")))
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("place")) - 1
-    numbered = boxed.withColumn("in_part", in_part)
-    started = numbered.join(broadcast_if_small(starts), ["length", "part"])
-    return started.select("piece", "length", (F.col("earlier") + F.col("in_part")).alias("rank"))
+    """Rank the pieces within their length without gathering them, however common a length is.
+
+    In each input partition, the pieces of one length have consecutive places. So a rank is a place
+    plus one shift per partition and length.
+    """
+    runs = boxed.groupBy("length", "part").agg(F.count("*").alias("n"), F.min("place").alias("at"))
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
+    shifts = stage(runs.select("length", "part", (earlier - F.col("at")).alias("shift")))
+    shifted = boxed.join(broadcast_if_small(shifts), ["length", "part"])
+    return shifted.select("piece", "length", (F.col("place") + F.col("shift")).alias("rank"))
 
 
 def _as_table(spark: SparkSession, slots: list[Slots]) -> DataFrame:
