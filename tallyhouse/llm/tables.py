@@ -22,6 +22,12 @@ WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # The JVM and Python each hold several copies of a batch, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+    # Parquet keeps buffers outside the heap as large as the largest page or column chunk it met.
+    # It guesses a page's size from earlier rows, which goes wrong when long rows follow short ones.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "64",
+    "parquet.block.size": str(16 << 20),
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 
 
@@ -30,7 +36,10 @@ def stage(rows: DataFrame) -> DataFrame:
     settings = rows.sparkSession.conf
     with ExitStack() as afterwards:
         for name, value in WHILE_STAGING.items():
-            afterwards.callback(settings.set, name, settings.get(name))
+            if (before := settings.get(name, None)) is None:
+                afterwards.callback(settings.unset, name)
+            else:
+                afterwards.callback(settings.set, name, before)
             settings.set(name, value)
         return scratch.stage(rows)
 

@@ -5,6 +5,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark import cloudpickle
 
 from tallyhouse.llm import arrays, bundles, tables, words
 from tests.llm.support import words_of
+from tests.support import configured
 
 numbers = st.lists(
     st.integers(0, 2**64 - 1)
@@ -67,9 +69,19 @@ def test_only_a_table_of_checked_size_is_broadcast(spark, monkeypatch, limit, hi
 
 
 def test_staging_leaves_the_settings_as_they_were(spark):
-    before = [spark.conf.get(name) for name in tables.WHILE_STAGING]
-    assert tables.stage(spark.range(3)).count() == 3
-    assert [spark.conf.get(name) for name in tables.WHILE_STAGING] == before
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000000"}):
+        before = [spark.conf.get(name, None) for name in tables.WHILE_STAGING]
+        assert tables.stage(spark.range(3)).count() == 3
+        assert [spark.conf.get(name, None) for name in tables.WHILE_STAGING] == before
+
+
+def test_long_rows_after_short_ones_are_staged_in_small_row_groups(spark):
+    noise = "array_join(transform(sequence(1, 800), n -> sha2(concat(id, ' ', n), 512)), '')"
+    rows = spark.range(0, 1400, 1, 1).selectExpr(f"if(id < 1000, string(id), {noise}) AS text")
+    (file,) = tables.stage(rows).inputFiles()
+    footer = pq.read_metadata(file)
+    sizes = [footer.row_group(group).total_byte_size for group in range(footer.num_row_groups)]
+    assert sum(sizes) > 40e6 and max(sizes) < 20e6
 
 
 def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
