@@ -72,15 +72,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     pieces gets which slot depends on the input's order. No rows give no rows. A null length, or
     one outside 1 to ``capacity``, raises :class:`InvalidOption`.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    boxed = stage(
-        pieces.sortWithinPartitions("length").select(
-            F.col("length").cast("long"),
-            F.spark_partition_id().alias("part"),
-            F.monotonically_increasing_id().alias("place"),
-            F.struct(*map(column, pieces.columns)).alias("piece"),
-        )
-    )
+    boxed = stage(_numbered(pieces.drop("sequence_id", "offset")))
     possible_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(boxed.groupBy(possible_length).count().collect())
     slots = F.broadcast(_as_table(pieces.sparkSession, plan(histogram, capacity)))
@@ -109,6 +101,23 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """Each ``piece`` with its ``length``, its partition and its ``place`` there by length.
+
+    The rows then return to their first order. Left sorted by length, they would mislead any Parquet
+    writer into pages of tens of megabytes.
+    """
+    arrived = pieces.select(
+        F.col("length").cast("long"),
+        F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.struct(*map(column, pieces.columns)).alias("piece"),
+    )
+    placed = arrived.sortWithinPartitions("length", "arrival")
+    placed = placed.withColumn("place", F.monotonically_increasing_id())
+    return placed.sortWithinPartitions("arrival").drop("arrival")
+
+
 def _ranked(boxed: DataFrame) -> DataFrame:
     """Rank the pieces within their length without gathering them, however common a length is.
 
