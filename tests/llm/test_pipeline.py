@@ -25,6 +25,8 @@ def data_folder(spark, tmp_path, texts, labels):
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     good = [prose(seed, 60 + seed) for seed in range(60)]
+    # Some labelled prose is in capitals, or the labels would say that only junk has any.
+    good[5:50:10] = [text.upper() for text in good[5:50:10]]
     copies = [good[0], good[1].upper(), good[2] + " w1"]
     # The junk is made up: one shouted word over and over.
     junk = [f"W{seed}!! " * 80 for seed in range(40)]
