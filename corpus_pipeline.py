@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
 that the stage before it kept. All but the last return the columns of ``docs``.
+
+Executors live through all stages and keep the largest buffers that any of them needed. So every
+stage sets small Arrow and Parquet buffers in the session, unless the session has chosen its own.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, mixing, near_duplicates, packing, quality
-from tallyhouse.llm.tables import stage
+from tallyhouse.llm.tables import stage, use_small_buffers
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,6 +21,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows are judged by their text alone, a null as an empty one, so repeated rows fare alike.
     """
+    use_small_buffers(spark)
     model = jobs.quality_model(docs, jobs.read(spark, sf_dir, "labels"))
     return quality.keep_good(docs, model, jobs.GOOD_FROM)
 
@@ -27,6 +31,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and blank texts are copies of nothing. Rows without an id go, and so do repeats of an id.
     """
+    use_small_buffers(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -36,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source is a source of its own, and texts without words go. Where ``docs`` has
     ``n_chars``, it is brought up to date, because one text per source is cut at the budget.
     """
+    use_small_buffers(spark)
     mixed = mixing.mix(docs, **jobs.MIX)
     if "n_chars" not in mixed.columns:
         return mixed
@@ -47,6 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each repeat of a document is packed on its own. A null text is the end token alone.
     """
+    use_small_buffers(spark)
     pieces = jobs.token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack(pieces, jobs.SEQUENCE_TOKENS)
 

@@ -2,46 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.llm.words import text_chunks
+from tallyhouse.llm.words import CHUNK_BYTES, text_chunks
 from tallyhouse.sources import scratch
 
 # A table of a few numbers per row takes some tens of megabytes at this size.
 BROADCAST_ROWS = 500_000
 
-# Results never depend on these; they only bound the disk and the memory that a step takes.
-WHILE_STAGING = {
-    # Later steps recover from the written table, so its shuffle files would only fill the disks.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+# Results never depend on these settings; they only bound the memory and the disk that a step takes.
+SMALL_BUFFERS = {
     # The JVM and Python each hold several copies of a batch, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
     # Parquet keeps buffers outside the heap as large as the largest page or column chunk it met.
     # It guesses a page's size from earlier rows, which goes wrong when long rows follow short ones.
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "64",
-    "parquet.block.size": str(16 << 20),
     "parquet.hadoop.vectored.io.enabled": "false",
 }
+WHILE_STAGING = SMALL_BUFFERS | {
+    # Later steps recover from the written table, so its shuffle files would only fill the disks.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Room for the blocks of text within which n-grams are summed before a shuffle.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 << 20),
+    "parquet.block.size": str(16 << 20),
+}
+
+
+def use_small_buffers(spark: SparkSession) -> None:
+    """Give the session ``SMALL_BUFFERS`` for good, wherever it has no setting of its own.
+
+    A job calls this for the plan that it returns, which runs only when the caller writes it.
+    """
+    _set_missing(spark, SMALL_BUFFERS)
 
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and once, as a table in the shared folder."""
-    settings = rows.sparkSession.conf
-    with ExitStack() as afterwards:
-        for name, value in WHILE_STAGING.items():
-            if (before := settings.get(name, None)) is None:
-                afterwards.callback(settings.unset, name)
-            else:
-                afterwards.callback(settings.set, name, before)
-            settings.set(name, value)
+    spark = rows.sparkSession
+    added = _set_missing(spark, WHILE_STAGING)
+    try:
         return scratch.stage(rows)
+    finally:
+        for name in added:
+            spark.conf.unset(name)
 
 
 def broadcast_if_small(staged: DataFrame) -> DataFrame:
@@ -140,3 +149,11 @@ def meet_in_blocks(
 
     meetings = dealt(left, "lefts", "rights").cogroup(dealt(right, "rights", "lefts"))
     return meetings.applyInArrow(compare, schema)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Make those of the settings that the session lacks, and return their names."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing

@@ -75,6 +75,27 @@ def test_staging_leaves_the_settings_as_they_were(spark):
         assert [spark.conf.get(name, None) for name in tables.WHILE_STAGING] == before
 
 
+def test_small_buffers_outlast_staging_and_yield_to_the_sessions_own(spark):
+    session = spark.newSession()
+    own = {"parquet.hadoop.vectored.io.enabled": "true"}
+    with configured(session, own):
+        tables.use_small_buffers(session)
+        tables.stage(session.range(3))
+        found = {name: session.conf.get(name) for name in tables.SMALL_BUFFERS}
+    assert found == tables.SMALL_BUFFERS | own
+
+
+def test_small_buffers_bound_the_batches_of_a_plan_that_runs_later(spark):
+    def sizes(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    session = spark.newSession()
+    tables.use_small_buffers(session)
+    texts = session.range(0, 100, 1, 1).selectExpr("repeat('a', 100000) AS text")
+    found = [row.bytes for row in texts.mapInArrow(sizes, "bytes long").collect()]
+    assert sum(found) >= 10_000_000 and max(found) < words.CHUNK_BYTES + 200_000
+
+
 def test_long_rows_after_short_ones_are_staged_in_small_row_groups(spark):
     noise = "array_join(transform(sequence(1, 800), n -> sha2(concat(id, ' ', n), 512)), '')"
     rows = spark.range(0, 1400, 1, 1).selectExpr(f"if(id < 1000, string(id), {noise}) AS text")
