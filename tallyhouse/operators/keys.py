@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidOption
 
+# How many narrow rows one task should sort or hash at a time.
+ROWS_PER_TASK = 500_000
+
 
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -37,6 +41,16 @@ def lookup(
     return rows.join(grouped.hint("rebalance"), on, how)
 
 
+def spread(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Deal ``rows`` out by ``key``, to enough tasks for the ``row_count`` rows they will work on.
+
+    Spark sizes tasks by compressed bytes, which gives each many millions of narrow rows to sort or
+    hash. Groupings and windows that include the key run in the tasks made here instead.
+    """
+    tasks = max(math.ceil(row_count / ROWS_PER_TASK), _fewest_tasks(rows))
+    return rows.repartition(tasks, *key)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is among the ``keys``, null matching null."""
     wanted = keys.select([F.col(name).alias(f"_{name}") for name in key]).distinct()
@@ -59,3 +73,9 @@ def one_or_all(everyone: DataFrame, **key: int | None) -> DataFrame:
         raise InvalidOption(f"Give all of {', '.join(key)}, or none.")
     columns = [F.lit(value).cast("bigint").alias(name) for name, value in key.items()]
     return everyone.sparkSession.range(1).select(columns)
+
+
+def _fewest_tasks(rows: DataFrame) -> int:
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(spark.sparkContext.defaultParallelism, partitions)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money, rules
 from tallyhouse.functions.ladder import Ladder
-from tallyhouse.operators import ordering
+from tallyhouse.operators import keys, ordering
 from tallyhouse.sources.schemas import TOTAL
 
+# The ids of this many products fit Spark's default limit for a broadcast.
+SMALL_CATALOG = 250_000
+
 
 def order_totals(lines: DataFrame) -> DataFrame:
     """Per order with lines: its ``order_total`` and the number of ``priced_lines`` behind it."""
@@ -44,6 +47,16 @@ def with_headers(lines: DataFrame, orders: DataFrame, *header_columns: str) -> D
     return lines.drop(*header_columns).join(orders.select("order_id", *header_columns), "order_id")
 
 
+def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of the catalog, to be joined to many rows by ``product_id``.
+
+    A catalog too large to broadcast is hashed piece by piece. A merge join would sort the other
+    side as well, and so hold all lines of a best seller in one task.
+    """
+    chosen = products.select("product_id", *columns)
+    return chosen if chosen.count() <= SMALL_CATALOG else chosen.hint("shuffle_hash")
+
+
 def with_categories(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose product has a category, with that ``category_id``."""
     return rows.join(products.select("product_id", "category_id").dropna(), "product_id")
@@ -141,9 +154,11 @@ def rollup(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFram
     by shuffling every line once per depth. Here one row of each order is marked as standing for
     the order, and one for each of its categories, so that plain sums count them.
     """
+    catalog = product_lookup(products, "category_id", "brand_id")
+    sold = lines.where(money.has_amount()).join(catalog, "product_id", "left")
+    # Few lines share an order and a brand, so summing ahead of the shuffle would only hoard them.
     brand_sales = (
-        lines.where(money.has_amount())
-        .join(products.select("product_id", "category_id", "brand_id"), "product_id", "left")
+        keys.spread(sold, lines.count(), "order_id")
         .groupBy("order_id", "category_id", "brand_id")
         .agg(F.sum("quantity").alias("units"), money.lines_total().alias("sales"))
         .join(orders.select("order_id", F.year("order_date").alias("year")), "order_id")
