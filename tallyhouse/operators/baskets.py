@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidOption
@@ -24,7 +24,11 @@ _EXTENSION = [*_SET, "next"]
 
 
 class _Holdings(NamedTuple):
-    """Which order holds which product. In ``rows``, only bulk orders have a ``size``."""
+    """Which order holds which product.
+
+    In ``rows``, only bulk orders have a ``size``, and only ordinary ones a number of ``partners``:
+    the other products in the order.
+    """
 
     rows: DataFrame
     order_count: int
@@ -36,14 +40,19 @@ def bought_together(
 ) -> DataFrame:
     """For each product, the ``limit`` others that share most orders with it; ties by lowest id."""
     held, order_count, has_bulk = _holdings(lines, basket_limit)
-    pairs = _count_pairs(held.where(F.isnull("size")))
+    products = stage(
+        held.groupBy("product_id").agg(
+            F.count("*").alias("holders"), F.sum("partners").alias("meetings")
+        )
+    )
+    pairs = _count_pairs(held.where(F.col("partners") > 0), products)
     if has_bulk:
         pairs = _with_bulk_orders(pairs, held.where(F.isnotnull("size")), limit)
 
-    holders = keys.count_by("product_id", holders=held)
+    holders = products.select("product_id", "holders")
     best = _strongest(pairs, "product_id", limit).join(holders, "product_id")
     confidence = F.col("shared_orders") / F.col("holders")
-    return keys.lookup(best, holders.toDF("other_id", "other_holders"), "other_id").select(
+    return best.join(holders.toDF("other_id", "other_holders"), "other_id", "left").select(
         "product_id",
         "position",
         "other_id",
@@ -94,13 +103,25 @@ def frequent_sets(
 
 def _holdings(lines: DataFrame, basket_limit: int) -> _Holdings:
     bought = lines.where(F.isnotnull("product_id") & (F.col("quantity") > 0))
-    held = stage(bought.select("order_id", "product_id").distinct())
-    sizes = keys.count_by("order_id", size=held)
-    order_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-    if largest <= basket_limit:
-        return _Holdings(held.withColumn("size", F.lit(None).cast("bigint")), order_count, False)
-    bulk_orders = sizes.where(F.col("size") > basket_limit)
-    return _Holdings(stage(keys.lookup(held, bulk_orders, "order_id")), order_count, True)
+    dealt = keys.spread(bought.select("order_id", "product_id"), lines.count(), "order_id")
+    # An order has at most one row per product here, however many lines it has.
+    in_order = Window.partitionBy("order_id")
+    held = stage(
+        dealt.distinct().select(
+            "*",
+            F.count("*").over(in_order).alias("size"),
+            (F.col("product_id") == F.min("product_id").over(in_order)).alias("opens_order"),
+        )
+    )
+    size = F.col("size")
+    order_count, largest = held.agg(F.count_if("opens_order"), F.zeroifnull(F.max(size))).first()
+    rows = held.select(
+        "order_id",
+        "product_id",
+        F.when(size > basket_limit, size).alias("size"),
+        F.when(size <= basket_limit, size - 1).alias("partners"),
+    )
+    return _Holdings(rows, order_count, largest > basket_limit)
 
 
 def _by_length(occurrences: DataFrame, basket_limit: int) -> tuple[DataFrame, DataFrame]:
@@ -155,13 +176,32 @@ def _pairs_in(baskets: DataFrame, low: str, high: str) -> DataFrame:
     return firsts.select(*others, low, F.explode(higher_ids).alias(high))
 
 
-def _count_pairs(held: DataFrame) -> DataFrame:
-    """``shared_orders`` of all products that meet in orders of bounded size, in both directions."""
-    baskets = held.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("ids"))
-    pairs = _pairs_in(baskets, "low", "high")
-    one_way = pairs.groupBy("low", "high").agg(F.count("*").alias("shared_orders"))
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("product_id", "other_id")
-    return one_way.select(both_ways, "shared_orders")
+def _count_pairs(held: DataFrame, products: DataFrame) -> DataFrame:
+    """``shared_orders`` of all products that meet in orders of bounded size, in both directions.
+
+    One task counts all of a product's ``meetings``, and so can cut them to a top list on the spot.
+    Where they are too many for a task, the product's partners are dealt into several lanes.
+    """
+    total = products.agg(F.zeroifnull(F.sum("meetings"))).first()[0]
+    baskets = keys.spread(held.select("order_id", "product_id"), held.count(), "order_id")
+    partners = baskets.toDF("order_id", "other_id").hint("merge")
+    # Each of these products fills a task, so the broadcast has fewer rows than there are tasks.
+    popular = products.where(F.col("meetings") > keys.ROWS_PER_TASK).select(
+        "product_id", F.ceil(F.col("meetings") / keys.ROWS_PER_TASK).alias("lanes")
+    )
+    lane = F.zeroifnull(F.pmod(F.xxhash64("other_id"), "lanes"))
+    meetings = (
+        baskets.join(partners, "order_id")
+        .where(F.col("product_id") != F.col("other_id"))
+        .join(F.broadcast(popular), "product_id", "left")
+        .select("product_id", lane.alias("lane"), "other_id")
+    )
+    return (
+        keys.spread(meetings, total, "product_id", "lane")
+        .groupBy("product_id", "lane", "other_id")
+        .agg(F.count("*").alias("shared_orders"))
+        .drop("lane")
+    )
 
 
 def _strongest(pairs: DataFrame, key: str, limit: int) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.operators import keys, sales
 from tallyhouse.plans import statements
-from tests.plans import operators
+from tests.plans import executed_plans, operators
 from tests.support import Shop, ask_duckdb, assert_same, configured
 
 LINES, ROWS_PER_TASK = 6000, 200
@@ -58,3 +58,11 @@ def test_the_rollup_holds_few_orders_per_task_and_never_sorts_by_product(busy_sh
     result = checked(busy_shop, "sales_rollup")
     assert fewest_tasks(holding(result, "order_id")) >= LINES / ROWS_PER_TASK
     assert not holding(result, "product_id")
+
+
+def test_baskets_and_their_pairs_are_counted_in_small_tasks(busy_shop):
+    with executed_plans(busy_shop.spark) as staged:
+        result = checked(busy_shop, "products_bought_together")
+    assert fewest_tasks(holding(staged[0], "order_id")) >= LINES / ROWS_PER_TASK
+    counts = [node for node in holding(result, "other_id") if node.nodeName() == "HashAggregate"]
+    assert fewest_tasks(counts) >= 2 * LINES / ROWS_PER_TASK
