@@ -6,6 +6,9 @@ favourite categories: those they buy from more than the chain's customers do.
 The catalog is ranked once per shelf, a shelf being one category or everything. A customer who owns
 n products of a shelf finds its ten best new ones within the first n + 10 places. So the best scores
 over the whole catalog are found exactly, at a cost that grows with the purchases alone.
+
+Most customers never look past the first run of a shelf. Their offers are made, checked and cut to
+a top list in the task that holds their purchases. Only the offers of large buyers are shuffled.
 """
 
 from __future__ import annotations
@@ -36,42 +39,42 @@ def recommend(
     """``count`` products per past buyer, and whether each was ``bought_later``, within a year."""
     purchases = stage(_purchases(customers, orders, lines, products, cutoff))
     owned = purchases.where("bought_before")
-    # Spark would size the places before they are exploded, and might broadcast far too many.
-    offers = (
-        _places_to_try(_interests(owned), count)
-        .join(_shelves(owned).hint("merge"), ["shelf", "place"])
-        .select("customer_id", "product_id", (F.col("buyers") * F.col("boost")).alias("score"))
-    )
-    new_to_customer = (
-        keys.stack(offers, purchases)
-        .groupBy("customer_id", "product_id")
-        .agg(
-            F.max("score").alias("score"),
-            F.count_if("bought_before").alias("owned"),
-            (F.count_if("bought_later") > 0).alias("bought_later"),
-        )
-        .where(F.isnotnull("score") & (F.col("owned") == 0))
-    )
-    order = [F.desc("score"), "product_id"]
-    return ordering.top_per_group(new_to_customer, ["customer_id"], order, count).select(
-        "customer_id", "position", "product_id", "bought_later"
-    )
+    interests = stage(_interests(owned).withColumn("depth", F.col("owned") + count).drop("owned"))
+    shelves = stage(_shelves(owned).select("shelf", "place", "product_id", "buyers"))
+    sizes = keys.count_by("customer_id", size=purchases)
+    large_buyers = stage(sizes.where(F.col("size") + count > RUN_LENGTH))
+
+    def split(rows: DataFrame) -> list[DataFrame]:
+        return [rows.join(large_buyers, "customer_id", how) for how in ("left_anti", "left_semi")]
+
+    small_interests, large_interests = split(interests)
+    small_purchases, large_purchases = split(purchases)
+    row_count = purchases.count() + interests.agg(F.zeroifnull(F.sum("depth"))).first()[0]
+    best = _best_new(_with_first_runs(small_purchases, small_interests, shelves, row_count), count)
+    if large_buyers.isEmpty():
+        return best
+    return best.union(_best_new(_with_all_runs(large_purchases, large_interests, shelves), count))
 
 
 def _purchases(
     customers: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, cutoff: date
 ) -> DataFrame:
     """Who bought what: before the cutoff, in the year after it, or both."""
-    headers = orders.where(F.col("order_date") < F.add_months(F.lit(cutoff), 12)).join(
-        customers, "customer_id", "left_semi"
+    headers = (
+        orders.where(F.col("order_date") < F.add_months(F.lit(cutoff), 12))
+        .select("order_id", "customer_id", (F.col("order_date") < cutoff).alias("is_past"))
+        .join(customers, "customer_id", "left_semi")
     )
-    bought = lines.where(F.col("quantity") > 0).join(products, "product_id")
+    catalog = sales.product_lookup(products, "category_id")
+    bought = lines.where(F.col("quantity") > 0).join(catalog, "product_id")
+    line_count = lines.count()
+    sold = sales.with_headers(bought, headers, "customer_id", "is_past", line_count=line_count)
     return (
-        sales.with_headers(bought, headers, "customer_id", "order_date")
+        keys.spread(sold, line_count, "customer_id", "product_id")
         .groupBy("customer_id", "product_id", "category_id")
         .agg(
-            (F.min("order_date") < cutoff).alias("bought_before"),
-            (F.max("order_date") >= cutoff).alias("bought_later"),
+            F.bool_or("is_past").alias("bought_before"),
+            (~F.bool_and("is_past")).alias("bought_later"),
         )
     )
 
@@ -113,11 +116,54 @@ def _interest(shelf: Column, owned: str, boost: Column) -> Column:
     return F.struct(shelf.alias("shelf"), F.col(owned).alias("owned"), boost.alias("boost"))
 
 
-def _places_to_try(interests: DataFrame, count: int) -> DataFrame:
-    depth = F.col("owned") + count
-    run_end = F.least(F.col("run") + RUN_LENGTH - 1, depth)
+def _with_first_runs(
+    purchases: DataFrame, interests: DataFrame, shelves: DataFrame, row_count: int
+) -> DataFrame:
+    """Purchases and scored offers, dealt out by customer, for searches that end within one run."""
+    # Staged by themselves, the first runs show Spark whether they are small enough to broadcast.
+    first_runs = stage(shelves.where(F.col("place") <= RUN_LENGTH))
+    # A purchase has no shelf and matches nothing; its product id keeps the join keys spread out.
+    places = F.coalesce(F.sequence(F.lit(1), "depth"), F.array("product_id"))
     return (
-        interests.withColumn("run", F.explode(F.sequence(F.lit(1), depth, F.lit(RUN_LENGTH))))
-        .repartition("customer_id", "run")
+        keys.spread(keys.stack(interests, purchases), row_count, "customer_id")
+        .withColumn("place", F.explode(places))
+        .join(first_runs.withColumnRenamed("product_id", "offered"), ["shelf", "place"], "left")
+        .withColumns({"product_id": F.coalesce("product_id", "offered"), "score": _score()})
+    )
+
+
+def _with_all_runs(purchases: DataFrame, interests: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Purchases and scored offers for searches of any depth, one customer's over many tasks."""
+    depth = F.col("depth")
+    row_count = purchases.count() + interests.agg(F.zeroifnull(F.sum(depth))).first()[0]
+    runs = interests.withColumn("run", F.explode(F.sequence(F.lit(1), depth, F.lit(RUN_LENGTH))))
+    run_end = F.least(F.col("run") + RUN_LENGTH - 1, depth)
+    # Spark would size the places before they are exploded, and might broadcast far too many.
+    offers = (
+        keys.spread(runs, row_count, "customer_id", "run")
         .withColumn("place", F.explode(F.sequence("run", run_end)))
+        .join(shelves.hint("merge"), ["shelf", "place"])
+        .select("customer_id", "product_id", _score().alias("score"))
+    )
+    return keys.spread(keys.stack(offers, purchases), row_count, "customer_id", "product_id")
+
+
+def _score() -> Column:
+    return F.col("buyers") * F.col("boost")
+
+
+def _best_new(offers_and_purchases: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best offers among the products that they do not own."""
+    new_to_customer = (
+        offers_and_purchases.groupBy("customer_id", "product_id")
+        .agg(
+            F.max("score").alias("score"),
+            F.count_if("bought_before").alias("owned"),
+            (F.count_if("bought_later") > 0).alias("bought_later"),
+        )
+        .where(F.isnotnull("score") & (F.col("owned") == 0))
+    )
+    order = [F.desc("score"), "product_id"]
+    return ordering.top_per_group(new_to_customer, ["customer_id"], order, count).select(
+        "customer_id", "position", "product_id", "bought_later"
     )

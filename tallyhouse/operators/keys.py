@@ -51,6 +51,11 @@ def spread(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     return rows.repartition(tasks, *key)
 
 
+def needs_spreading(rows: DataFrame, row_count: int) -> bool:
+    """Whether Spark, left to itself, might give a task too many of ``row_count`` rows."""
+    return row_count > ROWS_PER_TASK * _fewest_tasks(rows)
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key is among the ``keys``, null matching null."""
     wanted = keys.select([F.col(name).alias(f"_{name}") for name in key]).distinct()

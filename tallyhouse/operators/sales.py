@@ -42,9 +42,19 @@ def of_customer(
     return own, lines.join(own, "order_id", "left_semi")
 
 
-def with_headers(lines: DataFrame, orders: DataFrame, *header_columns: str) -> DataFrame:
-    """The lines of ``orders``, each with the named columns of its header."""
-    return lines.drop(*header_columns).join(orders.select("order_id", *header_columns), "order_id")
+def with_headers(
+    lines: DataFrame, orders: DataFrame, *header_columns: str, line_count: int | None = None
+) -> DataFrame:
+    """The lines of ``orders``, each with the named columns of its header.
+
+    The join gets more tasks as the lines grow: the headers are dealt out, and Spark deals the lines
+    to match unless it can broadcast. Give an upper ``line_count`` where counting is costly.
+    """
+    headers = orders.select("order_id", *header_columns)
+    line_count = lines.count() if line_count is None else line_count
+    if keys.needs_spreading(lines, line_count):
+        headers = keys.spread(headers, line_count, "order_id")
+    return lines.drop(*header_columns).join(headers, "order_id")
 
 
 def product_lookup(products: DataFrame, *columns: str) -> DataFrame:

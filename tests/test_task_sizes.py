@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from tallyhouse.models import recommendations
 from tallyhouse.operators import keys, sales
 from tallyhouse.plans import statements
 from tests.plans import executed_plans, operators
-from tests.support import Shop, ask_duckdb, assert_same, configured
+from tests.support import Shop, ask_duckdb, assert_same, configured, rows
 
 LINES, ROWS_PER_TASK = 6000, 200
 
@@ -66,3 +67,33 @@ def test_baskets_and_their_pairs_are_counted_in_small_tasks(busy_shop):
     assert fewest_tasks(holding(staged[0], "order_id")) >= LINES / ROWS_PER_TASK
     counts = [node for node in holding(result, "other_id") if node.nodeName() == "HashAggregate"]
     assert fewest_tasks(counts) >= 2 * LINES / ROWS_PER_TASK
+
+
+def test_the_offers_of_ordinary_customers_are_never_shuffled(busy_shop, monkeypatch):
+    with configured(busy_shop.spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        result = busy_shop.run("product_recommendations")
+        recommended = rows(result)
+        shuffles = [node for node in operators(result) if node.nodeName() == "Exchange"]
+        written = [node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles]
+        assert len(recommended) == 4000
+        assert 0 < sum(written) < LINES
+
+        # With runs this short, everyone is a large buyer.
+        monkeypatch.setattr(recommendations, "RUN_LENGTH", 4)
+        assert rows(busy_shop.run("product_recommendations")) == recommended
+
+
+def test_buyers_on_both_sides_of_the_first_run_get_full_lists(shop, monkeypatch):
+    monkeypatch.setattr(recommendations, "RUN_LENGTH", 6)
+    buyers = range(1, 9)
+    shop.add(
+        customers=[(n,) for n in buyers],
+        products=[(product, "", 1, 1) for product in range(8)],
+        sales_orders=[(n, n, 1, 1, "2024-12-31") for n in buyers]
+        + [(-n, n, 1, 1, "2025-01-01") for n in buyers],
+        order_items=[(n, product, 1, 1) for n in buyers for product in range(n)]
+        + [(-n, product, 1, 1) for n in buyers for product in (0, n)],
+    )
+    assert rows(shop.run("product_recommendations", count=2)) == [
+        (n, step + 1, n + step, step == 0) for n in buyers for step in (0, 1) if n + step < 8
+    ]
