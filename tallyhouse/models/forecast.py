@@ -62,7 +62,7 @@ def _monthly_units(orders: DataFrame, lines: DataFrame, products: DataFrame) ->
     located = orders.dropna(subset=["store_id", "order_date"])
     sold = sales.with_categories(lines.where(F.col("quantity") > 0), products)
     return (
-        sales.with_headers(sold, located, "store_id", "order_date")
+        sales.with_headers(sold, located, "store_id", "order_date", line_count=lines.count())
         .groupBy(*SERIES, F.year("order_date").alias("year"), F.month("order_date").alias("month"))
         .agg(F.sum("quantity").alias("units"))
     )

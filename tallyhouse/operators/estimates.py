@@ -21,9 +21,8 @@ RANK_ACCURACY = 10_000
 def distinct_buyers(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """About how many customers bought from each category, per year and in the period ``all``."""
     usable = orders.where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
-    bought = sales.with_headers(
-        sales.with_categories(lines, products), usable, "customer_id", "order_date"
-    )
+    sold = sales.with_categories(lines, products)
+    bought = sales.with_headers(sold, usable, "customer_id", "order_date", line_count=lines.count())
     yearly = bought.groupBy("category_id", F.year("order_date").alias("year")).agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"),

@@ -69,7 +69,8 @@ def product_lookup(products: DataFrame, *columns: str) -> DataFrame:
 
 def with_categories(rows: DataFrame, products: DataFrame) -> DataFrame:
     """The rows whose product has a category, with that ``category_id``."""
-    return rows.join(products.select("product_id", "category_id").dropna(), "product_id")
+    categorized = products.dropna(subset=["product_id", "category_id"])
+    return rows.join(product_lookup(categorized, "category_id"), "product_id")
 
 
 def shipping_costs(lines: DataFrame, charges: Ladder = rules.SHIPPING) -> DataFrame:

@@ -97,3 +97,13 @@ def test_buyers_on_both_sides_of_the_first_run_get_full_lists(shop, monkeypatch)
     assert rows(shop.run("product_recommendations", count=2)) == [
         (n, step + 1, n + step, step == 0) for n in buyers for step in (0, 1) if n + step < 8
     ]
+
+
+def test_monthly_units_are_summed_in_small_tasks(busy_shop, monkeypatch):
+    with executed_plans(busy_shop.spark) as staged:
+        forecasts = rows(busy_shop.run("demand_forecast"))
+    assert fewest_tasks(holding(staged[0], "order_id")) >= LINES / ROWS_PER_TASK
+    assert not holding(staged[0], "product_id")
+
+    monkeypatch.undo()
+    assert forecasts and forecasts == rows(busy_shop.run("demand_forecast"))
