Read each delivery of live_warehouse_runs once per run

Symptom: every weekly run of live_warehouse_runs scanned the whole backlog and the catalog several times, and validated its order requests twice.
Evidence: with 400,000 requests it read 37.1 million rows in 325 scans and 457 stages; each id range, numbering and write evaluated the same lazy frames again.
Fix: each step checkpoints its delivered rows, the products its updates name and the validated requests, and works from those; price assignments are checkpointed too, also in apply_product_updates (cost not measured).
Effect: at 1 GB of input CPU 1275 -> 1034 s, shuffle 2.67 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.50 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3062 -> 2839 s, shuffle 22.65 -> 18.84 GB, spill 0.00 -> 0.00 GB, read 22.73 -> 14.74 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1212 -> 993 s, shuffle 2.57 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 2.45 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import period_number
 from tallyhouse.operators import keys
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import pin, stage
 from tallyhouse.sources.warehouse import Append, Warehouse, Write
 from tallyhouse.steps import intake, procedures
 
@@ -34,21 +33,29 @@ def run(warehouse: Warehouse, number: int, delivery: Delivery) -> None:
 
     Every step skips the rows that it knows, so a stopped run may also start again from the top,
     as it does if the inputs have changed. ``live_runs`` lists the finished runs.
+
+    A step goes over its rows several times, so it pins them first. The tables behind a delivery,
+    which may be far larger, are then read once per run, and the catalog once per step.
     """
 
     def admit() -> list[Write]:
-        products = Append("products", intake.new_products(warehouse, delivery.products))
-        return [*intake.load_customers(warehouse, delivery.customers), products]
+        products = Append("products", intake.new_products(warehouse, pin(delivery.products)))
+        return [*intake.load_customers(warehouse, pin(delivery.customers)), products]
+
+    def update_products() -> list[Write]:
+        updates = pin(delivery.updates)
+        named = pin(keys.with_keys(warehouse["products"], updates, procedures.PRODUCT))
+        return procedures.update_products(warehouse, updates, named)
 
     def place_orders() -> list[Write]:
-        checked = procedures.check_orders(warehouse, delivery.requests)
+        checked = pin(procedures.check_orders(warehouse, pin(delivery.requests)))
         return [
             *procedures.place_orders(warehouse, checked, audit=True),
             Append("request_runs", checked.withColumn("run", F.lit(number))),
             Append("live_runs", warehouse.spark.range(number, number + 1, 1, 1).toDF("run")),
         ]
 
-    stages = [admit, partial(procedures.update_products, warehouse, delivery.updates), place_orders]
+    stages = [admit, update_products, place_orders]
     warehouse.run("live_run", stages, number, warehouse.inputs.fingerprint(*SOURCES))
 
 

@@ -124,22 +124,30 @@ def assign_tiers(warehouse: Warehouse) -> list[Write]:
     return [Replace("customers", customers.assign_tiers(warehouse["customers"]))]
 
 
-def update_products(warehouse: Warehouse, updates: DataFrame) -> list[Write]:
-    """Merge a change feed into ``products``, and log the prices of the products that exist."""
-    applied = logs.price_assignments(updates).join(warehouse["products"], "product_id", "left_semi")
+def update_products(
+    warehouse: Warehouse, updates: DataFrame, named: DataFrame | None = None
+) -> list[Write]:
+    """Merge a change feed into ``products``, and log the prices of the products that exist.
+
+    Given the rows of ``products`` that are ``named`` in the feed, this does not read the catalog.
+    """
+    products = warehouse["products"] if named is None else named
+    applied = pin(logs.price_assignments(updates).join(products, "product_id", "left_semi"))
     return [
-        *merge_latest_values(warehouse, catalog.latest_values(updates)),
+        *merge_latest_values(warehouse, catalog.latest_values(updates), products),
         *triggers.log_price_assignments(warehouse, applied),
     ]
 
 
-def merge_latest_values(warehouse: Warehouse, latest: DataFrame) -> list[Write]:
+def merge_latest_values(
+    warehouse: Warehouse, latest: DataFrame, named: DataFrame | None = None
+) -> list[Write]:
     """Give ``products`` those of the ``latest`` values that are newer than what they have.
 
     ``product_versions`` remembers when each column was assigned, so an old update never wins by
-    being delivered late or again.
+    being delivered late or again. ``named`` is as in :func:`update_products`.
     """
-    products = warehouse["products"]
+    products = warehouse["products"] if named is None else named
     listed = latest.join(products, "product_id", "left_semi")
     newer = pin(catalog.newer_values(listed, warehouse["product_versions"]))
     updated = catalog.updated_products(products, newer)

@@ -13,6 +13,7 @@ from tallyhouse.plans.registry import JOBS
 from tallyhouse.sources import manifest
 from tallyhouse.steps import backfill, triggers
 from tests import messy
+from tests.plans import executed_plans
 from tests.support import ask_duckdb, assert_same, rows, run_despite_crashes
 
 STATEMENTS = statements.load()
@@ -154,6 +155,49 @@ def test_live_runs_sell_at_the_price_of_their_week_and_keep_every_log(shop):
     assert rows(warehouse["stocks"]) == [(1, 1, 6)]
 
 
+def test_a_live_run_reads_each_feed_once_and_the_catalog_once_per_step(shop):
+    weeks = list(enumerate(f"2026-01-{day:02d} 09:00" for day in (1, 8, 15, 22)))
+    shop.add(
+        customers=[(week,) for week, _ in weeks],
+        products=[(week, "tent", 1, 1, 10) for week, _ in weeks],
+        product_updates=[(week, week, ["list_price"], "", "", 10, 12, at) for week, at in weeks],
+        order_requests=[(week, week, week, 1, 1, at) for week, at in weeks],
+    )
+    with executed_plans(shop.spark) as plans:
+        assert rows(shop.run("live_warehouse_runs"), "unit_price") == [("12.00",)] * 4
+
+    def readers(folder):
+        return sum(any(folder in file for file in plan.inputFiles()) for plan in plans)
+
+    # Cutting the backlog into runs reads the requests twice and the updates once.
+    assert readers(shop.inputs.path("order_requests")) == 2 + len(weeks)
+    assert readers(shop.inputs.path("product_updates")) == 1 + len(weeks)
+    assert readers(f"{shop.out_dir}/products/") <= 3 * len(weeks)
+
+
+def test_live_runs_take_null_keys_repeated_ids_and_an_empty_week(shop):
+    late = "2026-01-20 09:00"
+    shop.add(
+        customers=[(1,)],
+        products=[(1, "tent", 1, 1, 10), *[(2, "peg", 1, 1, 1)] * 2, (None, "lost", 1, 1, 3)],
+        product_updates=[
+            (number, product, ["list_price"], None, None, 1, price, late)
+            for number, (product, price) in enumerate([(1, None), (2, 2), (9, 5), (None, 6)])
+        ],
+        order_requests=[(1, None, 1, 1, 1), (2, 1, None, 1, 1), *[(3, 1, 1, 1, None, late)] * 2],
+    )
+    result = shop.run("live_warehouse_runs", run_starts=[date(2026, 1, 8), date(2026, 1, 15)])
+    assert rows(result) == [
+        (1, 1, None, None, None, "Error: unknown customer"),
+        (2, 1, None, None, None, "Error: unknown product"),
+        (3, 3, 1, 1, None, None),
+    ]
+    warehouse = shop.warehouse
+    prices = [("lost", "3.00"), ("peg", "2.00"), ("peg", "2.00"), ("tent", None)]
+    assert rows(warehouse["products"], "product_name", "list_price") == prices
+    assert rows(warehouse["price_history"], "history_id", "product_id") == [(1, 1), (2, 2)]
+
+
 def test_a_second_sales_load_replaces_the_first(shop):
     shop.add(
         products=[(1,)],
