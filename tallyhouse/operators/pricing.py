Shuffle the lines of price_at_sale only twice

Symptom: price_at_sale shuffled more than four times the size of its input.
Evidence: 453 MB written and read for 0.10 GB; summing per product, day and price only cut 6.4 million lines to 4.2 million, and those sums and their days then went through five more shuffles.
Fix: each product's price changes are gathered into one row with at most one entry per day; lines are hash-joined to that row and find their day by binary search. No table is broadcast for this, and a best seller's partition can still be split.
Effect: at 1 GB of input CPU 703 -> 401 s, shuffle 4.98 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.72 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 88 MB; at 6 GB of input CPU 3426 -> 1447 s, shuffle 31.83 -> 15.21 GB, spill 2.05 -> 0.00 GB, read 8.40 -> 4.29 GB, longest task 21 -> 5 s, peak JVM execution memory of a task 906 -> 436 MB; with hot keys, at 1 GB of input CPU 620 -> 374 s, shuffle 4.68 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.70 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 88 MB.

@@ -10,7 +10,6 @@ from tallyhouse.operators import catalog, keys, ordering, sales
 from tallyhouse.sources.scratch import stage
 
 PRODUCT = ["product_id"]
-PRODUCT_DAY = ["product_id", "order_date"]
 
 
 def periods(updates: DataFrame) -> DataFrame:
@@ -38,25 +37,23 @@ def paid_against_list(
 ) -> DataFrame:
     """Per product and year, what was paid beside the list price at the end of each day of sale.
 
-    Lines are summed per product, day and price paid. Each such sum then meets the one list price
-    of its product and day, however often that price has changed.
+    Each line meets the one row that holds its product's prices, however often these have changed,
+    and looks up its day there. So the lines are shuffled only to their headers and to that row.
     """
     dated = orders.where(F.col("order_date").isNotNull())
-    sold = stage(
-        sales.with_headers(lines.where(money.has_amount()), dated, "order_date")
-        .groupBy(*PRODUCT_DAY, "unit_price")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
-    )
-    is_below = F.col("unit_price") < F.col("list_price")
+    sold = sales.with_headers(lines.where(money.has_amount()), dated, "order_date")
+    priced = _with_list_price(sold, stage(_list_prices(products, updates)))
+    paid = F.when(F.col("list_price").isNotNull(), F.col("unit_price"))
     return (
-        sold.join(_list_prices(sold, products, updates), PRODUCT_DAY)
+        priced.withColumn("paid", paid)
         .groupBy("product_id", F.year("order_date").alias("year"))
         .agg(
-            F.sum("lines").alias("line_count"),
-            F.sum(F.when(is_below, F.col("lines")).otherwise(0)).alias("lines_below_list"),
-            money.lines_total().alias("paid_sales"),
+            F.count("list_price").alias("line_count"),
+            F.count_if(F.col("paid") < F.col("list_price")).alias("lines_below_list"),
+            money.lines_total("paid").alias("paid_sales"),
             money.lines_total("list_price").alias("list_sales"),
         )
+        .where(F.col("line_count") > 0)
     )
 
 
@@ -72,34 +69,51 @@ def _price_steps(updates: DataFrame, at: Column) -> DataFrame:
     )
 
 
-def _list_prices(days: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
-    """The known closing ``list_price`` of catalog products, once for each of the given days."""
+def _list_prices(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per catalog row, the ``days`` on which a price was assigned and their closing ``prices``.
+
+    Both run from the latest day back, and ``prices`` ends with the price before the first day.
+    With one entry per day, the calendar bounds their length.
+    """
     steps = _price_steps(updates, F.col("changed_at").cast("date"))
-    # The structs tell "no step on this day" from "a step from or to a blank price".
-    steps = steps.select(
-        "product_id",
-        F.col("at").alias("order_date"),
-        F.struct(F.col("opening").alias("list_price")).alias("opening"),
-        F.struct(F.col("closing").alias("list_price")).alias("closing"),
+    # The struct keeps a blank catalog price from being left out of its list.
+    entries = keys.stack(
+        products.select("product_id", F.struct("list_price").alias("listed")),
+        steps.select("product_id", F.struct("at", "opening", "closing").alias("step")),
     )
-    # With at most two rows per day, the calendar bounds the window.
-    in_time = Window.partitionBy("product_id").orderBy("order_date")
-    all_time = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    assigned = F.coalesce(
-        F.last("closing", ignorenulls=True).over(in_time),
-        F.first("opening", ignorenulls=True).over(all_time),
+    gathered = entries.groupBy("product_id").agg(
+        F.collect_list("listed").alias("listed"),
+        F.sort_array(F.collect_list("step"), asc=False).alias("steps"),
     )
-    return (
-        keys.stack(days.select(PRODUCT_DAY).distinct(), steps)
-        .withColumn("assigned", assigned)
-        .where(F.isnull("closing"))
-        .join(products, "product_id")
-        .select(*PRODUCT_DAY, F.coalesce("assigned", F.struct("list_price")).alias("price"))
-        .select(*PRODUCT_DAY, "price.list_price")
-        .dropna()
+    opening = F.element_at("steps", -1)["opening"]
+    earliest = F.when(F.size("steps") > 0, opening).otherwise(F.col("list_price"))
+    return gathered.select("product_id", "steps", F.inline("listed")).select(
+        "product_id",
+        F.col("steps.at").alias("days"),
+        F.array_append("steps.closing", earliest).alias("prices"),
     )
 
 
+def _with_list_price(sold: DataFrame, lists: DataFrame) -> DataFrame:
+    """The lines that name a product, with the ``list_price`` of their day where it is known.
+
+    Do not filter on that price: Spark would write the whole search out into the condition.
+    """
+    longest = lists.agg(F.max(F.size("days"))).first()[0] or 0
+    line = ["order_date", "quantity", "unit_price"]
+    named = sold.dropna(subset=PRODUCT).select(F.col("product_id").alias("sold_id"), *line)
+    # A hash join streams a best seller's lines instead of sorting them. The list's id is passed on
+    # because grouping by the line's would reuse the join's partitions, which then cannot be split.
+    rows = named.join(lists.hint("shuffle_hash"), F.col("sold_id") == F.col("product_id"), "left")
+    # A binary search for the number of days that are later than the sale.
+    rows = rows.withColumn("later", F.lit(0))
+    for power in reversed(range(longest.bit_length())):
+        further = F.col("later") + 2**power
+        is_later = F.try_element_at("days", further) > F.col("order_date")
+        rows = rows.withColumn("later", F.when(is_later, further).otherwise(F.col("later")))
+    return rows.select("product_id", *line, F.get("prices", "later").alias("list_price"))
+
+
 def _period(start: Column, end: Column, price: str) -> Column:
     return F.struct(
         start.alias("valid_from"), end.alias("valid_to"), F.col(price).alias("list_price")

@@ -122,6 +122,24 @@ def test_daily_price_changes_do_not_multiply_the_lines(shop):
     assert max(map(rows_out, joins)) <= 1000
 
 
+def test_lines_are_shuffled_only_to_their_header_and_their_prices(spark, shop):
+    days = [date(2024, 1, 1) + timedelta(day) for day in range(100)]
+    shop.add(
+        products=[(i, "", 1, 1, 5) for i in range(30)],
+        sales_orders=[(i, 1, 1, 1, day) for i, day in enumerate(days)],
+        order_items=[(i // 30, i % 30, 1, 1, 4) for i in range(3000)],
+        product_updates=[(i, i, ["list_price"], "", "", 5, 3, "2024-02-01") for i in range(10)],
+    )
+    with configured(spark, MINIATURE):
+        with executed_plans(spark) as plans:
+            plans.append(shop.run("price_at_sale"))
+        for plan in plans:
+            plan.collect()
+    shuffles = [node for plan in plans for node in operators(plan) if node.nodeName() == "Exchange"]
+    moved = sum(node.metrics().apply("shuffleRecordsWritten").value() for node in shuffles)
+    assert 3000 < moved < 2.2 * 3000
+
+
 def test_top_lists_are_cut_before_the_shuffle(hot_tables):
     best_sellers = sales.top_products(**sales_tables(hot_tables))
     for result in (best_sellers, replenishment.by_product(hot_tables["stocks"])):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import pricing
 from tests.support import rows
 
 EARLY, NOON = "2026-01-01 09:00:00", "2026-01-01 12:00:00"
@@ -182,6 +184,32 @@ def test_the_list_price_is_that_at_the_end_of_the_day_of_sale(shop):
     assert rows(shop.run("price_at_sale")) == paid
 
 
+def test_list_prices_with_null_keys_blank_prices_and_repeated_ids(shop):
+    shop.add(
+        products=[(None, "", 1, 1, 9), (1,), *[(2, "", 1, 1, 9)] * 2, (3, "", 1, 1, 9), (4,)],
+        sales_orders=[(1, 1, 1, 1, "2023-12-31"), (2, 1, 1, 1, "2024-01-01"), (3,)],
+        order_items=[(i, key, 1, -2, 5) for i in (1, 2, 3) for key in (None, 1, 2, 3, 4, 5)],
+        product_updates=[
+            (1, 3, ["list_price"], None, None, None, 4, "2024-01-01 23:00"),
+            (2, 4, ["list_price"], None, None, 1, 6, "2024-01-01 08:00"),
+            (3, 4, ["list_price"], None, None, 2, 7),
+            (4, 5, ["list_price"], None, None, 8, 8),
+            (5, None, ["list_price"], None, None, 8, 8),
+        ]
+        * 2,
+    )
+    updates = shop.inputs["product_updates"]
+    updates = updates.withColumn("changed_at", F.when(updates.update_id != 3, updates.changed_at))
+    tables = [shop.inputs[table] for table in ("sales_orders", "order_items", "products")]
+    assert rows(pricing.paid_against_list(*tables, updates)) == [
+        (2, 2023, 2, 2, "-20.00", "-36.00"),
+        (2, 2024, 2, 2, "-20.00", "-36.00"),
+        (3, 2024, 1, 0, "-10.00", "-8.00"),
+        (4, 2023, 1, 1, "-10.00", "-14.00"),
+        (4, 2024, 1, 1, "-10.00", "-12.00"),
+    ]
+
+
 def test_the_nearest_staying_product_is_suggested(shop):
     catalog = {1: (1, 10), 2: (1, 10), 3: (1, 13), 4: (1, 7), 5: (2, 10), 6: (1, None)}
     shop.add(
