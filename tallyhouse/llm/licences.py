Split each text once in the licence scan

Symptom: the licence scan behind licence_report took 453 CPU seconds per input GB.
Evidence: two stages of 110 and 113 CPU seconds on 0.51 GB each lowered every text with translate and extracted all its words, one for word rarity and one for the postings.
Fix: texts are lowered and split once, with cheaper built-ins that give the same matches. Both steps read a small staged table of word counts, template words used and, where a text has all key words of a template, their places.
Effect: at 0.6 GB of input CPU 1175 -> 231 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 48 -> 11 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 10710 -> 982 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 6.14 GB, longest task 122 -> 26 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 418 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.19 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -6,7 +6,8 @@
    that agree on the start, give or take a few words, are evidence for one notice.
 3. The rarest word of each key phrase is its anchor, and the phrase is verified around it.
 
-Only the few posted words of a text are ever shuffled, and no Python runs on the executors.
+The texts are read once, and what these steps need of them is staged in the shared folder. Only the
+few posted words of a text are ever shuffled, and no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 from tallyhouse.errors import InvalidOption
 from tallyhouse.llm import licence_templates
 from tallyhouse.llm.licence_templates import Template
-from tallyhouse.llm.tables import texts_of
+from tallyhouse.llm.tables import stage, texts_of
 
-# Runs of digits, small letters and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters. Java looks listed characters up, but tries ranges in turn.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 POSTING = """
     word string, template int, label string, offset int, weight long, total_weight long,
@@ -52,34 +53,66 @@ def scan(
     """
     if not templates:
         raise InvalidOption("A licence scan needs at least one template.")
-    worded = texts_of(docs).select("doc_id", _words(F.col("text")).alias("words"))
-    rarity = _rarity(worded, {word for template in templates for word in _split(template.text)})
+    vocabulary = {word for template in templates for word in _split(template.text)}
+    worded = texts_of(docs).select("doc_id", _words(F.col("text"), vocabulary).alias("words"))
+    outlined = stage(_outlines(worded, templates, vocabulary))
+    rarity = _rarity(outlined, vocabulary)
     postings = [
         posting
         for number, template in enumerate(templates)
         for posting in _postings(number, template, rarity)
     ]
     reach = max(len(anchor["words"]) for posting in postings for anchor in posting["anchors"])
-    hits = _hits(worded, {posting["word"] for posting in postings}, reach)
+    hits = _hits(outlined, {posting["word"] for posting in postings}, reach)
     # The index has at most one row per word of the templates.
     index = F.broadcast(_as_table(docs.sparkSession, postings))
     return _notices(_verified(hits.join(index, "word", "left"), reach), min_score, slack)
 
 
-def _words(text: Column) -> Column:
+def _words(text: Column, vocabulary: set[str]) -> Column:
+    """The words of a text, such that they match the ``vocabulary`` whatever the case of A to Z."""
     lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
+    if all(word.isascii() for word in vocabulary):
+        # Lowering every script is far cheaper, and only with a kelvin sign can it turn another word
+        # into an ASCII one. The collation keeps the JVM's locale out of it.
+        all_lowered = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+        lowered = F.when(text.contains("\N{KELVIN SIGN}"), lowered).otherwise(all_lowered)
+    return F.array_remove(F.split(lowered, f"[{SEPARATORS}]+"), "")
 
 
 def _split(text: str) -> list[str]:
-    return re.findall(WORD, text.encode().lower().decode())
+    return re.findall(f"[^{SEPARATORS}]+", text.encode().lower().decode())
 
 
-def _rarity(worded: DataFrame, vocabulary: set[str]) -> dict[str, int]:
+def _outlines(worded: DataFrame, templates: Sequence[Template], vocabulary: set[str]) -> DataFrame:
+    """Each text's ``n_words``, the template words ``used`` in it, and its ``outline``.
+
+    The outline is its words joined by spaces, those of no template blanked so that all keep their
+    places. It is empty unless the text has every key word of some template, as a notice needs them.
+    """
+
+    def is_known(word: Column) -> Column:
+        return word.isin(*sorted(vocabulary))
+
+    def all_used(words: Column) -> Column:
+        return F.forall(words, lambda word: F.array_contains("used", word))
+
+    key_words = [_split(" ".join(template.key_phrases) or template.text) for template in templates]
+    may_match = F.exists(F.lit(key_words).cast("array<array<string>>"), all_used)
+    blanked = F.transform("words", lambda word: F.when(is_known(word), word).otherwise(""))
+    return worded.withColumn("used", F.array_distinct(F.filter("words", is_known))).select(
+        "doc_id",
+        F.size("words").cast("long").alias("n_words"),
+        "used",
+        F.when(may_match, F.array_join(blanked, " ")).otherwise("").alias("outline"),
+    )
+
+
+def _rarity(outlined: DataFrame, vocabulary: set[str]) -> dict[str, int]:
     """Each template word's inverse document frequency, in thousandths so that sums are exact."""
-    used = F.array_distinct(F.filter("words", lambda word: word.isin(*sorted(vocabulary))))
-    frequency = dict(worded.select(F.explode(used).alias("word")).groupBy("word").count().collect())
-    documents = worded.count()
+    uses = outlined.select(F.explode("used").alias("word"))
+    frequency = dict(uses.groupBy("word").count().collect())
+    documents = outlined.count()
     return {
         word: round(1000 * (1 + math.log((documents + 1) / (frequency.get(word, 0) + 1))))
         for word in vocabulary
@@ -117,7 +150,7 @@ def _as_table(spark: SparkSession, postings: Sequence[dict]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(rows))
 
 
-def _hits(worded: DataFrame, posted: set[str], reach: int) -> DataFrame:
+def _hits(outlined: DataFrame, posted: set[str], reach: int) -> DataFrame:
     """Each posted word with the ``reach`` words around it; one null hit if a text has none."""
 
     def with_context(place: Column) -> Column:
@@ -127,8 +160,8 @@ def _hits(worded: DataFrame, posted: set[str], reach: int) -> DataFrame:
 
     places = F.transform("words", lambda word, place: F.when(word.isin(*sorted(posted)), place))
     hits = F.transform(F.array_compact(places), with_context)
-    counted = worded.select("doc_id", F.size("words").alias("n_words"), hits.alias("hits"))
-    return counted.select("doc_id", F.col("n_words").cast("long"), F.inline_outer("hits"))
+    worded = outlined.withColumn("words", F.split("outline", " "))
+    return worded.withColumn("hits", hits).select("doc_id", "n_words", F.inline_outer("hits"))
 
 
 def _verified(posted_hits: DataFrame, reach: int) -> DataFrame:

@@ -18,6 +18,7 @@ from tests.llm.support import (
     runs_python,
     untidy,
 )
+from tests.plans import executed_plans
 
 FAMILIES = {
     "gnu general public license": "gpl",
@@ -88,6 +89,28 @@ def test_rare_words_weigh_more(spark):
     assert 0 < found[0].notices[0].score < found[1].notices[0].score < 1
 
 
+def test_texts_are_split_once_and_only_possible_notices_are_kept(spark, tmp_path):
+    texts = ["Under the MIT License, of course.", "a license to " + prose(3, 50), None]
+    folder = folder_with(tmp_path, documents=documents(spark, texts))
+    with executed_plans(spark) as plans:
+        result = jobs.licence_report(spark, folder)
+    assert not any("documents.parquet" in file for file in result.inputFiles())
+    (staged,) = plans
+    assert [row.doc_id for row in staged.collect() if row.outline] == [0]
+    report = sorted(result.select("doc_id", "n_words", "first_word", "labels").collect())
+    assert report == [(0, 6, 2, "mit"), (1, 53, None, ""), (2, 0, None, "")]
+
+
+@pytest.mark.parametrize("wording", ["kit license", "École license"])
+def test_only_the_case_of_ascii_letters_is_ignored(spark, wording):
+    # Made-up spellings that would match if letters beyond ASCII were lowered too.
+    names = ["KIT", "é KIT", "\N{KELVIN SIGN}it", "\N{KELVIN SIGN} Kit", "KİT", "ÉCOLE", "école"]
+    texts = [f"{name} LICENSE" for name in names]
+    expected = [["own"] * lower_ascii(text).endswith(lower_ascii(wording)) for text in texts]
+    found = labels_found(spark, texts + ODD_TEXTS, templates=[Template("own", wording)])
+    assert found == expected + [[]] * len(ODD_TEXTS)
+
+
 def test_no_documents_and_bad_templates(spark):
     assert licences.scan(documents(spark, [])).collect() == []
     for templates in ([], [Template("own", "a b", ("c",))], [Template("own", "...")]):
